@@ -1,0 +1,40 @@
+"""A table that is stored, and replaced, one day at a time."""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from shelfline.sources.loads import APPEND
+from shelfline.sources.warehouse import Warehouse, empty_table
+
+
+class DailyTable:
+    """Loads are partitioned by day, and the newest load that holds a day supplies that day."""
+
+    def __init__(self, warehouse: Warehouse, name: str, schema: StructType, day_column: str):
+        self.spark, self.output = warehouse.spark, warehouse.output(name)
+        self.schema, self.day_column = schema, day_column
+
+    def replace_days(self, rows: DataFrame, emptied_days: Sequence[date] = ()) -> None:
+        """Replace the days that the rows fall on, and also ``emptied_days`` if they have none."""
+        with self.output.new_load(APPEND) as folder:
+            # Rebalancing gives each day few files, yet splits a very large day between tasks.
+            balanced = rows.hint("rebalance", self.day_column)
+            balanced.write.partitionBy(self.day_column).parquet(str(folder))
+            for day in emptied_days:
+                (folder / f"{self.day_column}={day}").make_folder()
+
+    def read(self) -> DataFrame:
+        """The table; filters on the day skip whole folders."""
+        table, newer_days = empty_table(self.spark, self.schema), set()
+        prefix = f"{self.day_column}="
+        for load in reversed(self.output.current_loads()):
+            days = {n.removeprefix(prefix) for n in load.folder.names() if n.startswith(prefix)}
+            if days - newer_days:
+                rows = self.spark.read.schema(self.schema).parquet(str(load.folder))
+                replaced = [date.fromisoformat(day) for day in days & newer_days]
+                table = table.unionByName(rows.where(~rows[self.day_column].isin(replaced)))
+            newer_days |= days
+        return table
