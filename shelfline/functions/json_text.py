@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.text import as_column
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_RESPELLED = r"^(?:-?\d\.\d+E(?:[7-9]|1[0-5])\z|[\[{].*\\uD[89AB])"
 
 
 def parse_whole(text: Column | str, data_type: str) -> Column:
@@ -37,6 +38,25 @@ def parse_string_list(text: Column | str) -> Column:
     return F.when(outside_strings.rlike(r"^\s*\[[\s,]*\]\s*$"), parse_list(text, "string"))
 
 
+def as_written(parsed_object: Column, source: Column) -> Column:
+    """Undo the two liberties that Spark takes when it reads an object's members as text.
+
+    It spells 24990000.0 as 2.499E7, which no price rule could read, and escapes emoji inside
+    nested values. Members that are strings in the ``source`` text are left alone.
+    """
+
+    def restored(_: Column, value: Column) -> Column:
+        is_string = source.contains(F.btrim(F.to_json(F.array(value)), F.lit("[]")))
+        plain = F.regexp_replace(value.cast("decimal(38,17)").cast("string"), r"(?<!\.)0+$", "")
+        return (
+            F.when(~value.rlike(_RESPELLED) | is_string, value)
+            .when(value.rlike(r"^[\[{]"), _with_emoji_unescaped(value))
+            .otherwise(plain)
+        )
+
+    return F.transform_values(parsed_object, restored)
+
+
 def map_with_last_values(entries: Column) -> Column:
     """A map of ``(key, value)`` entries in which the last entry of a repeated key counts."""
     keys = entries["key"]
@@ -52,3 +72,11 @@ def last_value(parsed_object: Column, key: str) -> Column:
     """A member of an object parsed as a map. If its key repeats, a plain lookup gives the first."""
     members = F.filter(F.map_entries(parsed_object), lambda entry: entry["key"] == key)
     return F.try_element_at(members, F.lit(-1))["value"]
+
+
+def _with_emoji_unescaped(json_text: Column) -> Column:
+    """Decode the text as a JSON string in which all but its surrogate pairs are escaped again."""
+    backslash = "\\u005c"
+    protected = F.replace(json_text, F.lit("\\" * 2), F.lit(backslash * 2))
+    escaped = F.regexp_replace(protected, r'\\(?!u005c|uD[89A-F])|"', r"\\$0")
+    return F.from_json(F.concat(F.lit('["'), escaped, F.lit('"]')), "array<string>")[0]

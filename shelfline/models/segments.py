@@ -20,22 +20,29 @@ def cluster_market_segments(spark: SparkSession, data_dir: str, *, segments: int
     The three measures count alike: each is taken as a logarithm and scaled to unit variance.
     """
     current = read_table(spark, data_dir, "dim_product").where("is_current")
-    sizes = {"ram_gb": gigabytes("ram"), "storage_gb": gigabytes("rom")}
-    measured = freeze(current.withColumns(sizes).select("product_id", *_MEASURES))
+    memory = {"ram_gb": gigabytes("ram"), "storage_gb": gigabytes("rom")}
+    measured = freeze(current.withColumns(memory).select("product_id", *_MEASURES))
     products = measured.where(" AND ".join(f"{measure} > 0" for measure in _MEASURES))
 
-    spreads = products.selectExpr(*(f"stddev_pop(ln({measure}))" for measure in _MEASURES)).first()
-    if not any(spreads):
+    # Equal products make one weighted point.
+    points = freeze(products.groupBy(*_MEASURES).count())
+    distinct = points.count()
+    if min(distinct, segments) < 2:
         return products.withColumn("segment", F.lit(1))
+
+    spreads = products.selectExpr(*(f"stddev_pop(ln({measure}))" for measure in _MEASURES)).first()
     scaled = [F.log(measure) / (spread or 1.0) for measure, spread in zip(_MEASURES, spreads)]
     point = array_to_vector(F.array(*scaled))
-
-    # Equal products make one weighted point.
-    points = products.groupBy(*_MEASURES).count().withColumn("features", point)
-    model = KMeans(k=segments, weightCol="count", maxIter=100, tol=1e-3, seed=1).fit(freeze(points))
-
-    prices = [centre[0] for centre in model.clusterCenters()]
-    cheapest_first = sorted(range(len(prices)), key=prices.__getitem__)
+    # On a handful of points the default seeding can find too few centres, and then fails.
+    seeding = "random" if distinct < 20 * segments else "k-means||"
+    k_means = KMeans(
+        k=min(distinct, segments), initMode=seeding, weightCol="count", maxIter=99, tol=1e-3, seed=1
+    )
+    model = k_means.fit(points.withColumn("features", point))
+
+    centres, sizes = model.clusterCenters(), model.summary.clusterSizes
+    used = [index for index, size in enumerate(sizes) if size]
+    cheapest_first = sorted(used, key=lambda index: centres[index][0])
     segment = F.array_position(F.lit(cheapest_first), F.col("prediction")).cast("int")
     assigned = model.transform(products.withColumn("features", point))
     return assigned.select("product_id", *_MEASURES, segment.alias("segment"))

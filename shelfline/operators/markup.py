@@ -62,11 +62,11 @@ class Element:
         value = self.attribute(name)
         return text in (value.split() if whole_word else value)
 
-    def ancestors(self):
-        element = self.parent
-        while element:
-            yield element
-            element = element.parent
+    def lies_in(self, elements, directly):
+        ancestor = self.parent
+        while ancestor and not directly and ancestor not in elements:
+            ancestor = ancestor.parent
+        return ancestor in elements
 
 
 class Page:
@@ -108,8 +108,8 @@ class Page:
                 for test in tests:
                     found = [e for e in found if e.source and e.passes(*test)]
                 if scope is not None:
-                    apart = set(scope).isdisjoint
-                    found = [e for e in found if not apart([e.parent] if is_child else e.ancestors())]
+                    scope = set(scope)
+                    found = [e for e in found if e.lies_in(scope, is_child)]
             if found:
                 return found
         return []
@@ -137,7 +137,7 @@ def compile_selector(selector):
     if xpath := _XPATH.fullmatch(selector):
         selector = "{}[{}*={}]".format(*xpath.groups())
     matches = list(_CSS_STEP.finditer(selector))
-    if "".join(match[0] for match in matches) != selector:
+    if "".join(match[0] for match in matches) != selector or selector.startswith(">"):
         return []
     steps = []
     for match in matches:

@@ -1,9 +1,9 @@
 """From the text of crawl files to their records. A file gives all of its records or none."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.json_text import map_with_last_values, parse_list, parse_whole
+from shelfline.functions.json_text import as_written, map_with_last_values, parse_list, parse_whole
 from shelfline.functions.text import has_value
 from shelfline.schema import JSON_KEYS
 
@@ -25,17 +25,6 @@ _WRAPPED_LIST = f"""
     )[0].value
 """
 
-# Spark rewrites a JSON number such as 24990000.0 as 2.499E7, which no price rule could read.
-_PLAIN_NUMBERS = r"""
-    transform(records, record -> transform_values(record, (key, value) -> if(
-        contains(value, 'E')
-            AND value RLIKE r'^-?\d\.\d+E([7-9]|1[0-5])\z'
-            AND NOT contains(content, concat('"', value, '"')),
-        regexp_replace(CAST(CAST(value AS decimal(38,17)) AS string), r'(?<!\.)0+$', ''),
-        value
-    )))
-"""
-
 
 def parse_files(files: DataFrame, unwrap: bool = False) -> DataFrame:
     """Replace each file's ``content`` by a ``status`` and its ``records``, as maps of text.
@@ -59,7 +48,8 @@ def parse_files(files: DataFrame, unwrap: bool = False) -> DataFrame:
         .when(F.isnull("document"), "corrupt")
         .otherwise("wrong_shape")
     )
-    described = parsed.withColumns({"status": status, "records": F.expr(_PLAIN_NUMBERS)})
+    records = F.transform("records", lambda record: as_written(record, F.col("content")))
+    described = parsed.withColumns({"status": status, "records": records})
     return described.drop("content", "document", "wrapped")
 
 

@@ -11,6 +11,7 @@ from shelfline.functions.dates import parse_crawl_date, tidy_date_key
 from shelfline.operators.calendar import build_calendar, lookup_date_key
 from shelfline.operators.records import parse_files
 from shelfline.operators.runs import newest_run
+from shelfline.operators.schemas import union_sources
 from shelfline.operators.versions import (
     CHANGE_TYPES,
     DEFAULT_RUN_TIME,
@@ -26,11 +27,11 @@ from shelfline.operators.versions import (
 from shelfline.plans.landing import LANDING_NAME_IN_LOG, LANDING_TABLE, crawl_files, landing_rows
 from shelfline.plans.staging import STAGING_TABLE, stage
 from shelfline.plans.steps import counted, side_by_side
-from shelfline.schema import VERSION_COLUMNS, Stage
+from shelfline.schema import TABLES, VERSION_COLUMNS, Stage
 from shelfline.sources.crawl_folder import JSON_FILES
 from shelfline.sources.run_log import RunLog
 from shelfline.sources.scratch import freeze
-from shelfline.sources.warehouse import Warehouse
+from shelfline.sources.warehouse import Warehouse, empty_table
 
 __all__ = [
     "backfill_product_history",
@@ -221,8 +222,9 @@ def rebuild(log: RunLog, staged: DataFrame) -> DataFrame:
 
 
 def stored_dimension(warehouse: Warehouse) -> DataFrame:
-    """The dimension with every column that it has gained; empty if there is none yet."""
-    return with_version_columns(warehouse.read_as_stored(DIMENSION_TABLE, missing_ok=True))
+    """The dimension with all standard columns and those it has gained; empty if there is none."""
+    stored = with_version_columns(warehouse.read_as_stored(DIMENSION_TABLE, missing_ok=True))
+    return union_sources(stored, empty_table(warehouse.spark, TABLES[DIMENSION_TABLE]))
 
 
 def stored_calendar(warehouse: Warehouse) -> DataFrame:

@@ -15,7 +15,7 @@ from shelfline.operators.records import explode_records, file_outcomes, fixed_li
 from shelfline.operators.runs import batch_files, newest_run, of_stage, successful
 from shelfline.operators.schemas import as_record, record_keys, widen
 from shelfline.operators.sequences import highest
-from shelfline.plans.steps import cached
+from shelfline.plans.steps import cached, counted
 from shelfline.schema import LISTING_COLUMNS, TABLES, Stage
 from shelfline.sources.crawl_folder import (
     ALL_FILES,
