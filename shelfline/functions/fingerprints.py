@@ -9,6 +9,11 @@ from shelfline.functions.text import quoted, strip_sql
 from shelfline.schema import ATTRIBUTES
 
 
+def stripped_attribute(column: str) -> str:
+    """SQL for a column as stripped text; the price has no padding, and two decimals."""
+    return _text(column) if column == "sale_price_vnd" else strip_sql(_text(column))
+
+
 def record_hash(columns: Iterable[str] = ATTRIBUTES) -> Column:
     """The published hash of a row: its stripped values, null as empty, joined with ``||``."""
     return F.expr(f"sha2(concat_ws('||', {', '.join(map(_tidy_text, columns))}), 256)")
@@ -33,7 +38,7 @@ def _text(column: str) -> str:
 
 
 def _tidy_text(column: str) -> str:
-    return f"coalesce({strip_sql(_text(column))}, '')"
+    return f"coalesce({stripped_attribute(column)}, '')"
 
 
 def _escaped_digest(texts: Iterable[str]) -> Column:

@@ -1,6 +1,5 @@
 """White space, missing values and keyword rules."""
 
-import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -26,12 +25,19 @@ def quoted(name: str) -> str:
 
 def strip(text: Column | str) -> Column:
     """The text without Unicode white space at either end."""
+    if isinstance(text, str):
+        return F.expr(strip_sql(text))
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def strip_sql(text: str) -> str:
-    """:func:`strip` as SQL text, for expressions that repeat it over many columns."""
-    return f"btrim({text}, '{WHITE_SPACE}')"
+def strip_sql(column: str) -> str:
+    """:func:`strip` of a column as SQL text, for expressions that repeat it many times.
+
+    Most values start and end in visible ASCII, which is ten times quicker to test than to trim.
+    """
+    last_byte = f"substr(binary({column}), -1)"
+    is_bare = f"{column} >= '!' AND {column} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'"
+    return f"if({is_bare}, {column}, btrim({column}, '{WHITE_SPACE}'))"
 
 
 def strip_to_null(text: Column | str) -> Column:
@@ -41,14 +47,12 @@ def strip_to_null(text: Column | str) -> Column:
 
 def has_value(text: Column | str, missing_words: Iterable[str] = ()) -> Column:
     """Whether the stripped text is neither empty nor one of the words; null for null."""
-    words = "|".join(re.escape(word) for word in missing_words)
-    return ~as_column(text).rlike(rf"(?U)^\s*+(?:{words})?\s*+\z")
+    return ~strip(text).isin("", *missing_words)
 
 
 def null_if_missing(text: Column | str, missing_words: Iterable[str] = NULL_WORDS) -> Column:
     """Null where the text is blank or only spells "missing"; other text stays unstripped."""
-    text = as_column(text)
-    return F.when(has_value(text, missing_words), text)
+    return F.when(has_value(text, missing_words), as_column(text))
 
 
 def known_value(text: Column | str) -> Column:
@@ -58,8 +62,7 @@ def known_value(text: Column | str) -> Column:
 
 def is_junk_name(name: Column | str) -> Column:
     """Whether a scrape lost the product name: null, blank or exactly "not found"."""
-    name = as_column(name)
-    return name.isNull() | (name == NOT_FOUND) | ~has_value(name)
+    return F.isnull(name) | (as_column(name) == NOT_FOUND) | ~has_value(name)
 
 
 def first_keyword(text: Column, rules: Mapping[str, str], default: Column | str) -> Column:

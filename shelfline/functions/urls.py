@@ -73,9 +73,12 @@ def remove_dot_segments(url: Column | str) -> Column:
 
 def slugify(text: Column | str) -> Column:
     """Lower-case ASCII words joined by hyphens, accents removed; null if there are none."""
+    text = as_column(text)
     plain = F.translate(F.lower(text), "".join(_UNACCENTED), "".join(_UNACCENTED.values()))
     hyphenated = F.regexp_replace(F.regexp_replace(plain, r"\p{Mn}", ""), "[^a-z0-9]+", "-")
-    return F.nullif(F.btrim(hyphenated, F.lit("-")), F.lit(""))
+    is_slug_already = text.rlike(r"^[a-z0-9]++(?:-[a-z0-9]++)*+\z")
+    slug = F.when(is_slug_already, text).otherwise(F.btrim(hyphenated, F.lit("-")))
+    return F.nullif(slug, F.lit(""))
 
 
 def url_slug(url: Column | str) -> Column:

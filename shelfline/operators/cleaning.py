@@ -64,7 +64,7 @@ def clean_listings(listings: DataFrame, price_locale: str = "auto") -> DataFrame
         {
             "rejection": rejection,
             "sale_price_vnd": parse_price("price", price_locale),
-            "source": strip(F.coalesce("source", F.lit(DEFAULT_SOURCE))),
+            "source": F.coalesce(strip("source"), F.lit(DEFAULT_SOURCE)),
         }
     )
     texts = ("url", "product_name", "source", *SPECS)

@@ -5,26 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.operators.picks import first_per_key
+from shelfline.operators.skew import hot_keys, salted_join
+from shelfline.sources.scratch import freeze
+
 # Keys with at most this many versions are matched directly against all of them.
 SHORT_HISTORY = 48
 
 # Microseconds are counted from a point early enough to keep every timestamp positive.
 _TIME_BITS = 61
 _EPOCH = 1 << (_TIME_BITS - 1)
-
-# A period is the union of at most two aligned cells of each size 2^level: at every level, the
-# first and the last whole cell inside it, unless a cell of the next level already covers them.
-_CELLS_OF_PERIOD = f"""
-    flatten(transform(sequence(0, {_TIME_BITS}), level -> transform(
-        filter(
-            array(-shiftright(-_from, level), shiftright(_until, level) - 1),
-            (cell, is_last) -> cell % 2 != is_last
-                AND -shiftright(-_from, level) < shiftright(_until, level)
-        ),
-        cell -> struct(level AS _level, cell AS _cell)
-    )))
-"""
-_ONE_CELL_FOR_ALL_TIME = f"array(struct({_TIME_BITS} AS _level, 0L AS _cell))"
+_END_OF_TIME = 1 << _TIME_BITS
 
 
 def valid_at(
@@ -35,11 +26,11 @@ def valid_at(
     values: Sequence[str],
     short_history: int = SHORT_HISTORY,
 ) -> DataFrame:
-    """Per distinct ``key`` and ``time`` of ``moments``, the ``version`` that was valid then.
+    """Per distinct ``key`` and ``time`` of ``moments``, the ``values`` of the version valid then.
 
     A version is valid from ``effective_start`` until just before ``effective_end``, or for ever if
-    that is null. Of several, the latest start wins, then the highest ``values``. ``version`` is a
-    struct of those columns; moments at which nothing was valid get no row.
+    that is null. Of several, the latest start wins, then the highest ``values``. Moments at which
+    nothing was valid get no row.
 
     Joining on the key alone would pair every moment of a busy product with each of its versions.
     Long histories are instead laid out as a segment tree over time: each cell keeps only its best
@@ -47,34 +38,53 @@ def valid_at(
     """
     periods = versions.selectExpr(
         key,
-        f"{_ticks('effective_start')} AS _from",
-        f"coalesce({_ticks('effective_end')}, {1 << _TIME_BITS}L) AS _until",
-        f"struct(effective_start, {', '.join(values)}) AS version",
-    ).where("_from < _until")
+        f"{_ticks('effective_start')} AS _opens",
+        f"coalesce({_ticks('effective_end')}, {_END_OF_TIME}L) AS _closes",
+        "effective_start",
+        *values,
+    ).where("_opens < _closes")
+    hot = hot_keys(moments.select(key).union(versions.select(key)), [key])
+    best_first = [F.desc(column) for column in ("effective_start", *values)]
+
     long_histories = periods.groupBy(key).count().where(f"count > {short_history}")
-    cells = (
-        periods.join(long_histories, key, "left")
-        .selectExpr(
-            key,
-            "version",
-            "if(count IS NULL, _from, 0L) AS _opens",
-            f"if(count IS NULL, _until, {1 << _TIME_BITS}L) AS _closes",
-            f"inline(if(count IS NULL, {_ONE_CELL_FOR_ALL_TIME}, {_CELLS_OF_PERIOD}))",
-        )
-        .groupBy(key, "_level", "_cell", "_opens", "_closes")
-        .agg(F.max("version").alias("version"))
-    )
+    marked = salted_join(periods, long_histories, [key], "left", hot)
+    in_cells = _split_into_cells(marked.withColumn("_is_long", F.isnotnull("count")))
+    cell = [key, "_level", "_cell"]
+    cells = freeze(first_per_key(in_cells, [*cell, "_opens", "_closes"], best_first))
+
+    levels = cells.select(key, "_level").distinct()
     probes = (
-        moments.select(key, time)
-        .distinct()
-        .join(cells.select(key, "_level").distinct(), key)
-        .selectExpr("*", f"{_ticks(time)} AS _at", f"shiftright({_ticks(time)}, _level) AS _cell")
+        salted_join(moments.select(key, time).distinct(), levels, [key], hot=hot)
+        .withColumn("_at", F.expr(_ticks(time)))
+        .withColumn("_cell", F.expr("shiftright(_at, _level)"))
     )
+    valid = probes.join(cells, cell).where("_opens <= _at AND _at < _closes")
+    return first_per_key(valid, [key, time], best_first).select(key, time, *values)
+
+
+def _split_into_cells(periods: DataFrame) -> DataFrame:
+    """Each period once per ``_cell`` of 2^``_level`` microseconds that it is filed under.
+
+    A period of a short history goes whole into the one cell that spans all time. Any other is cut
+    into the largest cells that fit: at each level its first and its last whole cell, unless one of
+    the next level covers it. It fills those cells, so its own bounds no longer matter.
+    """
+    levels = f"sequence(if(_is_long, 0, {_TIME_BITS}), {_TIME_BITS})"
+    largest = "_first <= _last AND _cell % 2 != _is_last"
     return (
-        probes.join(cells, [key, "_level", "_cell"])
-        .where("_at >= _opens AND _at < _closes")
-        .groupBy(key, time)
-        .agg(F.max("version").alias("version"))
+        periods.selectExpr("*", f"explode({levels}) AS _level")
+        .selectExpr(
+            "*",
+            "if(_is_long, -shiftright(-_opens, _level), 0) AS _first",
+            "shiftright(_closes, _level) - 1 AS _last",
+        )
+        .selectExpr("*", "posexplode(array(_first, _last)) AS (_is_last, _cell)")
+        .where(f"if(_is_long, {largest}, _is_last = 0)")
+        .selectExpr(
+            "* EXCEPT (count, _is_long, _first, _last, _is_last, _opens, _closes)",
+            "if(_is_long, 0, _opens) AS _opens",
+            f"if(_is_long, {_END_OF_TIME}L, _closes) AS _closes",
+        )
     )
 
 

@@ -1,13 +1,12 @@
-"""Choices about where rows are processed, made from the size of the files behind them."""
+"""Choices about where rows are processed, made from the files behind them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.sources.storage import Location
+from shelfline.sources.storage import input_files
 
 BROADCAST_BYTES = 8 << 20
 _LOOKUP_FILES = 64
-_TASK_BYTES = 128 << 20
 
 
 def broadcast_if_small(lookup: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
@@ -16,24 +15,17 @@ def broadcast_if_small(lookup: DataFrame, limit: int = BROADCAST_BYTES) -> DataF
     Spark multiplies sizes when it estimates a join, so it would shuffle a large table against a
     lookup joined from a few tiny ones. Over the limit the join is left to Spark.
     """
-    size = _bytes_if_few_files(lookup, _LOOKUP_FILES)
-    return F.broadcast(lookup) if size is not None and size <= limit else lookup
+    files = input_files(lookup, _LOOKUP_FILES)
+    return F.broadcast(lookup) if files and sum(file.size() for file in files) <= limit else lookup
 
 
-def spread(rows: DataFrame, unique_column: str) -> DataFrame:
-    """Deal a small table out to all cores ahead of costly work on each row.
+def spread(table: DataFrame, unique_column: str) -> DataFrame:
+    """Deal a small Parquet table out to all cores ahead of costly work on each row.
 
-    A table of a few small files is scanned by as few tasks. Larger tables are not shuffled.
+    A scan keeps at most one core busy per row group. Tables that have enough are not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = _bytes_if_few_files(rows, cores // 2)
-    if size is None or size > _TASK_BYTES:
-        return rows
-    return rows.repartition(cores, unique_column)
-
-
-def _bytes_if_few_files(frame: DataFrame, most_files: int) -> int | None:
-    files = frame._jdf.inputFiles()
-    if not 0 < len(files) <= most_files:
-        return None
-    return sum(Location.from_uri(frame.sparkSession, uri).size() for uri in files)
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    files = input_files(table, cores // 2)
+    if files and sum(file.row_groups() for file in files) <= cores // 2:
+        return table.repartition(cores, unique_column)
+    return table

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from shelfline.functions.json_text import map_with_last_values
 from shelfline.functions.text import first_keyword
 from shelfline.operators import markup
-from shelfline.operators.site_rules import SELECTOR_KEYS, first_matching_rule
+from shelfline.operators.site_rules import SELECTOR_KEYS, attach_rules, first_matching_rules
 from shelfline.schema import JSON_KEYS, NOT_FOUND, SPECS
 
 # The parser travels with its tasks, so executors need not have this package installed.
@@ -71,9 +71,11 @@ def spec_pairs(products: DataFrame) -> DataFrame:
     return exploded.selectExpr("* EXCEPT (pairs, index, pair)", "index + 1 AS position", "pair.*")
 
 
-def configured_listings(products: DataFrame) -> DataFrame:
-    """Listings from parsed pages that carry their site's ``label_rules``; gaps are null."""
-    return _as_listings(products, lambda label: first_matching_rule(label, "label_rules").field_name)
+def configured_listings(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """Listings from the pages of sites that have rules, label rules included; gaps are null."""
+    products = read_products(attach_rules(pages, rules), ["page_id", "site_name", "url"])
+    ruled = attach_rules(products, rules.select("site_name", "label_rules"))
+    return _as_listings(ruled, first_matching_rules(F.col("labels"), "label_rules")["field_name"])
 
 
 def fixed_layout_listings(pages: DataFrame) -> DataFrame:
@@ -88,8 +90,8 @@ def fixed_layout_listings(pages: DataFrame) -> DataFrame:
     }
     products = read_products(pages.withColumns(selectors), ["page_id", "site_name", "url"])
     titled = products.where(is_list_layout | F.col("product_name").isNotNull())
-    listings = _as_listings(titled, lambda label: first_keyword(label, LABEL_KEYWORDS, None))
-    return listings.fillna(NOT_FOUND)
+    fields = F.transform("labels", lambda label: first_keyword(label, LABEL_KEYWORDS, None))
+    return _as_listings(titled, fields).fillna(NOT_FOUND)
 
 
 def open_records(pages: DataFrame) -> DataFrame:
@@ -98,10 +100,10 @@ def open_records(pages: DataFrame) -> DataFrame:
         {name: _texts(selectors) for name, selectors in TABLE_LAYOUT.items()}
     )
     products = read_products(tables, ["page_id", "site_name", "url", "fetched_at"])
-    heading = {"url": "url", "source": "site_name", "product_name": "product_name", "price": "price"}
+    products = products.withColumnRenamed("site_name", "source")
     fixed = ", ".join(
-        f"struct('{JSON_KEYS[field]}' AS key, coalesce({column}, '{NOT_FOUND}') AS value)"
-        for field, column in heading.items()
+        f"struct('{JSON_KEYS[column]}' AS key, coalesce({column}, '{NOT_FOUND}') AS value)"
+        for column in ("url", "source", "product_name", "price")
     )
     specs = r"""filter(
         transform(
@@ -118,14 +120,13 @@ def _texts(values: Sequence[str]) -> Column:
     return F.lit(list(values)).cast("array<string>")
 
 
-def _as_listings(products: DataFrame, field_of: Callable[[Column], Column]) -> DataFrame:
-    """Pivot each page's pairs inside its own row; the last pair that feeds a spec wins."""
-    labels = F.transform(F.col("pairs.label"), F.lower)
-    fed = products.select(
-        "*",
-        F.reverse(F.transform(labels, field_of)).alias("fields"),
-        F.reverse("pairs.value").alias("values"),
-    )
+def _as_listings(products: DataFrame, fields: Column) -> DataFrame:
+    """Pivot each page's pairs inside its own row; the last pair that feeds a spec wins.
+
+    ``fields`` names the spec that each of a page's lower-cased ``labels`` feeds.
+    """
+    labelled = products.withColumn("labels", F.transform("pairs.label", F.lower))
+    fed = labelled.withColumns({"fields": F.reverse(fields), "values": F.reverse("pairs.value")})
     specs = [f"get(values, int(array_position(fields, '{spec}')) - 1) AS {spec}" for spec in SPECS]
     return fed.selectExpr("page_id", "product_name", "price", *specs, "url", "site_name AS source")
 

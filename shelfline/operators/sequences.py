@@ -10,20 +10,16 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfline.operators.skew import hot_keys
 from shelfline.sources.scratch import freeze
 
-# The most rows of one group that a single task may walk through.
-GROUP_ROWS_SETTING = "spark.shelfline.maxGroupRowsPerTask"
-DEFAULT_GROUP_ROWS = 100_000
-
 Columns = Sequence[Column | str]
 Named = Mapping[str, Column]
 
 
 def number_rows(rows: DataFrame, order: Columns, name: str, after: int = 0) -> DataFrame:
     """Add consecutive numbers that count on from ``after`` in the given total order."""
-    sliced = _sorted_slices(rows, order)
-    slices = sliced.rdd.getNumPartitions()
+    sliced, slices = _sorted_slices(rows, order)
     sizes = dict(sliced.groupBy("_slice").count().collect()) if slices > 1 else {}
     firsts = accumulate((sizes.get(index, 0) for index in range(slices - 1)), initial=after + 1)
     number = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})[_slice] + _offset")
@@ -35,12 +31,6 @@ def highest(rows: DataFrame, column: str) -> int:
     return rows.agg(F.coalesce(F.max(column), F.lit(0))).first()[0]
 
 
-def has_hot_group(rows: DataFrame, key: Columns) -> bool:
-    """Whether some group has more rows than one task should walk through."""
-    most_rows = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
-    return highest(rows.groupBy(*key).agg(F.count("*").alias("_rows")), "_rows") > most_rows
-
-
 def scan_groups(
     rows: DataFrame,
     key: Columns,
@@ -48,35 +38,37 @@ def scan_groups(
     previous: Named | None = None,
     running: Named | None = None,
     total: Named | None = None,
-    hot: bool | None = None,
+    hot: Sequence[int] | None = None,
 ) -> DataFrame:
     """Add columns that look along each group in order.
 
     ``previous`` gives the latest non-null value in earlier rows (wrap values in a struct to get
     exactly the row before), ``running`` a sum up to and including the row, and ``total`` a sum
-    over the whole group. This is a plain window unless :func:`has_hot_group`, whose answer a caller
+    over the whole group. This is a plain window unless there are :func:`hot_keys`, which a caller
     may pass as ``hot``; the groups are then cut into slices.
     """
     previous, running, total = previous or {}, running or {}, total or {}
-    if not (has_hot_group(rows, key) if hot is None else hot):
+    if not (hot_keys(rows, key) if hot is None else hot):
         return rows.withColumns(_look_along(key, order, previous, running, total))
 
-    sliced = _sorted_slices(rows, [*key, *order]).withColumn("_group", F.struct(*key))
+    sliced, slices = _sorted_slices(rows, [*key, *order])
+    sliced = sliced.withColumn("_group", F.struct(*key))
     inside = _look_along(["_slice", "_group"], ["_offset"], previous, running, total)
     carried = F.broadcast(_carried_in(sliced, previous, running, total))
     corrected = {name: F.coalesce(name, f"_carried.{name}") for name in previous} | {
         name: F.col(name) + F.zeroifnull(f"_carried.{name}") for name in (*running, *total)
     }
     return (
-        sliced.withColumns(inside)
+        sliced.repartitionById(slices, "_slice")
+        .withColumns(inside)
         .join(carried, ["_slice", "_group"], "left")
         .withColumns(corrected)
         .drop("_slice", "_offset", "_group", "_carried")
     )
 
 
-def _sorted_slices(rows: DataFrame, order: Columns) -> DataFrame:
-    """The rows in order, each with its slice number and its offset in the slice.
+def _sorted_slices(rows: DataFrame, order: Columns) -> tuple[DataFrame, int]:
+    """The rows in order, each with its slice and its offset in it, and the number of slices.
 
     Slice borders come from a sample, so the result is frozen: a retried task sees the same ones.
     """
@@ -85,10 +77,13 @@ def _sorted_slices(rows: DataFrame, order: Columns) -> DataFrame:
         "spark_partition_id() AS _slice",
         "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33) AS _offset",
     )
-    return freeze(placed)
+    sliced = freeze(placed)
+    return sliced, max(sliced.rdd.getNumPartitions(), 1)
 
 
-def _look_along(key: Columns, order: Columns, previous: Named, running: Named, total: Named) -> dict:
+def _look_along(
+    key: Columns, order: Columns, previous: Named, running: Named, total: Named
+) -> dict[str, Column]:
     ordered = Window.partitionBy(*key).orderBy(*order)
 
     def up_to(end: int):

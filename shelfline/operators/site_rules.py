@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.json_text import parse_string_list
-from shelfline.functions.text import as_column, caseless_pattern
+from shelfline.functions.text import caseless_pattern
 from shelfline.operators.layout import broadcast_if_small
 
 # Each list of selectors, and its key in the selector table.
@@ -48,23 +48,29 @@ def attach_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     return pages.join(broadcast_if_small(rules), "site_name")
 
 
-def first_matching_rule(label: Column, label_rules: Column | str) -> Column:
-    """The first rule with a keyword or pattern found in a lower-cased label, or null."""
+def first_matching_rules(labels: Column, label_rules: Column | str) -> Column:
+    """For each lower-cased label in an array, the first rule found in it, or null.
 
-    def matches(rule: Column) -> Column:
-        has_keyword = F.exists(rule["keywords"], label.contains)
-        return has_keyword | F.regexp_like(label, rule["pattern"])
+    Rules are the outer loop, because Spark compiles a pattern anew whenever it changes.
+    """
+
+    def try_rule(found: Column, rule: Column) -> Column:
+        def keep_or_match(earlier: Column, label: Column) -> Column:
+            has_keyword = F.exists(rule["keywords"], label.contains)
+            matches = has_keyword | F.regexp_like(label, rule["pattern"])
+            return F.coalesce(earlier, F.when(matches, rule["target"]))
 
-    return F.get(F.filter(as_column(label_rules), matches), 0)
+        return F.zip_with(found, labels, keep_or_match)
+
+    no_target = F.lit(None).cast("struct<mapping_id bigint, field_name string>")
+    return F.aggregate(label_rules, F.array_repeat(no_target, F.size(labels)), try_rule)
 
 
 def map_labels(labels: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the ``mapping_id`` and ``field_name`` of the rule for each site's ``label``."""
-    return (
-        attach_rules(labels, rules.select("site_name", "label_rules"))
-        .withColumn("rule", first_matching_rule(F.lower("label"), "label_rules"))
-        .selectExpr("* EXCEPT (label_rules, rule)", "rule.mapping_id", "rule.field_name")
-    )
+    ruled = attach_rules(labels, rules.select("site_name", "label_rules"))
+    targets = first_matching_rules(F.array(F.lower("label")), "label_rules")
+    return ruled.select(*labels.columns, F.inline_outer(targets))
 
 
 def _selector_lists(selectors: DataFrame) -> DataFrame:
@@ -83,8 +89,7 @@ def _selector_lists(selectors: DataFrame) -> DataFrame:
 def _label_rules(mappings: DataFrame) -> DataFrame:
     """Each site's hand-written rules as one array, in the order in which they are tried."""
     rule = F.struct(
-        "mapping_id",
-        "field_name",
+        F.struct("mapping_id", "field_name").alias("target"),
         F.transform(parse_string_list("mapping_keywords"), F.lower).alias("keywords"),
         caseless_pattern("regex_pattern").alias("pattern"),
     )

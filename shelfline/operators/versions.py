@@ -11,8 +11,9 @@ from shelfline.functions.dates import day_of, local_time
 from shelfline.functions.fingerprints import content_fingerprint
 from shelfline.operators.picks import first_per_key
 from shelfline.operators.schemas import union_sources
-from shelfline.operators.sequences import has_hot_group, highest, number_rows, scan_groups
+from shelfline.operators.sequences import highest, number_rows, scan_groups
 from shelfline.operators.sightings import dated, latest, named
+from shelfline.operators.skew import hot_keys
 from shelfline.schema import ATTRIBUTES
 
 # When a staged row without a crawl time takes effect, unless the caller gives another time.
@@ -190,7 +191,7 @@ def continue_history(open_versions: DataFrame, sightings: DataFrame) -> DataFram
     timeline = open_versions.selectExpr(*columns, "version_no AS _step").union(
         sightings.selectExpr(*columns, "1 AS _step")
     )
-    scan = partial(scan_groups, key=_NAME, hot=has_hot_group(timeline, _NAME))
+    scan = partial(scan_groups, key=_NAME, hot=hot_keys(timeline, _NAME))
     hashed = timeline.withColumn("_content", content_fingerprint())
     compared = scan(hashed, order=["crawled_at"], previous={"_before": F.col("_content")})
     openers = compared.where("_content IS DISTINCT FROM _before")

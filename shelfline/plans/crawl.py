@@ -13,7 +13,6 @@ from shelfline.operators.pages import (
     fetched,
     fixed_layout_listings,
     open_records,
-    read_products,
 )
 from shelfline.operators.schemas import record_keys, widen
 from shelfline.operators.site_rules import attach_rules, site_rules
@@ -56,13 +55,11 @@ def crawl_configured_sites(
     pages = warehouse.read("crawl_pages").where("page_kind = 'product'")
     output = warehouse.output("site_listings")
 
-    for part in _id_ranges(fetched(pages, "product"), saves):
+    for part in _id_ranges(_product_pages(warehouse), saves):
         if done := output.current_paths():
             part = part.join(read_listings(spark, done, "page_id"), "page_id", "left_anti")
-        ruled = attach_rules(spread(part, "page_id"), rules)
-        products = read_products(ruled, ["page_id", "site_name", "url", "label_rules"])
         with output.new_load(APPEND) as folder:
-            write_listings(configured_listings(products), folder, "page_id", by_source=True)
+            write_listings(configured_listings(part, rules), folder, "page_id", by_source=True)
 
     saved = read_listings(spark, output.current_paths(), "page_id")
     attempted = attach_rules(pages, rules.select("site_name"))

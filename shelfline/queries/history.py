@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.functions.text import strip, strip_sql
+from shelfline.functions.fingerprints import stripped_attribute
+from shelfline.functions.text import strip
 from shelfline.operators.intervals import valid_at
 from shelfline.operators.picks import first_per_key
-from shelfline.operators.sequences import has_hot_group, scan_groups
+from shelfline.operators.sequences import scan_groups
+from shelfline.operators.skew import hot_keys, salted_join
 from shelfline.schema import ATTRIBUTES, NOT_FOUND, VERSION_COLUMNS
 from shelfline.sources.warehouse import read_table
 
@@ -79,7 +81,7 @@ def compact_scrape_failure_versions(spark: SparkSession, data_dir: str) -> DataF
     """
     known = [f"nullif({_tidy_text(name)}, '{NOT_FOUND}') AS known_{name}" for name in ATTRIBUTES]
     versions = _versions(spark, data_dir).selectExpr(*_NAME, "product_id", *VERSION_COLUMNS, *known)
-    hot = has_hot_group(versions, _NAME)
+    hot = hot_keys(versions, _NAME)
 
     earlier = {f"last_{name}": F.col(f"known_{name}") for name in ATTRIBUTES}
     earlier["previous_id"] = F.col("product_id")
@@ -115,17 +117,12 @@ def version_at_crawl_time(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = read_table(spark, data_dir, "stg_products").select(
         "row_id", strip("product_name").alias("product_name"), "crawled_at", "sale_price_vnd"
     )
-    values = ["product_id", "version_no", "sale_price_vnd"]
-    valid = valid_at(staged, _versions(spark, data_dir), "product_name", "crawled_at", values)
-    return (
-        staged.distinct()
-        .join(valid, ["product_name", "crawled_at"], "left")
-        .selectExpr(
-            "row_id",
-            "version.product_id",
-            "version.version_no",
-            "sale_price_vnd - version.sale_price_vnd AS price_difference",
-        )
+    versions = _versions(spark, data_dir).withColumnRenamed("sale_price_vnd", "version_price")
+    moment = ["product_name", "crawled_at"]
+    valid = valid_at(staged, versions, *moment, ["product_id", "version_no", "version_price"])
+    matched = salted_join(staged.distinct(), valid, moment, "left", hot_keys(staged, moment))
+    return matched.selectExpr(
+        "row_id", "product_id", "version_no", "sale_price_vnd - version_price AS price_difference"
     )
 
 
@@ -165,4 +162,4 @@ def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tidy_text(column: str) -> str:
-    return f"nullif({strip_sql(f'string({column})')}, '')"
+    return f"nullif({stripped_attribute(column)}, '')"

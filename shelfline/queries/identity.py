@@ -10,6 +10,7 @@ from shelfline.functions.text import strip
 from shelfline.functions.urls import page_address
 from shelfline.operators.graphs import connected_groups
 from shelfline.operators.similarity import similar_sets
+from shelfline.operators.skew import salted_join
 from shelfline.schema import NOT_FOUND
 from shelfline.sources.scratch import freeze
 from shelfline.sources.warehouse import read_table
@@ -25,7 +26,8 @@ def resolve_product_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # Tying each name to its address's first name connects as much as tying all pairs would.
     anchors = pairs.where("url != ''").groupBy("url").agg(F.min("name").alias("anchor"))
-    groups = connected_groups(pairs.join(anchors, "url").selectExpr("anchor AS a", "name AS b"))
+    ties = salted_join(pairs, anchors, ["url"]).selectExpr("anchor AS a", "name AS b")
+    groups = connected_groups(ties)
 
     names = (
         pairs.selectExpr("name AS node", "0 AS urls")
@@ -41,7 +43,7 @@ def resolve_product_identities(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("group_names"),
         F.sum("urls").alias("group_urls"),
     )
-    return members.join(totals, "group").selectExpr(
+    return salted_join(members, totals, ["group"]).selectExpr(
         "node AS product_name", "canonical_name", "group_names", "group_urls"
     )
 

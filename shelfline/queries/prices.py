@@ -8,6 +8,7 @@ from shelfline.functions.specs import gigabytes
 from shelfline.operators.picks import top_per_key
 from shelfline.operators.quantiles import median_of, medians, place_values
 from shelfline.operators.sightings import OFFER, daily_prices, latest, named, priced
+from shelfline.operators.skew import salted_join
 from shelfline.sources.scratch import freeze
 from shelfline.sources.warehouse import read_table
 
@@ -99,11 +100,11 @@ def price_outliers(
     """The staged prices that are probably misread: far above or below their product's median."""
     staged = _staged(spark, data_dir).where("sale_price_vnd > 0")
     prices = named(staged.select("row_id", "product_name", "sale_price_vnd"))
-    judged = medians(prices.distinct(), ["product_name"], "sale_price_vnd")
+    typical = medians(prices.distinct(), ["product_name"], "sale_price_vnd")
     direction = f"""CASE WHEN sale_price_vnd > {factor} * median THEN 'high'
                          WHEN sale_price_vnd * {factor} < median THEN 'low' END AS direction"""
     return (
-        prices.join(judged.where(f"values >= {least_sightings}"), "product_name")
+        salted_join(prices, typical.where(f"values >= {least_sightings}"), ["product_name"])
         .selectExpr(*prices.columns, "double(median) AS median_price", direction)
         .where("direction IS NOT NULL")
         .distinct()

@@ -7,7 +7,6 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfline.functions.text import as_column
 
@@ -16,6 +15,7 @@ SITE_FILES = "*_*_*.json"
 JSON_FILES = "*.json"
 ALL_FILES = "*"
 
+_TASKS_PACKED = 128
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -28,7 +28,7 @@ def name_matches(file_name: Column | str, pattern: str) -> Column:
 def read_crawl_folder(spark: SparkSession, folder: str, pattern: str = ALL_FILES) -> DataFrame:
     """Every file of the folder whose name fits the pattern, read in parallel."""
     files = _scan(spark, folder, pattern)
-    return _as_text(files).unionByName(_passed_over(files))
+    return packed(_as_text(files)).unionByName(_passed_over(files))
 
 
 def read_named_files(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
@@ -53,6 +53,15 @@ def watch_crawl_folder(
     return _as_text(reader.load(str(folder)))
 
 
+def packed(files: DataFrame) -> DataFrame:
+    """A scan of small files in fewer tasks, without a shuffle.
+
+    Spark reckons 4 MB for opening a file, which would make a task and an output file for every 32.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.coalesce(max(cores, files.rdd.getNumPartitions() // _TASKS_PACKED))
+
+
 def arrival_options(files_per_batch: int | None) -> dict:
     """Options of a file stream. By default it would ignore files a week older than its newest."""
     options = {"maxFileAge": "36500d"}
@@ -81,6 +90,6 @@ def _passed_over(files: DataFrame) -> DataFrame:
     names = listing.selectExpr(
         "url_decode(replace(substring_index(value, '/', -1), '+', '%2B')) AS file_name"
     )
-    return names.join(_as_text(files), "file_name", "left_anti").selectExpr(
+    return names.join(packed(_as_text(files)), "file_name", "left_anti").selectExpr(
         "file_name", "CAST(NULL AS timestamp_ntz) AS modified_at", "'' AS content"
     )

@@ -2,7 +2,7 @@
 
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -12,10 +12,6 @@ class Location:
         self.spark = spark
         self.path = str(path).rstrip("/")
 
-    @classmethod
-    def from_uri(cls, spark: SparkSession, uri: str) -> "Location":
-        return cls(spark, unquote(uri))
-
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
@@ -38,6 +34,12 @@ class Location:
         system, path = self._resolve()
         return system.getFileStatus(path).getLen()
 
+    def row_groups(self) -> int:
+        """The number of row groups in this Parquet file."""
+        system, path = self._resolve()
+        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        return reader.readFooter(system.getConf(), path).getBlocks().size()
+
     def make_folder(self) -> None:
         system, path = self._resolve()
         system.mkdirs(path)
@@ -70,3 +72,11 @@ class Location:
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+def input_files(frame: DataFrame, at_most: int) -> list[Location] | None:
+    """The files that a frame reads, or none if there are more than ``at_most``."""
+    uris = frame._jdf.inputFiles()
+    if len(uris) > at_most:
+        return None
+    return [Location(frame.sparkSession, unquote(uri)) for uri in uris]

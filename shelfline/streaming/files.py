@@ -12,6 +12,7 @@ from shelfline.operators.cleaning import clean_listings
 from shelfline.operators.picks import first_per_key
 from shelfline.operators.records import file_outcomes, parse_files
 from shelfline.operators.sightings import named
+from shelfline.operators.skew import salted_join
 from shelfline.operators.versions import continue_history
 from shelfline.plans.landing import (
     FILE_REPORT,
@@ -25,6 +26,7 @@ from shelfline.schema import ATTRIBUTES, TABLES
 from shelfline.sources.crawl_folder import (
     SITE_FILES,
     name_matches,
+    packed,
     read_zero_byte_files,
     watch_crawl_folder,
 )
@@ -54,7 +56,7 @@ def stream_crawl_files_to_landing(
     outcomes = AppendedTable(warehouse, FILE_REPORT, TABLES[FILE_REPORT])
 
     def land(files: DataFrame, batch_id: int) -> None:
-        with cached(parse_files(files)) as parsed:
+        with cached(parse_files(packed(files) if crawl_dir else files)) as parsed:
             landing.append(landing_rows(parsed, last_listing_id(warehouse)), batch_id)
             outcomes.append(file_outcomes(parsed), batch_id)
 
@@ -92,14 +94,15 @@ def stream_product_dimension(
     versions = KeyedTable(warehouse, "product_versions", no_versions.schema, _VERSION)
 
     def merge_arrivals(files: DataFrame, batch_id: int) -> None:
-        sightings.append(_sightings_in(files), batch_id)
+        sightings.append(_sightings_in(packed(files) if crawl_dir else files), batch_id)
         arrived = sightings.last_batch()
         earliest = arrived.agg(F.min("crawled_at").cast("string")).first()[0]
         if earliest is None or versions.has(batch_id):
             return
         since, names = local_time(earliest), arrived.select("product_name").distinct()
         recent = sightings.read().where(F.col("crawled_at") >= since)
-        replayed = first_per_key(recent.join(names, "product_name", "semi"), _MOMENT, _LOAD_ORDER)
+        of_these_names = salted_join(recent, names, ["product_name"], "left_semi")
+        replayed = first_per_key(of_these_names, _MOMENT, _LOAD_ORDER)
         affected = versions.read(names).where(F.coalesce("effective_end", since) >= since)
         rebuilt = continue_history(affected.where(F.col("effective_start") < since), replayed)
         versions.upsert(rebuilt, batch_id, superseding=affected)

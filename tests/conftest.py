@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from shelfline.operators.sequences import GROUP_ROWS_SETTING
+from shelfline.operators.skew import GROUP_ROWS_SETTING
 from shelfline.schema import TABLES
 from shelfline.session import build_session
 from tests.awkward_tables import awkward_tables

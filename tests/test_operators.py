@@ -36,7 +36,7 @@ def test_numbers_are_consecutive_across_slices(skewed, as_if_large):
     assert values(numbered, "at", "number") == [(at, 610 - at) for at in range(600)]
 
 
-@pytest.mark.parametrize("hot", [False, True])
+@pytest.mark.parametrize("hot", [[], None], ids=["whole groups", "slices"])
 def test_scan_along_groups(skewed, as_if_large, hot):
     expected, groups = [], defaultdict(list)
     for key, at, value in sorted(skewed.collect(), key=lambda row: -row.at):
@@ -87,7 +87,7 @@ def test_valid_version_among_overlaps_and_gaps(spark, short_history):
         spark.createDataFrame(versions, columns),
         *("key", "at", ["id"], short_history),
     )
-    assert {(row.key, row.at): row.version.id for row in found.collect()} == expected
+    assert {(row.key, row.at): row.id for row in found.collect()} == expected
 
 
 def test_connected_groups_of_a_long_chain_a_star_and_a_ring(spark):
