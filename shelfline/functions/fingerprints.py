@@ -5,42 +5,24 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfline.functions.text import quoted, strip_sql
+from shelfline.functions.text import stripped_texts, texts
 from shelfline.schema import ATTRIBUTES
 
 
-def stripped_attribute(column: str) -> str:
-    """SQL for a column as stripped text; the price has no padding, and two decimals."""
-    return _text(column) if column == "sale_price_vnd" else strip_sql(_text(column))
-
-
 def record_hash(columns: Iterable[str] = ATTRIBUTES) -> Column:
     """The published hash of a row: its stripped values, null as empty, joined with ``||``."""
-    return F.expr(f"sha2(concat_ws('||', {', '.join(map(_tidy_text, columns))}), 256)")
+    return F.sha2(F.array_join(stripped_texts(columns), "||"), 256)
 
 
 def content_fingerprint(columns: Iterable[str] = ATTRIBUTES) -> Column:
     """Equal for rows whose stripped values agree, null counting as empty.
 
-    Unlike :func:`record_hash` it escapes its separator, so text cannot move between neighbouring
+    Unlike :func:`record_hash` it quotes the values, so text cannot move between neighbouring
     columns unnoticed.
     """
-    return _escaped_digest(map(_tidy_text, columns))
+    return F.sha2(F.to_json(stripped_texts(columns)), 256)
 
 
 def exact_fingerprint(columns: Iterable[str]) -> Column:
     """Equal for rows that agree exactly: white space matters, and null equals only null."""
-    return _escaped_digest(map(_text, columns))
-
-
-def _text(column: str) -> str:
-    return f"CAST({quoted(column)} AS STRING)"
-
-
-def _tidy_text(column: str) -> str:
-    return f"coalesce({stripped_attribute(column)}, '')"
-
-
-def _escaped_digest(texts: Iterable[str]) -> Column:
-    parts = ", ".join(f"coalesce(replace({text}, '|', '||'), '|null')" for text in texts)
-    return F.expr(f"sha2(concat_ws('|,', {parts}), 256)")
+    return F.sha2(F.to_json(texts(columns)), 256)

@@ -1,5 +1,6 @@
 """White space, missing values and keyword rules."""
 
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -26,18 +27,21 @@ def quoted(name: str) -> str:
 def strip(text: Column | str) -> Column:
     """The text without Unicode white space at either end."""
     if isinstance(text, str):
-        return F.expr(strip_sql(text))
+        return F.expr(_strip_sql(text))
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def strip_sql(column: str) -> str:
-    """:func:`strip` of a column as SQL text, for expressions that repeat it many times.
+def texts(columns: Iterable[str]) -> Column:
+    """The columns as one array of text."""
+    return F.expr(_texts_sql(columns))
 
-    Most values start and end in visible ASCII, which is ten times quicker to test than to trim.
+
+def stripped_texts(columns: Iterable[str]) -> Column:
+    """The columns as one array of stripped text, null as empty.
+
+    Stripping many columns one by one would generate a method too long for the JVM to compile.
     """
-    last_byte = f"substr(binary({column}), -1)"
-    is_bare = f"{column} >= '!' AND {column} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'"
-    return f"if({is_bare}, {column}, btrim({column}, '{WHITE_SPACE}'))"
+    return F.expr(f"transform({_texts_sql(columns)}, text -> coalesce({_strip_sql('text')}, ''))")
 
 
 def strip_to_null(text: Column | str) -> Column:
@@ -47,7 +51,8 @@ def strip_to_null(text: Column | str) -> Column:
 
 def has_value(text: Column | str, missing_words: Iterable[str] = ()) -> Column:
     """Whether the stripped text is neither empty nor one of the words; null for null."""
-    return ~strip(text).isin("", *missing_words)
+    words = "|".join(map(re.escape, missing_words))
+    return ~as_column(text).rlike(rf"(?U)^\s*+(?:{words})?\s*+\z")
 
 
 def null_if_missing(text: Column | str, missing_words: Iterable[str] = NULL_WORDS) -> Column:
@@ -90,3 +95,14 @@ def shorten(text: Column | str, limit: int) -> Column:
     text = as_column(text)
     cut = F.concat(F.substring(text, 1, limit - 3), F.lit("..."))
     return F.when(F.length(text) > limit, cut).otherwise(text)
+
+
+def _texts_sql(columns: Iterable[str]) -> str:
+    return f"array({', '.join(f'string({quoted(column)})' for column in columns)})"
+
+
+def _strip_sql(name: str) -> str:
+    """Most values start and end in visible ASCII, which is far quicker to test than to trim."""
+    last_byte = f"substr(binary({name}), -1)"
+    is_bare = f"{name} >= '!' AND {name} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'"
+    return f"if({is_bare}, {name}, btrim({name}, '{WHITE_SPACE}'))"

@@ -6,8 +6,7 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.text import strip_sql
-from shelfline.schema import NOT_FOUND
+from shelfline.functions.text import stripped_texts
 
 # One row in this many is held out of training to measure the model.
 TEST_SHARE = 5
@@ -22,9 +21,8 @@ def hash_categories(rows: DataFrame, columns: Sequence[str], width: int) -> Data
 
     Hashing needs no vocabulary, so the model's size is fixed however many spellings turn up.
     """
-    categories = {
-        f"_{name}": F.expr(f"lower(nullif({strip_sql(f'string({name})')}, '{NOT_FOUND}'))")
-        for name in columns
-    }
+    lowered = F.transform(stripped_texts(columns), F.lower)
+    categories = {f"_{name}": F.expr(f"_texts[{n}]") for n, name in enumerate(columns)}
+    categorised = rows.withColumn("_texts", lowered).withColumns(categories)
     hasher = FeatureHasher(inputCols=list(categories), outputCol="features", numFeatures=width)
-    return hasher.transform(rows.withColumns(categories)).drop(*categories)
+    return hasher.transform(categorised).drop("_texts", *categories)

@@ -75,15 +75,16 @@ def classify_changes(
     start = F.coalesce("crawled_at", local_time(run_time))
     change_type = (
         F.when(F.isnull("current_product_id"), "new")
-        .when(fingerprint == F.col("_content"), "unchanged")
+        .when(F.col("_staged") == F.col("_content"), "unchanged")
         .when(start < F.col("_since"), "late")
         .otherwise("changed")
     )
     return (
-        snapshot_rows.join(current, "product_name", "left")
+        snapshot_rows.withColumn("_staged", fingerprint)
+        .join(current, "product_name", "left")
         .withColumns({"effective_start": start, "change_type": change_type})
         .selectExpr(
-            "* EXCEPT (_version_no, _since, _content)",
+            "* EXCEPT (_version_no, _since, _staged, _content)",
             """CASE change_type WHEN 'new' THEN 1 WHEN 'changed' THEN _version_no + 1 END
                AS next_version_no""",
         )

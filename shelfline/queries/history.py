@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.functions.fingerprints import stripped_attribute
-from shelfline.functions.text import strip
+from shelfline.functions.text import strip, stripped_texts
 from shelfline.operators.intervals import valid_at
 from shelfline.operators.picks import first_per_key
 from shelfline.operators.sequences import scan_groups
@@ -50,24 +49,21 @@ def audit_dimension_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def version_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A change log: each attribute that differs from one version of a product to the next."""
-    versions = _versions(spark, data_dir).selectExpr(
-        "product_name",
-        *_HISTORY_ORDER,
-        "effective_start",
-        f"array({', '.join(map(_tidy_text, ATTRIBUTES))}) AS texts",
+    versions = _versions(spark, data_dir).select(
+        *_NAME, *_HISTORY_ORDER, "effective_start", stripped_texts(ATTRIBUTES).alias("texts")
     )
     before = {"before": F.struct("product_id", "texts")}
     return (
         scan_groups(versions, _NAME, _HISTORY_ORDER, previous=before)
         .where("before IS NOT NULL")
         .selectExpr("*", "posexplode(texts) AS (index, new_value)")
-        .where("new_value IS DISTINCT FROM before.texts[index]")
+        .where("new_value != before.texts[index]")
         .selectExpr(
             "product_id",
             f"array{ATTRIBUTES}[index] AS attribute",
             "before.product_id AS previous_product_id",
-            "before.texts[index] AS old_value",
-            "new_value",
+            "nullif(before.texts[index], '') AS old_value",
+            "nullif(new_value, '') AS new_value",
             "effective_start AS changed_at",
         )
     )
@@ -79,13 +75,16 @@ def compact_scrape_failure_versions(spark: SparkSession, data_dir: str) -> DataF
     A version is real if a value in it contradicts the last known value of that attribute. Every
     other version is folded into the real one before it.
     """
-    known = [f"nullif({_tidy_text(name)}, '{NOT_FOUND}') AS known_{name}" for name in ATTRIBUTES]
-    versions = _versions(spark, data_dir).selectExpr(*_NAME, "product_id", *VERSION_COLUMNS, *known)
+    known = F.transform(stripped_texts(ATTRIBUTES), lambda t: F.when(~t.isin("", NOT_FOUND), t))
+    versions = _versions(spark, data_dir).select(
+        *_NAME, "product_id", *VERSION_COLUMNS, known.alias("known")
+    )
     hot = hot_keys(versions, _NAME)
 
-    earlier = {f"last_{name}": F.col(f"known_{name}") for name in ATTRIBUTES}
+    attributes = range(len(ATTRIBUTES))
+    earlier = {f"last_known_{n}": F.expr(f"known[{n}]") for n in attributes}
     earlier["previous_id"] = F.col("product_id")
-    contradicts = " OR ".join(f"known_{name} != last_{name}" for name in ATTRIBUTES)
+    contradicts = " OR ".join(f"known[{n}] != last_known_{n}" for n in attributes)
     judged = scan_groups(versions, _NAME, _HISTORY_ORDER, previous=earlier, hot=hot).selectExpr(
         *_NAME,
         "product_id",
@@ -159,7 +158,3 @@ def monthly_catalog_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
     dimension = read_table(spark, data_dir, "dim_product")
     return dimension.withColumn("product_name", strip("product_name"))
-
-
-def _tidy_text(column: str) -> str:
-    return f"nullif({stripped_attribute(column)}, '')"
