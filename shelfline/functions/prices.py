@@ -29,7 +29,7 @@ def parse_price(text: Column | str, locale: str = "auto") -> Column:
     amount = F.regexp_replace(text, "[^0-9.,]+", "")
     grouped_by_dots = amount.rlike(f"^(?:{'|'.join(_GROUPED_BY_DOTS[locale])})$")
     ungrouped = F.replace(amount, F.when(grouped_by_dots, ".").otherwise(","))
-    return F.replace(ungrouped, F.lit(","), F.lit(".")).try_cast(MONEY)
+    return F.nullif(F.replace(ungrouped, F.lit(","), F.lit(".")), F.lit("")).try_cast(MONEY)
 
 
 def parse_whole_dong(text: Column | str) -> Column:

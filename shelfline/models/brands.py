@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.text import has_value
 from shelfline.models.features import hash_categories, is_held_out
-from shelfline.schema import SPECS
+from shelfline.schema import SPECS, STAGING_TABLE
 from shelfline.sources.scratch import freeze
 from shelfline.sources.warehouse import read_table
 
@@ -29,7 +29,7 @@ def infer_brand_from_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     is_named = has_value("product_name").eqNullSafe(True)
     split = F.when(~is_named, "nameless").when(is_held_out("row_id"), "test").otherwise("train")
-    staged = read_table(spark, data_dir, "stg_products").withColumn("split", split)
+    staged = read_table(spark, data_dir, STAGING_TABLE).withColumn("split", split)
     rows = staged.selectExpr("row_id", "split", "brand", *SPECS).distinct()
 
     # A product is sighted many times with the same specs, which makes one weighted example.
@@ -56,6 +56,7 @@ def _log_errors(scored_sheets: DataFrame) -> None:
         F.expr("sum(if(split = 'test' AND predicted_brand != brand, count, 0)) AS wrong"),
     )
     errors = per_brand.selectExpr(
-        "try_divide(sum(wrong), sum(tested))", "1 - try_divide(max_by(tested, trained), sum(tested))"
+        "try_divide(sum(wrong), sum(tested))",
+        "1 - try_divide(max_by(tested, trained), sum(tested))",
     )
     logger.info("share of test rows wrong: %s, against %s for the baseline", *errors.first())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.specs import gigabytes, milliamp_hours
 from shelfline.models.features import hash_categories, is_held_out
+from shelfline.schema import DIMENSION_TABLE
 from shelfline.sources.scratch import freeze
 from shelfline.sources.warehouse import read_table
 
@@ -28,7 +29,7 @@ def predict_price_from_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     ``split`` tells whether a row trained the model, tested it, or has no price of its own. The
     error on the test rows is logged beside that of always guessing the median.
     """
-    products = read_table(spark, data_dir, "dim_product").where("is_current")
+    products = read_table(spark, data_dir, DIMENSION_TABLE).where("is_current")
     split = (
         F.when(F.expr("(sale_price_vnd > 0) IS NOT TRUE"), "unpriced")
         .when(is_held_out("product_id"), "test")

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.operators.pages import spec_pairs
 from shelfline.operators.picks import first_per_key
 from shelfline.operators.site_rules import map_labels
-from shelfline.queries.crawl import read_rules, site_spec_pairs
 from shelfline.schema import SPECS
+from shelfline.sources.inputs import fetched_pages, stored_rules
 from shelfline.sources.scratch import freeze
+from shelfline.sources.warehouse import Warehouse
 
 __all__ = ["suggest_label_mappings"]
 
@@ -24,8 +26,10 @@ def suggest_label_mappings(
     the ``suggested_field`` only from ``least_likeness`` up, since labels such as weight or colour
     belong to no spec. ``pairs`` tells how many values a new rule would win.
     """
-    rules = read_rules(spark, data_dir, with_labels=True)
-    values = freeze(site_spec_pairs(spark, data_dir, rules).groupBy(*_LABEL, "value").count())
+    tables = Warehouse.of(spark, data_dir)
+    rules = stored_rules(tables, with_labels=True)
+    pairs = spec_pairs(fetched_pages(tables, "product"), rules)
+    values = freeze(pairs.groupBy(*_LABEL, "value").count())
     labels = freeze(map_labels(values.groupBy(*_LABEL).agg(F.sum("count").alias("pairs")), rules))
     words = values.selectExpr(
         *_LABEL, "count", r"explode(regexp_extract_all(lower(value), r'[\p{L}\p{N}]+', 0)) AS word"

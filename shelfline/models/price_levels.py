@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfline.operators.quantiles import medians
 from shelfline.operators.sightings import OFFER, named
+from shelfline.schema import STAGING_TABLE
 from shelfline.sources.scratch import freeze
 from shelfline.sources.warehouse import read_table
 
@@ -26,9 +27,10 @@ def retailer_price_levels(
     spark: SparkSession, data_dir: str, *, sweeps: int = 20, few_retailers: int = FEW_RETAILERS
 ) -> DataFrame:
     """Each retailer's ``price_index`` over products that others sell too; they multiply to 1."""
-    staged = read_table(spark, data_dir, "stg_products")
+    staged = read_table(spark, data_dir, STAGING_TABLE)
     usable = named(staged.where(f"source IS NOT NULL AND sale_price_vnd >= {LEAST_PRICE}"))
-    typical = medians(usable.select("row_id", *OFFER, "sale_price_vnd").distinct(), OFFER, "sale_price_vnd")
+    prices = usable.select("row_id", *OFFER, "sale_price_vnd").distinct()
+    typical = medians(prices, OFFER, "sale_price_vnd")
     all_offers = freeze(typical.selectExpr(*OFFER, "ln(median) AS log_price"))
     contested = all_offers.groupBy("product_name").count().where("count > 1")
     offers = all_offers.join(contested, "product_name", "left_semi")
@@ -55,11 +57,11 @@ def _effects_from_overlaps(
     """
     slot = F.array_position(F.lit(names), F.col("source")).cast("int") - 1
     slotted = offers.withColumn("slot", slot)
-    slots = range(len(names))
     products = slotted.groupBy("product_name").agg(
         F.expr("bit_or(shiftleft(1L, slot)) AS stockists"), F.avg("log_price").alias("level")
     )
-    shares = ", ".join(f"sum(products * getbit(stockists, {s}) / bit_count(stockists))" for s in slots)
+    share_of = "sum(products * getbit(stockists, {}) / bit_count(stockists))"
+    shares = ", ".join(map(share_of.format, range(len(names))))
     overlaps = (
         products.groupBy("stockists")
         .agg(F.count("*").alias("products"), F.sum("level").alias("levels"))
@@ -86,7 +88,6 @@ def _effects_by_joins(offers: DataFrame, retailers: DataFrame, sweeps: int) -> D
         by_product = offers.join(effects, "source").groupBy("product_name")
         levels = by_product.agg(F.expr("avg(log_price - effect) AS level"))
         by_retailer = offers.join(levels, "product_name").groupBy("source")
-        effects = freeze(
-            by_retailer.agg(F.expr("count(*) AS offers"), F.expr("avg(log_price - level) AS effect"))
-        )
+        effect = F.expr("avg(log_price - level) AS effect")
+        effects = freeze(by_retailer.agg(F.count("*").alias("offers"), effect))
     return effects

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.specs import gigabytes
+from shelfline.schema import DIMENSION_TABLE
 from shelfline.sources.scratch import freeze
 from shelfline.sources.warehouse import read_table
 
@@ -19,7 +20,7 @@ def cluster_market_segments(spark: SparkSession, data_dir: str, *, segments: int
 
     The three measures count alike: each is taken as a logarithm and scaled to unit variance.
     """
-    current = read_table(spark, data_dir, "dim_product").where("is_current")
+    current = read_table(spark, data_dir, DIMENSION_TABLE).where("is_current")
     memory = {"ram_gb": gigabytes("ram"), "storage_gb": gigabytes("rom")}
     measured = freeze(current.withColumns(memory).select("product_id", *_MEASURES))
     products = measured.where(" AND ".join(f"{measure} > 0" for measure in _MEASURES))

@@ -39,7 +39,7 @@ _QUARTER_COLUMNS = {
 def build_calendar(
     spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY, quarters: bool = False
 ) -> DataFrame:
-    """One row per day. ``date_sk`` is 1 for 2005-01-01 in any range, so extending keeps all keys."""
+    """One row per day. ``date_sk`` is 1 for 2005-01-01 in any range, so keys never change."""
     keys = spark.range((first - FIRST_DAY).days + 1, (last - FIRST_DAY).days + 2, numPartitions=1)
     days = keys.selectExpr("int(id) AS date_sk", f"DATE '{FIRST_DAY}' + int(id - 1) AS full_date")
     weeks = days.selectExpr(

@@ -48,7 +48,8 @@ def stamp_listings(listings: DataFrame) -> DataFrame:
     """
     given = F.col("crawl_date") != ""
     crawled_at = F.when(given, parse_crawl_date("crawl_date")).otherwise(F.col("created_at"))
-    return listings.withColumn("crawled_at", crawled_at).withColumn("date_key", day_key("crawled_at"))
+    timed = listings.withColumn("crawled_at", crawled_at)
+    return timed.withColumn("date_key", day_key("crawled_at"))
 
 
 def clean_listings(listings: DataFrame, price_locale: str = "auto") -> DataFrame:

@@ -3,12 +3,12 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import caseless_pattern
 from shelfline.functions.urls import join_link, remove_dot_segments, without_query
-from shelfline.operators.pages import fetched, read_hrefs
+from shelfline.operators.pages import LIST_LAYOUT_PATH, read_hrefs
 from shelfline.operators.site_rules import attach_rules
 
 # For sites without a link pattern: words that rule a link out, and words of which it needs one.
@@ -29,11 +29,19 @@ PRODUCT_WORDS = (
     "oneplus",
 )
 
+# Where the built-in layouts keep their product links, in the order tried, and the words that rule
+# out a link in the list layout.
+FIXED_LINK_SELECTORS = (
+    "#blockFilterSort > div.filter-sort__list-product .product-info > a",
+    "ul.listproduct a[href*='/dtdd/']",
+    "//a[contains(@href, '/dien-thoai-')]",
+)
+LIST_LAYOUT_DENIED_WORDS = ("loc-", "dtdd#", "tin-tuc")
+
 
-def page_links(pages: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per absolute ``link`` of the list pages, with its ``position`` on its page."""
-    lists = attach_rules(fetched(pages, "list"), rules)
-    hrefs = read_hrefs(lists, ["page_id", "site_name", "url", "fetched_at"])
+def page_links(pages: DataFrame) -> DataFrame:
+    """One row per absolute ``link`` of list pages that carry ``link_selectors``, in page order."""
+    hrefs = read_hrefs(pages, ["page_id", "site_name", "url", "fetched_at"])
     return (
         hrefs.selectExpr("*", "posexplode(hrefs) AS (index, href)")
         .withColumn("link", join_link("url", "href"))
@@ -43,12 +51,12 @@ def page_links(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def product_links(
-    links: DataFrame,
+    pages: DataFrame,
     rules: DataFrame,
     denied_words: Sequence[str] = DENIED_WORDS,
     product_words: Sequence[str] = PRODUCT_WORDS,
 ) -> DataFrame:
-    """The links that lead to products, as a ``url`` without its query.
+    """The links of the list pages that lead to products, as a ``url`` without its query.
 
     A site's own pattern decides alone; sites without one go by the two word lists.
     """
@@ -57,15 +65,17 @@ def product_links(
         (F.col("link_validation_pattern") != "").alias("has_pattern"),
         caseless_pattern("link_validation_pattern").alias("pattern"),
     )
-    by_words = f"(?s)^(?!.*(?:{_any_of(denied_words)})).*?(?:{_any_of(product_words)})"
-    is_product = F.when(F.col("has_pattern"), F.regexp_like("link", "pattern")).otherwise(
-        F.lower("link").rlike(by_words)
-    )
-    # Exploding a list of one link or none filters like `where`, but Spark would copy the whole
-    # of link resolution into a `where` condition once for each use of the link.
-    kept = F.explode(F.when(is_product, F.array(without_query("link"))))
-    ruled = attach_rules(links, patterns)
-    return ruled.select("site_name", kept.alias("url"), "fetched_at", "page_id", "position")
+    by_words = _has_words(product_words, denied_words)
+    is_product = F.when(F.col("has_pattern"), F.regexp_like("link", "pattern")).otherwise(by_words)
+    return _kept(attach_rules(page_links(attach_rules(pages, rules)), patterns), is_product)
+
+
+def fixed_layout_links(pages: DataFrame) -> DataFrame:
+    """Like :func:`product_links`, for list pages in the built-in layouts."""
+    links = page_links(pages.withColumn("link_selectors", F.lit(list(FIXED_LINK_SELECTORS))))
+    in_list_layout = _has_words([LIST_LAYOUT_PATH], LIST_LAYOUT_DENIED_WORDS)
+    in_table_layout = _has_words(PRODUCT_WORDS, [*DENIED_WORDS, LIST_LAYOUT_PATH])
+    return _kept(links, in_list_layout | in_table_layout)
 
 
 def first_sightings(links: DataFrame, per: Sequence[str]) -> DataFrame:
@@ -76,5 +86,14 @@ def first_sightings(links: DataFrame, per: Sequence[str]) -> DataFrame:
     )
 
 
-def _any_of(words: Sequence[str]) -> str:
-    return "|".join(map(re.escape, words)) or "(?!)"
+def _has_words(wanted: Sequence[str], denied: Sequence[str]) -> Column:
+    """Whether the lower-cased ``link`` holds a wanted word and no denied one."""
+    any_wanted, any_denied = ("|".join(map(re.escape, w)) or "(?!)" for w in (wanted, denied))
+    return F.lower("link").rlike(f"(?s)^(?!.*(?:{any_denied})).*?(?:{any_wanted})")
+
+
+def _kept(links: DataFrame, is_product: Column) -> DataFrame:
+    # Exploding a list of one link or none filters like `where`, but Spark would copy the whole
+    # of link resolution into a `where` condition once for each use of the link.
+    url = F.explode(F.when(is_product, F.array(without_query("link"))))
+    return links.select("site_name", url.alias("url"), "fetched_at", "page_id", "position")

@@ -48,9 +48,9 @@ def project_to_mart(versions: DataFrame, brands: DataFrame) -> DataFrame:
     return lookup_brand_key(versions, brands).selectExpr(*columns)
 
 
-def changed_products(dimension: DataFrame, brands: DataFrame, mart_products: DataFrame) -> DataFrame:
+def changed_products(dimension: DataFrame, brands: DataFrame, cutoff: str | None) -> DataFrame:
     """What the mart has yet to receive, in its own columns."""
-    return project_to_mart(changed_since(dimension, high_water_mark(mart_products)), brands)
+    return project_to_mart(changed_since(dimension, cutoff), brands)
 
 
 def upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -77,6 +77,6 @@ def star_view(
     """Mart products with their brand name and calendar date."""
     if current_only:
         products = products.where("expired_dt IS NULL")
-    return lookup_full_date(with_brand_name(products, brands), calendar).select(
-        "product_id", "product_name", "price", "cpu", "ram", "storage", "os", "brand_name", "full_date"
-    )
+    joined = lookup_full_date(with_brand_name(products, brands), calendar)
+    specs = ("cpu", "ram", "storage", "os")
+    return joined.select("product_id", "product_name", "price", *specs, "brand_name", "full_date")

@@ -49,11 +49,6 @@ LABEL_KEYWORDS = {
 }
 
 
-def fetched(pages: DataFrame, page_kind: str) -> DataFrame:
-    """The ``product`` or ``list`` pages whose fetch succeeded."""
-    return pages.where((F.col("page_kind") == page_kind) & F.col("html").isNotNull())
-
-
 def read_products(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
     """``product_name``, ``price`` and spec ``pairs`` of pages that carry their selector lists."""
     columns = "product_name string, price string, pairs array<struct<label string, value string>>"
@@ -65,10 +60,11 @@ def read_hrefs(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
     return _parse(pages, keep, ["link_selectors"], markup.link_parts, "hrefs array<string>")
 
 
-def spec_pairs(products: DataFrame) -> DataFrame:
-    """One row per spec pair of :func:`read_products`, with its ``position`` on the page."""
+def spec_pairs(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """One row per ``label`` and ``value`` on the product pages, with its ``position`` there."""
+    products = read_products(attach_rules(pages, rules), ["page_id", "site_name"])
     exploded = products.selectExpr("*", "posexplode(pairs) AS (index, pair)")
-    return exploded.selectExpr("* EXCEPT (pairs, index, pair)", "index + 1 AS position", "pair.*")
+    return exploded.selectExpr("page_id", "site_name", "index + 1 AS position", "pair.*")
 
 
 def configured_listings(pages: DataFrame, rules: DataFrame) -> DataFrame:

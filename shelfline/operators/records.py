@@ -45,7 +45,7 @@ def parse_files(files: DataFrame, unwrap: bool = False) -> DataFrame:
         F.when(F.isnull("content"), "missing")
         .when(F.array_size("records") > 0, "ok")
         .when(F.isnotnull("records") | ~has_value("content"), "empty")
-        .when(F.isnull("document"), "corrupt")
+        .when(F.isnull("document") & has_value("content", ["null"]), "corrupt")
         .otherwise("wrong_shape")
     )
     records = F.transform("records", lambda record: as_written(record, F.col("content")))

@@ -83,7 +83,7 @@ def fold_events(events: DataFrame) -> DataFrame:
 
 
 def batch_files(log: DataFrame, stages: Sequence[Stage], limit: int = FILES_PER_BATCH) -> DataFrame:
-    """The ``file_name`` of each batch's newest successful runs: written by crawls, read by loads."""
+    """The ``file_name`` that each batch's newest successful crawls wrote, or its loads read."""
     runs = successful(log.where(F.col("process_id").isin([int(stage) for stage in stages])))
     newest_first = [F.desc("start_time"), F.desc("etl_id")]
     return top_per_key(runs, ["batch_id", "process_id"], newest_first, limit).selectExpr(
@@ -102,8 +102,8 @@ def staleness(log: DataFrame, per: Sequence[str] = ()) -> DataFrame:
         *(F.expr(f"max(if(process_id = {s:d}, success_end, NULL)) AS end_{s:d}") for s in Stage)
     )
     stages = ", ".join(
-        f"struct({stage:d} AS process_id, end_{stage - 1} AS upstream_end, end_{stage:d} AS own_end)"
-        for stage in list(Stage)[1:]
+        f"struct({s:d} AS process_id, end_{s - 1} AS upstream_end, end_{s:d} AS own_end)"
+        for s in list(Stage)[1:]
     )
     return ends.selectExpr(*per, f"inline(array({stages}))").selectExpr(
         "*", "upstream_end IS NOT NULL AND (own_end IS NULL OR own_end < upstream_end) AS is_stale"

@@ -1,6 +1,7 @@
 """Tables whose columns follow the data."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import count
 
@@ -35,6 +36,24 @@ def align_schemas(*tables: DataFrame) -> list[DataFrame]:
     return [aligned(table) for table in tables]
 
 
+def enforce_types(table: DataFrame, types: Mapping[str, str]) -> tuple[DataFrame, dict[str, int]]:
+    """Narrow the text columns whose every value fits its declared type; leave the others wide.
+
+    Also returns the number of misfits of each declared column that the table has. A ``varchar(n)``
+    is only checked, since Spark stores it as plain text anyway.
+    """
+
+    def misfits(name: str) -> str:
+        if limit := re.fullmatch(r"varchar\((\d+)\)", types[name]):
+            return f"count_if(length({quoted(name)}) > {limit[1]})"
+        return f"count({quoted(name)}) - count(try_cast({quoted(name)} AS {types[name]}))"
+
+    declared = [name for name in types if name in table.columns]
+    counts = dict(zip(declared, table.selectExpr(*map(misfits, declared), "count(*)").first()))
+    fitting = [name for name in declared if not counts[name] and "varchar" not in types[name]]
+    return table.withColumns({n: F.col(quoted(n)).cast(types[n]) for n in fitting}), counts
+
+
 def record_keys(records: DataFrame, limit: int = MOST_COLUMNS) -> list[str]:
     """The distinct keys of the ``record`` maps in code-point order, up to one over the limit."""
     keys = records.select(F.explode(F.map_keys("record")).alias("key")).distinct()

@@ -10,7 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.operators.skew import hot_keys
+from shelfline.operators.skew import HotKeys, hot_keys
 from shelfline.sources.scratch import freeze
 
 Columns = Sequence[Column | str]
@@ -38,7 +38,7 @@ def scan_groups(
     previous: Named | None = None,
     running: Named | None = None,
     total: Named | None = None,
-    hot: Sequence[int] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add columns that look along each group in order.
 

@@ -44,16 +44,12 @@ def similar_sets(word_sets: DataFrame, threshold: Fraction) -> DataFrame:
     shared = "size(array_intersect(words_a, words_b))"
     sizes = "(size(words_a) + size(words_b))"
     top, bottom = threshold.as_integer_ratio()
+    in_order = "struct(size(words_a), words_a) < struct(size(words_b), words_b)"
     return (
         _keyed(smaller, with_larger, "words_a")
+        # Spark's size estimate overlooks the many keys per set, so it must not broadcast these.
         .join(_keyed(larger, threshold, "words_b").hint("merge"), "key")
-        .where(
-            f"""if(
-                size(words_a) < size(words_b) OR size(words_a) = size(words_b) AND words_a < words_b,
-                {top + bottom} * {shared} >= {top} * {sizes},
-                false
-            )"""
-        )
+        .where(f"{in_order} AND {top + bottom} * {shared} >= {top} * {sizes}")
         .drop("key")
         .distinct()
         .selectExpr(

@@ -1,6 +1,7 @@
 """Finding hot keys, and joining on them without sending all their rows to one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +13,19 @@ DEFAULT_GROUP_ROWS = 100_000
 # Any key beyond the hottest thousand holds less than a thousandth of the rows.
 _MOST_HOT_KEYS = 1000
 
+# Salts are hashed to tasks, so it takes several per task to fill them evenly.
+_SALTS_PER_TASK = 16
 
-def hot_keys(rows: DataFrame, key: Sequence[Column | str]) -> list[int]:
-    """The hashes of the hottest keys, from one pre-aggregated pass over the key columns."""
+# The hash of each hot key, with the number of tasks that its rows would fill.
+HotKeys = Mapping[int, int]
+
+
+def hot_keys(rows: DataFrame, key: Sequence[Column | str]) -> HotKeys:
+    """The hottest keys, from one pre-aggregated pass over the key columns."""
     most_rows = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
-    sizes = rows.groupBy(F.xxhash64(*key).alias("hash")).count().where(f"count > {most_rows}")
-    return [row.hash for row in sizes.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]
+    sizes = rows.groupBy(F.xxhash64(*key)).count().where(f"count > {most_rows}")
+    hottest = sizes.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
+    return {key_hash: ceil(size / most_rows) for key_hash, size in hottest}
 
 
 def salted_join(
@@ -25,19 +33,20 @@ def salted_join(
     lookup: DataFrame,
     key: Sequence[str],
     how: str = "inner",
-    hot: Sequence[int] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join to a lookup that has few rows per key but may be large.
 
-    The rows of :func:`hot_keys`, which a caller may pass as ``hot``, are dealt out over all tasks,
+    The rows of :func:`hot_keys`, which a caller may pass as ``hot``, are dealt out over many tasks,
     and only their lookup rows are copied to meet them. Spark's own skew handling does not apply
     when the lookup is an aggregate by the same key, as it usually is here.
     """
     hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return rows.join(lookup, list(key), how)
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    copies = F.when(F.xxhash64(*key).isin(*hot), salts).otherwise(1)
+    tasks = F.expr(f"map({', '.join(f'{key_hash}L, {count}' for key_hash, count in hot.items())})")
+    key_hash = F.xxhash64(*key)
+    copies = F.when(key_hash.isin(*hot), tasks[key_hash] * _SALTS_PER_TASK).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), copies))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return salted.join(copied, [*key, "_salt"], how).drop("_salt")

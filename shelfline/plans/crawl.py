@@ -7,18 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators.cleaning import count_by_url_brand
-from shelfline.operators.layout import spread
-from shelfline.operators.pages import (
-    configured_listings,
-    fetched,
-    fixed_layout_listings,
-    open_records,
-)
+from shelfline.operators.pages import configured_listings, fixed_layout_listings, open_records
 from shelfline.operators.schemas import record_keys, widen
-from shelfline.operators.site_rules import attach_rules, site_rules
+from shelfline.operators.site_rules import attach_rules
 from shelfline.operators.versions import daily_history, daily_snapshots
 from shelfline.plans.steps import counted, side_by_side
 from shelfline.schema import JSON_KEYS, NOT_FOUND, Stage
+from shelfline.sources.inputs import fetched_pages, stored_rules
 from shelfline.sources.json_files import read_listings, write_listings
 from shelfline.sources.loads import APPEND
 from shelfline.sources.run_log import RunLog
@@ -50,18 +45,17 @@ def crawl_configured_sites(
     finishes. ``site_crawl_report`` tells how many pages of each retailer succeeded and failed.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    tables = ("crawl_site_config", "crawl_selector_config", "crawl_field_mapping")
-    rules = site_rules(*map(warehouse.read, tables), only=sites)
-    pages = warehouse.read("crawl_pages").where("page_kind = 'product'")
+    rules = stored_rules(warehouse, sites, with_labels=True)
     output = warehouse.output("site_listings")
 
-    for part in _id_ranges(_product_pages(warehouse), saves):
+    for part in _id_ranges(fetched_pages(warehouse, "product"), saves):
         if done := output.current_paths():
             part = part.join(read_listings(spark, done, "page_id"), "page_id", "left_anti")
         with output.new_load(APPEND) as folder:
             write_listings(configured_listings(part, rules), folder, "page_id", by_source=True)
 
     saved = read_listings(spark, output.current_paths(), "page_id")
+    pages = warehouse.read("crawl_pages").where("page_kind = 'product'")
     attempted = attach_rules(pages, rules.select("site_name"))
     warehouse.replace("site_crawl_report", _page_outcomes(attempted, saved))
     return saved
@@ -73,7 +67,7 @@ def crawl_fixed_layouts(
     """Extract listings from pages in the two built-in layouts into one JSON output."""
     warehouse = Warehouse(spark, data_dir, out_dir)
     with warehouse.output("fixed_layout_listings").new_load() as folder:
-        listings = fixed_layout_listings(_product_pages(warehouse))
+        listings = fixed_layout_listings(fetched_pages(warehouse, "product"))
         write_listings(listings, folder, "page_id", by_source=False)
     return read_listings(spark, [folder], "page_id")
 
@@ -84,7 +78,7 @@ def crawl_open_specs(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Returns one row per page and field, and reports the number of records per brand.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    records = freeze(open_records(_product_pages(warehouse)))
+    records = freeze(open_records(fetched_pages(warehouse, "product")))
 
     def save() -> None:
         with warehouse.output("open_spec_records").new_load() as folder:
@@ -111,7 +105,7 @@ def daily_crawl_to_dimension(
     log = RunLog(warehouse)
 
     with log.run(Stage.EXTRACT, "crawl_pages", "page_records") as run:
-        records, counts = counted(open_records(_product_pages(warehouse)))
+        records, counts = counted(open_records(fetched_pages(warehouse, "product")))
         with warehouse.output("page_records").new_load() as folder:
             records.write.options(**_EXACT_TIMES).json(str(folder))
         run.inserted = counts.get["rows"]
@@ -125,10 +119,6 @@ def daily_crawl_to_dimension(
     return dimension.selectExpr(*versions.drop("record").columns)
 
 
-def _product_pages(warehouse: Warehouse) -> DataFrame:
-    return spread(fetched(warehouse.read("crawl_pages"), "product"), "page_id")
-
-
 def _id_ranges(pages: DataFrame, parts: int) -> list[DataFrame]:
     """The pages in ranges of ids of about equal size, which their scans can skip to."""
     if parts <= 1:

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.dates import parse_crawl_date, tidy_date_key
-from shelfline.operators.calendar import build_calendar, lookup_date_key
+from shelfline.operators.calendar import lookup_date_key
 from shelfline.operators.records import parse_files
 from shelfline.operators.runs import newest_run
-from shelfline.operators.schemas import union_sources
 from shelfline.operators.versions import (
     CHANGE_TYPES,
     DEFAULT_RUN_TIME,
@@ -24,14 +23,22 @@ from shelfline.operators.versions import (
     unseen_products,
     with_version_columns,
 )
-from shelfline.plans.landing import LANDING_NAME_IN_LOG, LANDING_TABLE, crawl_files, landing_rows
-from shelfline.plans.staging import STAGING_TABLE, stage
+from shelfline.plans.landing import landing_rows
+from shelfline.plans.staging import stage
 from shelfline.plans.steps import counted, side_by_side
-from shelfline.schema import TABLES, VERSION_COLUMNS, Stage
+from shelfline.schema import (
+    DIMENSION_TABLE,
+    LANDING_NAME_IN_LOG,
+    LANDING_TABLE,
+    STAGING_TABLE,
+    VERSION_COLUMNS,
+    Stage,
+)
 from shelfline.sources.crawl_folder import JSON_FILES
+from shelfline.sources.inputs import crawl_files, stored_calendar, stored_dimension
 from shelfline.sources.run_log import RunLog
 from shelfline.sources.scratch import freeze
-from shelfline.sources.warehouse import Warehouse, empty_table
+from shelfline.sources.warehouse import Warehouse
 
 __all__ = [
     "backfill_product_history",
@@ -43,9 +50,6 @@ __all__ = [
 
 logger = logging.getLogger(__name__)
 
-DIMENSION_TABLE = "dim_product"
-CALENDAR_TABLE = "date_dims"
-
 
 def merge_product_versions(
     spark: SparkSession,
@@ -221,22 +225,6 @@ def rebuild(log: RunLog, staged: DataFrame) -> DataFrame:
     return dimension
 
 
-def stored_dimension(warehouse: Warehouse) -> DataFrame:
-    """The dimension with all standard columns and those it has gained; empty if there is none."""
-    stored = with_version_columns(warehouse.read_as_stored(DIMENSION_TABLE, missing_ok=True))
-    return union_sources(stored, empty_table(warehouse.spark, TABLES[DIMENSION_TABLE]))
-
-
-def stored_calendar(warehouse: Warehouse) -> DataFrame:
-    """The warehouse's own date dimension, which must not be empty, or else the standard one."""
-    if not warehouse.exists(CALENDAR_TABLE):
-        return build_calendar(warehouse.spark)
-    calendar = warehouse.read(CALENDAR_TABLE)
-    if calendar.isEmpty():
-        raise ValueError(f"{CALENDAR_TABLE} is empty, so no row could get a date key")
-    return calendar
-
-
 def _warn_of_unmatched_days(rows: int) -> None:
     if rows:
         logger.warning("%d rows have no date key: the calendar lacks their crawl day", rows)

@@ -1,23 +1,47 @@
-"""Widening the product dimension when crawlers start to deliver new fields."""
+"""Jobs for the open set of fields that crawlers deliver: adding columns, and typing them."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import quoted
 from shelfline.operators.records import explode_records, parse_files
-from shelfline.operators.schemas import align_schemas, key_columns, record_keys, widen
-from shelfline.plans.dimension import DIMENSION_TABLE, stored_dimension
-from shelfline.plans.landing import crawl_files
+from shelfline.operators.schemas import (
+    align_schemas,
+    enforce_types,
+    key_columns,
+    record_keys,
+    widen,
+)
 from shelfline.plans.steps import cached, side_by_side
-from shelfline.schema import JSON_KEYS
+from shelfline.schema import DIMENSION_TABLE, JSON_KEYS, MONEY
 from shelfline.sources.crawl_folder import JSON_FILES
+from shelfline.sources.inputs import crawl_files, stored_dimension
 from shelfline.sources.warehouse import Warehouse
 
-__all__ = ["evolve_dimension_schema"]
+__all__ = ["evolve_dimension_schema", "narrow_open_listings"]
 
 # The dimension holds the parsed price, so the price text never becomes a column.
 _LEGACY_KEYS = (JSON_KEYS["price"],)
 
+# The types that downstream databases declare for the fields of crawl files.
+FIELD_TYPES = {
+    "Tên sản phẩm": "varchar(255)",
+    "Giá": MONEY,
+    "Nguồn": "varchar(100)",
+    "Công nghệ NFC": "varchar(10)",
+    "Hỗ trợ mạng": "varchar(10)",
+    "Cổng sạc": "varchar(20)",
+    "Hệ điều hành": "varchar(50)",
+    "Chỉ số kháng nước, bụi": "varchar(10)",
+    "Cảm biến vân tay": "varchar(50)",
+    "Wi-Fi": "varchar(20)",
+    "Bluetooth": "varchar(10)",
+    "Thẻ SIM": "varchar(50)",
+    "Loại CPU": "varchar(50)",
+}
+
 
 def evolve_dimension_schema(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, crawl_dir: str | None = None
@@ -41,6 +65,33 @@ def evolve_dimension_schema(
     return _filled_cells(old, new, len(dimension.columns))
 
 
+def narrow_open_listings(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    crawl_dir: str | None = None,
+    types: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Write the files' records to ``typed_listings``, narrowing each field that fits its type.
+
+    No value is cut or lost: a field with a single misfit stays text. Returns one row per declared
+    field that occurs, with its filled and misfitting values.
+    """
+    warehouse, types = Warehouse(spark, data_dir, out_dir), types or FIELD_TYPES
+    with cached(parse_files(crawl_files(warehouse, crawl_dir, JSON_FILES), unwrap=True)) as parsed:
+        records = explode_records(parsed)
+        narrowed, misfits = enforce_types(widen(records, record_keys(records)), types)
+        typed = warehouse.replace("typed_listings", narrowed)
+    outcomes = [
+        F.struct(F.lit(field), F.lit(types[field]), F.count(quoted(field)), F.lit(count))
+        for field, count in misfits.items()
+    ]
+    columns = "field string, declared_type string, filled bigint, misfits bigint"
+    fields = typed.select(F.array(*outcomes).cast(f"array<struct<{columns}>>").alias("fields"))
+    return fields.selectExpr("inline(fields)").selectExpr("*", "misfits = 0 AS is_narrowed")
+
+
 def _as_dimension_rows(records: DataFrame, dimension: DataFrame) -> DataFrame:
     """Records with the dimension's columns that their keys feed, then a column per new key."""
     gained = key_columns(dimension)

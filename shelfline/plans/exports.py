@@ -11,11 +11,9 @@ from shelfline.functions.tags import source_key_of
 from shelfline.functions.urls import product_slug
 from shelfline.operators.layout import spread
 from shelfline.operators.sightings import latest
-from shelfline.plans.landing import LANDING_TABLE
-from shelfline.plans.staging import STAGING_TABLE
 from shelfline.plans.steps import counted, side_by_side
-from shelfline.schema import LISTING_COLUMNS
-from shelfline.sources.csv_files import read_csv, require_key, write_csv
+from shelfline.schema import LANDING_TABLE, LISTING_COLUMNS, STAGING_TABLE
+from shelfline.sources.csv_files import load_csv, read_csv, write_csv
 from shelfline.sources.database import Database
 from shelfline.sources.json_files import read_listings, write_listings
 from shelfline.sources.scratch import freeze
@@ -105,18 +103,6 @@ def publish_mart_to_database(
     )
 
 
-def load_csv(warehouse: Warehouse, typed_rows: DataFrame, table: str, key: str) -> DataFrame:
-    """Replace a table with rows read from CSV, unless a value misfits or the key repeats.
-
-    The key is checked on the written Parquet, before it counts, so the text is parsed only once.
-    """
-    with warehouse.output(table).new_load() as folder:
-        typed_rows.write.parquet(str(folder))
-        loaded = warehouse.spark.read.schema(typed_rows.schema).parquet(str(folder))
-        require_key(loaded, [key])
-    return loaded
-
-
 def _hub_tables(staged: DataFrame) -> dict[str, DataFrame]:
     usable = spread(staged.where("source IS NOT NULL AND crawled_at IS NOT NULL"), "row_id")
     keyed = usable.withColumns(

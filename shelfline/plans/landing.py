@@ -1,7 +1,6 @@
 """Stage 2: land the records of crawl files, uncleaned.
 
-The jobs read the folder ``crawl_dir``. Without one they read the archive table ``crawl_files``,
-which holds such a folder as one row per file and spares Spark from opening millions of them.
+The jobs read the folder ``crawl_dir`` or, without one, the archive table ``crawl_files``.
 """
 
 from collections.abc import Sequence
@@ -10,29 +9,26 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators.layout import spread
 from shelfline.operators.records import explode_records, file_outcomes, fixed_listings, parse_files
-from shelfline.operators.runs import batch_files, newest_run, of_stage, successful
+from shelfline.operators.runs import FILES_PER_BATCH, batch_files, newest_run, of_stage, successful
 from shelfline.operators.schemas import as_record, record_keys, widen
 from shelfline.operators.sequences import highest
 from shelfline.plans.steps import cached, counted
-from shelfline.schema import LISTING_COLUMNS, TABLES, Stage
-from shelfline.sources.crawl_folder import (
-    ALL_FILES,
-    JSON_FILES,
-    SITE_FILES,
-    name_matches,
-    read_crawl_folder,
-    read_named_files,
+from shelfline.schema import (
+    FILE_REPORT,
+    LANDING_NAME_IN_LOG,
+    LANDING_TABLE,
+    LISTING_COLUMNS,
+    TABLES,
+    Stage,
 )
+from shelfline.sources.crawl_folder import ALL_FILES, JSON_FILES, SITE_FILES
+from shelfline.sources.inputs import crawl_files, named_files
 from shelfline.sources.run_log import RunLog
 from shelfline.sources.warehouse import Warehouse, empty_table
 
 __all__ = ["import_crawl_files", "land_open_schema", "load_logged_batches"]
 
-LANDING_TABLE = "raw_listings"
-LANDING_NAME_IN_LOG = "general"
-FILE_REPORT = "landed_files"
 LATEST = "latest"
 
 _LANDED_SCHEMA = f"{TABLES[LANDING_TABLE]}, file_name string, position int"
@@ -49,17 +45,15 @@ def import_crawl_files(
 ) -> DataFrame:
     """Append the records of crawl files to the landing table, passing over unusable files.
 
-    Files are chosen by ``pattern`` or, in a folder, by the list ``files``; those already landed
-    are skipped. ``landed_files`` gets each file's status and number of records. Returns all rows
-    landed from files so far.
+    Files are chosen by ``pattern`` or by the list ``files``; those already landed are skipped.
+    ``landed_files`` gets each file's status and number of records. Returns all rows landed from
+    files so far.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     if files is None:
         chosen = crawl_files(warehouse, crawl_dir, pattern)
-    elif crawl_dir:
-        chosen = read_named_files(spark, crawl_dir, files)
     else:
-        raise ValueError("a list of files needs the crawl_dir that they are in")
+        chosen = named_files(warehouse, crawl_dir, files)
 
     unseen = chosen.join(landed_rows(warehouse).select("file_name").distinct(), "file_name", "anti")
     with cached(parse_files(unseen)) as parsed:
@@ -93,8 +87,13 @@ def load_logged_batches(
     wanted = batch_files(crawls, [Stage.EXTRACT]).selectExpr(
         "etl_id AS crawl_etl_id", "batch_id", "file_name"
     )
-    times_named = wanted.groupBy("file_name").count()
-    present = crawl_files(warehouse, crawl_dir, ALL_FILES).join(times_named, "file_name")
+    times_named = wanted.where("file_name IS NOT NULL").groupBy("file_name").count()
+    if batch is None:
+        files = crawl_files(warehouse, crawl_dir, ALL_FILES)
+    else:
+        names = [row.file_name for row in times_named.take(FILES_PER_BATCH)]
+        files = named_files(warehouse, crawl_dir, names)
+    present = files.join(times_named, "file_name")
     with cached(parse_files(present)) as parsed:
         once_per_run = parsed.withColumn("count", F.explode(F.sequence(F.lit(1), "count")))
         warehouse.replace(LANDING_TABLE, landing_rows(once_per_run))
@@ -137,14 +136,6 @@ def land_open_schema(
     return landed.select("file_name", "position", cells).where("value IS NOT NULL")
 
 
-def crawl_files(warehouse: Warehouse, crawl_dir: str | None, pattern: str) -> DataFrame:
-    """The files that fit the pattern, from the folder or else from the archive table."""
-    if crawl_dir:
-        return read_crawl_folder(warehouse.spark, crawl_dir, pattern)
-    archived = warehouse.read("crawl_files").where(name_matches("file_name", pattern))
-    return spread(archived, "file_name")
-
-
 def landing_rows(parsed: DataFrame, after_id: int = 0, crawl_date: str | None = None) -> DataFrame:
     """The parsed files' records as landing rows, with unique ids above ``after_id``."""
     listings = fixed_listings(explode_records(parsed))

@@ -6,14 +6,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators.mart import changed_products, project_to_mart, upsert, with_brand_name
+from shelfline.operators.mart import (
+    changed_products,
+    high_water_mark,
+    project_to_mart,
+    upsert,
+    with_brand_name,
+)
 from shelfline.operators.runs import changed_tables, successful
-from shelfline.plans.dimension import CALENDAR_TABLE, DIMENSION_TABLE, rebuild, stored_calendar
-from shelfline.plans.landing import LANDING_TABLE
+from shelfline.plans.dimension import rebuild
 from shelfline.plans.staging import stage
 from shelfline.plans.steps import counted, failure_contained, side_by_side
 from shelfline.plans.warehouse_load import load_dimensions
-from shelfline.schema import Stage
+from shelfline.schema import CALENDAR_TABLE, DIMENSION_TABLE, LANDING_TABLE, Stage
+from shelfline.sources.inputs import stored_calendar
 from shelfline.sources.run_log import RunLog
 from shelfline.sources.warehouse import Warehouse, read_table
 
@@ -30,13 +36,21 @@ _MART_TABLES = {
 
 
 def refresh_product_mart(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batch_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    batch_id: str | None = None,
+    all_versions: bool = False,
 ) -> DataFrame:
     """Upsert the brands, dates and products that the last warehouse load changed into the mart.
 
     Nothing is done if the mart is already fresh, unless a ``batch_id`` is given. A table that fails
     stays as it was while the others go on. Returns the mart's products, each with the ``action``
     taken on it.
+
+    Only versions crawled or expired since the mart's newest row are taken. After a load of older
+    crawls, ask for ``all_versions``.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     runs = RunLog(warehouse).all_runs()
@@ -51,7 +65,9 @@ def refresh_product_mart(
         "dim_brand": lambda: warehouse.read("dim_brand"),
         CALENDAR_TABLE: lambda: stored_calendar(warehouse),
         DIMENSION_TABLE: lambda: changed_products(
-            warehouse.read(DIMENSION_TABLE), warehouse.read("dim_brand"), products
+            warehouse.read(DIMENSION_TABLE),
+            warehouse.read("dim_brand"),
+            cutoff=None if all_versions else high_water_mark(products),
         ),
     }
     log = RunLog(warehouse, batch_id)

@@ -6,16 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.operators.cleaning import LENGTH_LIMITS, clean_listings, unreadable_listings
 from shelfline.operators.layout import spread
-from shelfline.plans.landing import LANDING_NAME_IN_LOG, LANDING_TABLE
 from shelfline.plans.steps import counted, side_by_side
-from shelfline.schema import ATTRIBUTES, Stage
+from shelfline.schema import ATTRIBUTES, LANDING_NAME_IN_LOG, LANDING_TABLE, STAGING_TABLE, Stage
 from shelfline.sources.run_log import RunLog
 from shelfline.sources.warehouse import Warehouse
 
 __all__ = ["stage_listings"]
 
-STAGING_TABLE = "stg_products"
-
 
 def stage_listings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, price_locale: str = "auto"

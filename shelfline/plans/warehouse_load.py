@@ -8,21 +8,26 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.functions.dates import day_of
 from shelfline.operators.calendar import LAST_DAY, build_calendar
 from shelfline.operators.lookups import LOOKUP_COLUMNS, new_members
 from shelfline.operators.runs import fold_events, newest_run, of_stage
 from shelfline.operators.schemas import union_sources
+from shelfline.operators.sequences import highest
 from shelfline.operators.sightings import crawled_on, daily_price_ranges
-from shelfline.plans.dimension import CALENDAR_TABLE, DIMENSION_TABLE, merge
-from shelfline.plans.staging import STAGING_TABLE
+from shelfline.plans.dimension import merge
 from shelfline.plans.steps import counted, failure_contained, side_by_side
-from shelfline.schema import Stage
+from shelfline.schema import CALENDAR_TABLE, DIMENSION_TABLE, STAGING_TABLE, Stage
+from shelfline.sources.csv_files import load_csv, read_csv, write_csv
 from shelfline.sources.daily_table import DailyTable
+from shelfline.sources.inputs import stored_calendar
 from shelfline.sources.run_log import RunLog
+from shelfline.sources.scratch import freeze
 from shelfline.sources.warehouse import Warehouse
 
 __all__ = [
     "daily_price_history",
+    "extend_date_dimension",
     "extend_lookup_dimensions",
     "fold_run_events",
     "load_warehouse_dimensions",
@@ -73,6 +78,28 @@ def extend_lookup_dimensions(
     return union_sources(*side_by_side(spark, *loads))
 
 
+def extend_date_dimension(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Rebuild the date dimension up to the end of the last staged year, by way of a CSV export.
+
+    Existing days keep their keys and the calendar never shrinks. Returns each of its days with the
+    number of rows staged for it.
+    """
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    by_day = warehouse.read(STAGING_TABLE).groupBy(day_of("crawled_at").alias("full_date"))
+    staged_days = freeze(by_day.agg(F.count("*").alias("staged_rows")))
+    known_days = union_sources(staged_days, stored_calendar(warehouse))
+    last_year = highest(known_days.selectExpr("year(full_date) AS year"), "year")
+
+    calendar = build_calendar(spark, last=date(last_year, 12, 31))
+    with warehouse.output("calendar_csv").new_load() as folder:
+        write_csv(calendar, folder)
+    days = load_csv(warehouse, read_csv(spark, folder, calendar.schema), CALENDAR_TABLE, "date_sk")
+    with_rows = days.join(staged_days, "full_date", "left").fillna(0, "staged_rows")
+    return with_rows.selectExpr(*days.columns, "staged_rows")
+
+
 def daily_price_history(
     spark: SparkSession,
     data_dir: str,

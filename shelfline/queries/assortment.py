@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.operators.sightings import OFFER, OFFER_DAY, listed
+from shelfline.schema import STAGING_TABLE
 from shelfline.sources.warehouse import read_table
 
 __all__ = ["assortment_churn", "listing_availability_spells"]
@@ -63,4 +64,4 @@ def listing_availability_spells(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per product, retailer and day, so every window here is bounded by the calendar."""
-    return listed(read_table(spark, data_dir, "stg_products")).select(*OFFER_DAY).distinct()
+    return listed(read_table(spark, data_dir, STAGING_TABLE)).select(*OFFER_DAY).distinct()

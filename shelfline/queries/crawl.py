@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.dates import day_of
 from shelfline.functions.urls import without_query
-from shelfline.operators.layout import spread
-from shelfline.operators.links import first_sightings, page_links, product_links
-from shelfline.operators.pages import fetched, read_products, spec_pairs
+from shelfline.operators.links import first_sightings, fixed_layout_links, page_links, product_links
+from shelfline.operators.pages import read_products, spec_pairs
 from shelfline.operators.picks import top_per_key
-from shelfline.operators.site_rules import SELECTOR_KEYS, attach_rules, map_labels, site_rules
-from shelfline.sources.warehouse import read_table
+from shelfline.operators.site_rules import SELECTOR_KEYS, attach_rules, map_labels
+from shelfline.sources.inputs import fetched_pages, stored_rules
+from shelfline.sources.warehouse import Warehouse, read_table
 
 __all__ = [
     "attach_site_rules",
+    "discover_fixed_layout_links",
     "discover_product_links",
     "extract_name_and_price",
     "extract_page_links",
@@ -30,25 +31,26 @@ Sites = Sequence[str] | None
 
 def attach_site_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page of an active site, with the selectors and link pattern in force for it."""
-    ruled = attach_rules(read_table(spark, data_dir, "crawl_pages"), read_rules(spark, data_dir))
+    tables = Warehouse.of(spark, data_dir)
+    ruled = attach_rules(tables.read("crawl_pages"), stored_rules(tables))
     return ruled.selectExpr("page_id", "site_id", "link_validation_pattern", *SELECTOR_KEYS)
 
 
 def extract_page_links(spark: SparkSession, data_dir: str, *, sites: Sites = None) -> DataFrame:
     """The absolute links that each site's selectors find on its list pages, in page order."""
-    links = page_links(_pages(spark, data_dir), read_rules(spark, data_dir, sites))
-    return links.drop("fetched_at")
+    tables = Warehouse.of(spark, data_dir)
+    pages = attach_rules(fetched_pages(tables, "list"), stored_rules(tables, sites))
+    return page_links(pages).drop("fetched_at")
 
 
 def discover_product_links(spark: SparkSession, data_dir: str, *, sites: Sites = None) -> DataFrame:
     """Each site's distinct product addresses, with where each was first seen and how often."""
-    return first_sightings(_product_links(spark, data_dir, sites), ["site_name"]).selectExpr(
-        "site_name",
-        "url",
-        "first.page_id AS first_page_id",
-        "first.position AS first_position",
-        "sightings",
-    )
+    return _discovered(_product_links(spark, data_dir, sites))
+
+
+def discover_fixed_layout_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct product addresses on list pages in the built-in layouts; needs no site rules."""
+    return _discovered(fixed_layout_links(fetched_pages(Warehouse.of(spark, data_dir), "list")))
 
 
 def first_links_per_site(
@@ -86,51 +88,39 @@ def unfetched_product_links(
 
 def extract_name_and_price(spark: SparkSession, data_dir: str, *, sites: Sites = None) -> DataFrame:
     """Each product page's name and price text, through its site's fallback selectors."""
-    no_spec_rows = F.slice("row_selectors", 1, 0)
-    rules = read_rules(spark, data_dir, sites).withColumn("row_selectors", no_spec_rows)
-    return _products(spark, data_dir, rules).select("page_id", "product_name", "price")
+    tables = Warehouse.of(spark, data_dir)
+    rules = stored_rules(tables, sites).withColumn("row_selectors", F.slice("row_selectors", 1, 0))
+    pages = attach_rules(fetched_pages(tables, "product"), rules)
+    return read_products(pages, ["page_id"]).drop("pairs")
 
 
 def extract_spec_pairs(spark: SparkSession, data_dir: str, *, sites: Sites = None) -> DataFrame:
     """The raw labels and values in each product page's spec table or spec list."""
-    return site_spec_pairs(spark, data_dir, read_rules(spark, data_dir, sites)).drop("site_name")
+    tables = Warehouse.of(spark, data_dir)
+    pairs = spec_pairs(fetched_pages(tables, "product"), stored_rules(tables, sites))
+    return pairs.drop("site_name")
 
 
 def map_spec_labels(spark: SparkSession, data_dir: str, *, sites: Sites = None) -> DataFrame:
     """Each site's spec labels with the rule and field that they map to, or null if none does."""
-    rules = read_rules(spark, data_dir, sites, with_labels=True)
-    pairs = site_spec_pairs(spark, data_dir, rules)
+    tables = Warehouse.of(spark, data_dir)
+    rules = stored_rules(tables, sites, with_labels=True)
+    pairs = spec_pairs(fetched_pages(tables, "product"), rules)
     labels = pairs.groupBy("site_name", "label").agg(F.count("*").alias("pairs"))
     mapped = map_labels(labels, rules)
     return mapped.select("site_name", "label", "mapping_id", "field_name", "pairs")
 
 
-def read_rules(
-    spark: SparkSession, data_dir: str, sites: Sites = None, with_labels: bool = False
-) -> DataFrame:
-    """The rules of the active sites, from the rule tables of a folder."""
-    return site_rules(
-        read_table(spark, data_dir, "crawl_site_config"),
-        read_table(spark, data_dir, "crawl_selector_config"),
-        read_table(spark, data_dir, "crawl_field_mapping") if with_labels else None,
-        only=sites,
-    )
-
-
-def site_spec_pairs(spark: SparkSession, data_dir: str, rules: DataFrame) -> DataFrame:
-    """All spec pairs of the folder's product pages, each with its page and site."""
-    return spec_pairs(_products(spark, data_dir, rules).drop("product_name", "price"))
-
-
-def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "crawl_pages"), "page_id")
-
-
-def _products(spark: SparkSession, data_dir: str, rules: DataFrame) -> DataFrame:
-    pages = attach_rules(fetched(_pages(spark, data_dir), "product"), rules)
-    return read_products(pages, ["page_id", "site_name"])
+def _product_links(spark: SparkSession, data_dir: str, sites: Sites) -> DataFrame:
+    tables = Warehouse.of(spark, data_dir)
+    return product_links(fetched_pages(tables, "list"), stored_rules(tables, sites))
 
 
-def _product_links(spark: SparkSession, data_dir: str, sites: Sites) -> DataFrame:
-    rules = read_rules(spark, data_dir, sites)
-    return product_links(page_links(_pages(spark, data_dir), rules), rules)
+def _discovered(links: DataFrame) -> DataFrame:
+    return first_sightings(links, ["site_name"]).selectExpr(
+        "site_name",
+        "url",
+        "first.page_id AS first_page_id",
+        "first.position AS first_position",
+        "sightings",
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.dates import week_start
 from shelfline.functions.text import has_value, strip
 from shelfline.functions.urls import page_address
-from shelfline.schema import NOT_FOUND
+from shelfline.schema import LANDING_TABLE, NOT_FOUND, STAGING_TABLE
 from shelfline.sources.warehouse import read_table
 
 __all__ = ["approx_distinct_products", "approx_overcrawled_urls", "approx_price_quantiles"]
@@ -26,7 +26,7 @@ def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows are sketched once per retailer and week, and the totals merge those sketches.
     """
     weekly = (
-        read_table(spark, data_dir, "raw_listings")
+        read_table(spark, data_dir, LANDING_TABLE)
         .where(has_value("source") & has_value("product_name", [NOT_FOUND]))
         .groupBy(strip("source").alias("source"), week_start("created_at").alias("week_start"))
         .agg(
@@ -45,7 +45,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     shares = [percent / 100 for percent in _PERCENTS]
     bands = [f"bands[{index}] AS p{percent}" for index, percent in enumerate(_PERCENTS)]
     return (
-        read_table(spark, data_dir, "stg_products")
+        read_table(spark, data_dir, STAGING_TABLE)
         .where("sale_price_vnd > 0")
         .groupBy("brand", "category")
         .agg(
@@ -62,7 +62,7 @@ def approx_overcrawled_urls(spark: SparkSession, data_dir: str, *, one_in: int =
     A frequent-items sketch names a few hundred candidates, among which all such addresses are
     certain to be; a second pass counts only those.
     """
-    landed = read_table(spark, data_dir, "raw_listings").where(F.col("url").rlike(r"(?U)^\s*http"))
+    landed = read_table(spark, data_dir, LANDING_TABLE).where(F.col("url").rlike(r"(?U)^\s*http"))
     urls = landed.select(page_address("url").alias("url"))
     sketch = urls.freqItems(["url"], support=1 / (one_in + 1))
     candidates = sketch.selectExpr("explode(url_freqItems) AS candidate")

@@ -8,12 +8,14 @@ from shelfline.operators.intervals import valid_at
 from shelfline.operators.picks import first_per_key
 from shelfline.operators.sequences import scan_groups
 from shelfline.operators.skew import hot_keys, salted_join
-from shelfline.schema import ATTRIBUTES, NOT_FOUND, VERSION_COLUMNS
+from shelfline.operators.versions import current_rows
+from shelfline.schema import ATTRIBUTES, DIMENSION_TABLE, NOT_FOUND, STAGING_TABLE, VERSION_COLUMNS
 from shelfline.sources.warehouse import read_table
 
 __all__ = [
     "audit_dimension_integrity",
     "compact_scrape_failure_versions",
+    "current_products",
     "monthly_catalog_snapshots",
     "version_at_crawl_time",
     "version_attribute_changes",
@@ -33,6 +35,12 @@ _PROBLEMS = {
 }
 
 
+def current_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue as it stands: the one version of each name that a merge would compare with."""
+    current = current_rows(read_table(spark, data_dir, DIMENSION_TABLE))
+    return current.selectExpr("product_id", *ATTRIBUTES, "effective_start", "version_no")
+
+
 def audit_dimension_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products whose history breaks a rule of a versioned dimension, with each problem."""
     versions = _versions(spark, data_dir).select("product_name", "product_id", *VERSION_COLUMNS)
@@ -113,7 +121,7 @@ def compact_scrape_failure_versions(spark: SparkSession, data_dir: str) -> DataF
 
 def version_at_crawl_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each staged sighting, the version valid when it was crawled, and their price gap."""
-    staged = read_table(spark, data_dir, "stg_products").select(
+    staged = read_table(spark, data_dir, STAGING_TABLE).select(
         "row_id", strip("product_name").alias("product_name"), "crawled_at", "sale_price_vnd"
     )
     versions = _versions(spark, data_dir).withColumnRenamed("sale_price_vnd", "version_price")
@@ -156,5 +164,5 @@ def monthly_catalog_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    dimension = read_table(spark, data_dir, "dim_product")
+    dimension = read_table(spark, data_dir, DIMENSION_TABLE)
     return dimension.withColumn("product_name", strip("product_name"))

@@ -11,7 +11,7 @@ from shelfline.functions.urls import page_address
 from shelfline.operators.graphs import connected_groups
 from shelfline.operators.similarity import similar_sets
 from shelfline.operators.skew import salted_join
-from shelfline.schema import NOT_FOUND
+from shelfline.schema import NOT_FOUND, STAGING_TABLE
 from shelfline.sources.scratch import freeze
 from shelfline.sources.warehouse import read_table
 
@@ -20,7 +20,7 @@ __all__ = ["match_similar_product_names", "resolve_product_identities"]
 
 def resolve_product_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the names that chains of shared addresses connect, and name each group by its first."""
-    spellings = read_table(spark, data_dir, "stg_products").select("product_name", "url").distinct()
+    spellings = read_table(spark, data_dir, STAGING_TABLE).select("product_name", "url").distinct()
     tidied = spellings.select(strip("product_name").alias("name"), page_address("url").alias("url"))
     pairs = freeze(tidied.where(~F.col("name").isin("", NOT_FOUND)))
 
@@ -52,7 +52,7 @@ def match_similar_product_names(
     spark: SparkSession, data_dir: str, *, threshold: float | str = "0.7"
 ) -> DataFrame:
     """All pairs of staged names whose sets of words have at least the given Jaccard similarity."""
-    spellings = read_table(spark, data_dir, "stg_products").select("product_name").dropna()
+    spellings = read_table(spark, data_dir, STAGING_TABLE).select("product_name").dropna()
     names = spellings.select(strip("product_name").alias("name")).distinct()
 
     @F.pandas_udf("string")

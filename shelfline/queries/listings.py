@@ -10,13 +10,16 @@ from shelfline.functions.prices import parse_price, parse_whole_dong
 from shelfline.functions.text import has_value, is_junk_name, strip, strip_to_null
 from shelfline.operators.cleaning import count_by_url_brand, stamp_listings, tag_listings
 from shelfline.operators.layout import spread
-from shelfline.operators.records import file_outcomes, parse_files
-from shelfline.plans.landing import crawl_files
-from shelfline.schema import JSON_KEYS, LISTING_COLUMNS, NOT_FOUND, NULL_WORDS, SPECS
+from shelfline.operators.pages import configured_listings
+from shelfline.operators.records import explode_records, file_outcomes, fixed_listings, parse_files
+from shelfline.operators.schemas import union_sources
+from shelfline.schema import JSON_KEYS, LANDING_TABLE, LISTING_COLUMNS, NOT_FOUND, NULL_WORDS, SPECS
 from shelfline.sources.crawl_folder import ALL_FILES, SITE_FILES, name_matches
+from shelfline.sources.inputs import crawl_files, fetched_pages, stored_rules
 from shelfline.sources.warehouse import Warehouse, read_table
 
 __all__ = [
+    "combine_listing_sources",
     "crawl_file_report",
     "field_completeness_drops",
     "landing_load_counts",
@@ -31,7 +34,7 @@ def crawl_file_report(
     spark: SparkSession, data_dir: str, *, crawl_dir: str | None = None, pattern: str = SITE_FILES
 ) -> DataFrame:
     """Before an import: which files would load, with how many records, and why others would not."""
-    files = crawl_files(Warehouse(spark, data_dir, data_dir), crawl_dir, ALL_FILES)
+    files = crawl_files(Warehouse.of(spark, data_dir), crawl_dir, ALL_FILES)
     is_chosen = name_matches("file_name", pattern)
     parsed = parse_files(files.withColumn("content", F.when(is_chosen, F.col("content"))))
     names = F.transform("records", lambda record: last_value(record, JSON_KEYS["product_name"]))
@@ -41,6 +44,30 @@ def crawl_file_report(
     return file_outcomes(described).select("file_name", "status", "records", "junk_records")
 
 
+def combine_listing_sources(
+    spark: SparkSession, data_dir: str, *, crawl_dir: str | None = None
+) -> DataFrame:
+    """Every listing on hand, from stored pages, crawl files and the landing table, in one table.
+
+    ``channel`` and ``origin`` tell where each came from. Repeats stay.
+    """
+    tables = Warehouse.of(spark, data_dir)
+    rules = stored_rules(tables, with_labels=True)
+    pages = configured_listings(fetched_pages(tables, "product"), rules)
+    files = fixed_listings(explode_records(parse_files(crawl_files(tables, crawl_dir, SITE_FILES))))
+    channels = {
+        "page": (pages, "string(page_id)"),
+        "file": (files, "file_name || '#' || position"),
+        "landing": (tables.read(LANDING_TABLE), "string(listing_id)"),
+    }
+    return union_sources(
+        *(
+            listings.selectExpr(f"'{channel}' AS channel", f"{origin} AS origin", *LISTING_COLUMNS)
+            for channel, (listings, origin) in channels.items()
+        )
+    )
+
+
 def tag_brand_and_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brand and device category of every landed listing, from keywords in its name."""
     return tag_listings(_landed(spark, data_dir)).select("listing_id", "brand", "category")
@@ -116,4 +143,4 @@ def field_completeness_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_listings")
+    return read_table(spark, data_dir, LANDING_TABLE)

@@ -3,9 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators.mart import PRODUCT_COLUMNS, changed_products, star_view, with_brand_name
+from shelfline.operators.mart import (
+    PRODUCT_COLUMNS,
+    changed_products,
+    high_water_mark,
+    star_view,
+    with_brand_name,
+)
 from shelfline.operators.sequences import number_rows
-from shelfline.plans.dimension import stored_calendar
+from shelfline.schema import DIMENSION_TABLE
+from shelfline.sources.inputs import stored_calendar
 from shelfline.sources.warehouse import Warehouse, read_table
 
 __all__ = [
@@ -21,7 +28,7 @@ def product_star_view(
     spark: SparkSession, data_dir: str, *, current_only: bool = False
 ) -> DataFrame:
     """The base rows of all reports: mart products with their brand name and calendar date."""
-    tables = Warehouse(spark, data_dir, data_dir)
+    tables = Warehouse.of(spark, data_dir)
     products, brands = tables.read("mart_product"), tables.read("dim_brand")
     return star_view(products, brands, stored_calendar(tables), current_only)
 
@@ -52,14 +59,15 @@ def report_os_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_changed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions added or expired since the mart's last load, in the mart's columns."""
-    names = ("dim_product", "dim_brand", "mart_product")
-    return changed_products(*(read_table(spark, data_dir, name) for name in names))
+    tables = Warehouse.of(spark, data_dir)
+    cutoff = high_water_mark(tables.read("mart_product"))
+    return changed_products(tables.read(DIMENSION_TABLE), tables.read("dim_brand"), cutoff)
 
 
 def reconcile_mart_with_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions that the mart lacks, has left over, or holds with other values."""
     compared = {k: v for k, v in PRODUCT_COLUMNS.items() if k not in ("product_id", "brand_key")}
-    expected = read_table(spark, data_dir, "dim_product").selectExpr(
+    expected = read_table(spark, data_dir, DIMENSION_TABLE).selectExpr(
         "product_id", f"struct({', '.join(f'{v} AS {k}' for k, v in compared.items())}) AS expected"
     )
     actual = read_table(spark, data_dir, "mart_product").selectExpr(

@@ -9,6 +9,7 @@ from shelfline.operators.picks import top_per_key
 from shelfline.operators.quantiles import median_of, medians, place_values
 from shelfline.operators.sightings import OFFER, daily_prices, latest, named, priced
 from shelfline.operators.skew import salted_join
+from shelfline.schema import STAGING_TABLE
 from shelfline.sources.scratch import freeze
 from shelfline.sources.warehouse import read_table
 
@@ -99,15 +100,14 @@ def price_outliers(
 ) -> DataFrame:
     """The staged prices that are probably misread: far above or below their product's median."""
     staged = _staged(spark, data_dir).where("sale_price_vnd > 0")
-    prices = named(staged.select("row_id", "product_name", "sale_price_vnd"))
-    typical = medians(prices.distinct(), ["product_name"], "sale_price_vnd")
+    prices = freeze(named(staged.select("row_id", "product_name", "sale_price_vnd")).distinct())
+    typical = medians(prices, ["product_name"], "sale_price_vnd")
     direction = f"""CASE WHEN sale_price_vnd > {factor} * median THEN 'high'
                          WHEN sale_price_vnd * {factor} < median THEN 'low' END AS direction"""
     return (
         salted_join(prices, typical.where(f"values >= {least_sightings}"), ["product_name"])
         .selectExpr(*prices.columns, "double(median) AS median_price", direction)
         .where("direction IS NOT NULL")
-        .distinct()
     )
 
 
@@ -121,4 +121,4 @@ def cheapest_offers_per_segment(spark: SparkSession, data_dir: str, *, limit: in
 
 
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "stg_products")
+    return read_table(spark, data_dir, STAGING_TABLE)

@@ -155,4 +155,4 @@ def batch_table_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RunLog(Warehouse(spark, data_dir, data_dir)).all_runs()
+    return RunLog(Warehouse.of(spark, data_dir)).all_runs()

@@ -20,8 +20,8 @@ from shelfline.operators.versions import (
     daily_comparison,
     snapshot,
 )
-from shelfline.plans.dimension import stored_calendar
-from shelfline.schema import SPECS
+from shelfline.schema import DIMENSION_TABLE, SPECS, STAGING_TABLE
+from shelfline.sources.inputs import stored_calendar
 from shelfline.sources.warehouse import Warehouse, read_table
 
 __all__ = [
@@ -44,7 +44,7 @@ def check_staging_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_calendar_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged crawl days that the calendar lacks, with the rows and retailers affected."""
-    calendar = stored_calendar(Warehouse(spark, data_dir, data_dir))
+    calendar = stored_calendar(Warehouse.of(spark, data_dir))
     days = _staged(spark, data_dir).groupBy(day_of("crawled_at").alias("crawl_day"), "source")
     return (
         outside_calendar(days.count(), calendar, "crawl_day")
@@ -118,7 +118,7 @@ def compare_staging_with_dimension(
     staged = _staged(spark, data_dir)
     if crawl_day is not None:
         staged = crawled_on(staged, [date.fromisoformat(str(crawl_day))])
-    return daily_comparison(spread(staged, "row_id"), read_table(spark, data_dir, "dim_product"))
+    return daily_comparison(spread(staged, "row_id"), read_table(spark, data_dir, DIMENSION_TABLE))
 
 
 def best_known_product_specs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,9 +152,9 @@ def best_known_product_specs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "stg_products")
+    return read_table(spark, data_dir, STAGING_TABLE)
 
 
 def _changes(spark: SparkSession, data_dir: str, run_time: datetime | str) -> DataFrame:
-    dimension = read_table(spark, data_dir, "dim_product")
+    dimension = read_table(spark, data_dir, DIMENSION_TABLE)
     return classify_changes(snapshot(_staged(spark, data_dir)), dimension, run_time)

@@ -25,20 +25,17 @@ def name_matches(file_name: Column | str, pattern: str) -> Column:
     return as_column(file_name).rlike(rf"(?s)^{regex}\z")
 
 
+def any_of(names: Sequence[str]) -> str:
+    """A folder pattern that fits exactly these names."""
+    return "{" + ",".join(re.sub(r"([\\*?\[\]{},])", r"\\\1", name) for name in names) + "}"
+
+
 def read_crawl_folder(spark: SparkSession, folder: str, pattern: str = ALL_FILES) -> DataFrame:
     """Every file of the folder whose name fits the pattern, read in parallel."""
     files = _scan(spark, folder, pattern)
     return packed(_as_text(files)).unionByName(_passed_over(files))
 
 
-def read_named_files(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
-    """The named files of the folder; the content of one that does not exist is null."""
-    literal_names = ",".join(re.sub(r"([\\*?\[\]{},])", r"\\\1", name) for name in names)
-    wanted = spark.createDataFrame([(name,) for name in set(names)], "file_name string")
-    found = read_crawl_folder(spark, folder, f"{{{literal_names}}}")
-    return wanted.join(found, "file_name", "left")
-
-
 def read_zero_byte_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """The files without any content, which Spark's file scans and streams pass over."""
     return _passed_over(_scan(spark, folder, pattern))

@@ -22,7 +22,7 @@ def scratch_folder(spark: SparkSession) -> Location:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         shared = f"file://{tempfile.gettempdir()}"
-    folder = Location(spark, shared) / f"shelfline-{uuid.uuid4().hex}"
+    folder = Location(spark, shared).qualified() / f"shelfline-{uuid.uuid4().hex}"
     folder.make_session_folder()
     return folder
 

@@ -18,6 +18,11 @@ class Location:
     def __str__(self) -> str:
         return self.path
 
+    def qualified(self) -> "Location":
+        """The same place as an absolute address with its scheme."""
+        system, path = self._resolve()
+        return Location(self.spark, system.makeQualified(path).toString())
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)

@@ -30,6 +30,11 @@ class Warehouse:
         self.out_dir = Location(spark, out_dir) if out_dir else scratch_folder(spark)
         self.data_dir = Location(spark, data_dir) if data_dir else self.out_dir
 
+    @classmethod
+    def of(cls, spark: SparkSession, folder: str) -> "Warehouse":
+        """The tables of one folder."""
+        return cls(spark, folder, folder)
+
     def output(self, name: str) -> Output:
         """The folder to which a table or export is written."""
         return Output(self.out_dir / name)
@@ -100,7 +105,7 @@ class Warehouse:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a folder, for queries that write nothing."""
-    return Warehouse(spark, data_dir, data_dir).read(name)
+    return Warehouse.of(spark, data_dir).read(name)
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:

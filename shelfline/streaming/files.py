@@ -14,15 +14,9 @@ from shelfline.operators.records import file_outcomes, parse_files
 from shelfline.operators.sightings import named
 from shelfline.operators.skew import salted_join
 from shelfline.operators.versions import continue_history
-from shelfline.plans.landing import (
-    FILE_REPORT,
-    LANDING_TABLE,
-    landed_rows,
-    landing_rows,
-    last_listing_id,
-)
+from shelfline.plans.landing import landed_rows, landing_rows, last_listing_id
 from shelfline.plans.steps import cached
-from shelfline.schema import ATTRIBUTES, TABLES
+from shelfline.schema import ATTRIBUTES, FILE_REPORT, LANDING_TABLE, TABLES
 from shelfline.sources.crawl_folder import (
     SITE_FILES,
     name_matches,

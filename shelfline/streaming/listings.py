@@ -7,7 +7,7 @@ from shelfline.functions.dates import day_of
 from shelfline.functions.fingerprints import exact_fingerprint
 from shelfline.functions.text import is_junk_name, strip_to_null
 from shelfline.operators.cleaning import drop_junk_rows
-from shelfline.schema import LISTING_COLUMNS
+from shelfline.schema import LANDING_TABLE, LISTING_COLUMNS
 from shelfline.sources.warehouse import Warehouse
 from shelfline.streaming.runner import run_stream, watch_table
 from shelfline.streaming.sinks import AppendedTable, KeyedTable
@@ -30,7 +30,7 @@ def stream_distinct_listings(
     that grows for ever, and merges a flood of copies before they are shuffled.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    landed = drop_junk_rows(watch_table(warehouse, "raw_listings", files_per_batch))
+    landed = drop_junk_rows(watch_table(warehouse, LANDING_TABLE, files_per_batch))
     listings = landed.select(day_of("created_at").alias("landing_day"), *LISTING_COLUMNS)
     table = AppendedTable(warehouse, "distinct_listings", f"{listings.schema.toDDL()}, copy string")
 
@@ -58,7 +58,7 @@ def stream_hourly_crawl_quality(
     warehouse = Warehouse(spark, data_dir, out_dir)
     hour_start = F.expr("date(created_at)::timestamp_ntz + make_dt_interval(0, hour(created_at))")
     counts = (
-        watch_table(warehouse, "raw_listings", files_per_batch)
+        watch_table(warehouse, LANDING_TABLE, files_per_batch)
         .groupBy(strip_to_null("source").alias("source"), hour_start.alias("hour_start"))
         .agg(
             F.count("*").alias("listings"),

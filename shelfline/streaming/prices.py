@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.operators.sightings import OFFER, OFFER_DAY, RECENCY, priced
-from shelfline.schema import MONEY
+from shelfline.schema import MONEY, STAGING_TABLE
 from shelfline.sources.warehouse import Warehouse
 from shelfline.streaming.runner import run_stream, watch_table
 from shelfline.streaming.sinks import KeyedTable
@@ -23,7 +23,7 @@ def stream_latest_prices(
     """Keep each product's latest price at each retailer; a late row never replaces a newer one."""
     warehouse = Warehouse(spark, data_dir, out_dir)
     offers = (
-        priced(watch_table(warehouse, "stg_products", files_per_batch))
+        priced(watch_table(warehouse, STAGING_TABLE, files_per_batch))
         .groupBy(*OFFER)
         .agg(
             F.expr(f"max_by(struct(row_id, sale_price_vnd, url, crawled_at), {RECENCY}) AS latest"),
@@ -53,7 +53,7 @@ def stream_price_drop_alerts(
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     closing = (
-        priced(watch_table(warehouse, "stg_products", files_per_batch))
+        priced(watch_table(warehouse, STAGING_TABLE, files_per_batch))
         .groupBy(*OFFER_DAY)
         .agg(F.expr(f"max_by(sale_price_vnd, {RECENCY}) AS sale_price_vnd"))
     )

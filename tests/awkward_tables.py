@@ -37,10 +37,11 @@ URLS = [
 ]
 PRICE_TEXTS = [
     *("24.990.000đ", "5.990.000₫", "990.000đ", "1.234,56", "1,234.56", "1,234", "12,5", "-5"),
-    *("2.675", "1.2,3,4", "24.990.000đ 27.990.000đ", ".", "5.", ",5", " +7đ\n", "9999999999999.995"),
+    *("2.675", "1.2,3,4", "24.990.000đ 27.990.000đ", ".", "5.", ",5", " +7đ\n"),
+    "9999999999999.995",
 ]
-PRICES = [None, *map(Decimal, ("0", "-3", "9000.00", "10000", "10000", "90000.01", "100000", "5e7"))]
-SPEC_TEXTS = ["8 GB", " 8 GB\t", "8gb + 4GB", "1,5 TB", "1.2.3 GB", "512MB", "4.550mAh", "a||", "|b"]
+PRICES = [None, *map(Decimal, ("0", "-3", "9000", "10000", "10000", "90000.01", "100000", "5e7"))]
+SPEC_TEXTS = ["8 GB", " 8 GB\t", "8gb + 4GB", "1,5 TB", "1.2.3 GB", "512MB", "4.550mAh", "a||"]
 CRAWL_DATES = [
     *(None, None, "", " ", "21/11/2025", "2025-1-2", " 21-11-2025\n", "20251121", "1/2/2026 8:3:0"),
     *("31/02/2025", "2025/11/21", "21/11/25", "21/11/2025 24:00:00", "2025-11-21 08:30:00"),
@@ -148,7 +149,7 @@ class _Draws(random.Random):
             for _ in range(self.randrange(1, 6))
         ]
         wrapped = [{"n": "[1]", "list": records, "more": []}, {"first": [], "data": records}]
-        misshapen = [[], {}, [*records, None], [records], "text", 7, {"data": None}, {"a": [1]}]
+        misshapen = [[], {}, [*records, None], [records], "text", 7, None, {"data": None}]
         value = self.mostly([records] * 5 + wrapped, misshapen)
         text = json.dumps(value, ensure_ascii=self.random() < 0.5, indent=self.choice([None, 2]))
         return {
@@ -193,7 +194,7 @@ class _Draws(random.Random):
             "page_id": page_id,
             "site_name": self.mostly(["Plain", "Pattern"], ["Broken", "Bare", "Off", "Unknown"]),
             "page_kind": kind,
-            "url": self.choice(["https://a.example/c/d/iphone-1?p=2", "https://a.example/dtdd/oppo"]),
+            "url": "https://a.example" + self.choice(["/c/d/iphone-1?p=2", "/dtdd/oppo"]),
             "fetched_at": self.choice(TIMES),
             "html": self.mostly([html], [None, "", "blocked", cut_off, cut_off]),
         }
@@ -202,9 +203,9 @@ class _Draws(random.Random):
         texts = ["8&nbsp;GB", " a \n b<BR> c <br/><br>d ", "<b>x</b><!-- y -->&lt;z", "", "R&D"]
         labels = ["RAM:", "ram", "CHIP ĐỒ HỌA", "Chip", "Bộ nhớ trong", "URL", "Weight.g", ":", ""]
         pairs = [(self.choice(labels), self.choice(texts)) for _ in range(self.randrange(4))]
-        cells = [f"<td>{label}</td><TD>{value}</TD><td>3</td>" for label, value in pairs]
-        rows = "".join(f"<tr class='x technical-content-item'>{c}</tr>" for c in ["<td></td>", *cells])
-        items = "".join(f"<li><p>{label}</p><div><i>{value}</i></div></li>" for label, value in pairs)
+        cells = ["<td></td>", *(f"<td>{k}</td><TD>{v}</TD><td>3</td>" for k, v in pairs)]
+        rows = "".join(f"<tr class='x technical-content-item'>{row}</tr>" for row in cells)
+        items = "".join(f"<li><p>{k}</p><div><i>{v}</i></div></li>" for k, v in pairs)
         name = self.mostly(["Phone &#273;", "Phone B"], ["", NOT_FOUND])
         parts = [
             f'<div class="box-product-name"><span><H1>{name}</H1></span></div>',

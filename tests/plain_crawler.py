@@ -80,6 +80,11 @@ def pairs_of(page: dict, selectors: list[str]) -> list[tuple[str, str]]:
     return pairs
 
 
+def links_of(page: dict, selectors: list[str]) -> list[tuple[int, str]]:
+    hrefs = (element.get("href", "").strip() for element in select(page["root"], selectors))
+    return list(enumerate((urljoin(page["url"], href) for href in hrefs if href), start=1))
+
+
 def _string_list(text):
     try:
         value = json.loads(text or "")
@@ -136,10 +141,8 @@ class PlainCrawler:
     def links(self):
         """``(page, position, link)`` in the order of sighting."""
         for page in self.fetched("list"):
-            found = select(page["root"], self.selectors(page, "product_link_selectors"))
-            hrefs = filter(None, (element.get("href", "").strip() for element in found))
-            for position, href in enumerate(hrefs, start=1):
-                yield page, position, urljoin(page["url"], href)
+            for position, link in links_of(page, self.selectors(page, "product_link_selectors")):
+                yield page, position, link
 
     def product_links(self):
         wanted = "dien-thoai|iphone|samsung|xiaomi|oppo|tecno|honor|nubia|sony|nokia|vivo|realme"

@@ -6,15 +6,23 @@ from pathlib import Path
 
 import pytest
 
+from shelfline.expected import expected_sql
+from shelfline.operators.links import (
+    DENIED_WORDS,
+    FIXED_LINK_SELECTORS,
+    LIST_LAYOUT_DENIED_WORDS,
+    PRODUCT_WORDS,
+)
 from shelfline.operators.pages import LABEL_KEYWORDS
 from shelfline.plans import crawl as jobs
 from shelfline.queries import crawl as queries
+from shelfline.queries.listings import combine_listing_sources
 from shelfline.schema import JSON_KEYS, NOT_FOUND, SPECS
 from shelfline.sources.run_log import RunLog
 from shelfline.sources.warehouse import Warehouse
-from tests.expected import assert_same_rows
-from tests.plain_crawler import PlainCrawler, first_text, pairs_of
-from tests.tables import values
+from tests.expected import assert_same_rows, rows_of, run_sql
+from tests.plain_crawler import PlainCrawler, first_text, links_of, pairs_of
+from tests.tables import read_rows, values
 
 SPEC_ROWS = ["table.technical-content tr.technical-content-item"]
 
@@ -57,6 +65,21 @@ def test_discovered_links(spark, data_dir, crawler):
     check(queries.discover_product_links(spark, data_dir), expected)
 
 
+def test_links_of_the_fixed_layouts(spark, sample_dir):
+    sightings = defaultdict(list)
+    for page in PlainCrawler(sample_dir).fetched("list", active_only=False):
+        for position, link in links_of(page, FIXED_LINK_SELECTORS):
+            if "/dtdd/" in link.lower():
+                wanted, denied = ["/dtdd/"], LIST_LAYOUT_DENIED_WORDS
+            else:
+                wanted, denied = PRODUCT_WORDS, DENIED_WORDS
+            holds = link.lower().__contains__
+            if any(map(holds, wanted)) and not any(map(holds, denied)):
+                sightings[page["site_name"], link.split("?")[0]].append((page["page_id"], position))
+    expected = ((*key, *seen[0], len(seen)) for key, seen in sightings.items())
+    check(queries.discover_fixed_layout_links(spark, sample_dir), expected)
+
+
 def test_discovery_keeps_to_the_given_sites(spark, awkward_dir):
     links = queries.discover_product_links(spark, awkward_dir, sites=["Pattern", "Off"])
     assert set(values(links, "site_name")) == {"Pattern"}
@@ -138,6 +161,17 @@ def test_configured_sites(spark, data_dir, out_dir, crawler):
     check(Warehouse(spark, None, out_dir).read("site_crawl_report"), outcomes)
 
 
+def test_all_channels_are_combined(spark, data_dir, crawler):
+    from_files = rows_of(run_sql(expected_sql("import_crawl_files"), data_dir))
+    landed = (list(row.values()) for row in read_rows(data_dir, "raw_listings"))
+    expected = [
+        *(("page", str(page_id), *listing) for page_id, *listing in configured_listings(crawler)),
+        *(("file", f"{name}#{position}", *listing) for name, position, *listing in from_files),
+        *(("landing", str(listing_id), *listing) for listing_id, *listing, _, _ in landed),
+    ]
+    check(combine_listing_sources(spark, data_dir), expected)
+
+
 def test_configured_sites_resume_after_a_stop(spark, awkward_dir, out_dir, monkeypatch):
     write, saves = jobs.write_listings, []
 

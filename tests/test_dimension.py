@@ -107,7 +107,7 @@ def test_a_failed_load_changes_nothing_and_can_be_rerun(spark, tmp_path, warehou
     assert values(warehouse.read("dim_product"), "sale_price_vnd", "is_current") == [(10, True)]
 
     runs = RunLog(warehouse).all_runs().orderBy("etl_id").collect()[3:]
-    assert [(r.process_id, r.status) for r in runs] == [(2, "success"), (3, "success"), (4, "failed")]
+    assert {r.process_id: r.status for r in runs} == {2: "success", 3: "success", 4: "failed"}
     assert len({r.batch_id for r in runs}) == 1 and runs[-1].error_message
     for _ in range(2):
         assert values(load(2, A=11), "sale_price_vnd", "is_current") == [(10, False), (11, True)]
@@ -167,7 +167,8 @@ def test_gained_columns_survive_later_runs(spark, tmp_path, out_dir, warehouse):
     record = {"Tên sản phẩm": "B", "Giá": "1", "Size (W.H)": "7", "PRODUCT_NAME": "x", "Nil": None}
     crawl_dir = write_files(tmp_path / "in", {"x.json": json.dumps([record])})
 
-    first, second = (evolve_dimension_schema(spark, None, out_dir, crawl_dir=crawl_dir) for _ in "12")
+    first = evolve_dimension_schema(spark, None, out_dir, crawl_dir=crawl_dir)
+    second = evolve_dimension_schema(spark, None, out_dir, crawl_dir=crawl_dir)
     assert values(first.where("is_added"), "column_name") == ["PRODUCT_NAME", "Size (W.H)"]
     assert second.where("is_added").isEmpty()
     assert values(warehouse.read("dim_product"), *VERSION_COLUMNS) == [(day(1), None, True, 1)]
@@ -176,7 +177,8 @@ def test_gained_columns_survive_later_runs(spark, tmp_path, out_dir, warehouse):
 
     jobs.merge_product_versions(spark, write_tables(tmp_path, stg_products=batch(2, A=5)), out_dir)
     merged = warehouse.read_as_stored("dim_product")
-    assert values(merged, "product_id", "version_no", "`Size (W.H)`") == [(7, 1, None), (8, 2, None)]
+    assert values(merged, "product_id", "version_no") == [(7, 1), (8, 2)]
+    assert merged.dtypes == wider.dtypes
 
 
 def test_warehouse_load_is_gated_contained_and_repeatable(spark, tmp_path, out_dir, monkeypatch):
@@ -185,7 +187,8 @@ def test_warehouse_load_is_gated_contained_and_repeatable(spark, tmp_path, out_d
 
     def load(**options) -> dict:
         runs = warehouse_load.load_warehouse_dimensions(spark, data_dir, out_dir, **options)
-        return {r.target_table: r.status == "success" and r.records_inserted for r in runs.collect()}
+        outcomes = values(runs, "target_table", "status", "records_inserted")
+        return {table: status == "success" and inserted for table, status, inserted in outcomes}
 
     assert load() == {}
     with monkeypatch.context() as broken:

@@ -133,7 +133,8 @@ def test_hashes(spark):
         fingerprints.content_fingerprint(columns),
         fingerprints.exact_fingerprint(columns),
     )
-    published, content, exact = zip(*spark.createDataFrame(rows, columns).select(*digests).collect())
+    hashed = spark.createDataFrame(rows, columns).select(*digests)
+    published, content, exact = zip(*hashed.collect())
     assert published[0] == "e0e006973f37a042d39e9bb40875eb4dd167ff4ee36d34a9cec329592803b2f3"
     assert [len(set(kind)) for kind in (published, content, exact)] == [2, 3, 4]
 

@@ -71,7 +71,8 @@ def test_only_training_brands_are_inferred(spark, tmp_path):
         sighting(6, " ", brand="Other"),
     ]
     inferred = infer_brand_from_specs(spark, write_tables(tmp_path, stg_products=rows))
-    assert values(inferred, "split", "predicted_brand") == [("nameless", "Known"), ("test", "Known")]
+    expected = [("nameless", "Known"), ("test", "Known")]
+    assert values(inferred, "split", "predicted_brand") == expected
 
 
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])

@@ -5,7 +5,7 @@ import statistics
 from collections import defaultdict
 from datetime import datetime, timedelta
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,9 +15,11 @@ from shelfline.operators.intervals import valid_at
 from shelfline.operators.lookups import lookup_brand_key
 from shelfline.operators.mart import upsert
 from shelfline.operators.quantiles import medians
-from shelfline.operators.schemas import as_record, record_keys, union_sources, widen
+from shelfline.operators.schemas import as_record, enforce_types, record_keys, union_sources, widen
 from shelfline.operators.sequences import number_rows, scan_groups
 from shelfline.operators.similarity import similar_sets
+from shelfline.operators.skew import salted_join
+from shelfline.schema import TABLES
 from tests.expected import assert_same_rows
 from tests.tables import values
 
@@ -36,7 +38,7 @@ def test_numbers_are_consecutive_across_slices(skewed, as_if_large):
     assert values(numbered, "at", "number") == [(at, 610 - at) for at in range(600)]
 
 
-@pytest.mark.parametrize("hot", [[], None], ids=["whole groups", "slices"])
+@pytest.mark.parametrize("hot", [{}, None], ids=["whole groups", "slices"])
 def test_scan_along_groups(skewed, as_if_large, hot):
     expected, groups = [], defaultdict(list)
     for key, at, value in sorted(skewed.collect(), key=lambda row: -row.at):
@@ -48,11 +50,31 @@ def test_scan_along_groups(skewed, as_if_large, hot):
             known += [value] if value else []
             expected.append((key, at, value, before, sum(known[1:]), total))
 
-    value = F.col("value")
-    scanned = scan_groups(skewed, ["key"], [F.desc("at")], {"a": value}, {"b": value}, {"c": value}, hot)
+    columns = {kind: {kind: F.col("value")} for kind in ("previous", "running", "total")}
+    scanned = scan_groups(skewed, ["key"], [F.desc("at")], hot=hot, **columns)
     assert_same_rows(scanned.collect(), expected)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_does_not_change_a_join(skewed, as_if_large, how):
+    lookup = skewed.where("key < 'k3'").selectExpr("key", "at % 2 AS parity").distinct()
+    plain = skewed.join(lookup, "key", how)
+    assert_same_rows(salted_join(skewed, lookup, ["key"], how).collect(), plain.collect())
+
+
+def test_salting_deals_a_hot_key_out(skewed, as_if_large):
+    joined = salted_join(skewed, skewed.groupBy("key").count(), ["key"])
+    assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 100
+
+
+def test_types_are_narrowed_only_where_every_value_fits(spark):
+    table = spark.createDataFrame([("1", "1", "ab"), (None, "x", "abc")], ["a.b", "mixed", "text"])
+    types = {"a.b": "int", "mixed": "int", "text": "varchar(2)", "absent": "date"}
+    narrowed, misfits = enforce_types(table, types)
+    assert misfits == {"a.b": 0, "mixed": 1, "text": 1}
+    assert narrowed.collect() == [(1, "1", "ab"), (None, "x", "abc")]
+
+
 def test_exact_medians(skewed, as_if_large):
     groups = defaultdict(list)
     for key, at, _ in skewed.collect():
@@ -73,7 +95,7 @@ def test_valid_version_among_overlaps_and_gaps(spark, short_history):
         start = draw.randrange(30)
         end = None if draw.random() < 0.03 else times[start + draw.randrange(-1, 5)]
         versions.append((draw.choice(keys), times[start], end, number))
-    moments = [(key, time + timedelta(0, 0, off)) for key in keys for time in times for off in (-1, 0)]
+    moments = list(product(keys, times + [time - timedelta(microseconds=1) for time in times]))
 
     expected = {}
     for key, start, end, number in sorted(versions, key=lambda v: (v[1], v[3])):
@@ -95,7 +117,8 @@ def test_connected_groups_of_a_long_chain_a_star_and_a_ring(spark):
     star = [(1000, 1001 + n) for n in range(200)]
     ring = [(2000, 2001), (2001, 2002), (2002, 2000), (2001, 2000), (2002, 2002)]
     groups = defaultdict(set)
-    for node, group in connected_groups(spark.createDataFrame(chain + star + ring, "a int, b int")).collect():
+    edges = spark.createDataFrame(chain + star + ring, "a int, b int")
+    for node, group in connected_groups(edges).collect():
         groups[group].add(node)
     expected = [set(range(301)), set(range(1000, 1201)), {2000, 2001, 2002}]
     assert sorted(groups.values(), key=min) == expected
@@ -103,7 +126,7 @@ def test_connected_groups_of_a_long_chain_a_star_and_a_ring(spark):
 
 def test_shortest_paths_on_a_ring_stay_in_their_graph(spark):
     steps = [("ring", n, (n + 1) % 21) for n in range(21)] + [("other", 0, 10), ("other", 3, 3)]
-    paths = shortest_paths(spark.createDataFrame(steps, "g string, upstream int, downstream int"), "g")
+    paths = shortest_paths(spark.createDataFrame(steps, ["g", "upstream", "downstream"]), "g")
     expected = [("ring", a, b, (b - a) % 21) for a in range(21) for b in range(21) if a != b]
     assert_same_rows(paths.collect(), [*expected, ("other", 0, 10, 1)])
 
@@ -136,7 +159,7 @@ def test_upsert_overwrites_with_nulls(spark):
 
 def test_brand_lookup_under_a_collation(spark):
     products = spark.createDataFrame([("Oppo",), ("Sóny",), (None,)], "brand string")
-    brands = spark.createDataFrame([(4, "OPPO"), (7, "Oppo"), (9, "Sony")], ["brand_key", "brand_name"])
+    brands = spark.createDataFrame([(4, "OPPO"), (7, "Oppo"), (9, "Sony")], TABLES["dim_brand"])
     assert values(lookup_brand_key(products, brands), "brand_key") == [0, 0, 7]
     assert values(lookup_brand_key(products, brands, "UNICODE_CI_AI"), "brand_key") == [0, 4, 9]
 

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from shelfline.plans import exports
-from shelfline.sources.csv_files import read_csv, write_csv
+from shelfline.sources.csv_files import load_csv, read_csv, write_csv
 from shelfline.sources.scratch import scratch_folder
 from shelfline.sources.warehouse import Warehouse
 from tests.tables import day, values, write_files, write_tables
@@ -39,15 +39,16 @@ def cluster_session(spark, shared_folder: str | None):
 
 
 def test_scratch_storage_on_a_cluster_is_the_shared_folder_or_nothing(spark, tmp_path):
-    assert Path(str(scratch_folder(cluster_session(spark, str(tmp_path))))).parent == tmp_path
+    folder = scratch_folder(cluster_session(spark, str(tmp_path)))
+    assert folder.path.rpartition("/")[0] == f"file:{tmp_path}"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster_session(spark, None))
 
 
 def test_csv_gives_every_text_back(spark, tmp_path):
-    texts = [None, "", " ", '"', '""', "a,b", "\\", '\\"', "\\N", "NULL", "a\r\nb", "\r", "\n", "#x"]
-    texts += ["\N{ZERO WIDTH NO-BREAK SPACE}x", "\0", "\0x", "é" * 70000]
-    rows = spark.createDataFrame([(text, n, text) for n, text in enumerate(texts)], "a string, n int, z string")
+    texts = [None, "", " ", '"', '""', "a,b", "\\", '\\"', "\\N", "NULL", "a\r\nb", "\r", "\n"]
+    texts += ["#x", "\N{ZERO WIDTH NO-BREAK SPACE}x", "\0", "\0x", "é" * 70000]
+    rows = spark.createDataFrame([(text, n, text) for n, text in enumerate(texts)], ["a", "n", "z"])
     write_csv(rows, tmp_path / "csv")
     back = read_csv(spark, tmp_path / "csv", rows.schema)
     assert values(back, "n", "a", "z") == values(rows, "n", "a", "z")
@@ -59,7 +60,7 @@ def test_a_bad_csv_file_fails_the_whole_load(spark, tmp_path, out_dir, bad):
 
     def load(files: dict) -> None:
         rows = read_csv(spark, write_files(tmp_path / "csv", files), "id int, n int")
-        exports.load_csv(warehouse, rows, "numbers", "id")
+        load_csv(warehouse, rows, "numbers", "id")
 
     load({"good.csv": "id,n\n1,1\n"})
     with pytest.raises(Exception, match="key|FAILED_READ_FILE"):
