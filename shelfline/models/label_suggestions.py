@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from shelfline.operators.pages import spec_pairs
 from shelfline.operators.picks import first_per_key
+from shelfline.operators.schemas import union_sources
 from shelfline.operators.site_rules import map_labels
+from shelfline.operators.skew import salted_join
 from shelfline.schema import SPECS
 from shelfline.sources.inputs import fetched_pages, stored_rules
 from shelfline.sources.scratch import freeze
@@ -17,7 +19,7 @@ _LABEL = ["site_name", "label"]
 
 
 def suggest_label_mappings(
-    spark: SparkSession, data_dir: str, *, least_likeness: float = 0.5
+    spark: SparkSession, data_dir: str, *, least_likeness: float = 0.6
 ) -> DataFrame:
     """For each site's unmapped spec label, the spec whose values look most like its own.
 
@@ -30,27 +32,26 @@ def suggest_label_mappings(
     rules = stored_rules(tables, with_labels=True)
     pairs = spec_pairs(fetched_pages(tables, "product"), rules)
     values = freeze(pairs.groupBy(*_LABEL, "value").count())
-    labels = freeze(map_labels(values.groupBy(*_LABEL).agg(F.sum("count").alias("pairs")), rules))
-    words = values.selectExpr(
-        *_LABEL, "count", r"explode(regexp_extract_all(lower(value), r'[\p{L}\p{N}]+', 0)) AS word"
+    label_sizes = values.groupBy(*_LABEL).agg(F.sum("count").alias("pairs"))
+    labels = freeze(map_labels(label_sizes, rules))
+    words = salted_join(values, labels, _LABEL).selectExpr(
+        "*", r"explode(regexp_extract_all(lower(value), r'[\p{L}\p{N}]+', 0)) AS word"
     )
 
     unmapped = labels.where("mapping_id IS NULL").select(*_LABEL, "pairs")
-    mapped = labels.where(F.col("field_name").isin(*SPECS))
-    label_words = _word_shares(words.join(unmapped, _LABEL), _LABEL, "in_label")
-    field_words = _word_shares(words.join(mapped, _LABEL), ["field_name"], "in_field")
+    label_words = _word_shares(words.where("mapping_id IS NULL"), unmapped.columns, "in_label")
+    field_words = _word_shares(words.where(f"field_name IN {SPECS}"), ["field_name"], "in_field")
     likenesses = (
         label_words.join(field_words, "word")
-        .groupBy(*_LABEL, "field_name")
+        .groupBy(*unmapped.columns, "field_name")
         .agg(F.expr("round(sum(sqrt(in_label * in_field)), 6) AS likeness"))
     )
-    closest = first_per_key(likenesses, _LABEL, [F.desc("likeness"), "field_name"])
-    return unmapped.join(closest, _LABEL, "left").selectExpr(
-        *_LABEL,
-        "pairs",
+    candidates = union_sources(likenesses, unmapped.withColumn("likeness", F.lit(0.0)))
+    return first_per_key(candidates, _LABEL, [F.desc("likeness"), "field_name"]).selectExpr(
+        *unmapped.columns,
         f"if(likeness >= {least_likeness}, field_name, NULL) AS suggested_field",
         "field_name AS closest_field",
-        "coalesce(likeness, 0) AS likeness",
+        "likeness",
     )
 
 

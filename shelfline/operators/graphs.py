@@ -1,10 +1,10 @@
 """Connected groups and shortest paths, each in a logarithmic number of passes."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.operators.counting import freeze_and_count
+from shelfline.operators.skew import hot_keys, salted_join
 from shelfline.sources.scratch import freeze
 
 
@@ -13,26 +13,23 @@ def connected_groups(edges: DataFrame) -> DataFrame:
 
     The group is named after one of its nodes. This is randomised contraction (Bögeholz, Brand and
     Todor, "In-database connected component analysis", 2020): each pass merges every node into
-    the neighbour with the lowest hash, which shrinks chains and stars alike by a constant factor.
+    its lowest neighbour in a random order, which shrinks any chain by a constant factor. An order
+    serves for two passes, as that collapses every star.
     """
-    edges = freeze(edges.where("a != b").distinct())
+    edges, remaining = freeze_and_count(edges.where("a != b").distinct())
     merges = []
-    for seed in count():
-        if edges.isEmpty():
-            break
-        merged_into = freeze(_lowest_neighbours(edges, seed))
-        merges.append(merged_into)
-        edges = freeze(
-            edges.join(merged_into.toDF("a", "new_a"), "a")
-            .join(merged_into.toDF("b", "new_b"), "b")
-            .where("new_a != new_b")
-            .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-            .distinct()
-        )
+    while remaining:
+        merged_into = freeze(_lowest_neighbours(edges, seed=len(merges) // 2))
+        hubs = hot_keys(edges.selectExpr("explode(array(a, b)) AS node"), ["node"], remaining)
+        merges.append((merged_into, hubs))
+        for end in ("a", "b"):
+            edges = salted_join(edges, merged_into.toDF(end, f"new_{end}"), [end], hot=hubs)
+        contracted = edges.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+        edges, remaining = freeze_and_count(contracted.where("a != b").distinct())
 
-    groups = merges.pop() if merges else edges.toDF("node", "group")
-    for earlier in reversed(merges):
-        followed = earlier.join(groups.toDF("group", "final"), "group", "left")
+    groups = edges.toDF("node", "group").limit(0)
+    for merged_into, hubs in reversed(merges):
+        followed = salted_join(merged_into, groups.toDF("group", "final"), ["group"], "left", hubs)
         groups = followed.selectExpr("node", "coalesce(final, group) AS group")
     return groups
 
@@ -41,26 +38,33 @@ def shortest_paths(steps: DataFrame, graph: str) -> DataFrame:
     """All ``(upstream, downstream, hops)`` that directed steps connect within each ``graph``.
 
     Each pass doubles the reach: a shortest path longer than ``reach`` starts with a shortest path
-    of exactly that length, and goes on with one that is already known.
+    of exactly that length, and goes on with one that is already known. Either side of that join
+    can be skewed, which adaptive execution splits because both come straight from a checkpoint.
     """
-    distinct_steps = steps.where("upstream != downstream").distinct()
-    paths = freeze(distinct_steps.select(graph, "upstream", "downstream", F.lit(1).alias("hops")))
+    direct = steps.select(graph, "upstream", "downstream", F.lit(1).alias("hops"))
+    paths, extendable = freeze_and_count(direct.where("upstream != downstream").distinct())
     reach = 1
-    while not (longest := paths.where(f"hops = {reach}")).isEmpty():
+    while extendable:
         longer = (
-            longest.selectExpr(graph, "upstream", "downstream AS via")
+            paths.where(f"hops = {reach}")
+            .selectExpr(graph, "upstream", "downstream AS via")
             .join(paths.withColumnRenamed("upstream", "via"), [graph, "via"])
             .where("upstream != downstream")
             .selectExpr(graph, "upstream", "downstream", f"hops + {reach} AS hops")
         )
-        pairs = paths.union(longer).groupBy(graph, "upstream", "downstream")
-        paths = freeze(pairs.agg(F.min("hops").alias("hops")))
         reach *= 2
+        pairs = paths.union(longer).groupBy(graph, "upstream", "downstream")
+        shortest = pairs.agg(F.min("hops").alias("hops"))
+        paths, extendable = freeze_and_count(shortest, f"hops = {reach}")
     return paths
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node with the lowest of itself and its neighbours, in an order drawn from the seed."""
-    a, b = (f"struct(xxhash64({seed}, {end}) AS draw, {end} AS node)" for end in "ab")
+    """Each node with the lowest of itself and its neighbours, in an order drawn from the seed.
+
+    Seed 0 is the nodes' own order, under which edges that point to a minimum collapse at once.
+    """
+    draw = f"xxhash64({seed}, {{}})" if seed else "0"
+    a, b = (f"struct({draw.format(end)} AS draw, {end} AS node)" for end in ("a", "b"))
     ends = edges.selectExpr("explode(array(a, b)) AS node", f"least({a}, {b}) AS lower_end")
     return ends.groupBy("node").agg(F.min("lower_end")["node"].alias("group"))

@@ -1,11 +1,13 @@
-"""Choices about where rows are processed, made from the files behind them."""
+"""Choices about where rows are processed, made from measured sizes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.operators.counting import freeze_and_count
 from shelfline.sources.storage import input_files
 
 BROADCAST_BYTES = 8 << 20
+BROADCAST_ROWS = 200_000
 _LOOKUP_FILES = 64
 
 
@@ -19,6 +21,12 @@ def broadcast_if_small(lookup: DataFrame, limit: int = BROADCAST_BYTES) -> DataF
     return F.broadcast(lookup) if files and sum(file.size() for file in files) <= limit else lookup
 
 
+def broadcast_if_few(summary: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Freeze a summary of a large table, and mark it for broadcast if its rows fit the limit."""
+    frozen, rows = freeze_and_count(summary)
+    return F.broadcast(frozen) if rows <= limit else frozen
+
+
 def spread(table: DataFrame, unique_column: str) -> DataFrame:
     """Deal a small Parquet table out to all cores ahead of costly work on each row.
 

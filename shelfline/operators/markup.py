@@ -106,7 +106,9 @@ class Page:
             for is_child, tag, tests in steps:
                 scope, found = found, [e for e in self.elements if not tag or e.tag == tag]
                 for test in tests:
-                    found = [e for e in found if e.source and e.passes(*test)]
+                    alike = {e.source: e for e in found}
+                    passing = {source for source, e in alike.items() if e.passes(*test)}
+                    found = [e for e in found if e.source in passing]
                 if scope is not None:
                     scope = set(scope)
                     found = [e for e in found if e.lies_in(scope, is_child)]

@@ -9,16 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.operators.counting import freeze_and_count
 from shelfline.operators.sequences import scan_groups
-from shelfline.sources.scratch import freeze
+from shelfline.operators.skew import hot_keys
 
 
 def place_values(counts: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """Prepare one row per key and value, with its ``count``, for the aggregates below."""
-    weight = F.col("count")
-    return scan_groups(
-        freeze(counts), key, [value], running={"last_place": weight}, total={"places": weight}
-    )
+    frozen, size = freeze_and_count(counts)
+    sums = {"running": {"last_place": F.col("count")}, "total": {"places": F.col("count")}}
+    return scan_groups(frozen, key, [value], hot=hot_keys(frozen, key, size), **sums)
 
 
 def percentile_of(value: str, percent: int) -> Column:

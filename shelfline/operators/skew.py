@@ -1,7 +1,7 @@
 """Finding hot keys, and joining on them without sending all their rows to one task."""
 
 from collections.abc import Mapping, Sequence
-from math import ceil
+from math import ceil, inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +20,14 @@ _SALTS_PER_TASK = 16
 HotKeys = Mapping[int, int]
 
 
-def hot_keys(rows: DataFrame, key: Sequence[Column | str]) -> HotKeys:
-    """The hottest keys, from one pre-aggregated pass over the key columns."""
+def hot_keys(rows: DataFrame, key: Sequence[Column | str], row_count: float = inf) -> HotKeys:
+    """The hottest keys, from one pre-aggregated pass over the key columns.
+
+    The pass is spared if the caller knows a ``row_count`` too low for any key to be hot.
+    """
     most_rows = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+    if row_count <= most_rows:
+        return {}
     sizes = rows.groupBy(F.xxhash64(*key)).count().where(f"count > {most_rows}")
     hottest = sizes.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
     return {key_hash: ceil(size / most_rows) for key_hash, size in hottest}

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators.cleaning import count_by_url_brand
+from shelfline.operators.counting import counted
 from shelfline.operators.pages import configured_listings, fixed_layout_listings, open_records
 from shelfline.operators.schemas import record_keys, widen
 from shelfline.operators.site_rules import attach_rules
 from shelfline.operators.versions import daily_history, daily_snapshots
-from shelfline.plans.steps import counted, side_by_side
+from shelfline.plans.steps import side_by_side
 from shelfline.schema import JSON_KEYS, NOT_FOUND, Stage
 from shelfline.sources.inputs import fetched_pages, stored_rules
 from shelfline.sources.json_files import read_listings, write_listings

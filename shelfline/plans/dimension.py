@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.dates import parse_crawl_date, tidy_date_key
 from shelfline.operators.calendar import lookup_date_key
+from shelfline.operators.counting import counted
 from shelfline.operators.records import parse_files
 from shelfline.operators.runs import newest_run
 from shelfline.operators.versions import (
@@ -25,7 +26,7 @@ from shelfline.operators.versions import (
 )
 from shelfline.plans.landing import landing_rows
 from shelfline.plans.staging import stage
-from shelfline.plans.steps import counted, side_by_side
+from shelfline.plans.steps import side_by_side
 from shelfline.schema import (
     DIMENSION_TABLE,
     LANDING_NAME_IN_LOG,
@@ -110,7 +111,7 @@ def load_insert_only_dimension(
     succeeded. Returns the whole dimension afterwards, with ``is_new`` marking the added rows.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    log = RunLog(warehouse)
+    log = RunLog.after(warehouse, Stage.LOAD_STAGING)
     dimension = warehouse.read(DIMENSION_TABLE, missing_ok=True)
     existing = dimension.selectExpr(*DIMENSION_COLUMNS, "false AS is_new")
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from shelfline.functions.dates import day_key, day_of
 from shelfline.functions.tags import source_key_of
 from shelfline.functions.urls import product_slug
+from shelfline.operators.counting import counted
 from shelfline.operators.layout import spread
 from shelfline.operators.sightings import latest
-from shelfline.plans.steps import counted, side_by_side
+from shelfline.plans.steps import side_by_side
 from shelfline.schema import LANDING_TABLE, LISTING_COLUMNS, STAGING_TABLE
 from shelfline.sources.csv_files import load_csv, read_csv, write_csv
 from shelfline.sources.database import Database

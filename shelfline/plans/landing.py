@@ -4,16 +4,17 @@ The jobs read the folder ``crawl_dir`` or, without one, the archive table ``craw
 """
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.operators.counting import counted
 from shelfline.operators.records import explode_records, file_outcomes, fixed_listings, parse_files
 from shelfline.operators.runs import FILES_PER_BATCH, batch_files, newest_run, of_stage, successful
 from shelfline.operators.schemas import as_record, record_keys, widen
 from shelfline.operators.sequences import highest
-from shelfline.plans.steps import cached, counted
+from shelfline.operators.skew import salted_join
+from shelfline.plans.steps import cached
 from shelfline.schema import (
     FILE_REPORT,
     LANDING_NAME_IN_LOG,
@@ -25,6 +26,7 @@ from shelfline.schema import (
 from shelfline.sources.crawl_folder import ALL_FILES, JSON_FILES, SITE_FILES
 from shelfline.sources.inputs import crawl_files, named_files
 from shelfline.sources.run_log import RunLog
+from shelfline.sources.scratch import freeze
 from shelfline.sources.warehouse import Warehouse, empty_table
 
 __all__ = ["import_crawl_files", "land_open_schema", "load_logged_batches"]
@@ -50,15 +52,16 @@ def import_crawl_files(
     files so far.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    if files is None:
-        chosen = crawl_files(warehouse, crawl_dir, pattern)
-    else:
-        chosen = named_files(warehouse, crawl_dir, files)
-
-    unseen = chosen.join(landed_rows(warehouse).select("file_name").distinct(), "file_name", "anti")
-    with cached(parse_files(unseen)) as parsed:
-        warehouse.append(LANDING_TABLE, landing_rows(parsed, last_listing_id(warehouse)))
-        report_files(warehouse, "import_crawl_files", parsed)
+    source = str(crawl_dir or "crawl_files")
+    with RunLog(warehouse).run(Stage.LOAD_STAGING, source, LANDING_NAME_IN_LOG) as run:
+        if files is None:
+            chosen = crawl_files(warehouse, crawl_dir, pattern)
+        else:
+            chosen = named_files(warehouse, crawl_dir, files)
+        already_landed = landed_rows(warehouse).select("file_name").distinct()
+        with cached(parse_files(chosen.join(already_landed, "file_name", "left_anti"))) as parsed:
+            warehouse.append(LANDING_TABLE, landing_rows(parsed, last_listing_id(warehouse)))
+            run.inserted = report_files(warehouse, "import_crawl_files", parsed)
     return landed_rows(warehouse)
 
 
@@ -76,42 +79,37 @@ def load_logged_batches(
     default all batches are loaded. Returns the outcome for each crawl run's file.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    log, started = RunLog(warehouse), datetime.now()
-    crawls = of_stage(log.all_runs(), Stage.EXTRACT)
-    if batch == LATEST:
-        newest = newest_run(successful(crawls), "start_time")
-        batch = newest.batch_id if newest else None
-    if batch is not None:
-        crawls = crawls.where(F.col("batch_id") == batch)
-
-    wanted = batch_files(crawls, [Stage.EXTRACT]).selectExpr(
-        "etl_id AS crawl_etl_id", "batch_id", "file_name"
+    log = RunLog(warehouse)
+    wanted = _crawled_files(log.all_runs(), batch).selectExpr(
+        "etl_id AS crawl_etl_id",
+        "batch_id",
+        "file_name",
+        "file_name AS source_table",
+        f"'{LANDING_NAME_IN_LOG}' AS target_table",
     )
-    times_named = wanted.where("file_name IS NOT NULL").groupBy("file_name").count()
+    runs = log.start_runs(Stage.LOAD_STAGING, wanted, "crawl_etl_id")
     if batch is None:
         files = crawl_files(warehouse, crawl_dir, ALL_FILES)
     else:
-        names = [row.file_name for row in times_named.take(FILES_PER_BATCH)]
+        names = [run.file_name for run in runs.take(FILES_PER_BATCH) if run.file_name]
         files = named_files(warehouse, crawl_dir, names)
-    present = files.join(times_named, "file_name")
-    with cached(parse_files(present)) as parsed:
-        once_per_run = parsed.withColumn("count", F.explode(F.sequence(F.lit(1), "count")))
-        warehouse.replace(LANDING_TABLE, landing_rows(once_per_run))
-        sizes = parsed.selectExpr("file_name", "status AS fault", "array_size(records) AS size")
-        runs = wanted.join(sizes, "file_name", "left").selectExpr(
-            "crawl_etl_id",
-            "batch_id",
-            "file_name",
-            "if(size IS NULL, 'failed', 'success') AS status",
-            "bigint(coalesce(size, 0)) AS records_inserted",
-            "if(size IS NULL, 'file is ' || coalesce(fault, 'missing'), NULL) AS error_message",
-        )
-        outcomes = warehouse.replace("batch_file_loads", runs)
 
-    logged = outcomes.withColumnRenamed("file_name", "source_table")
-    logged = logged.withColumn("target_table", F.lit(LANDING_NAME_IN_LOG))
-    log.record_runs(Stage.LOAD_STAGING, logged, "crawl_etl_id", started)
-    return outcomes.drop("error_message")
+    with_content = salted_join(runs, files.hint("merge"), ["file_name"], "left")
+    with cached(parse_files(with_content)) as parsed:
+        warehouse.replace(LANDING_TABLE, landing_rows(parsed))
+        outcomes = freeze(
+            parsed.selectExpr(
+                "etl_id",
+                "crawl_etl_id",
+                "batch_id",
+                "file_name",
+                "if(records IS NULL, 'failed', 'success') AS status",
+                "bigint(coalesce(array_size(records), 0)) AS records_inserted",
+                "if(records IS NULL, 'unusable file: ' || status, NULL) AS error_message",
+            )
+        )
+    log.finish_runs(outcomes)
+    return outcomes.drop("etl_id", "error_message")
 
 
 def land_open_schema(
@@ -174,3 +172,13 @@ def report_files(warehouse: Warehouse, job: str, parsed: DataFrame) -> int:
     records = totals.get["records"]
     warehouse.report(job, files={s: totals.get[s] for s in statuses}, records=records)
     return records
+
+
+def _crawled_files(runs: DataFrame, batch: str | None) -> DataFrame:
+    crawls = of_stage(runs, Stage.EXTRACT)
+    if batch == LATEST:
+        newest = newest_run(successful(crawls), "start_time")
+        batch = newest.batch_id if newest else None
+    if batch is not None:
+        crawls = crawls.where(F.col("batch_id") == batch)
+    return batch_files(crawls, [Stage.EXTRACT])

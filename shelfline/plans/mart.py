@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.operators.counting import counted
 from shelfline.operators.mart import (
     changed_products,
     high_water_mark,
@@ -16,7 +17,7 @@ from shelfline.operators.mart import (
 from shelfline.operators.runs import changed_tables, successful
 from shelfline.plans.dimension import rebuild
 from shelfline.plans.staging import stage
-from shelfline.plans.steps import counted, failure_contained, side_by_side
+from shelfline.plans.steps import failure_contained, side_by_side
 from shelfline.plans.warehouse_load import load_dimensions
 from shelfline.schema import CALENDAR_TABLE, DIMENSION_TABLE, LANDING_TABLE, Stage
 from shelfline.sources.inputs import stored_calendar

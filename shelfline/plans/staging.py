@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.operators.cleaning import LENGTH_LIMITS, clean_listings, unreadable_listings
+from shelfline.operators.counting import counted
 from shelfline.operators.layout import spread
-from shelfline.plans.steps import counted, side_by_side
+from shelfline.plans.steps import side_by_side
 from shelfline.schema import ATTRIBUTES, LANDING_NAME_IN_LOG, LANDING_TABLE, STAGING_TABLE, Stage
 from shelfline.sources.run_log import RunLog
 from shelfline.sources.warehouse import Warehouse
@@ -23,7 +24,8 @@ def stage_listings(
     in ``unreadable_listings``.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    staged = stage(RunLog(warehouse), warehouse.read(LANDING_TABLE), price_locale)
+    log = RunLog.after(warehouse, Stage.LOAD_STAGING)
+    staged = stage(log, warehouse.read(LANDING_TABLE), price_locale)
     return staged.withColumnRenamed("row_id", "listing_id")
 
 

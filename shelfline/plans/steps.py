@@ -1,4 +1,4 @@
-"""What jobs need around their writes: counts, shared work, isolation of failures, and overlap."""
+"""What jobs need around their writes: shared work, isolation of failures, and overlap."""
 
 import logging
 from collections.abc import Callable, Iterator
@@ -6,23 +6,11 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 logger = logging.getLogger(__name__)
 
 
-def counted(
-    rows: DataFrame, sum_of: str | None = None, **conditions: str
-) -> tuple[DataFrame, Observation]:
-    """Count all ``rows``, and those that meet each SQL condition, while they are being written."""
-    figures = ["count(*) AS rows", *(f"count_if({v}) AS {k}" for k, v in conditions.items())]
-    if sum_of:
-        figures.append(f"coalesce(sum({sum_of}), 0) AS {sum_of}")
-    counts = Observation()
-    return rows.observe(counts, *map(F.expr, figures)), counts
-
-
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Share costly rows between several writes. A lost executor's share is computed again."""

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.dates import day_of
 from shelfline.operators.calendar import LAST_DAY, build_calendar
+from shelfline.operators.counting import counted
 from shelfline.operators.lookups import LOOKUP_COLUMNS, new_members
 from shelfline.operators.runs import fold_events, newest_run, of_stage
 from shelfline.operators.schemas import union_sources
 from shelfline.operators.sequences import highest
 from shelfline.operators.sightings import crawled_on, daily_price_ranges
 from shelfline.plans.dimension import merge
-from shelfline.plans.steps import counted, failure_contained, side_by_side
+from shelfline.plans.steps import failure_contained, side_by_side
 from shelfline.schema import CALENDAR_TABLE, DIMENSION_TABLE, STAGING_TABLE, Stage
 from shelfline.sources.csv_files import load_csv, read_csv, write_csv
 from shelfline.sources.daily_table import DailyTable
@@ -83,8 +84,8 @@ def extend_date_dimension(
 ) -> DataFrame:
     """Rebuild the date dimension up to the end of the last staged year, by way of a CSV export.
 
-    Existing days keep their keys and the calendar never shrinks. Returns each of its days with the
-    number of rows staged for it.
+    Existing days keep their keys and the calendar never shrinks. The mart's copy is replaced too,
+    since no batch will tell the mart of this change. Returns each day with its staged rows.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     by_day = warehouse.read(STAGING_TABLE).groupBy(day_of("crawled_at").alias("full_date"))
@@ -96,6 +97,7 @@ def extend_date_dimension(
     with warehouse.output("calendar_csv").new_load() as folder:
         write_csv(calendar, folder)
     days = load_csv(warehouse, read_csv(spark, folder, calendar.schema), CALENDAR_TABLE, "date_sk")
+    warehouse.replace("mart_date", days)
     with_rows = days.join(staged_days, "full_date", "left").fillna(0, "staged_rows")
     return with_rows.selectExpr(*days.columns, "staged_rows")
 
@@ -116,7 +118,7 @@ def daily_price_history(
     days = [date.fromisoformat(str(day)) for day in days]
     staged = warehouse.read(STAGING_TABLE)
     prices = daily_price_ranges(crawled_on(staged, days) if days else staged)
-    history = DailyTable(warehouse, "price_history", prices.schema, "crawl_day")
+    history = DailyTable(warehouse, "price_history")
     history.replace_days(prices, emptied_days=days)
     return history.read()
 

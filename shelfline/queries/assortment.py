@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfline.operators.layout import broadcast_if_few
 from shelfline.operators.sightings import OFFER, OFFER_DAY, listed
 from shelfline.schema import STAGING_TABLE
 from shelfline.sources.warehouse import read_table
@@ -44,13 +45,13 @@ def listing_availability_spells(spark: SparkSession, data_dir: str) -> DataFrame
     The days of one spell have the same number of ``later_misses``: crawls since then that did not
     list the product.
     """
-    presence = _presence(spark, data_dir)
     newest_first = F.desc("crawl_day")
-    crawls = presence.select("source", "crawl_day").distinct()
     crawls_ago = F.row_number().over(Window.partitionBy("source").orderBy(newest_first))
     listings_ago = F.row_number().over(Window.partitionBy(*OFFER).orderBy(newest_first))
+    presence = _presence(spark, data_dir)
+    crawls = presence.select("source", "crawl_day").distinct().withColumn("crawls_ago", crawls_ago)
     return (
-        presence.join(crawls.withColumn("crawls_ago", crawls_ago), ["source", "crawl_day"])
+        presence.join(broadcast_if_few(crawls), ["source", "crawl_day"])
         .withColumn("later_misses", F.col("crawls_ago") - listings_ago)
         .groupBy(*OFFER, "later_misses")
         .agg(

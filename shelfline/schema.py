@@ -89,9 +89,13 @@ TABLES = {
     "dim_brand": "brand_key bigint, brand_name string",
     "dim_category": "category_key bigint, category_name string",
     "dim_source": "source_key bigint, source_name string",
+    "price_history": (
+        f"product_name string, source string, crawl_day date, closing_price {MONEY}, "
+        f"low_price {MONEY}, high_price {MONEY}, sightings bigint"
+    ),
     "mart_brand": "brand_key bigint, brand_name string",
     "mart_product": (
-        f"product_id bigint, product_name string, brand_key bigint, category string, "
+        "product_id bigint, product_name string, brand_key bigint, category string, "
         f"price {MONEY}, cpu string, ram string, storage string, os string, screen_size string, "
         "battery string, date_collected timestamp_ntz, date_key int, expired_dt timestamp_ntz"
     ),

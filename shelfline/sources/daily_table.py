@@ -4,8 +4,8 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
+from shelfline.schema import TABLES
 from shelfline.sources.loads import APPEND
 from shelfline.sources.warehouse import Warehouse, empty_table
 
@@ -13,9 +13,9 @@ from shelfline.sources.warehouse import Warehouse, empty_table
 class DailyTable:
     """Loads are partitioned by day, and the newest load that holds a day supplies that day."""
 
-    def __init__(self, warehouse: Warehouse, name: str, schema: StructType, day_column: str):
+    def __init__(self, warehouse: Warehouse, name: str, day_column: str = "crawl_day"):
         self.spark, self.output = warehouse.spark, warehouse.output(name)
-        self.schema, self.day_column = schema, day_column
+        self.schema, self.day_column = TABLES[name], day_column
 
     def replace_days(self, rows: DataFrame, emptied_days: Sequence[date] = ()) -> None:
         """Replace the days that the rows fall on, and also ``emptied_days`` if they have none."""

@@ -42,7 +42,7 @@ class Output:
     def current_loads(self) -> list[Load]:
         """The complete loads that make up the output now, oldest first."""
         loads = []
-        for load in self._complete_newest_first():
+        for load in reversed(self._loads(complete=True)):
             loads.append(load)
             if load.kind == FULL:
                 break
@@ -52,19 +52,17 @@ class Output:
         return [str(load.folder) for load in self.current_loads()]
 
     def newest_tagged_load(self) -> Load | None:
-        return next((load for load in self._complete_newest_first() if load.tag), None)
+        return next((load for load in reversed(self._loads(complete=True)) if load.tag), None)
 
     @contextmanager
     def new_load(self, kind: str = FULL, tag: str | None = None) -> Iterator[Location]:
         """A folder to write to; it becomes part of the output if the block ends without error."""
-        number = max((load.number for load in self._started()), default=0) + 1
+        number = max((load.number for load in self._loads(complete=False)), default=0) + 1
         folder = self.root / "-".join(filter(None, (f"{number:08d}", kind, tag)))
         yield folder
         (folder / _MARKER).write_text("")
 
-    def _started(self) -> list[Load]:
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, self.root.names()))
+    def _loads(self, complete: bool) -> list[Load]:
+        names = self.root.names(holding=_MARKER if complete else None)
+        matches = filter(None, map(_FOLDER_NAME.fullmatch, names))
         return [Load(int(m[1]), m[2], m[3], self.root / m[0]) for m in matches]
-
-    def _complete_newest_first(self) -> Iterator[Load]:
-        return (load for load in reversed(self._started()) if (load.folder / _MARKER).exists())

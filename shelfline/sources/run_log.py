@@ -15,8 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.dates import local_time
-from shelfline.operators.runs import fold_events
+from shelfline.operators.runs import fold_events, newest_run, of_stage
 from shelfline.operators.sequences import number_rows
 from shelfline.schema import TABLES, Stage
 from shelfline.sources.warehouse import Warehouse, empty_table
@@ -42,6 +41,15 @@ class RunLog:
         self._lock = threading.Lock()
         self._first_id = self._last_id = time.time_ns()
 
+    @classmethod
+    def after(cls, warehouse: Warehouse, stage: Stage) -> "RunLog":
+        """A log that goes on with the batch in which a job last ran the given stage, if one has."""
+        log = cls(warehouse)
+        if log._event_folders():
+            last = newest_run(of_stage(log._logged_runs(), stage), "start_time")
+            log.batch_id = last.batch_id if last else log.batch_id
+        return log
+
     @contextmanager
     def run(self, stage: Stage, source: str, target: str) -> Iterator[Run]:
         """Log the block as one run: successful if it ends, failed with the error if it raises."""
@@ -69,27 +77,22 @@ class RunLog:
             records_skipped=run.skipped,
         )
 
-    def record_runs(self, stage: Stage, runs: DataFrame, order: str, started: datetime) -> None:
-        """Log many runs that one Spark job did together, numbered by the ``order`` column.
+    def start_runs(self, stage: Stage, runs: DataFrame, order: str) -> DataFrame:
+        """Log the start of many runs that one Spark job does together, and add their ``etl_id``.
 
-        ``runs`` has the log's batch, table, status, count and error columns.
+        ``runs`` has the log's batch and table columns; ids rise with the ``order`` column.
         """
-        first_id = self._next_id()
-        numbered = number_rows(runs, [order], "run_no")
-        is_finish = F.col("step") == 1
-        messages = numbered.withColumn("step", F.explode(F.lit([0, 1]))).withColumns(
-            {
-                "etl_id": first_id + 2 * F.col("run_no"),
-                "event_id": first_id + 2 * F.col("run_no") + F.col("step"),
-                "event_type": F.when(is_finish, "finish").otherwise("start"),
-                "event_time": F.when(is_finish, local_time(datetime.now()))
-                .otherwise(local_time(started))
-                .cast("string"),
-                "process_id": F.lit(int(stage)),
-                "status": F.when(is_finish, F.col("status")).otherwise("started"),
-            }
-        )
-        messages.drop("run_no", "step").write.json(str(self._folder / f"{first_id}-runs"))
+        numbered = number_rows(runs, [order], "etl_id")
+        # Every other id is left free for the run's finish message.
+        started = numbered.withColumn("etl_id", self._next_id() + 2 * F.col("etl_id"))
+        fields = (f"{stage:d} AS process_id", "'started' AS status", "etl_id AS event_id")
+        self._send_all(started, "start", "batch_id", "source_table", "target_table", *fields)
+        return started
+
+    def finish_runs(self, runs: DataFrame) -> None:
+        """Log the ``status``, ``records_inserted`` and ``error_message`` of started runs."""
+        fields = ("status", "records_inserted", "error_message", "etl_id + 1 AS event_id")
+        self._send_all(runs, "finish", *fields)
 
     def own_runs(self) -> DataFrame:
         """The runs logged since this object was made, one row each."""
@@ -128,3 +131,8 @@ class RunLog:
             **fields,
         }
         (self._folder / f"{run.etl_id}-{event_type}.json").write_text(json.dumps(message) + "\n")
+
+    def _send_all(self, runs: DataFrame, event_type: str, *fields: str) -> None:
+        event = (f"'{event_type}' AS event_type", f"'{datetime.now().isoformat()}' AS event_time")
+        folder = self._folder / f"{self._next_id()}-{event_type}"
+        runs.selectExpr("etl_id", *event, *fields).write.json(str(folder))

@@ -27,12 +27,15 @@ class Location:
         system, path = self._resolve()
         return system.exists(path)
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
-        system, path = self._resolve()
-        if not system.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in system.listStatus(path))
+    def names(self, holding: str | None = None) -> list[str]:
+        """The sorted names in this folder, or just of its subfolders ``holding`` a certain file."""
+        system, pattern = (self / (f"*/{holding}" if holding else "*"))._resolve()
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.globStatus(pattern))
+        # Joined inside the JVM, since fetching a long listing name by name takes far longer.
+        listing = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        depth = 2 if holding else 1
+        return sorted(path.split("/")[-depth] for path in listing.split("\0") if path)
 
     def size(self) -> int:
         """The length of this file in bytes."""

@@ -26,7 +26,7 @@ def stream_distinct_listings(
     """Append each landed listing to ``distinct_listings`` once per day, dropping its copies.
 
     The output is its own memory of what was seen: a batch is checked against the fingerprints
-    stored for the days that it spans. Unlike ``dropDuplicates`` on a stream, this needs no state
+    stored for its own days. Unlike ``dropDuplicates`` on a stream, this needs no state
     that grows for ever, and merges a flood of copies before they are shuffled.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
@@ -37,8 +37,8 @@ def stream_distinct_listings(
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
         unseen = batch.distinct().withColumn("copy", exact_fingerprint(batch.columns))
         if batch_id:
-            first, last = batch.agg(F.min("landing_day"), F.max("landing_day")).first()
-            seen = table.read().where(F.col("landing_day").between(first, last))
+            days = [row.landing_day for row in batch.select("landing_day").distinct().collect()]
+            seen = table.read().where(F.col("landing_day").isin(days))
             unseen = unseen.join(seen, "copy", "left_anti")
         table.append(unseen, batch_id)
 

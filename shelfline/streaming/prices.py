@@ -69,8 +69,9 @@ def stream_price_drop_alerts(
         prices.upsert(changes, batch_id)
         changed = prices.written_by(batch_id).groupBy(*OFFER)
         reach = changed.agg(F.min("crawl_day").alias("first"), F.max("crawl_day").alias("last"))
+        # An offer has one row per day, so none is hot.
         judged = (
-            prices.read(matching=reach.select(*OFFER))
+            prices.read(matching=reach.select(*OFFER), hot={})
             .join(reach, list(OFFER))
             .where(f"crawl_day BETWEEN first - {days} AND last + {days}")
             .withColumn("recent_high", recent_high)

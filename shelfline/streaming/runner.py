@@ -10,14 +10,7 @@ from shelfline.sources.crawl_folder import arrival_options
 from shelfline.sources.warehouse import Warehouse
 
 _STATE = "spark.sql.streaming.stateStore"
-
-# State that is never evicted belongs on disk and not on the executors' heaps.
-_STATE_SETTINGS = {
-    f"{_STATE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def watch_table(warehouse: Warehouse, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -46,10 +39,7 @@ def run_stream(
         .trigger(**trigger)
         .foreachBatch(apply_batch)
     )
-    # By default Spark would start one task per arriving file merely to look up its size.
-    listing_tasks = str(warehouse.spark.sparkContext.defaultParallelism)
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
-    with _default_settings(warehouse.spark, _STATE_SETTINGS | listing):
+    with _default_settings(warehouse.spark, _stream_settings(warehouse.spark)):
         query = writer.start()
         try:
             query.awaitTermination()
@@ -57,6 +47,20 @@ def run_stream(
             query.stop()
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """State that is never evicted belongs on disk, in as many parts as there are cores.
+
+    Left alone, Spark would also start one task per arriving file merely to look up its size.
+    """
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {
+        f"{_STATE}.providerClass": _ROCKSDB,
+        f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+    }
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply for a while those of the settings that the session has not chosen itself."""

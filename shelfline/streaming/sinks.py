@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from shelfline.operators.picks import first_per_key
 from shelfline.operators.schemas import union_sources
+from shelfline.operators.skew import HotKeys, salted_join
 from shelfline.sources.warehouse import Warehouse, empty_table
 
 # A keyed table is rewritten as one load whenever it has come to consist of this many.
@@ -59,6 +60,13 @@ class KeyedTable:
         self.changes = AppendedTable(warehouse, name, f"{columns}, _batch bigint, _gone boolean")
         self.key, self.compact_after = key, compact_after
 
+    @classmethod
+    def stored(cls, warehouse: Warehouse, name: str) -> "KeyedTable":
+        """A table that a stream has written, for its readers. The files tell columns and key."""
+        changes = warehouse.read(name)
+        key = changes.schema["_batch"].metadata["key"]
+        return cls(warehouse, name, changes.drop("_batch", "_gone").schema, key)
+
     def has(self, batch_id: int) -> bool:
         return self.changes.has(batch_id)
 
@@ -83,11 +91,12 @@ class KeyedTable:
         if superseding is not None and loads:
             removals = superseding.selectExpr(*self.key, "true AS _gone")
             changes = first_per_key(union_sources(changes, removals), self.key, ["_gone"])
-        changes = changes.withColumn("_batch", F.lit(batch_id).cast("bigint"))
+        batch = F.lit(batch_id).cast("bigint").alias("_batch", metadata={"key": list(self.key)})
+        changes = changes.select("*", batch)
         if 0 < loads < self.compact_after:
             self.changes.append(changes, batch_id)
         else:
-            whole = self._live_rows(self.changes.read().unionByName(changes), loads + 1)
+            whole = self._live_rows(changes.unionByName(self.changes.read()), loads + 1)
             self.changes.warehouse.replace(self.changes.name, whole, _tag(batch_id))
 
     def written_by(self, batch_id: int) -> DataFrame:
@@ -95,11 +104,11 @@ class KeyedTable:
         rows = self.changes.last_batch().where(f"_batch = {batch_id} AND NOT _gone")
         return rows.drop("_batch", "_gone")
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, matching: DataFrame | None = None, hot: HotKeys | None = None) -> DataFrame:
         """The table, or only its rows that agree with a row of ``matching`` in some key columns."""
         changes = self.changes.read()
         if matching is not None:
-            changes = changes.join(matching, matching.columns, "left_semi")
+            changes = salted_join(changes, matching, matching.columns, "left_semi", hot)
         return self._live_rows(changes, self._loads()).drop("_batch", "_gone")
 
     def _loads(self) -> int:

@@ -8,6 +8,7 @@ import pytest
 
 from shelfline.plans import exports
 from shelfline.sources.csv_files import load_csv, read_csv, write_csv
+from shelfline.sources.database import Database
 from shelfline.sources.scratch import scratch_folder
 from shelfline.sources.warehouse import Warehouse
 from tests.tables import day, values, write_files, write_tables
@@ -103,3 +104,18 @@ def test_publishing_replaces_unless_asked_to_append(spark, awkward_dir):
 
     once = publish()
     assert once > 0 and publish() == once and publish(append=True) == 2 * once
+
+
+def test_rows_that_a_retried_task_repeats_never_reach_the_table(spark, monkeypatch):
+    database, save, repeats = Database.embedded(spark), Database._save, [2, 1, 2, 2, 2]
+
+    def save_with_repeats(self, rows, table, mode):
+        for _ in range(repeats.pop(0) if mode == "append" else 1):
+            save(self, rows, table, mode)
+
+    database.write(spark.range(1).toDF("other"), "numbers")
+    monkeypatch.setattr(Database, "_save", save_with_repeats)
+    database.write(spark.range(3), "numbers")
+    with pytest.raises(RuntimeError, match="another number"):
+        database.write(spark.range(9), "numbers")
+    assert values(database.read(spark, "numbers", split_by="id"), "id") == [0, 1, 2]

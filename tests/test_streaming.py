@@ -87,5 +87,6 @@ def test_a_keyed_table_is_compacted_without_changing(spark, out_dir):
         rows = spark.range(batch, batch + 2).withColumn("batch", F.lit(batch))
         table.upsert(rows, batch, delete=F.expr("id = 1 AND batch = 1"))
         assert len(warehouse.output("squares").current_loads()) <= 2
-    assert values(table.read(), "id", "batch") == [(0, 0), (2, 2), (3, 3), (4, 4), (5, 4)]
+    rows = KeyedTable.stored(warehouse, "squares").read()
+    assert values(rows, "id", "batch") == [(0, 0), (2, 2), (3, 3), (4, 4), (5, 4)]
     assert len(list(Path(out_dir, "squares").iterdir())) == 5
