@@ -9,17 +9,20 @@ from tests.expected import assert_matches_sql
 ENTRY_POINTS = entry_points()
 STATED = [name for name in ENTRY_POINTS if has_expected_sql(name)]
 
-# These number rows or walk along groups, which they do differently for large tables.
-ORDERED = [
+# These number rows, walk along groups or salt joins, which they do differently on large tables.
+SIZE_AWARE = [
     "audit_dimension_integrity",
     "backfill_product_history",
     "batch_lead_times",
     "compact_scrape_failure_versions",
     "daily_run_health",
+    "load_logged_batches",
     "merge_product_versions",
     "price_outliers",
     "report_products_by_brand",
+    "resolve_product_identities",
     "stream_product_dimension",
+    "version_at_crawl_time",
     "version_attribute_changes",
     "weekly_price_rollup",
 ]
@@ -41,8 +44,8 @@ def test_awkward_tables_in_a_zone_with_summer_time(spark, settings, awkward_dir,
     check(spark, name, awkward_dir)
 
 
-@pytest.mark.parametrize("name", ORDERED)
-def test_awkward_tables_cut_into_slices(spark, as_if_large, awkward_dir, name):
+@pytest.mark.parametrize("name", SIZE_AWARE)
+def test_awkward_tables_as_if_they_were_large(spark, as_if_large, awkward_dir, name):
     check(spark, name, awkward_dir)
 
 
