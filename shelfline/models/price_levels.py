@@ -89,5 +89,5 @@ def _effects_by_joins(offers: DataFrame, retailers: DataFrame, sweeps: int) -> D
         levels = by_product.agg(F.expr("avg(log_price - effect) AS level"))
         by_retailer = offers.join(levels, "product_name").groupBy("source")
         effect = F.expr("avg(log_price - level) AS effect")
-        effects = freeze(by_retailer.agg(F.count("*").alias("offers"), effect))
+        effects = freeze(by_retailer.agg(F.count("*").alias("offers"), effect), as_table=True)
     return effects

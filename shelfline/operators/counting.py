@@ -17,7 +17,9 @@ def counted(
     return rows.observe(counts, *map(F.expr, figures)), counts
 
 
-def freeze_and_count(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+def freeze_and_count(
+    rows: DataFrame, condition: str = "true", as_table: bool = False
+) -> tuple[DataFrame, int]:
     """The rows frozen, and how many of them meet the condition."""
     observed, counts = counted(rows, matches=condition)
-    return freeze(observed), counts.get["matches"]
+    return freeze(observed, as_table), counts.get["matches"]

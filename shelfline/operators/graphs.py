@@ -19,13 +19,13 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     edges, remaining = freeze_and_count(edges.where("a != b").distinct())
     merges = []
     while remaining:
-        merged_into = freeze(_lowest_neighbours(edges, seed=len(merges) // 2))
+        merged_into = freeze(_lowest_neighbours(edges, seed=(len(merges) + 1) // 2))
         hubs = hot_keys(edges.selectExpr("explode(array(a, b)) AS node"), ["node"], remaining)
         merges.append((merged_into, hubs))
         for end in ("a", "b"):
             edges = salted_join(edges, merged_into.toDF(end, f"new_{end}"), [end], hot=hubs)
         contracted = edges.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        edges, remaining = freeze_and_count(contracted.where("a != b").distinct())
+        edges, remaining = freeze_and_count(contracted.where("a != b").distinct(), as_table=True)
 
     groups = edges.toDF("node", "group").limit(0)
     for merged_into, hubs in reversed(merges):
@@ -39,7 +39,7 @@ def shortest_paths(steps: DataFrame, graph: str) -> DataFrame:
 
     Each pass doubles the reach: a shortest path longer than ``reach`` starts with a shortest path
     of exactly that length, and goes on with one that is already known. Either side of that join
-    can be skewed, which adaptive execution splits because both come straight from a checkpoint.
+    can be skewed, which adaptive execution splits because both come straight from storage.
     """
     direct = steps.select(graph, "upstream", "downstream", F.lit(1).alias("hops"))
     paths, extendable = freeze_and_count(direct.where("upstream != downstream").distinct())
@@ -55,7 +55,7 @@ def shortest_paths(steps: DataFrame, graph: str) -> DataFrame:
         reach *= 2
         pairs = paths.union(longer).groupBy(graph, "upstream", "downstream")
         shortest = pairs.agg(F.min("hops").alias("hops"))
-        paths, extendable = freeze_and_count(shortest, f"hops = {reach}")
+        paths, extendable = freeze_and_count(shortest, f"hops = {reach}", as_table=True)
     return paths
 
 

@@ -27,10 +27,18 @@ def scratch_folder(spark: SparkSession) -> Location:
     return folder
 
 
-def freeze(frame: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them in shared storage, cutting their lineage."""
-    context = frame.sparkSession.sparkContext
+def freeze(frame: DataFrame, as_table: bool = False) -> DataFrame:
+    """Compute the rows once and keep them in shared storage, cutting their lineage.
+
+    Loops must ask for ``as_table``. A checkpoint inherits the size estimate of its plan, which
+    every join multiplies, until planning is nothing but arithmetic on enormous numbers.
+    """
+    spark = frame.sparkSession
+    if as_table:
+        folder = str(scratch_folder(spark) / "rows")
+        frame.write.parquet(folder)
+        return spark.read.schema(frame.schema).parquet(folder)
     with _SETUP:
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(str(scratch_folder(frame.sparkSession)))
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(str(scratch_folder(spark)))
     return frame.checkpoint()

@@ -12,12 +12,7 @@ from tests.tables import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    # Hundreds of tiny jobs run fastest with room to spare and only the JVM's quick compiler.
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    }
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("FATAL")
     return session

@@ -1,5 +1,7 @@
 """Every job and query whose result SQL can state gives exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shelfline.catalog import entry_points
@@ -28,30 +30,50 @@ SIZE_AWARE = [
 ]
 
 
-def check(spark, name: str, data_dir: str) -> None:
-    result = ENTRY_POINTS[name](spark, data_dir)
-    assert_matches_sql(result.toArrow(), expected_sql(name), data_dir)
+def result_of(spark, name: str, data_dir: str):
+    return ENTRY_POINTS[name](spark, data_dir).toArrow()
+
+
+@pytest.fixture(scope="module")
+def results() -> dict:
+    return {}
+
+
+@pytest.fixture
+def check(request, spark, results):
+    """Compare one result. All selected cases of a test run together, since each is tiny."""
+
+    def check_result(name: str, data_dir: str) -> None:
+        test = request.function
+        if test not in results:
+            names = [i.callspec.params["name"] for i in request.session.items if i.function is test]
+            with ThreadPoolExecutor(4) as pool:
+                results[test] = {n: pool.submit(result_of, spark, n, data_dir) for n in names}
+        result = results[test][name].result()
+        if name in STATED:
+            assert_matches_sql(result, expected_sql(name), data_dir)
+        else:
+            assert result.num_rows == 0
+
+    return check_result
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+def test_sample_tables(check, sample_dir, name):
+    check(name, sample_dir)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_awkward_tables_in_a_zone_with_summer_time(spark, settings, awkward_dir, name):
+def test_awkward_tables_in_a_zone_with_summer_time(check, settings, awkward_dir, name):
     settings({"spark.sql.session.timeZone": "America/Los_Angeles"})
-    check(spark, name, awkward_dir)
+    check(name, awkward_dir)
 
 
 @pytest.mark.parametrize("name", SIZE_AWARE)
-def test_awkward_tables_as_if_they_were_large(spark, as_if_large, awkward_dir, name):
-    check(spark, name, awkward_dir)
+def test_awkward_tables_as_if_they_were_large(check, as_if_large, awkward_dir, name):
+    check(name, awkward_dir)
 
 
 @pytest.mark.parametrize("name", ENTRY_POINTS)
-def test_empty_tables(spark, empty_dir, name):
-    if name in STATED:
-        check(spark, name, empty_dir)
-    else:
-        assert ENTRY_POINTS[name](spark, empty_dir).collect() == []
+def test_empty_tables(check, empty_dir, name):
+    check(name, empty_dir)
