@@ -55,6 +55,16 @@ def test_shuffled_arrivals_with_a_crash(spark, awkward_dir, tmp_path, monkeypatc
     assert_matches_sql(deliver(2, 3).toArrow(), expected_sql(name), awkward_dir)
 
 
+def test_hot_products_continue_their_history(spark, as_if_large, awkward_dir, tmp_path, out_dir):
+    rows = read_rows(awkward_dir, "crawl_files")
+    arrivals = tmp_path / "crawl_files.parquet"
+    arrivals.mkdir()
+    for part in range(2):
+        pq.write_table(as_arrow("crawl_files", rows[part::2]), arrivals / f"{part}.parquet")
+    versions = stream_product_dimension(spark, str(tmp_path), out_dir, files_per_batch=1)
+    assert_matches_sql(versions.toArrow(), expected_sql("stream_product_dimension"), awkward_dir)
+
+
 def test_a_watched_folder_lands_each_file_once(spark, tmp_path, out_dir):
     def deliver(files: dict) -> list:
         crawl_dir = write_files(tmp_path / "crawl", files)
