@@ -12,6 +12,7 @@ from shelfline.session import build_session
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the named entry point and print the start of its result."""
     options = vars(_parser().parse_args(arguments))
     run, rows = options.pop("entry_point"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

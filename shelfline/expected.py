@@ -11,6 +11,7 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 def has_expected_sql(name: str) -> bool:
+    """Whether SQL states the result of this query."""
     return name in _FILES
 
 

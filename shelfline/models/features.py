@@ -13,6 +13,7 @@ TEST_SHARE = 5
 
 
 def is_held_out(id_column: str) -> Column:
+    """Whether a row tests the model instead of training it."""
     return F.col(id_column) % TEST_SHARE == 0
 
 

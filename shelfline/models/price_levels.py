@@ -71,6 +71,7 @@ def _effects_from_overlaps(
         .agg(F.expr("sum(levels) / sum(products) AS level"), F.expr(f"array({shares}) AS shares"))
     )
     own_prices = slotted.groupBy("slot").agg(F.avg("log_price").alias("log_price"))
+    # One row per retailer, of which the caller has found only a few.
     summary = sorted(overlaps.join(own_prices, "slot").collect())
 
     premium = np.array([row.log_price - row.level for row in summary])

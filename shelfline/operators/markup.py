@@ -51,18 +51,21 @@ class Element:
         self.index, self.first_text, self.end_text = index, first_text, end_text
 
     def attribute(self, name):
+        """The value of an attribute with its entities decoded; empty if it is absent."""
         for key, *value in _ATTRIBUTE.findall(self.source):
             if key.lower() == name:
                 return _CLOSED_ENTITY.sub(lambda entity: html.unescape(entity[0]), "".join(value))
         return ""
 
     def passes(self, name, text, whole_word):
+        """Whether an attribute holds the text, anywhere or as one of its words."""
         if text not in self.source and "&" not in self.source:
             return False
         value = self.attribute(name)
         return text in (value.split() if whole_word else value)
 
     def lies_in(self, elements, directly):
+        """Whether the parent, or else any ancestor, is one of the elements."""
         ancestor = self.parent
         while ancestor and not directly and ancestor not in elements:
             ancestor = ancestor.parent
@@ -117,6 +120,7 @@ class Page:
         return []
 
     def descendants(self, element, tag):
+        """The elements with the tag inside an element, in page order."""
         for index in range(element.index + 1, len(self.elements)):
             if self.elements[index].first_text >= element.end_text:
                 return

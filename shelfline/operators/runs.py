@@ -24,10 +24,12 @@ def plain_status(status: Column | str = "status") -> Column:
 
 
 def successful(log: DataFrame) -> DataFrame:
+    """The runs whose status is success, however it is spelled."""
     return log.where(plain_status() == "success")
 
 
 def of_stage(log: DataFrame, stage: Stage) -> DataFrame:
+    """The runs of one load stage."""
     return log.where(f"process_id = {stage:d}")
 
 

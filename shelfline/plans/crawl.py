@@ -13,7 +13,14 @@ from shelfline.operators.schemas import record_keys, widen
 from shelfline.operators.site_rules import attach_rules
 from shelfline.operators.versions import daily_history, daily_snapshots
 from shelfline.plans.steps import side_by_side
-from shelfline.schema import JSON_KEYS, NOT_FOUND, Stage
+from shelfline.schema import (
+    JSON_KEYS,
+    LANDING_NAME_IN_LOG,
+    LANDING_TABLE,
+    LISTING_COLUMNS,
+    NOT_FOUND,
+    Stage,
+)
 from shelfline.sources.inputs import fetched_pages, stored_rules
 from shelfline.sources.json_files import read_listings, write_listings
 from shelfline.sources.loads import APPEND
@@ -25,6 +32,7 @@ __all__ = [
     "crawl_configured_sites",
     "crawl_fixed_layouts",
     "crawl_open_specs",
+    "crawl_sites_to_landing",
     "daily_crawl_to_dimension",
 ]
 
@@ -62,6 +70,36 @@ def crawl_configured_sites(
     return saved
 
 
+def crawl_sites_to_landing(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    sites: Sequence[str] | None = None,
+) -> DataFrame:
+    """Extract the pages not yet read, then make all saved listings the landing table.
+
+    A listing takes its id and landing time from its page, so staging can go on from here.
+    """
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    log = RunLog(warehouse)
+    with log.run(Stage.EXTRACT, "crawl_pages", "site_listings"):
+        saved = crawl_configured_sites(spark, data_dir, str(warehouse.out_dir), sites=sites)
+
+    with log.run(Stage.LOAD_STAGING, "site_listings", LANDING_NAME_IN_LOG) as run:
+        fetch_times = warehouse.read("crawl_pages").select("page_id", "fetched_at")
+        listings = saved.join(fetch_times, "page_id").selectExpr(
+            "page_id AS listing_id",
+            *LISTING_COLUMNS,
+            "string(NULL) AS crawl_date",
+            "fetched_at AS created_at",
+        )
+        rows, counts = counted(listings)
+        landed = warehouse.replace(LANDING_TABLE, rows)
+        run.inserted = counts.get["rows"]
+    return landed
+
+
 def crawl_fixed_layouts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -49,9 +49,11 @@ class Output:
         return loads[::-1]
 
     def current_paths(self) -> list[str]:
+        """The folders of :meth:`current_loads`."""
         return [str(load.folder) for load in self.current_loads()]
 
     def newest_tagged_load(self) -> Load | None:
+        """The last complete load that its writer gave a tag."""
         return next((load for load in reversed(self._loads(complete=True)) if load.tag), None)
 
     @contextmanager

@@ -24,6 +24,7 @@ class Location:
         return Location(self.spark, system.makeQualified(path).toString())
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         system, path = self._resolve()
         return system.exists(path)
 
@@ -49,6 +50,7 @@ class Location:
         return reader.readFooter(system.getConf(), path).getBlocks().size()
 
     def make_folder(self) -> None:
+        """Create this folder and any that lead to it."""
         system, path = self._resolve()
         system.mkdirs(path)
 
@@ -70,6 +72,7 @@ class Location:
             stream.close()
 
     def read_text(self) -> str:
+        """The whole of this small file."""
         system, path = self._resolve()
         stream = system.open(path)
         try:

@@ -51,6 +51,7 @@ class Warehouse:
         return [str(plain), *paths] if plain.exists() else paths
 
     def exists(self, name: str) -> bool:
+        """Whether either folder holds the table."""
         return bool(self.paths(name))
 
     def read(self, name: str, missing_ok: bool = False) -> DataFrame:
@@ -86,6 +87,7 @@ class Warehouse:
         (self._reports(name) / f"{datetime.now():%Y%m%d_%H%M%S_%f}.json").write_text(text + "\n")
 
     def last_report(self, name: str) -> dict:
+        """The figures that a job reported most recently."""
         folder = self._reports(name)
         return json.loads((folder / folder.names()[-1]).read_text())
 

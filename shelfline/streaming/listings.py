@@ -37,6 +37,7 @@ def stream_distinct_listings(
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
         unseen = batch.distinct().withColumn("copy", exact_fingerprint(batch.columns))
         if batch_id:
+            # One value per calendar day, however large the batch.
             days = [row.landing_day for row in batch.select("landing_day").distinct().collect()]
             seen = table.read().where(F.col("landing_day").isin(days))
             unseen = unseen.join(seen, "copy", "left_anti")

@@ -29,13 +29,16 @@ class AppendedTable:
         return last is not None and last.tag == _tag(batch_id)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of a batch, unless they are there already."""
         if not self.has(batch_id):
             self.warehouse.append(self.name, rows, _tag(batch_id))
 
     def last_batch(self) -> DataFrame:
+        """The load that the last batch wrote."""
         return self._read([str(self.output.newest_tagged_load().folder)])
 
     def read(self) -> DataFrame:
+        """All rows so far; none before the first batch."""
         return self._read(self.output.current_paths())
 
     def _read(self, paths: Sequence[str]) -> DataFrame:
@@ -68,6 +71,7 @@ class KeyedTable:
         return cls(warehouse, name, changes.drop("_batch", "_gone").schema, key)
 
     def has(self, batch_id: int) -> bool:
+        """Whether the batch was written before a stop."""
         return self.changes.has(batch_id)
 
     def upsert(

@@ -15,6 +15,7 @@ from shelfline.operators.links import (
 )
 from shelfline.operators.pages import LABEL_KEYWORDS
 from shelfline.plans import crawl as jobs
+from shelfline.plans.staging import stage_listings
 from shelfline.queries import crawl as queries
 from shelfline.queries.listings import combine_listing_sources
 from shelfline.schema import JSON_KEYS, NOT_FOUND, SPECS
@@ -189,6 +190,14 @@ def test_configured_sites_resume_after_a_stop(spark, awkward_dir, out_dir, monke
     assert saves[0] > 0 and saves[0] + saves[2] == len(expected)
 
 
+def test_extracted_listings_land_and_can_be_staged(spark, data_dir, out_dir, crawler):
+    fetched_at = {page["page_id"]: page["fetched_at"] for page in crawler.pages}
+    expected = [(*row, None, fetched_at[row[0]]) for row in configured_listings(crawler)]
+    check(jobs.crawl_sites_to_landing(spark, data_dir, out_dir), expected)
+    named = sorted(row[0] for row in expected if row[1] not in (None, "", NOT_FOUND))
+    assert values(stage_listings(spark, out_dir), "listing_id") == named
+
+
 def test_fixed_layouts(spark, data_dir, crawler):
     expected = []
     for page in crawler.fetched("product", active_only=False):
