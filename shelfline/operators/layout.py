@@ -23,8 +23,12 @@ def broadcast_if_small(lookup: DataFrame, limit: int = BROADCAST_BYTES) -> DataF
 
 def broadcast_if_few(summary: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Freeze a summary of a large table, and mark it for broadcast if its rows fit the limit."""
-    frozen, rows = freeze_and_count(summary)
-    return F.broadcast(frozen) if rows <= limit else frozen
+    return broadcast_if_within(*freeze_and_count(summary), limit)
+
+
+def broadcast_if_within(lookup: DataFrame, rows: int, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark a lookup for broadcast if it is known to have at most ``rows``, and those fit."""
+    return F.broadcast(lookup) if rows <= limit else lookup
 
 
 def spread(table: DataFrame, unique_column: str) -> DataFrame:
