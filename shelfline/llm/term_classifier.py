@@ -1,0 +1,160 @@
+"""Finding the terms that mark a class of texts, and a logistic regression on their counts.
+
+Both learn from ``examples``: a bounded sample with a ``text`` and a ``target`` from 0 to 1. Texts
+are read by tasks; only the counts of the few chosen terms are collected.
+"""
+
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfline.llm.batches import map_texts, offsets_of, text_slices
+from shelfline.llm.label_model import sigmoid
+from shelfline.llm.terms import TermCounts, all_terms, count_terms, matches_any
+from shelfline.llm.words import Words, unicode_alphabet
+
+# In judging a term, a text's uses of it count up to this many.
+_TELLING_USES = 3
+
+# A use in a clean text costs a term of a lexicon as much as this many in a marked text gain.
+_FALSE_ALARM_COST = 2
+
+_PASSAGE_WORDS = 200
+_POOLED_SCALE = 4
+_RIDGE = 1.0
+_STEPS = 400
+
+
+class TermClassifier(NamedTuple):
+    """Linear in the uses of each term, and in two features of all terms together.
+
+    Those are the terms' density in the whole text, and their uses in its worst passage, which no
+    amount of other text can dilute.
+    """
+
+    terms: list[str]
+    term_weights: np.ndarray
+    pooled_weights: np.ndarray
+    bias: float
+
+    def chance(self, words: Words, texts: int) -> np.ndarray:
+        """For each text, the chance that it belongs to the class."""
+        text, term, uses = count_terms(words, pa.array(self.terms, pa.string()))
+        by_term = np.bincount(text, self.term_weights[term] * np.log1p(uses), texts)
+        pooled = self.pooled_weights @ _pooled_features(words, texts, self.terms)
+        return sigmoid(self.bias + by_term + pooled)
+
+
+def telling_terms(examples: DataFrame, limit: int) -> list[str]:
+    """The terms whose uses lie most clearly in the marked texts, and in more than one of those."""
+    alphabet = unicode_alphabet()
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            targets = batch["target"].to_numpy()
+            for texts in text_slices(batch["text"]):
+                words = alphabet.split(texts)
+                terms = all_terms(words)
+                text, term, uses = count_terms(words, terms)
+                capped, target = np.minimum(uses, _TELLING_USES), targets[text]
+                amounts = (target, capped * target, capped)
+                sums = [np.bincount(term, amount, len(terms)).astype(float) for amount in amounts]
+                yield pa.record_batch([terms, *sums], ["term", "texts", "marked", "uses"])
+                targets = targets[len(texts) :]
+
+    tallies = examples.mapInArrow(tally, "term string, texts double, marked double, uses double")
+    totals = tallies.groupBy("term").agg(*(F.sum(name).alias(name) for name in tallies.columns[1:]))
+    margin = F.col("marked") - _FALSE_ALARM_COST * (F.col("uses") - F.col("marked"))
+    telling = totals.where((F.col("texts") > 1.25) & (margin > _TELLING_USES))
+    return [row["term"] for row in telling.orderBy(F.desc(F.round(margin, 6)), "term").take(limit)]
+
+
+def mine_lexicon(examples: DataFrame, limit: int) -> list[str]:
+    """A short list of :func:`telling_terms` that covers each marked text a few times.
+
+    The cover is greedy. A word that merely occurs in marked texts adds nothing once the words that
+    really mark them are chosen, and stays out.
+    """
+    terms = telling_terms(examples, limit)
+    (text, term, uses), _, targets = _collect_counts(examples, terms)
+    alarms = np.bincount(term, np.minimum(uses, _TELLING_USES) * (1 - targets[text]), len(terms))
+    wanted, lexicon = _TELLING_USES * targets, []
+    available = np.ones(len(terms), bool)
+    while available.any():
+        gains = np.bincount(term, np.minimum(uses, wanted[text]), len(terms))
+        gains = (gains - _FALSE_ALARM_COST * alarms) * available
+        if gains[best := gains.argmax()] <= _TELLING_USES:
+            break
+        lexicon.append(terms[best])
+        available &= [not _overlap(terms[best], other) for other in terms]
+        covered = term == best
+        wanted[text[covered]] = np.maximum(wanted[text[covered]] - uses[covered], 0)
+    return lexicon
+
+
+def fit_classifier(examples: DataFrame, terms: Sequence[str]) -> TermClassifier:
+    """Minimise the cross entropy with the soft targets, by accelerated gradient steps."""
+    counts, pooled, targets = _collect_counts(examples, terms)
+    dense = np.vstack([pooled, np.ones(len(targets))])
+    dense_column, dense_text = np.nonzero(dense)
+    text, column = np.r_[counts.text, dense_text], np.r_[counts.term, len(terms) + dense_column]
+    value = np.r_[np.log1p(counts.uses), dense[dense_column, dense_text]]
+    columns = len(terms) + len(dense)
+    curvature = np.bincount(column, value * np.bincount(text, value)[text], columns) / 4 + _RIDGE
+
+    weights = np.zeros(columns)
+    weights[-1] = np.log((targets.sum() + 0.5) / (len(targets) - targets.sum() + 1.5))
+    ahead = weights
+    for step in range(_STEPS):
+        errors = sigmoid(np.bincount(text, value * ahead[column], len(targets))) - targets
+        slope = np.bincount(column, value * errors[text], columns) + _RIDGE * np.r_[ahead[:-1], 0]
+        moved = ahead - slope / curvature
+        weights, ahead = moved, moved + (moved - weights) * step / (step + 3)
+    return TermClassifier(list(terms), weights[: len(terms)], weights[len(terms) : -1], weights[-1])
+
+
+def _pooled_features(words: Words, texts: int, terms: Sequence[str]) -> np.ndarray:
+    """They are scaled up, so that the ridge prefers what all terms share to the quirks of one."""
+    hits = np.flatnonzero(matches_any(words.vocabulary(), terms)[words.entry])
+    text = words.text[hits]
+    sizes = np.maximum(np.bincount(words.text, minlength=texts), 1)
+    percent = 100 * np.bincount(text, minlength=texts) / sizes
+
+    place = hits + text * _PASSAGE_WORDS
+    worst = np.zeros(texts)
+    following = np.searchsorted(place, place + _PASSAGE_WORDS) - np.arange(len(hits))
+    np.maximum.at(worst, text, following)
+    return _POOLED_SCALE * np.log1p([percent, worst])
+
+
+def _overlap(first: str, second: str) -> bool:
+    """Whether some word matches both terms."""
+    pairs = ((first, second), (second, first))
+    return first == second or any(a.endswith("*") and b.startswith(a[:-1]) for a, b in pairs)
+
+
+def _collect_counts(
+    examples: DataFrame, terms: Sequence[str]
+) -> tuple[TermCounts, np.ndarray, np.ndarray]:
+    """The examples' uses of the terms, their pooled features, and their targets."""
+    alphabet, wanted = unicode_alphabet(), pa.array(terms, pa.string())
+
+    def count(texts: pa.Array) -> pa.Array:
+        words = alphabet.split(texts)
+        text, term, uses = count_terms(words, wanted)
+        borders = offsets_of(np.bincount(text, minlength=len(texts))).astype(np.int32)
+        lists = [pa.ListArray.from_arrays(borders, values) for values in (term, uses)]
+        pooled = _pooled_features(words, len(texts), terms)
+        return pa.StructArray.from_arrays([*lists, *pooled], ["term", "uses", "density", "worst"])
+
+    columns = "term array<long>, uses array<long>, density double, worst double"
+    counted = examples.withColumn("counts", map_texts("text", count, columns))
+    term, uses, *pooled, targets = counted.select("counts.*", "target").toArrow().columns
+    cells = (pc.list_parent_indices(term), pc.list_flatten(term), pc.list_flatten(uses))
+    counts = TermCounts(*(np.asarray(column, np.int64) for column in cells))
+    return counts, np.array(pooled), targets.to_numpy()
