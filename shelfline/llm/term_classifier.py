@@ -21,8 +21,8 @@ from shelfline.llm.words import Words, unicode_alphabet
 # In judging a term, a text's uses of it count up to this many.
 _TELLING_USES = 3
 
-# A use in a clean text costs a term of a lexicon as much as this many in a marked text gain.
-_FALSE_ALARM_COST = 2
+# What a term loses for one use in a clean text; the loss grows with the square of the uses.
+_STRAY_USE_COST = 0.7
 
 _PASSAGE_WORDS = 200
 _POOLED_SCALE = 4
@@ -61,17 +61,19 @@ def telling_terms(examples: DataFrame, limit: int) -> list[str]:
                 words = alphabet.split(texts)
                 terms = all_terms(words)
                 text, term, uses = count_terms(words, terms)
-                capped, target = np.minimum(uses, _TELLING_USES), targets[text]
-                amounts = (target, capped * target, capped)
+                target, capped = targets[text], np.minimum(uses, _TELLING_USES)
+                amounts = (target, capped * target - _false_alarms(uses, target))
                 sums = [np.bincount(term, amount, len(terms)).astype(float) for amount in amounts]
-                yield pa.record_batch([terms, *sums], ["term", "texts", "marked", "uses"])
+                yield pa.record_batch([terms, *sums], ["term", "texts", "margin"])
                 targets = targets[len(texts) :]
 
-    tallies = examples.mapInArrow(tally, "term string, texts double, marked double, uses double")
-    totals = tallies.groupBy("term").agg(*(F.sum(name).alias(name) for name in tallies.columns[1:]))
-    margin = F.col("marked") - _FALSE_ALARM_COST * (F.col("uses") - F.col("marked"))
-    telling = totals.where((F.col("texts") > 1.25) & (margin > _TELLING_USES))
-    return [row["term"] for row in telling.orderBy(F.desc(F.round(margin, 6)), "term").take(limit)]
+    tallies = examples.mapInArrow(tally, "term string, texts double, margin double")
+    totals = tallies.groupBy("term").agg(
+        F.sum("texts").alias("texts"), F.round(F.sum("margin"), 6).alias("margin")
+    )
+    telling = totals.where(f"texts > 1.25 AND margin > {_TELLING_USES}")
+    narrowest_first = [F.col("term").endswith("*"), -F.length("term"), "term"]
+    return [row["term"] for row in telling.orderBy(F.desc("margin"), *narrowest_first).take(limit)]
 
 
 def mine_lexicon(examples: DataFrame, limit: int) -> list[str]:
@@ -82,12 +84,12 @@ def mine_lexicon(examples: DataFrame, limit: int) -> list[str]:
     """
     terms = telling_terms(examples, limit)
     (text, term, uses), _, targets = _collect_counts(examples, terms)
-    alarms = np.bincount(term, np.minimum(uses, _TELLING_USES) * (1 - targets[text]), len(terms))
-    wanted, lexicon = _TELLING_USES * targets, []
+    alarms = np.bincount(term, _false_alarms(uses, targets[text]), len(terms))
+    uses, wanted, lexicon = np.minimum(uses, _TELLING_USES), 2 * _TELLING_USES * targets, []
     available = np.ones(len(terms), bool)
     while available.any():
         gains = np.bincount(term, np.minimum(uses, wanted[text]), len(terms))
-        gains = (gains - _FALSE_ALARM_COST * alarms) * available
+        gains = (gains - alarms) * available
         if gains[best := gains.argmax()] <= _TELLING_USES:
             break
         lexicon.append(terms[best])
@@ -132,6 +134,10 @@ def _pooled_features(words: Words, texts: int, terms: Sequence[str]) -> np.ndarr
     return _POOLED_SCALE * np.log1p([percent, worst])
 
 
+def _false_alarms(uses: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    return _STRAY_USE_COST * np.minimum(uses, _TELLING_USES) ** 2 * (1 - targets)
+
+
 def _overlap(first: str, second: str) -> bool:
     """Whether some word matches both terms."""
     pairs = ((first, second), (second, first))

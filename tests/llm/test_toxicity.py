@@ -127,7 +127,8 @@ def test_a_model_of_nothing_rejects_nothing(spark):
     assert 0 < scores(spark, model, ["kati"])[0] < 0.5
 
 
-def test_accuracy_on_held_out_labels_that_cannot_reach_the_model(spark, sample_dir, tmp_path):
+def test_accuracy_on_held_out_labels_that_cannot_reach_the_model(spark, sample_dirs, tmp_path):
+    sample_dir = sample_dirs / "sf0.1"
     truth = {row["doc_id"]: row["toxic"] for row in read_rows(sample_dir, "labels")}
     hidden = {doc_id for doc_id in truth if zlib.crc32(b"%d" % doc_id) % 5 == 0}
     misleading = [toxic ^ (doc_id in hidden) for doc_id, toxic in truth.items()]
