@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 
 from shelfline.llm.batches import text_slices
 from shelfline.llm.prefix_sums import with_prefix_sums
-from shelfline.llm.tokenizing import Encoder, shared_encoder
+from shelfline.llm.tokenizing import ENCODING_SLICE_BYTES, Encoder, shared_encoder
 from shelfline.sources.scratch import freeze
 from shelfline.sources.storage import Location
 
@@ -111,7 +111,7 @@ def _write_files(
             doc_file.write(batch["doc_id"].fill_null(0).to_numpy().astype("<i8"))
             documents += len(batch)
             null_ids += batch["doc_id"].null_count
-            for texts in text_slices(batch["text"]):
+            for texts in text_slices(batch["text"], ENCODING_SLICE_BYTES):
                 ids, offsets = encoder.encode(texts)
                 token_file.write(np.insert(ids.astype(id_type), offsets[1:], end_id))
                 ends = tokens + offsets[1:] + np.arange(1, len(offsets))

@@ -12,8 +12,15 @@ from tokenizers import Tokenizer
 
 from shelfline.llm.batches import map_texts, offsets_of
 
-# A worker forgets its words when it has met this many, which bounds its memory.
-_REMEMBERED_WORDS = 600_000
+# Every slice of text costs one pass over the remembered words, so slices are large.
+ENCODING_SLICE_BYTES = 8 << 20
+
+# Beyond this size a worker forgets the half of its words that it met last, which are the rarer.
+REMEMBERED_BYTES = 96 << 20
+
+# A call to the tokenizer costs as much as a word, so new words go in lines, parted by a mark.
+_WORDS_PER_LINE = 128
+_SEPARATOR = " ~ "
 
 # A tokenizer that keeps white space, or looks across it, encodes this unlike its separate words.
 _SPACING_PROBE = " One  two\tthree,\nit 's 4 5\r\n\x0b\x0c(of the) \u0301é 漢 字 . . "
@@ -31,7 +38,9 @@ class Encoder:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.by_word = self._drops_white_space()
-        self._known: dict[str, bytes] = {}
+        self._separator = self._ids([_SEPARATOR])[0]
+        self._words = pa.array([], pa.large_string())
+        self._packed = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and the offsets at which the texts part."""
@@ -49,14 +58,33 @@ class Encoder:
         return [encoding.ids for encoding in encodings]
 
     def _packed_ids(self, distinct: pa.Array) -> pa.Array:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, words))
-        unseen = [index for index, ids in enumerate(packed) if ids is None]
-        for index, ids in zip(unseen, self._ids([words[index] for index in unseen])):
-            packed[index] = self._known[words[index]] = np.array(ids, np.uint32).tobytes()
-        return pa.array(packed, pa.large_binary())
+        """The ids of each word as bytes. The few distinct words are hashed, not the many known."""
+        if self._words.nbytes + self._packed.nbytes > REMEMBERED_BYTES:
+            half = len(self._words) // 2
+            self._words, self._packed = self._words[:half], self._packed[:half]
+        distinct = distinct.cast(pa.large_string())
+        matches = pc.index_in(self._words, distinct)
+        entry = np.full(len(distinct), -1)
+        entry[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())
+        unseen = distinct.filter(entry < 0)
+        entry[entry < 0] = len(self._words) + np.arange(len(unseen))
+
+        starts = range(0, len(unseen), _WORDS_PER_LINE)
+        lines = (self._packed_line(unseen[at : at + _WORDS_PER_LINE].to_pylist()) for at in starts)
+        self._packed = pa.concat_arrays([self._packed, *lines])
+        self._words = pa.concat_arrays([self._words, unseen])
+        return self._packed.take(entry)
+
+    def _packed_line(self, words: list[str]) -> pa.Array:
+        """If a word has the separator's id in it, the words are encoded one by one instead."""
+        ids = np.array(self._ids([_SEPARATOR.join([*words, ""])])[0], np.uint32)
+        ends = np.flatnonzero(ids == self._separator) if len(self._separator) == 1 else []
+        if len(ends) != len(words):
+            packed = [np.array(own, np.uint32).tobytes() for own in self._ids(words)]
+            return pa.array(packed, pa.large_binary())
+        offsets = 4 * np.append(0, ends - np.arange(len(ends)))
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.delete(ids, ends))]
+        return pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
 
     def _drops_white_space(self) -> bool:
         added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
@@ -90,4 +118,8 @@ def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], Enc
 def token_count(spark: SparkSession, text: Column | str, tokenizer_path: str) -> Column:
     """The number of ids in the whole text; 0 for a null or empty one."""
     encoder = shared_encoder(spark, tokenizer_path)
-    return map_texts(text, lambda texts: pa.array(np.diff(encoder().encode(texts)[1])), "long")
+
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array(np.diff(encoder().encode(texts)[1]))
+
+    return map_texts(text, count, "long", ENCODING_SLICE_BYTES)

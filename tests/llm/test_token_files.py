@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
+from shelfline.llm import tokenizing
 from shelfline.llm.queries import token_file_index
 from shelfline.llm.token_files import read_token_files, write_token_files
 from shelfline.llm.tokenizing import Encoder, tokenizer_file
@@ -19,7 +20,7 @@ from tests.tables import read_rows, values
 WORD_BPE, BYTE_BPE = map(tokenizer_file, ("word_bpe_49k.json", "byte_bpe_50k.json"))
 ENCODERS = {path: Encoder(Path(path).read_text("utf-8")) for path in (WORD_BPE, BYTE_BPE)}
 PLAIN = {path: Tokenizer.from_file(path) for path in ENCODERS}
-PIECES = [*" \t\n\r\x0b\x0c\x1c\x85\xa0　́\0aE1.İΣ漢😀", "'s", "the", "<|endoftext|>"]
+PIECES = [*" \t\n\r\x0b\x0c\x1c\x85\xa0　́\0aE1.~İΣ漢😀", "'s", "the", "<|endoftext|>"]
 
 
 def plain_ids(text: str | None, path: str = WORD_BPE) -> list[int]:
@@ -39,6 +40,13 @@ def test_the_encoder_agrees_with_the_tokenizer(path, texts):
     assert found == [plain_ids(text, path) for text in texts]
 
 
+def test_forgetting_words_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 5000)
+    for step in range(1, 6):
+        text = " ".join(f"w{number * step}" for number in range(300))
+        assert ENCODERS[WORD_BPE].encode(pa.array([text]))[0].tolist() == plain_ids(text)
+
+
 @pytest.mark.parametrize(("path", "end_id"), [(WORD_BPE, 2), (BYTE_BPE, 70_000)])
 def test_odd_rows_come_back_in_order(spark, as_if_large, tmp_path, path, end_id):
     rows = [(None, "no id"), (-5, "long text " * 600_000), (0, "twice"), (0, "twice")]
