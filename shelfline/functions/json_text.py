@@ -6,7 +6,17 @@ from pyspark.sql import functions as F
 from shelfline.functions.text import as_column
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_RESPELLED = r"^(?:-?\d\.\d+E(?:[7-9]|1[0-5])\z|[\[{].*\\uD[89AB])"
+
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_MISLEADING_START = r"[#\[{]|\\u00(?:23|[57][bB])"
+
+# From the end of the last match, past everything that needs no mark, to the next value that does.
+_NEXT_TO_MARK = (
+    rf'\G((?:[^"\-0-9]++|"(?!{_MISLEADING_START}){_STRING_BODY}"|"{_STRING_BODY}"\s*+:)*+)'
+    rf'(?:({_NUMBER})(?!\s*+:)|"({_STRING_BODY})")'
+)
+_MARKED_INSIDE = rf'(?<=[\[,:])(?:"#({_NUMBER})"|(")#({_STRING_BODY}"))(?!:)'
 
 
 def parse_whole(text: Column | str, data_type: str) -> Column:
@@ -14,7 +24,8 @@ def parse_whole(text: Column | str, data_type: str) -> Column:
 
     ``from_json`` stops at the end of the first value and overlooks what follows. The text is
     therefore put in a list inside a larger document, whose closing member is read only if the
-    text was sound; the member is the text's checksum, so the text cannot supply it itself.
+    text was sound. That member is the text's checksum, so the text cannot supply it itself, and
+    the members are counted, so the text cannot close the list and open another.
     """
     text = as_column(text)
     checksum = F.xxhash64(text)
@@ -23,7 +34,7 @@ def parse_whole(text: Column | str, data_type: str) -> Column:
     )
     parsed = F.from_json(document, f"`values` array<{data_type}>, `end` bigint", _STANDARD_JSON)
     sound = F.filter(F.array(parsed), lambda p: (p["end"] == checksum) & (F.size(p["values"]) == 1))
-    return F.get(F.get(sound, 0)["values"], 0)
+    return F.when(F.size(F.json_object_keys(document)) == 2, F.get(F.get(sound, 0)["values"], 0))
 
 
 def parse_list(text: Column | str, element_type: str) -> Column:
@@ -38,20 +49,28 @@ def parse_string_list(text: Column | str) -> Column:
     return F.when(outside_strings.rlike(r"^\s*\[[\s,]*\]\s*$"), parse_list(text, "string"))
 
 
-def as_written(parsed_object: Column, source: Column) -> Column:
-    """Undo the two liberties that Spark takes when it reads an object's members as text.
+def with_values_marked(json_text: Column | str) -> Column:
+    """The JSON, in one pass, with every number turned into a string that starts with ``#``.
+
+    Read as text, Spark would round a number and spell 24990000.0 as 2.499E7. A string that starts
+    with a bracket or ``#`` gets the mark too, so that it passes for neither a list nor a number.
+    Malformed JSON stays malformed.
+    """
+    return F.regexp_replace(json_text, _NEXT_TO_MARK, '$1"#$2$3"')
+
+
+def as_written(parsed_object: Column) -> Column:
+    """The members of an object parsed from :func:`with_values_marked`, as they stood in the text.
 
-    It spells 24990000.0 as 2.499E7, which no price rule could read, and escapes emoji inside
-    nested values. Members that are strings in the ``source`` text are left alone.
+    Nested values come out as compact JSON, in which Spark's escapes of emoji are undone as well.
     """
 
     def restored(_: Column, value: Column) -> Column:
-        is_string = source.contains(F.btrim(F.to_json(F.array(value)), F.lit("[]")))
-        plain = F.regexp_replace(value.cast("decimal(38,17)").cast("string"), r"(?<!\.)0+$", "")
+        nested = _with_emoji_unescaped(F.regexp_replace(value, _MARKED_INSIDE, "$1$2$3"))
         return (
-            F.when(~value.rlike(_RESPELLED) | is_string, value)
-            .when(value.rlike(r"^[\[{]"), _with_emoji_unescaped(value))
-            .otherwise(plain)
+            F.when(value.startswith("#"), F.substr(value, F.lit(2)))
+            .when(value.startswith("[") | value.startswith("{"), nested)
+            .otherwise(value)
         )
 
     return F.transform_values(parsed_object, restored)

@@ -3,23 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.json_text import as_written, map_with_last_values, parse_list, parse_whole
+from shelfline.functions.json_text import (
+    as_written,
+    map_with_last_values,
+    parse_list,
+    parse_whole,
+    with_values_marked,
+)
 from shelfline.functions.text import has_value
 from shelfline.schema import JSON_KEYS
 
 _RECORD = "map<string,string>"
 
-# The record list inside a wrapping object: its "data" array, or else its first array. All members
-# are read as text, so strings that merely start with a bracket are first disguised.
+# The record list inside a wrapping object: its "data" array, or else its first array.
 _WRAPPED_LIST = f"""
     transform(
         array(filter(
-            zip_with(
-                map_entries(from_json(document, '{_RECORD}')),
-                map_values(from_json(replace(document, '"[', '"_'), '{_RECORD}')),
-                (member, disguised) -> if(startswith(disguised, '['), member, NULL)
-            ),
-            member -> member IS NOT NULL
+            map_entries(from_json(document, '{_RECORD}')), member -> startswith(member.value, '[')
         )),
         lists -> coalesce(try_element_at(filter(lists, m -> m.key = 'data'), -1), get(lists, 0))
     )[0].value
@@ -30,10 +30,11 @@ def parse_files(files: DataFrame, unwrap: bool = False) -> DataFrame:
     """Replace each file's ``content`` by a ``status`` and its ``records``, as maps of text.
 
     The status is ``ok``, ``empty``, ``corrupt`` (not one JSON value), ``wrong_shape`` (not a list
-    of objects) or ``missing`` (no content at all). ``records`` is null unless the file holds a
-    list of objects. With ``unwrap`` the list may also be a member of a top-level object.
+    of objects) or ``missing`` (absent or unreadable). ``records`` is null unless the file
+    holds a list of objects. With ``unwrap`` the list may also be a member of a top-level object.
     """
-    parsed = files.withColumn("records", parse_list("content", _RECORD))
+    marked = files.withColumn("content", with_values_marked("content"))
+    parsed = marked.withColumn("records", parse_list("content", _RECORD))
     parsed = parsed.withColumn(
         "document", F.when(F.isnull("records"), parse_whole("content", "string"))
     )
@@ -48,7 +49,7 @@ def parse_files(files: DataFrame, unwrap: bool = False) -> DataFrame:
         .when(F.isnull("document") & has_value("content", ["null"]), "corrupt")
         .otherwise("wrong_shape")
     )
-    records = F.transform("records", lambda record: as_written(record, F.col("content")))
+    records = F.transform("records", as_written)
     described = parsed.withColumns({"status": status, "records": records})
     return described.drop("content", "document", "wrapped")
 
@@ -76,3 +77,25 @@ def fixed_listings(records: DataFrame) -> DataFrame:
     """Replace each ``record`` by the listing columns; absent keys are null, others are ignored."""
     columns = [f"record['{key}'] AS {column}" for column, key in JSON_KEYS.items()]
     return records.selectExpr("* EXCEPT (record)", *columns)
+
+
+def landing_rows(records: DataFrame, crawl_date: str | None = None) -> DataFrame:
+    """Records in the landing table's columns; they count as landed when their file was written."""
+    listings = fixed_listings(records).withColumnRenamed("modified_at", "created_at")
+    return listings.withColumn("crawl_date", F.lit(crawl_date).cast("string"))
+
+
+def listings_as_files(listings: DataFrame, crawl: str, files_per_source: int) -> DataFrame:
+    """Crawl files named ``<retailer>_<crawl>_<number>.json``; each record keeps its ``page_id``.
+
+    A hash of the id deals a retailer's listings to its files, so a rerun gives the same files.
+    """
+    keyed = (F.col(column).alias(key) for column, key in JSON_KEYS.items())
+    records = F.sort_array(F.collect_list(F.struct("page_id", *keyed)))
+    number = F.pmod(F.xxhash64("page_id"), F.lit(files_per_source)).alias("number")
+    files = listings.groupBy("source", number).agg(
+        F.to_json(records, {"ignoreNullFields": "false"}).alias("content")
+    )
+    letters = F.regexp_replace(F.lower("source"), "[^a-z0-9]", "").substr(1, 40)
+    name = F.format_string(f"%s-%x_{crawl}_%d.json", letters, F.xxhash64("source"), "number")
+    return files.select(name.alias("file_name"), "content")
