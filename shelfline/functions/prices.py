@@ -17,6 +17,8 @@ _GROUPED_BY_DOTS = {
     "vi": (_COMMA_AFTER_DOTS, _SEVERAL_DOTS, _LONE_DECIMAL_COMMA, _LONE_THOUSANDS_DOT),
 }
 
+_WHOLE_DONG = r"^(?:\d+|\d{1,3}(?:\.\d{3})+|\d{1,3}(?:,\d{3})+) ?(?:đ|₫|VND|VNĐ)\z"
+
 
 def parse_price(text: Column | str, locale: str = "auto") -> Column:
     """The amount in a price text with two decimals, or null if none can be read.
@@ -32,6 +34,11 @@ def parse_price(text: Column | str, locale: str = "auto") -> Column:
     return F.nullif(F.replace(ungrouped, F.lit(","), F.lit(".")), F.lit("")).try_cast(MONEY)
 
 
+def without_currency(text: Column) -> Column:
+    """A single amount in dong as a plain number; any other text, which may say more, unchanged."""
+    return F.when(text.rlike(_WHOLE_DONG), parse_price(text, "vi").cast("string")).otherwise(text)
+
+
 def parse_whole_dong(text: Column | str) -> Column:
     """The mart's blunter reading: whole dong once ``đ`` and all marks are gone, else 0."""
     bare = strip(F.regexp_replace(text, "[đ.,]", ""))

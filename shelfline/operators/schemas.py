@@ -1,7 +1,7 @@
 """Tables whose columns follow the data."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from itertools import count
 
@@ -10,10 +10,6 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.text import quoted
 
-# Keys beyond this many stay together in one map column, so none is lost and none widens the table.
-MOST_COLUMNS = 1000
-OVERFLOW = "other_fields"
-
 _KEY_NOTE = "record_key"
 
 
@@ -36,46 +32,55 @@ def align_schemas(*tables: DataFrame) -> list[DataFrame]:
     return [aligned(table) for table in tables]
 
 
-def enforce_types(table: DataFrame, types: Mapping[str, str]) -> tuple[DataFrame, dict[str, int]]:
+def enforce_types(
+    table: DataFrame,
+    types: Mapping[str, str],
+    readers: Mapping[str, Callable[[Column], Column]] | None = None,
+) -> tuple[DataFrame, dict[str, int]]:
     """Narrow the text columns whose every value fits its declared type; leave the others wide.
 
-    Also returns the number of misfits of each declared column that the table has. A ``varchar(n)``
-    is only checked, since Spark stores it as plain text anyway.
+    Also returns the number of misfits of each declared column that the table has. A value that
+    the cast would round or cut short is a misfit. ``readers`` put a column's text into the form
+    that a cast expects. A ``varchar(n)`` is only checked, since Spark stores it as text anyway.
     """
 
-    def misfits(name: str) -> str:
+    def plain(name: str) -> Column:
+        text = F.col(quoted(name))
+        return readers[name](text) if name in (readers or {}) else text
+
+    def misfits(name: str) -> Column:
         if limit := re.fullmatch(r"varchar\((\d+)\)", types[name]):
-            return f"count_if(length({quoted(name)}) > {limit[1]})"
-        return f"count({quoted(name)}) - count(try_cast({quoted(name)} AS {types[name]}))"
+            return F.count_if(F.length(quoted(name)) > int(limit[1]))
+        narrowed = plain(name).try_cast(types[name]).cast("string")
+        keeps_digits = _telling_digits(narrowed) == _telling_digits(plain(name))
+        return F.count(quoted(name)) - F.count_if(keeps_digits | (narrowed == "true"))
 
     declared = [name for name in types if name in table.columns]
-    counts = dict(zip(declared, table.selectExpr(*map(misfits, declared), "count(*)").first()))
+    counts = dict(zip(declared, table.select(*map(misfits, declared), F.count("*")).first()))
     fitting = [name for name in declared if not counts[name] and "varchar" not in types[name]]
-    return table.withColumns({n: F.col(quoted(n)).cast(types[n]) for n in fitting}), counts
+    return table.withColumns({name: plain(name).cast(types[name]) for name in fitting}), counts
 
 
-def record_keys(records: DataFrame, limit: int = MOST_COLUMNS) -> list[str]:
-    """The distinct keys of the ``record`` maps in code-point order, up to one over the limit."""
+def record_keys(records: DataFrame) -> list[str]:
+    """The distinct keys of the ``record`` maps in code-point order: a table's future columns."""
     keys = records.select(F.explode(F.map_keys("record")).alias("key")).distinct()
-    return [row.key for row in keys.orderBy("key").limit(limit + 1).collect()]
+    return sorted(row.key for row in keys.collect())
 
 
-def widen(records: DataFrame, keys: Sequence[str], limit: int = MOST_COLUMNS) -> DataFrame:
+def widen(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace the ``record`` map by one text column for each of its :func:`record_keys`.
 
     Spark's column names ignore case, so a key that clashes with another column gets a suffix such
     as ``~2``. :func:`key_columns` gives the exact keys back.
     """
     kept = [name for name in records.columns if name != "record"]
-    taken = {name.lower() for name in ("", OVERFLOW, *kept)}
+    taken = {name.lower() for name in ("", *kept)}
     record, columns = F.col("record"), []
-    for key in keys[:limit]:
+    for key in keys:
         spellings = (key if n == 1 else f"{key}~{n}" for n in count(1))
         name = next(spelling for spelling in spellings if spelling.lower() not in taken)
         taken.add(name.lower())
         columns.append(record[key].alias(name, metadata={_KEY_NOTE: key}))
-    if len(keys) > limit:
-        columns.append(F.map_filter(record, lambda key, _: key >= keys[limit]).alias(OVERFLOW))
     return records.select(*map(quoted, kept), *columns)
 
 
@@ -87,5 +92,9 @@ def key_columns(table: DataFrame) -> dict[str, str]:
 def as_record(table: DataFrame) -> Column:
     """The map that :func:`widen` took apart, with null for the keys that a row lacked."""
     cells = [(F.lit(key), F.col(quoted(name))) for name, key in key_columns(table).items()]
-    record = F.create_map(*(part for cell in cells for part in cell)).cast("map<string,string>")
-    return F.map_concat(record, OVERFLOW) if OVERFLOW in table.columns else record
+    return F.create_map(*(part for cell in cells for part in cell)).cast("map<string,string>")
+
+
+def _telling_digits(text: Column) -> Column:
+    """The digits other than zeros and an exponent: respelling keeps them, and rounding does not."""
+    return F.regexp_replace(text, r"[eE][+-]?\d+\s*$|[^1-9]", "")

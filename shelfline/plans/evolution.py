@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.functions.prices import without_currency
 from shelfline.functions.text import quoted
 from shelfline.operators.records import explode_records, parse_files
 from shelfline.operators.schemas import (
@@ -22,8 +23,8 @@ from shelfline.sources.warehouse import Warehouse
 
 __all__ = ["evolve_dimension_schema", "narrow_open_listings"]
 
-# The dimension holds the parsed price, so the price text never becomes a column.
-_LEGACY_KEYS = (JSON_KEYS["price"],)
+# The key that feeds each standard column. The price text feeds none: the dimension holds a number.
+_FEEDING_KEYS = JSON_KEYS | {"brand": "brand", "category": "category"}
 
 # The types that downstream databases declare for the fields of crawl files.
 FIELD_TYPES = {
@@ -48,7 +49,8 @@ def evolve_dimension_schema(
 ) -> DataFrame:
     """Add a text column to the dimension for each new field in the crawl files.
 
-    The files' records are written to ``incoming_products`` under the same schema, uncleaned.
+    The files' records are written to ``incoming_products`` under the same schema, uncleaned. A key
+    that is merely named like a column, such as ``ram`` or ``product_id``, gets a suffixed one.
     Returns one row per column, with how many old and incoming rows fill it.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
@@ -81,7 +83,8 @@ def narrow_open_listings(
     warehouse, types = Warehouse(spark, data_dir, out_dir), types or FIELD_TYPES
     with cached(parse_files(crawl_files(warehouse, crawl_dir, JSON_FILES), unwrap=True)) as parsed:
         records = explode_records(parsed)
-        narrowed, misfits = enforce_types(widen(records, record_keys(records)), types)
+        readers = {JSON_KEYS["price"]: without_currency}
+        narrowed, misfits = enforce_types(widen(records, record_keys(records)), types, readers)
         typed = warehouse.replace("typed_listings", narrowed)
     outcomes = [
         F.struct(F.lit(field), F.lit(types[field]), F.count(quoted(field)), F.lit(count))
@@ -94,16 +97,12 @@ def narrow_open_listings(
 
 def _as_dimension_rows(records: DataFrame, dimension: DataFrame) -> DataFrame:
     """Records with the dimension's columns that their keys feed, then a column per new key."""
-    gained = key_columns(dimension)
-    record, fed, known = F.col("record"), [], set(_LEGACY_KEYS)
-    for field in dimension.schema:
-        if field.dataType.typeName() != "map":
-            own_key = gained.get(field.name, field.name)
-            keys = dict.fromkeys([JSON_KEYS.get(own_key, own_key), own_key])
-            value = F.coalesce(*(record[key] for key in keys if key not in _LEGACY_KEYS))
-            fed.append(value.try_cast(field.dataType.simpleString()).alias(field.name))
-            known.update(keys)
-    rest = F.map_filter(record, lambda key, value: value.isNotNull() & ~key.isin(*sorted(known)))
+    keys = _FEEDING_KEYS | key_columns(dimension)
+    fed = [
+        (F.col("record")[keys[name]] if name in keys else F.lit(None).cast(kind)).alias(name)
+        for name, kind in dimension.dtypes
+    ]
+    rest = F.map_filter("record", lambda key, value: value.isNotNull() & ~key.isin(*keys.values()))
     split = records.select(*fed, rest.alias("record"))
     return widen(split, record_keys(split))
 
