@@ -9,14 +9,19 @@ from shelfline.functions.tags import source_key_of
 from shelfline.functions.text import quoted
 from shelfline.schema import JSON_KEYS
 
-# File systems allow 255 bytes per name, and one character takes up to four.
-_LONGEST_FOLDER_NAME = 56
+# File systems allow 255 bytes per name. Spark writes each of these characters as three bytes.
+_KEY_BYTES = 255 - len("source_key=")
+_ESCAPED = r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
+
+# This many characters of up to four bytes fit beside a hash.
+_SHORTENED_LENGTH = 56
 
 
 def write_listings(listings: DataFrame, folder: str, id_column: str, by_source: bool) -> None:
     """Write one object per listing to a new folder, with a subfolder per retailer if asked.
 
-    Every task writes its own share of each retailer, so a dominant one holds nothing up.
+    Every task writes its own share of each retailer, so a dominant one holds nothing up. A key too
+    long to name a folder is cut short there and followed by its hash.
     """
     keyed = [f"{column} AS {quoted(key)}" for column, key in JSON_KEYS.items()]
     if by_source:
@@ -36,5 +41,6 @@ def read_listings(spark: SparkSession, folders: Sequence[str], id_column: str) -
 
 
 def _folder_name(key: Column) -> Column:
-    shortened = F.concat_ws("-", F.substring(key, 1, _LONGEST_FOLDER_NAME), F.hex(F.xxhash64(key)))
-    return F.when(F.length(key) > _LONGEST_FOLDER_NAME, shortened).otherwise(key)
+    shortened = F.concat_ws("-", F.substring(key, 1, _SHORTENED_LENGTH), F.hex(F.xxhash64(key)))
+    stored_bytes = F.octet_length(F.regexp_replace(key, _ESCAPED, "%00"))
+    return F.when(stored_bytes > _KEY_BYTES, shortened).otherwise(key)

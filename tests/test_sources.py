@@ -3,6 +3,7 @@
 import csv
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import unquote
 
 import pytest
 
@@ -82,6 +83,16 @@ def test_a_second_export_replaces_the_first(spark, tmp_path, out_dir):
     assert '"Nguồn":"Chợ Máy"' in file.read_text(encoding="utf-8")
 
 
+def test_a_source_key_names_its_folder_whenever_it_can(spark, tmp_path, out_dir):
+    fitting = ["a" * 244, "ợ" * 81, "/" * 81]
+    sources = [*fitting, "b" * 245, "?" * 82]
+    rows = [{"listing_id": n, "source": s, "created_at": day(1)} for n, s in enumerate(sources)]
+    exports.export_listings_by_source(spark, write_tables(tmp_path, raw_listings=rows), out_dir)
+    folders = Path(out_dir).glob("listings_by_source/*/source_key=*")
+    keys = {unquote(folder.name.removeprefix("source_key=")) for folder in folders}
+    assert len(keys) == 5 and keys & set(sources) == set(fitting)
+
+
 def test_hub_tables_hold_each_key_of_the_price_history_once(spark, awkward_dir, out_dir):
     history = exports.export_hub_tables(spark, awkward_dir, out_dir).collect()
     warehouse = Warehouse(spark, awkward_dir, out_dir)
