@@ -7,6 +7,9 @@ well-formed XML. It knows just the selector forms that site rules use: ``tag``,
 
 import html
 import re
+from bisect import bisect_left
+from collections import defaultdict
+from itertools import accumulate
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -18,6 +21,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _CLOSED_ENTITY = re.compile(r"&#?\w+;")
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _SPACES = re.compile(r"[^\S\x1c-\x1f]+")
 
 _XPATH = re.compile(r"""//([\w*-]+)\[\s*contains\(\s*@([\w-]+)\s*,\s*("[^"]*"|'[^']*')\s*\)\s*\]""")
@@ -54,7 +58,7 @@ class Element:
         """The value of an attribute with its entities decoded; empty if it is absent."""
         for key, *value in _ATTRIBUTE.findall(self.source):
             if key.lower() == name:
-                return _CLOSED_ENTITY.sub(lambda entity: html.unescape(entity[0]), "".join(value))
+                return _CLOSED_ENTITY.sub(lambda entity: _unescape(entity[0]), "".join(value))
         return ""
 
     def passes(self, name, text, whole_word):
@@ -64,13 +68,6 @@ class Element:
         value = self.attribute(name)
         return text in (value.split() if whole_word else value)
 
-    def lies_in(self, elements, directly):
-        """Whether the parent, or else any ancestor, is one of the elements."""
-        ancestor = self.parent
-        while ancestor and not directly and ancestor not in elements:
-            ancestor = ancestor.parent
-        return ancestor in elements
-
 
 class Page:
     """A parsed page. Any text can be parsed; a cut-off page gives what it holds."""
@@ -78,7 +75,7 @@ class Page:
     def __init__(self, markup):
         parts = _MARKUP.split(markup)
         self.texts, self.line_starts, self.elements = parts[::4], set(), []
-        self._open = None
+        self._open, self._open_by_tag = None, defaultdict(list)
         for at, (tag, source) in enumerate(zip(parts[2::4], parts[3::4]), start=1):
             if tag is None:
                 continue
@@ -94,12 +91,21 @@ class Page:
                 self.line_starts.add(at)
             elif tag not in _VOID:
                 self._open = self.elements[-1]
+                self._open_by_tag[tag].append(self._open.index)
+
+    def _innermost(self, tags):
+        innermost = -1
+        for tag in tags:
+            if indexes := self._open_by_tag.get(tag):
+                innermost = max(innermost, indexes[-1])
+        return innermost
 
     def _end(self, tags, limits, at):
-        element = self._open
-        while element and element.tag not in tags:
-            element = None if element.tag in limits else element.parent
-        while element and self._open is not element.parent:
+        index = self._innermost(tags)
+        if index < 0 or index < self._innermost(limits):
+            return
+        while self._open and self._open.index >= index:
+            self._open_by_tag[self._open.tag].pop()
             self._open.end_text, self._open = at, self._open.parent
 
     def select(self, selectors):
@@ -113,8 +119,7 @@ class Page:
                     passing = {source for source, e in alike.items() if e.passes(*test)}
                     found = [e for e in found if e.source in passing]
                 if scope is not None:
-                    scope = set(scope)
-                    found = [e for e in found if e.lies_in(scope, is_child)]
+                    found = _lying_in(found, scope, is_child)
             if found:
                 return found
         return []
@@ -133,10 +138,25 @@ class Page:
         for at in range(element.first_text, element.end_text):
             if at in self.line_starts:
                 lines.append([])
-            lines[-1].append(html.unescape(self.texts[at]))
+            lines[-1].append(_unescape(self.texts[at]))
         return "\n".join([_SPACES.sub(" ", "".join(line)).strip(" ") for line in lines]).strip("\n")
 
 
+def _lying_in(elements, scope, directly):
+    """The elements whose parent, or else any ancestor, is in the scope; both are in page order."""
+    if directly:
+        parents = set(scope)
+        return [e for e in elements if e.parent in parents]
+    starts = [outer.index for outer in scope]
+    reach = list(accumulate((outer.end_text for outer in scope), max, initial=0))
+    return [e for e in elements if e.first_text < reach[bisect_left(starts, e.index)]]
+
+
+def _unescape(text):
+    """Decode entities. Python refuses an endless number, and eight digits are already invalid."""
+    return html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
 def compile_selector(selector):
     """A selector as steps of ``(is_child, tag, tests)``; no steps if it cannot be read."""
     selector = selector.strip()

@@ -1,5 +1,7 @@
 """Finding elements in untidy HTML. The broken pages are made up for the tests."""
 
+import time
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -53,9 +55,16 @@ def test_any_text_can_be_read(pieces):
     product_parts(Page("".join(pieces)), *([compile_selector(s)] for s in ("p", "div > *", "*")))
 
 
-def test_a_broken_page_does_not_stop_the_job(spark, tmp_path):
+def test_a_broken_entity_spoils_nothing_but_itself(spark, tmp_path):
     page = {"site_name": "S", "page_kind": "product", "url": "/dtdd/x", "fetched_at": day(1)}
-    endless_entity = f"<h1>&#{'9' * 5000};</h1>"
+    endless_entity = f"<h1>B&#{'9' * 5000};&#{'0' * 5000}67;</h1>"
     pages = [page | {"page_id": 1, "html": endless_entity}, page | {"page_id": 2, "html": "<h1>A"}]
     listings = crawl_fixed_layouts(spark, write_tables(tmp_path, crawl_pages=pages))
-    assert values(listings, "page_id", "product_name") == [(1, "Không tìm thấy"), (2, "A")]
+    assert values(listings, "page_id", "product_name") == [(1, "B\ufffdC"), (2, "A")]
+
+
+def test_unclosed_and_stray_tags_take_linear_time():
+    started = time.process_time()
+    page = Page("<div>" + "<span>" * 50_000 + "</b>" * 50_000 + "<h1>A</h1>")
+    assert len(page.select([compile_selector("div span")])) == 50_000
+    assert time.process_time() - started < 5
