@@ -1,7 +1,5 @@
 """The brand of a listing whose name was lost, from its specs."""
 
-import logging
-
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
@@ -11,26 +9,27 @@ from shelfline.functions.text import has_value
 from shelfline.models.features import hash_categories, is_held_out
 from shelfline.schema import SPECS, STAGING_TABLE
 from shelfline.sources.scratch import freeze
-from shelfline.sources.warehouse import read_table
+from shelfline.sources.warehouse import Warehouse
 
 __all__ = ["infer_brand_from_specs"]
 
-logger = logging.getLogger(__name__)
-
 _FEATURES = 1 << 13
 _SMOOTHING = 0.05
 
 
-def infer_brand_from_specs(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_brand_from_specs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Predict the brand of the nameless staged rows, and of held-out named ones, by naive Bayes.
 
-    Chips and operating systems give most brands away. The error on the held-out rows is logged
+    Chips and operating systems give most brands away. The error on the held-out rows is reported
     beside that of always guessing the commonest brand.
     """
+    warehouse = Warehouse(spark, data_dir, out_dir)
     is_named = has_value("product_name").eqNullSafe(True)
     split = F.when(~is_named, "nameless").when(is_held_out("row_id"), "test").otherwise("train")
-    staged = read_table(spark, data_dir, STAGING_TABLE).withColumn("split", split)
-    rows = staged.selectExpr("row_id", "split", "brand", *SPECS).distinct()
+    staged = warehouse.read(STAGING_TABLE).withColumn("split", split)
+    rows = freeze(staged.selectExpr("row_id", "split", "brand", *SPECS).distinct())
 
     # A product is sighted many times with the same specs, which makes one weighted example.
     sheets = freeze(rows.groupBy("split", "brand", *SPECS).count())
@@ -44,19 +43,20 @@ def infer_brand_from_specs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     model = NaiveBayes(weightCol="count", smoothing=_SMOOTHING).fit(labels.transform(training))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_brand", labels=labels.labels)
-    _log_errors(naming.transform(model.transform(examples)))
+    errors = _error_rates(naming.transform(model.transform(examples)))
+    warehouse.report("infer_brand_from_specs", **errors)
     predicted = naming.transform(model.transform(wanted))
     return predicted.selectExpr("row_id", "split", "brand", "predicted_brand")
 
 
-def _log_errors(scored_sheets: DataFrame) -> None:
+def _error_rates(scored_sheets: DataFrame) -> dict[str, float | None]:
     per_brand = scored_sheets.groupBy("brand").agg(
         F.expr("sum(if(split = 'train', count, 0)) AS trained"),
         F.expr("sum(if(split = 'test', count, 0)) AS tested"),
         F.expr("sum(if(split = 'test' AND predicted_brand != brand, count, 0)) AS wrong"),
     )
     errors = per_brand.selectExpr(
-        "try_divide(sum(wrong), sum(tested))",
-        "1 - try_divide(max_by(tested, trained), sum(tested))",
+        "try_divide(sum(wrong), sum(tested)) AS test_error",
+        "1 - try_divide(max_by(tested, trained), sum(tested)) AS baseline_error",
     )
-    logger.info("share of test rows wrong: %s, against %s for the baseline", *errors.first())
+    return errors.first().asDict()

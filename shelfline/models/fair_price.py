@@ -1,7 +1,5 @@
 """A fair price for each product, from its brand and specs."""
 
-import logging
-
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +8,10 @@ from shelfline.functions.specs import gigabytes, milliamp_hours
 from shelfline.models.features import hash_categories, is_held_out
 from shelfline.schema import DIMENSION_TABLE
 from shelfline.sources.scratch import freeze
-from shelfline.sources.warehouse import read_table
+from shelfline.sources.warehouse import Warehouse
 
 __all__ = ["predict_price_from_specs"]
 
-logger = logging.getLogger(__name__)
-
 _AS_WRITTEN = ("brand", "category", "chip", "screen_tech", "network_support", "ip_rating", "sim")
 
 # Few enough features for the normal equations, which take a single pass over the rows.
@@ -23,13 +19,16 @@ _FEATURES = 512
 _RIDGE = 0.01
 
 
-def predict_price_from_specs(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_price_from_specs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Predict the price of every current product by ridge regression on the logarithm of price.
 
     ``split`` tells whether a row trained the model, tested it, or has no price of its own. The
-    error on the test rows is logged beside that of always guessing the median.
+    error on the test rows is reported beside that of always guessing the median.
     """
-    products = read_table(spark, data_dir, DIMENSION_TABLE).where("is_current")
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    products = warehouse.read(DIMENSION_TABLE).where("is_current")
     split = (
         F.when(F.expr("(sale_price_vnd > 0) IS NOT TRUE"), "unpriced")
         .when(is_held_out("product_id"), "test")
@@ -47,8 +46,8 @@ def predict_price_from_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     else:
         model = LinearRegression(solver="normal", regParam=_RIDGE).fit(training)
         scored = model.transform(examples)
-        errors = held_out_errors(scored, median_label)
-        logger.info("median log error on test rows: %s, against %s for the baseline", *errors)
+        error, baseline = held_out_errors(scored, median_label)
+        warehouse.report("predict_price_from_specs", test_error=error, baseline_error=baseline)
     return scored.selectExpr(
         "product_id", "split", "sale_price_vnd", "exp(prediction) AS predicted_price"
     )

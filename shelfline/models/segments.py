@@ -34,11 +34,7 @@ def cluster_market_segments(spark: SparkSession, data_dir: str, *, segments: int
     spreads = products.selectExpr(*(f"stddev_pop(ln({measure}))" for measure in _MEASURES)).first()
     scaled = [F.log(measure) / (spread or 1.0) for measure, spread in zip(_MEASURES, spreads)]
     point = array_to_vector(F.array(*scaled))
-    # On a handful of points the default seeding can find too few centres, and then fails.
-    seeding = "random" if distinct < 20 * segments else "k-means||"
-    k_means = KMeans(
-        k=min(distinct, segments), initMode=seeding, weightCol="count", maxIter=99, tol=1e-3, seed=1
-    )
+    k_means = KMeans(k=min(distinct, segments), weightCol="count", maxIter=99, tol=1e-3, seed=1)
     model = k_means.fit(points.withColumn("features", point))
 
     centres, sizes = model.clusterCenters(), model.summary.clusterSizes

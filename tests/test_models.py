@@ -1,6 +1,5 @@
 """Models by their accuracy on held-out rows, and estimates by their distance from the truth."""
 
-import logging
 import math
 import re
 import statistics
@@ -21,6 +20,7 @@ from shelfline.models.segments import cluster_market_segments
 from shelfline.queries import estimates
 from shelfline.queries.identity import match_similar_product_names
 from shelfline.schema import NOT_FOUND
+from shelfline.sources.warehouse import Warehouse
 from tests.expected import assert_same_rows
 from tests.tables import read_rows, sighting, values, write_tables
 
@@ -30,15 +30,15 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def test_predicted_prices_beat_the_median(spark, sample_dirs, caplog):
-    caplog.set_level(logging.INFO, "shelfline")
-    rows = predict_price_from_specs(spark, str(sample_dirs / "sf0.1")).collect()
+def test_predicted_prices_beat_the_median(spark, sample_dirs, out_dir):
+    rows = predict_price_from_specs(spark, str(sample_dirs / "sf0.1"), out_dir).collect()
     median = statistics.median(float(r.sale_price_vnd) for r in rows if r.split == "train")
     tested = [(float(r.sale_price_vnd), r.predicted_price) for r in rows if r.split == "test"]
     error = statistics.median(abs(math.log(guess / price)) for price, guess in tested)
     baseline = statistics.median(abs(math.log(median / price)) for price, _ in tested)
     assert error <= 0.3 * baseline
-    assert "baseline" in caplog.text
+    reported = Warehouse.of(spark, out_dir).last_report("predict_price_from_specs")
+    assert reported == pytest.approx({"test_error": error, "baseline_error": baseline}, rel=0.05)
 
 
 def test_every_current_product_gets_a_price(spark, awkward_dir):
@@ -87,6 +87,13 @@ def test_segments_are_tight_and_ordered_by_price(spark, sample_dirs, size):
     assert ((points - means[segment]) ** 2).sum() <= 0.25 * (points**2).sum()
 
 
+def test_a_hundred_rows_in_five_clumps_give_those_clumps(spark, tmp_path):
+    prices = [10**power * (100 + step) for power in range(5) for step in range(4)] * 5
+    data_dir = write_tables(tmp_path, dim_product=products(*prices))
+    found = values(cluster_market_segments(spark, data_dir), "sale_price_vnd", "segment")
+    assert [segment for _, segment in found] == sorted([1, 2, 3, 4, 5] * 20)
+
+
 @pytest.mark.parametrize(("prices", "segments"), [((5, 5), [1, 1]), ((9, 5, 9, 0), [1, 2, 2])])
 def test_fewer_points_than_segments(spark, tmp_path, prices, segments):
     data_dir = write_tables(tmp_path, dim_product=products(*prices))
