@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.dates import day_of
+from shelfline.operators.layout import broadcast_if_small
 
 FIRST_DAY = date(2005, 1, 1)
 LAST_DAY = date(2025, 12, 31)
@@ -70,5 +71,5 @@ def outside_calendar(rows: DataFrame, calendar: DataFrame, time: str = "crawled_
 
 
 def _days(calendar: DataFrame) -> DataFrame:
-    """Eight bytes per calendar day, however large the data: always small enough to broadcast."""
-    return F.broadcast(calendar.select("date_sk", "full_date"))
+    """A stored calendar is judged by its files, and Spark knows the size of a generated one."""
+    return broadcast_if_small(calendar.select("date_sk", "full_date"))

@@ -9,6 +9,7 @@ from shelfline.functions.dates import local_time
 from shelfline.operators.calendar import lookup_full_date
 from shelfline.operators.layout import broadcast_if_small
 from shelfline.operators.lookups import lookup_brand_key
+from shelfline.operators.picks import first_per_key
 
 # The columns of the mart's product table, and what each holds in the warehouse's terms.
 PRODUCT_COLUMNS = {
@@ -53,13 +54,19 @@ def changed_products(dimension: DataFrame, brands: DataFrame, cutoff: str | None
     return project_to_mart(changed_since(dimension, cutoff), brands)
 
 
-def upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
+def upsert(
+    target: DataFrame, source: DataFrame, key: Sequence[str], order: Sequence[str] = ()
+) -> DataFrame:
     """The target after each source row has replaced, nulls and all, the row with its key.
 
-    Keys must be unique on both sides. ``action`` says ``inserted``, ``updated`` or ``kept``. Only
-    keys meet in the joins, so with a small source the target's rows are never shuffled.
+    Of several source rows with one key the last wins: by the ``order`` columns, or else as they
+    come. ``action`` says ``inserted``, ``updated`` or ``kept``. Only keys meet in the joins, so
+    with a small source the target's rows are never shuffled.
     """
-    kept = target.join(source.select(*key), list(key), "left_anti")
+    kept = target.join(source.select(*key).distinct(), list(key), "left_anti")
+    arrival = F.struct(*order) if order else F.monotonically_increasing_id()
+    last = first_per_key(source.withColumn("_arrival", arrival), key, [F.desc("_arrival")])
+    source = last.drop("_arrival")
     matched = source.join(target.selectExpr(*key, "'updated' AS action"), list(key), "left")
     return kept.selectExpr("*", "'kept' AS action").unionByName(
         matched.fillna("inserted", "action")

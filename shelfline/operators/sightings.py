@@ -28,10 +28,10 @@ def dated(staged: DataFrame) -> DataFrame:
     return named(timed).withColumn("crawl_day", day_of("crawled_at"))
 
 
-def crawled_on(staged: DataFrame, days: Sequence[date]) -> DataFrame:
+def crawled_on(staged: DataFrame, days: Sequence[date], time: str = "crawled_at") -> DataFrame:
     """The rows of the given days, as time ranges that the scan can skip to."""
     ranges = (
-        f"crawled_at >= TIMESTAMP_NTZ '{day}' AND crawled_at < TIMESTAMP_NTZ '{day + timedelta(1)}'"
+        f"{time} >= TIMESTAMP_NTZ '{day}' AND {time} < TIMESTAMP_NTZ '{day + timedelta(1)}'"
         for day in days
     )
     return staged.where(" OR ".join(ranges))

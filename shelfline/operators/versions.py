@@ -20,6 +20,10 @@ from shelfline.schema import ATTRIBUTES
 DEFAULT_RUN_TIME = datetime(2026, 1, 5)
 
 DIMENSION_COLUMNS = ("product_id", *ATTRIBUTES, "crawled_at", "date_key")
+HISTORY_COLUMNS = (
+    *("product_id", "product_name", "version_no", "row_id", "sale_price_vnd", "source", "brand"),
+    *("effective_start", "effective_end", "is_current"),
+)
 CHANGE_TYPES = ("new", "unchanged", "late", "changed")
 
 _NAME = ["product_name"]
@@ -121,9 +125,9 @@ def daily_comparison(
 
 
 def apply_changes(dimension: DataFrame, changes: DataFrame) -> DataFrame:
-    """The dimension after :func:`classify_changes`: replaced versions closed, new ones added.
+    """The current rows after :func:`classify_changes`: replaced ones closed, new ones added.
 
-    Expired versions are copied without a shuffle, and columns beyond the standard ones are kept.
+    Versions that had already expired are left out. Columns beyond the standard ones are kept.
     """
     pending = changes.where("next_version_no IS NOT NULL")
     numbered = number_rows(pending, _NAME, "product_id", after=highest(dimension, "product_id"))
@@ -144,7 +148,7 @@ def apply_changes(dimension: DataFrame, changes: DataFrame) -> DataFrame:
         )
         .drop("_closed_at")
     )
-    return union_sources(dimension.where("is_current IS NOT TRUE"), was_current, added)
+    return union_sources(was_current, added)
 
 
 def unseen_products(staged: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -155,10 +159,11 @@ def unseen_products(staged: DataFrame, dimension: DataFrame) -> DataFrame:
     return number_rows(unseen, _NAME, "product_id", after=highest(dimension, "product_id"))
 
 
-def daily_history(snapshots: DataFrame, content: Column) -> DataFrame:
+def daily_history(snapshots: DataFrame, content: Column, steps: str = "1") -> DataFrame:
     """The versions that loading :func:`daily_snapshots` one day after another would make.
 
     A name has one row per calendar day at most, so plain windows are safe even for a hot one.
+    ``steps`` is the number of versions that a row stands for: more than one if it ends a history.
     """
     in_order = Window.partitionBy("product_name").orderBy("crawled_at")
     openers = (
@@ -172,7 +177,7 @@ def daily_history(snapshots: DataFrame, content: Column) -> DataFrame:
             "effective_start": F.col("crawled_at"),
             "effective_end": F.lead("crawled_at").over(in_order),
             "is_current": F.lead("crawled_at").over(in_order).isNull(),
-            "version_no": F.row_number().over(in_order),
+            "version_no": F.sum(F.expr(steps)).over(in_order).cast("int"),
         }
     )
 

@@ -1,18 +1,26 @@
 """Stage 1: turn stored product pages into JSON records."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
 from itertools import pairwise
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators.cleaning import count_by_url_brand
 from shelfline.operators.counting import counted
+from shelfline.operators.layout import broadcast_if_small
 from shelfline.operators.pages import configured_listings, fixed_layout_listings, open_records
-from shelfline.operators.schemas import record_keys, widen
+from shelfline.operators.records import listings_as_files, parse_files
+from shelfline.operators.schemas import as_record, key_columns, record_keys, widen
+from shelfline.operators.sightings import crawled_on
 from shelfline.operators.site_rules import attach_rules
 from shelfline.operators.versions import daily_history, daily_snapshots
-from shelfline.plans.steps import side_by_side
+from shelfline.plans.dimension import append_unseen, check_crawl_date
+from shelfline.plans.landing import report_files
+from shelfline.plans.staging import stage
+from shelfline.plans.steps import cached, side_by_side
 from shelfline.schema import (
     JSON_KEYS,
     LANDING_NAME_IN_LOG,
@@ -21,12 +29,20 @@ from shelfline.schema import (
     NOT_FOUND,
     Stage,
 )
+from shelfline.sources.crawl_folder import (
+    SITE_FILES,
+    list_crawl_files,
+    read_listed_files,
+    write_crawl_files,
+)
 from shelfline.sources.inputs import fetched_pages, stored_rules
 from shelfline.sources.json_files import read_listings, write_listings
-from shelfline.sources.loads import APPEND
+from shelfline.sources.landing_table import LandingTable
+from shelfline.sources.loads import APPEND, FULL, Output
 from shelfline.sources.run_log import RunLog
 from shelfline.sources.scratch import freeze
-from shelfline.sources.warehouse import Warehouse
+from shelfline.sources.storage import Location
+from shelfline.sources.warehouse import Warehouse, read_paths
 
 __all__ = [
     "crawl_configured_sites",
@@ -34,8 +50,19 @@ __all__ = [
     "crawl_open_specs",
     "crawl_sites_to_landing",
     "daily_crawl_to_dimension",
+    "fixed_layout_crawl_to_dimension",
 ]
 
+# Unless told otherwise, a crawl saves after this many pages, and never less often than twice.
+PAGES_PER_SAVE = 5_000_000
+_LEAST_SAVES = 2
+
+_PAGES_PER_FILE = 5000
+_OPEN_DIMENSION = "dim_open_product"
+
+# Each save lists its pages in a subfolder that readers of the JSON pass over.
+_PAGE_LIST = "_progress/pages"
+
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -45,29 +72,28 @@ def crawl_configured_sites(
     out_dir: str | None = None,
     *,
     sites: Sequence[str] | None = None,
-    saves: int = 1,
+    saves: int | None = None,
 ) -> DataFrame:
     """Extract a listing from each product page by its site's rules, and save JSON per retailer.
 
-    The files under ``site_listings`` are their own record of progress: pages that they hold are
-    not read again. ``saves`` splits a long run into that many ranges of page ids, each saved as it
-    finishes. ``site_crawl_report`` tells how many pages of each retailer succeeded and failed.
+    The pages are split into ``saves`` ranges of ids, each saved under ``site_listings`` as it
+    finishes; saved pages are not read again. ``site_crawl_report`` tells how many pages of each
+    retailer succeeded and failed.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     rules = stored_rules(warehouse, sites, with_labels=True)
     output = warehouse.output("site_listings")
-
-    for part in _id_ranges(fetched_pages(warehouse, "product"), saves):
-        if done := output.current_paths():
-            part = part.join(read_listings(spark, done, "page_id"), "page_id", "left_anti")
-        with output.new_load(APPEND) as folder:
-            write_listings(configured_listings(part, rules), folder, "page_id", by_source=True)
-
-    saved = read_listings(spark, output.current_paths(), "page_id")
+    _save_in_ranges(
+        warehouse,
+        output,
+        saves,
+        extract=lambda pages: configured_listings(pages, rules),
+        write=lambda listings, folder: write_listings(listings, folder, "page_id", by_source=True),
+    )
     pages = warehouse.read("crawl_pages").where("page_kind = 'product'")
     attempted = attach_rules(pages, rules.select("site_name"))
-    warehouse.replace("site_crawl_report", _page_outcomes(attempted, saved))
-    return saved
+    warehouse.replace("site_crawl_report", _page_outcomes(attempted, _saved_pages(output)))
+    return read_listings(spark, output.current_paths(), "page_id")
 
 
 def crawl_sites_to_landing(
@@ -76,6 +102,7 @@ def crawl_sites_to_landing(
     out_dir: str | None = None,
     *,
     sites: Sequence[str] | None = None,
+    saves: int | None = None,
 ) -> DataFrame:
     """Extract the pages not yet read, then make all saved listings the landing table.
 
@@ -84,7 +111,8 @@ def crawl_sites_to_landing(
     warehouse = Warehouse(spark, data_dir, out_dir)
     log = RunLog(warehouse)
     with log.run(Stage.EXTRACT, "crawl_pages", "site_listings"):
-        saved = crawl_configured_sites(spark, data_dir, str(warehouse.out_dir), sites=sites)
+        out_dir = str(warehouse.out_dir)
+        saved = crawl_configured_sites(spark, data_dir, out_dir, sites=sites, saves=saves)
 
     with log.run(Stage.LOAD_STAGING, "site_listings", LANDING_NAME_IN_LOG) as run:
         fetch_times = warehouse.read("crawl_pages").select("page_id", "fetched_at")
@@ -111,6 +139,40 @@ def crawl_fixed_layouts(
     return read_listings(spark, [folder], "page_id")
 
 
+def fixed_layout_crawl_to_dimension(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    crawl_date: str = "21/11/2025",
+    saves: int | None = None,
+) -> DataFrame:
+    """Extract the built-in layouts to crawl files, import and stage those, and add new products.
+
+    The files under ``fixed_layout_files`` are JSON arrays per retailer, saved range by range as in
+    ``crawl_configured_sites``. They replace the landing table, with page ids for listing ids and
+    one ``crawl_date`` for all. Returns the dimension, with ``is_new`` marking the added rows.
+    """
+    check_crawl_date(spark, crawl_date)
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    log, output = RunLog(warehouse), warehouse.output("fixed_layout_files")
+
+    def to_arrays(listings: DataFrame, folder: Location) -> None:
+        files_per_source = max(ceil(listings.count() / _PAGES_PER_FILE), 1)
+        write_crawl_files(listings_as_files(listings, folder.name, files_per_source), folder)
+
+    with log.run(Stage.EXTRACT, "crawl_pages", "fixed_layout_files") as run:
+        run.inserted = _save_in_ranges(warehouse, output, saves, fixed_layout_listings, to_arrays)
+
+    with log.run(Stage.LOAD_STAGING, "fixed_layout_files", LANDING_NAME_IN_LOG) as run:
+        files = read_listed_files(list_crawl_files(spark, output.current_paths(), SITE_FILES))
+        with cached(parse_files(files)) as parsed:
+            landing = LandingTable(warehouse)
+            outcomes = landing.land(parsed, FULL, crawl_date=crawl_date, id_key="page_id")
+        run.inserted = report_files(warehouse, "fixed_layout_crawl_to_dimension", outcomes)
+    return append_unseen(log, stage(log, warehouse.read(LANDING_TABLE)))
+
+
 def crawl_open_specs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save each table-layout page as a JSON object with a field for every spec label on it.
 
@@ -133,58 +195,115 @@ def crawl_open_specs(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def daily_crawl_to_dimension(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, day: date | str | None = None
 ) -> DataFrame:
     """The daily run: extract open records to JSON, then version them into ``dim_open_product``.
 
-    All stored days are versioned at once, with the result of one run per day. If the extraction
-    fails, the dimension stays as it was.
+    With a ``day``, only its pages are read, and they continue the stored dimension; a record that
+    is no newer than its product's current version changes nothing. Otherwise the dimension is
+    rebuilt from all stored days at once. If the extraction fails, the dimension stays as it was.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     log = RunLog(warehouse)
 
     with log.run(Stage.EXTRACT, "crawl_pages", "page_records") as run:
-        records, counts = counted(open_records(fetched_pages(warehouse, "product")))
-        with warehouse.output("page_records").new_load() as folder:
+        pages = fetched_pages(warehouse, "product")
+        if day:
+            pages = crawled_on(pages, [date.fromisoformat(str(day))], "fetched_at")
+        records, counts = counted(open_records(pages))
+        with warehouse.output("page_records").new_load(APPEND if day else FULL) as folder:
             records.write.options(**_EXACT_TIMES).json(str(folder))
         run.inserted = counts.get["rows"]
 
-    with log.run(Stage.LOAD_DWH, "page_records", "dim_open_product") as run:
+    with log.run(Stage.LOAD_DWH, "page_records", _OPEN_DIMENSION) as run:
         handed_over = spark.read.schema(records.schema).options(**_EXACT_TIMES).json(str(folder))
-        versions = _open_versions(handed_over)
-        rows, counts = counted(widen(versions, record_keys(handed_over)))
-        dimension = warehouse.replace("dim_open_product", rows)
-        run.inserted = counts.get["rows"]
-    return dimension.selectExpr(*versions.drop("record").columns)
-
-
-def _id_ranges(pages: DataFrame, parts: int) -> list[DataFrame]:
-    """The pages in ranges of ids of about equal size, which their scans can skip to."""
-    if parts <= 1:
-        return [pages]
-    shares = [part / parts for part in range(1, parts)]
-    cuts = pages.agg(F.percentile_approx("page_id", shares)).first()[0] or []
-    is_above = [F.lit(True), *(F.col("page_id") > cut for cut in cuts), F.lit(False)]
-    return [pages.where(lower & ~upper) for lower, upper in pairwise(is_above)]
+        timeline, keys = _daily_records(handed_over), record_keys(handed_over)
+        write = warehouse.replace
+        if day and warehouse.exists(_OPEN_DIMENSION):
+            current = warehouse.read(_OPEN_DIMENSION).where("is_current")
+            timeline = _after_current_versions(current, timeline)
+            keys = list(dict.fromkeys([*key_columns(current).values(), *keys]))
+            write = warehouse.replace_open_rows
+        versions, counts = counted(_open_versions(timeline), added="is_new")
+        dimension = write(_OPEN_DIMENSION, widen(versions.drop("is_new"), keys))
+        run.inserted = counts.get["added"]
+    return dimension.selectExpr(*versions.drop("record", "is_new").columns)
+
+
+def _save_in_ranges(
+    warehouse: Warehouse,
+    output: Output,
+    saves: int | None,
+    extract: Callable[[DataFrame], DataFrame],
+    write: Callable[[DataFrame, Location], None],
+) -> int:
+    """Extract and write the product pages that are not yet saved; return how many listings."""
+    saved = broadcast_if_small(_saved_pages(output).select("page_id"))
+    ids = warehouse.read("crawl_pages").where("page_kind = 'product'").select("page_id")
+    pages = fetched_pages(warehouse, "product").join(saved, "page_id", "left_anti")
+    total = 0
+    for in_range in _id_ranges(ids.join(saved, "page_id", "left_anti"), saves):
+        with output.new_load(APPEND) as folder, cached(extract(pages.where(in_range))) as listings:
+            write(listings, folder)
+            progress = listings.selectExpr("page_id", "source", "product_name != '' AS is_named")
+            rows, counts = counted(progress)
+            rows.write.parquet(str(folder / _PAGE_LIST))
+            total += counts.get["rows"]
+    return total
+
+
+def _saved_pages(output: Output) -> DataFrame:
+    lists = [f"{path}/{_PAGE_LIST}" for path in output.current_paths()]
+    return read_paths(output.root.spark, "page_id bigint, source string, is_named boolean", lists)
+
+
+def _id_ranges(ids: DataFrame, parts: int | None) -> list[str]:
+    """Conditions for ranges of page ids of about equal size, which scans can skip to."""
+    parts = parts or max(ceil(ids.count() / PAGES_PER_SAVE), _LEAST_SAVES)
+    shares = [part / parts for part in range(1, parts + 1)]
+    ends = ids.agg(F.percentile_approx("page_id", shares)).first()[0] or []
+    is_above = ["true", *(f"page_id > {cut}" for cut in sorted(set(ends))[:-1]), "false"]
+    return [f"{lower} AND NOT {upper}" for lower, upper in pairwise(is_above)]
 
 
 def _page_outcomes(attempted: DataFrame, saved: DataFrame) -> DataFrame:
     """Per retailer, the pages that gave a named listing and those that did not."""
     pages = attempted.groupBy(F.col("site_name").alias("source")).agg(F.count("*").alias("pages"))
-    good = saved.groupBy("source").agg(F.expr("count_if(product_name != '') AS succeeded"))
+    good = saved.groupBy("source").agg(F.expr("count_if(is_named) AS succeeded"))
     outcomes = pages.join(good, "source", "left").fillna(0, "succeeded")
     return outcomes.selectExpr("*", "pages - succeeded AS failed")
 
 
-def _open_versions(records: DataFrame) -> DataFrame:
+def _daily_records(records: DataFrame) -> DataFrame:
     sightings = records.selectExpr(
         "page_id",
         "fetched_at AS crawled_at",
         f"record['{JSON_KEYS['product_name']}'] AS product_name",
         "record",
+        "int(NULL) AS stored_version",
     ).where(F.col("product_name") != NOT_FOUND)
+    return daily_snapshots(sightings, ["page_id"]).drop("crawl_day")
+
+
+def _after_current_versions(current: DataFrame, records: DataFrame) -> DataFrame:
+    """The current versions in the form of records, and the records that are newer than those."""
+    stored = current.select(
+        "page_id",
+        F.col("effective_start").alias("crawled_at"),
+        "product_name",
+        F.map_filter(as_record(current), lambda _, value: value.isNotNull()).alias("record"),
+        F.col("version_no").alias("stored_version"),
+    )
+    starts = current.select("product_name", "effective_start")
+    newer = records.join(starts, "product_name", "left").where(
+        "effective_start IS NULL OR crawled_at > effective_start"
+    )
+    return stored.unionByName(newer.drop("effective_start"))
+
+
+def _open_versions(timeline: DataFrame) -> DataFrame:
     content = F.expr("sha2(to_json(sort_array(map_entries(record))), 256)")
-    return daily_history(daily_snapshots(sightings, ["page_id"]), content).selectExpr(
+    return daily_history(timeline, content, steps="coalesce(stored_version, 1)").selectExpr(
         "product_name",
         "version_no",
         "page_id",
@@ -193,4 +312,5 @@ def _open_versions(records: DataFrame) -> DataFrame:
         "effective_end",
         "is_current",
         "record",
+        "stored_version IS NULL AS is_new",
     )

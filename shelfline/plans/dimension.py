@@ -16,6 +16,7 @@ from shelfline.operators.versions import (
     CHANGE_TYPES,
     DEFAULT_RUN_TIME,
     DIMENSION_COLUMNS,
+    HISTORY_COLUMNS,
     apply_changes,
     backfill_history,
     classify_changes,
@@ -24,19 +25,22 @@ from shelfline.operators.versions import (
     unseen_products,
     with_version_columns,
 )
-from shelfline.plans.landing import landing_rows
+from shelfline.plans.landing import report_files
 from shelfline.plans.staging import stage
-from shelfline.plans.steps import side_by_side
+from shelfline.plans.steps import cached, side_by_side
 from shelfline.schema import (
     DIMENSION_TABLE,
     LANDING_NAME_IN_LOG,
     LANDING_TABLE,
+    REPLAY_NAME_IN_LOG,
     STAGING_TABLE,
     VERSION_COLUMNS,
     Stage,
 )
 from shelfline.sources.crawl_folder import JSON_FILES
 from shelfline.sources.inputs import crawl_files, stored_calendar, stored_dimension
+from shelfline.sources.landing_table import LandingTable
+from shelfline.sources.loads import FULL
 from shelfline.sources.run_log import RunLog
 from shelfline.sources.scratch import freeze
 from shelfline.sources.warehouse import Warehouse
@@ -84,53 +88,51 @@ def load_versioned_dimension(
     Records count as crawled when their file was written, unless a ``crawl_date`` is given for all.
     With ``stage_only`` the dimension is left alone, and the result tells what a load would change.
     """
-    if crawl_date and not spark.range(1).select(parse_crawl_date(F.lit(crawl_date))).first()[0]:
-        raise ValueError(f"unreadable crawl date {crawl_date!r}")
+    check_crawl_date(spark, crawl_date)
     warehouse = Warehouse(spark, data_dir, out_dir)
     log = RunLog(warehouse)
 
     with log.run(Stage.LOAD_STAGING, str(crawl_dir or "crawl_files"), LANDING_NAME_IN_LOG) as run:
-        parsed = parse_files(crawl_files(warehouse, crawl_dir, JSON_FILES), unwrap=True)
-        rows, counts = counted(landing_rows(parsed, crawl_date=crawl_date))
-        landed = warehouse.replace(LANDING_TABLE, rows)
-        run.inserted = counts.get["rows"]
+        files = crawl_files(warehouse, crawl_dir, JSON_FILES)
+        with cached(parse_files(files, unwrap=True)) as parsed:
+            outcomes = LandingTable(warehouse).land(parsed, FULL, crawl_date=crawl_date)
+        run.inserted = report_files(warehouse, "load_versioned_dimension", outcomes)
 
     load_order = ("file_name", "position")
-    staged = stage(log, landed, keep=load_order)
+    staged = stage(log, warehouse.read_as_stored(LANDING_TABLE), keep=load_order)
     if stage_only:
         return daily_comparison(staged, stored_dimension(warehouse), load_order)
     return merge(log, staged, load_order)
 
 
 def load_insert_only_dimension(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, stage_only: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    crawl_date: str | None = None,
+    stage_only: bool = False,
 ) -> DataFrame:
     """Stage the landing table and append the products that the dimension has never held.
 
     Existing rows never change. Nothing is done unless the newest load of the landing table
-    succeeded. Returns the whole dimension afterwards, with ``is_new`` marking the added rows.
+    succeeded. A ``crawl_date`` stands for every row's own. Returns the whole dimension afterwards,
+    with ``is_new`` marking the added rows.
     """
+    check_crawl_date(spark, crawl_date)
     warehouse = Warehouse(spark, data_dir, out_dir)
     log = RunLog.after(warehouse, Stage.LOAD_STAGING)
-    dimension = warehouse.read(DIMENSION_TABLE, missing_ok=True)
-    existing = dimension.selectExpr(*DIMENSION_COLUMNS, "false AS is_new")
-
-    landings = log.all_runs().where(F.col("target_table") == LANDING_NAME_IN_LOG)
-    if (last_landing := newest_run(landings, "etl_id")) and not last_landing.succeeded:
+    is_landing = F.col("target_table").isin(LANDING_NAME_IN_LOG, REPLAY_NAME_IN_LOG)
+    last_landing = newest_run(log.all_runs().where(is_landing), "etl_id")
+    if last_landing and not last_landing.succeeded:
         logger.warning("not loading: landing run %s did not succeed", last_landing.etl_id)
-        return existing
-    staged = stage(log, warehouse.read(LANDING_TABLE))
-    if stage_only:
-        return existing
+        return _existing_products(warehouse)
 
-    with log.run(Stage.LOAD_DWH, STAGING_TABLE, DIMENSION_TABLE) as run:
-        unseen = lookup_date_key(unseen_products(staged, dimension), stored_calendar(warehouse))
-        first_versions = with_version_columns(unseen.selectExpr(*DIMENSION_COLUMNS))
-        rows, counts = counted(first_versions, unmatched="date_key IS NULL")
-        added = warehouse.append(DIMENSION_TABLE, rows)
-        run.inserted = counts.get["rows"]
-        _warn_of_unmatched_days(counts.get["unmatched"])
-    return existing.union(added.selectExpr(*DIMENSION_COLUMNS, "true AS is_new"))
+    landed = warehouse.read(LANDING_TABLE)
+    if crawl_date:
+        landed = landed.withColumn("crawl_date", F.lit(crawl_date))
+    staged = stage(log, landed)
+    return _existing_products(warehouse) if stage_only else append_unseen(log, staged)
 
 
 def sync_date_keys(
@@ -160,18 +162,28 @@ def backfill_product_history(
 ) -> DataFrame:
     """Rebuild the dimension from all staged days at once, as if each had been loaded in turn."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    return rebuild(RunLog(warehouse), warehouse.read(STAGING_TABLE)).selectExpr(
-        "product_id",
-        "product_name",
-        "version_no",
-        "row_id",
-        "sale_price_vnd",
-        "source",
-        "brand",
-        "effective_start",
-        "effective_end",
-        "is_current",
-    )
+    return rebuild(RunLog(warehouse), warehouse.read(STAGING_TABLE)).select(*HISTORY_COLUMNS)
+
+
+def check_crawl_date(spark: SparkSession, crawl_date: str | None) -> None:
+    """Refuse a date for a whole run that staging could not read, before anything is written."""
+    if crawl_date is not None:
+        if not spark.range(1).select(parse_crawl_date(F.lit(crawl_date))).first()[0]:
+            raise ValueError(f"unreadable crawl date {crawl_date!r}")
+
+
+def append_unseen(log: RunLog, staged: DataFrame) -> DataFrame:
+    """Append the staged products that are new as one logged run; return all, with ``is_new``."""
+    warehouse = log.warehouse
+    with log.run(Stage.LOAD_DWH, STAGING_TABLE, DIMENSION_TABLE) as run:
+        existing = _existing_products(warehouse)
+        unseen = lookup_date_key(unseen_products(staged, existing), stored_calendar(warehouse))
+        first_versions = with_version_columns(unseen.selectExpr(*DIMENSION_COLUMNS))
+        rows, counts = counted(first_versions, unmatched="date_key IS NULL")
+        added = warehouse.append(DIMENSION_TABLE, rows)
+        run.inserted = counts.get["rows"]
+        _warn_of_unmatched_days(counts.get["unmatched"])
+    return existing.union(added.selectExpr(*DIMENSION_COLUMNS, "true AS is_new"))
 
 
 def merge(
@@ -198,7 +210,7 @@ def merge(
         def write_dimension() -> DataFrame:
             if not run.inserted:
                 return dimension
-            return warehouse.replace(DIMENSION_TABLE, apply_changes(dimension, changes))
+            return warehouse.replace_open_rows(DIMENSION_TABLE, apply_changes(dimension, changes))
 
         def set_aside_late() -> None:
             warehouse.replace("late_product_changes", changes.where("change_type = 'late'"))
@@ -226,6 +238,11 @@ def rebuild(log: RunLog, staged: DataFrame) -> DataFrame:
     return dimension
 
 
+def _existing_products(warehouse: Warehouse) -> DataFrame:
+    dimension = warehouse.read(DIMENSION_TABLE, missing_ok=True)
+    return dimension.selectExpr(*DIMENSION_COLUMNS, "false AS is_new")
+
+
 def _warn_of_unmatched_days(rows: int) -> None:
     if rows:
         logger.warning("%d rows have no date key: the calendar lacks their crawl day", rows)

@@ -9,32 +9,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators.counting import counted
-from shelfline.operators.records import explode_records, file_outcomes, fixed_listings, parse_files
-from shelfline.operators.runs import FILES_PER_BATCH, batch_files, newest_run, of_stage, successful
+from shelfline.operators.records import explode_records, file_outcomes, parse_files
+from shelfline.operators.runs import batch_files, newest_run, of_stage, successful
 from shelfline.operators.schemas import as_record, record_keys, widen
-from shelfline.operators.sequences import highest
 from shelfline.operators.skew import salted_join
 from shelfline.plans.steps import cached
 from shelfline.schema import (
     FILE_REPORT,
     LANDING_NAME_IN_LOG,
-    LANDING_TABLE,
     LISTING_COLUMNS,
-    TABLES,
+    REPLAY_NAME_IN_LOG,
     Stage,
 )
-from shelfline.sources.crawl_folder import ALL_FILES, JSON_FILES, SITE_FILES
+from shelfline.sources.crawl_folder import JSON_FILES, SITE_FILES
 from shelfline.sources.inputs import crawl_files, named_files
+from shelfline.sources.landing_table import LandingTable
+from shelfline.sources.loads import APPEND, FULL
 from shelfline.sources.run_log import RunLog
 from shelfline.sources.scratch import freeze
-from shelfline.sources.warehouse import Warehouse, empty_table
+from shelfline.sources.warehouse import Warehouse
 
-__all__ = ["import_crawl_files", "land_open_schema", "load_logged_batches"]
+__all__ = ["import_crawl_files", "land_open_schema", "load_logged_batches", "replay_loaded_batches"]
 
 LATEST = "latest"
 
-_LANDED_SCHEMA = f"{TABLES[LANDING_TABLE]}, file_name string, position int"
-
 
 def import_crawl_files(
     spark: SparkSession,
@@ -47,22 +45,23 @@ def import_crawl_files(
 ) -> DataFrame:
     """Append the records of crawl files to the landing table, passing over unusable files.
 
-    Files are chosen by ``pattern`` or by the list ``files``; those already landed are skipped.
-    ``landed_files`` gets each file's status and number of records. Returns all rows landed from
-    files so far.
+    Files are chosen by ``pattern`` or by the list ``files``. One that has landed is not opened
+    again, and an unusable one only after it changes. ``landed_files`` gets each file's status and
+    number of records. Returns all rows landed from files so far.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    source = str(crawl_dir or "crawl_files")
+    landing, source = LandingTable(warehouse), str(crawl_dir or "crawl_files")
     with RunLog(warehouse).run(Stage.LOAD_STAGING, source, LANDING_NAME_IN_LOG) as run:
         if files is None:
-            chosen = crawl_files(warehouse, crawl_dir, pattern)
+            chosen = crawl_files(warehouse, crawl_dir, pattern, landing.unseen)
         else:
-            chosen = named_files(warehouse, crawl_dir, files)
-        already_landed = landed_rows(warehouse).select("file_name").distinct()
-        with cached(parse_files(chosen.join(already_landed, "file_name", "left_anti"))) as parsed:
-            warehouse.append(LANDING_TABLE, landing_rows(parsed, last_listing_id(warehouse)))
-            run.inserted = report_files(warehouse, "import_crawl_files", parsed)
-    return landed_rows(warehouse)
+            names = spark.createDataFrame([(name,) for name in set(files)], "file_name string")
+            found = named_files(warehouse, crawl_dir, names)
+            chosen = landing.unseen(names.join(found, "file_name", "left"))
+        with cached(parse_files(chosen)) as parsed:
+            outcomes = landing.land(parsed, APPEND)
+        run.inserted = report_files(warehouse, "import_crawl_files", outcomes)
+    return landing.rows_from_files()
 
 
 def load_logged_batches(
@@ -75,41 +74,30 @@ def load_logged_batches(
 ) -> DataFrame:
     """Land afresh the files that the run log names for each crawl batch, logging a run per file.
 
-    ``batch`` is a batch id to replay, or ``latest`` for that of the newest successful crawl; by
-    default all batches are loaded. Returns the outcome for each crawl run's file.
+    ``batch`` is a batch id, or ``latest`` for that of the newest successful crawl; by default all
+    batches are loaded. An unknown batch is an error. Returns the outcome for each crawl run's file.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    log = RunLog(warehouse)
-    wanted = _crawled_files(log.all_runs(), batch).selectExpr(
-        "etl_id AS crawl_etl_id",
-        "batch_id",
-        "file_name",
-        "file_name AS source_table",
-        f"'{LANDING_NAME_IN_LOG}' AS target_table",
-    )
-    runs = log.start_runs(Stage.LOAD_STAGING, wanted, "crawl_etl_id")
-    if batch is None:
-        files = crawl_files(warehouse, crawl_dir, ALL_FILES)
-    else:
-        names = [run.file_name for run in runs.take(FILES_PER_BATCH) if run.file_name]
-        files = named_files(warehouse, crawl_dir, names)
-
-    with_content = salted_join(runs, files.hint("merge"), ["file_name"], "left")
-    with cached(parse_files(with_content)) as parsed:
-        warehouse.replace(LANDING_TABLE, landing_rows(parsed))
-        outcomes = freeze(
-            parsed.selectExpr(
-                "etl_id",
-                "crawl_etl_id",
-                "batch_id",
-                "file_name",
-                "if(records IS NULL, 'failed', 'success') AS status",
-                "bigint(coalesce(array_size(records), 0)) AS records_inserted",
-                "if(records IS NULL, 'unusable file: ' || status, NULL) AS error_message",
-            )
-        )
-    log.finish_runs(outcomes)
-    return outcomes.drop("etl_id", "error_message")
+    return _land_logged_files(warehouse, crawl_dir, Stage.EXTRACT, batch, "crawl_etl_id")
+
+
+def replay_loaded_batches(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    crawl_dir: str | None = None,
+    batch: str | None = None,
+) -> DataFrame:
+    """Restore the landing table from the files that each batch's logged landing runs once loaded.
+
+    ``batch`` is as in ``load_logged_batches``. Each file is logged as a new landing run, but those
+    are never replayed themselves, so a second replay gives the same rows. Returns the table.
+    """
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    _land_logged_files(warehouse, crawl_dir, Stage.LOAD_STAGING, batch, "replayed_etl_id")
+    landed = spark.read.parquet(*LandingTable(warehouse).output.current_paths())
+    return landed.select("replayed_etl_id", "batch_id", "file_name", "position", *LISTING_COLUMNS)
 
 
 def land_open_schema(
@@ -126,7 +114,7 @@ def land_open_schema(
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     with cached(parse_files(crawl_files(warehouse, crawl_dir, JSON_FILES), unwrap=True)) as parsed:
-        total = report_files(warehouse, "land_open_schema", parsed)
+        total = report_files(warehouse, "land_open_schema", file_outcomes(parsed))
         records = explode_records(parsed).drop("modified_at")
         table = widen(records, record_keys(records))
         landed = warehouse.replace("open_listings", table) if total else table.limit(0)
@@ -134,51 +122,58 @@ def land_open_schema(
     return landed.select("file_name", "position", cells).where("value IS NOT NULL")
 
 
-def landing_rows(parsed: DataFrame, after_id: int = 0, crawl_date: str | None = None) -> DataFrame:
-    """The parsed files' records as landing rows, with unique ids above ``after_id``."""
-    listings = fixed_listings(explode_records(parsed))
-    return listings.withColumn("crawl_date", F.lit(crawl_date).cast("string")).selectExpr(
-        f"monotonically_increasing_id() + {after_id + 1} AS listing_id",
-        *LISTING_COLUMNS,
-        "crawl_date",
-        "modified_at AS created_at",
-        "file_name",
-        "position",
-    )
-
-
-def landed_rows(warehouse: Warehouse) -> DataFrame:
-    """The landing rows that came from files, each with its file and position."""
-    spark, paths = warehouse.spark, warehouse.output(LANDING_TABLE).current_paths()
-    reader = spark.read.schema(_LANDED_SCHEMA)
-    rows = reader.parquet(*paths) if paths else empty_table(spark, _LANDED_SCHEMA)
-    return rows.selectExpr("file_name", "position", *LISTING_COLUMNS)
-
-
-def last_listing_id(warehouse: Warehouse) -> int:
-    """The landing table's highest id. Ids rise from load to load, so older loads are not read."""
-    reader = warehouse.spark.read.schema("listing_id bigint")
-    newest_first = map(reader.parquet, reversed(warehouse.paths(LANDING_TABLE)))
-    return next(filter(None, (highest(load, "listing_id") for load in newest_first)), 0)
-
-
-def report_files(warehouse: Warehouse, job: str, parsed: DataFrame) -> int:
+def report_files(warehouse: Warehouse, job: str, outcomes: DataFrame) -> int:
     """Record the outcome of each file, report the totals, and return the number of records."""
     statuses = ("ok", "empty", "corrupt", "wrong_shape", "missing")
-    outcomes, totals = counted(
-        file_outcomes(parsed), sum_of="records", **{s: f"status = '{s}'" for s in statuses}
-    )
-    warehouse.append(FILE_REPORT, outcomes)
+    rows, totals = counted(outcomes, sum_of="records", **{s: f"status = '{s}'" for s in statuses})
+    warehouse.append(FILE_REPORT, rows)
     records = totals.get["records"]
     warehouse.report(job, files={s: totals.get[s] for s in statuses}, records=records)
     return records
 
 
-def _crawled_files(runs: DataFrame, batch: str | None) -> DataFrame:
-    crawls = of_stage(runs, Stage.EXTRACT)
-    if batch == LATEST:
-        newest = newest_run(successful(crawls), "start_time")
-        batch = newest.batch_id if newest else None
+def _land_logged_files(
+    warehouse: Warehouse, crawl_dir: str | None, stage: Stage, batch: str | None, run_id: str
+) -> DataFrame:
+    """Replace the landing table with the files that a stage's runs name; return their outcomes.
+
+    The id of the run that named a file goes into the column ``run_id``.
+    """
+    log = RunLog(warehouse)
+    target = REPLAY_NAME_IN_LOG if stage == Stage.LOAD_STAGING else LANDING_NAME_IN_LOG
+    wanted = _logged_files(log.all_runs(), stage, batch).selectExpr(
+        f"etl_id AS {run_id}",
+        "batch_id",
+        "file_name",
+        "file_name AS source_table",
+        f"'{target}' AS target_table",
+    )
+    with log.runs(Stage.LOAD_STAGING, wanted, run_id) as runs:
+        files = named_files(warehouse, crawl_dir, runs.select("file_name").distinct())
+        named = runs.drop("source_table", "target_table")
+        with_content = salted_join(named, files.hint("merge"), ["file_name"], "left")
+        with cached(parse_files(with_content)) as parsed:
+            LandingTable(warehouse).land(parsed.drop("etl_id"), FULL, copy_id=run_id)
+            outcomes = freeze(
+                parsed.selectExpr(
+                    "etl_id",
+                    run_id,
+                    "batch_id",
+                    "file_name",
+                    "if(records IS NULL, 'failed', 'success') AS status",
+                    "bigint(coalesce(array_size(records), 0)) AS records_inserted",
+                    "if(records IS NULL, 'unusable file: ' || status, NULL) AS error_message",
+                )
+            )
+        log.finish_runs(outcomes)
+    return outcomes.drop("etl_id", "error_message")
+
+
+def _logged_files(log: DataFrame, stage: Stage, batch: str | None) -> DataFrame:
+    runs = of_stage(log, stage).where(~F.col("target_table").eqNullSafe(REPLAY_NAME_IN_LOG))
     if batch is not None:
-        crawls = crawls.where(F.col("batch_id") == batch)
-    return batch_files(crawls, [Stage.EXTRACT])
+        candidates = runs if batch == LATEST else runs.where(F.col("batch_id") == batch)
+        if not (newest := newest_run(successful(candidates), "start_time")):
+            raise ValueError(f"batch {batch!r} has no successful run of stage {stage:d}")
+        runs = runs.where(F.col("batch_id") == newest.batch_id)
+    return batch_files(runs, [stage])

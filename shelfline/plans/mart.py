@@ -19,7 +19,7 @@ from shelfline.plans.dimension import rebuild
 from shelfline.plans.staging import stage
 from shelfline.plans.steps import failure_contained, side_by_side
 from shelfline.plans.warehouse_load import load_dimensions
-from shelfline.schema import CALENDAR_TABLE, DIMENSION_TABLE, LANDING_TABLE, Stage
+from shelfline.schema import CALENDAR_TABLE, CLOSED_ROWS, DIMENSION_TABLE, LANDING_TABLE, Stage
 from shelfline.sources.inputs import stored_calendar
 from shelfline.sources.run_log import RunLog
 from shelfline.sources.warehouse import Warehouse, read_table
@@ -126,17 +126,28 @@ def _changed_in_batch(runs: DataFrame, batch_id: str) -> Sequence[str]:
 
 
 def _upsert_table(log: RunLog, dimension: str, extract: Callable[[], DataFrame]) -> DataFrame:
+    """Upsert one table, and return it with each row's ``action``, which is not stored.
+
+    Rows that had expired in the mart are rewritten only if the source corrects one of them.
+    """
     warehouse, (table, key) = log.warehouse, _MART_TABLES[dimension]
     with log.run(Stage.LOAD_DATAMARTS, dimension, table) as run:
         source = extract()
         target = warehouse.read(table) if warehouse.exists(table) else source.limit(0)
-        rows, counts = counted(
-            upsert(target.drop("action"), source, [key]),
-            inserted="action = 'inserted'",
-            updated="action = 'updated'",
-        )
-        refreshed = warehouse.replace(table, rows)
-        run.inserted, run.updated = counts.get["inserted"], counts.get["updated"]
+        target, is_closed = target.select(source.columns), CLOSED_ROWS.get(table, "false")
+        stored = target.selectExpr(key, f"{is_closed} AS is_closed", "struct(*) AS old")
+        matches = source.selectExpr(key, "struct(*) AS new").join(stored, key, "left")
+        run.inserted, run.updated, corrected = matches.selectExpr(
+            "count_if(old IS NULL)", "count(old)", "count_if(is_closed AND old != new)"
+        ).first()
+
+        refreshed = upsert(target, source, [key])
+        if corrected or table not in CLOSED_ROWS:
+            warehouse.replace(table, refreshed.drop("action"))
+        else:
+            unsettled = source.join(target.where(is_closed), key, "left_anti")
+            open_rows = upsert(target.where(f"NOT ({is_closed})"), unsettled, [key])
+            warehouse.replace_open_rows(table, open_rows.drop("action"))
     return refreshed
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.dates import day_of
-from shelfline.operators.calendar import LAST_DAY, build_calendar
+from shelfline.operators.calendar import FIRST_DAY, LAST_DAY, build_calendar
 from shelfline.operators.counting import counted
 from shelfline.operators.lookups import LOOKUP_COLUMNS, new_members
 from shelfline.operators.runs import fold_events, newest_run, of_stage
@@ -80,20 +80,27 @@ def extend_lookup_dimensions(
 
 
 def extend_date_dimension(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    last_day: date | str | None = None,
 ) -> DataFrame:
     """Rebuild the date dimension up to the end of the last staged year, by way of a CSV export.
 
+    A ``last_day`` ends it there instead, so that one mistyped year cannot add centuries to it.
     Existing days keep their keys and the calendar never shrinks. The mart's copy is replaced too,
     since no batch will tell the mart of this change. Returns each day with its staged rows.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     by_day = warehouse.read(STAGING_TABLE).groupBy(day_of("crawled_at").alias("full_date"))
     staged_days = freeze(by_day.agg(F.count("*").alias("staged_rows")))
-    known_days = union_sources(staged_days, stored_calendar(warehouse))
-    last_year = highest(known_days.selectExpr("year(full_date) AS year"), "year")
+    if last_day is None:
+        last_year = highest(staged_days.selectExpr("year(full_date) AS year"), "year")
+        last_day = date(max(last_year, FIRST_DAY.year), 12, 31)
+    known_until = stored_calendar(warehouse).agg(F.max("full_date")).first()[0]
 
-    calendar = build_calendar(spark, last=date(last_year, 12, 31))
+    calendar = build_calendar(spark, last=max(date.fromisoformat(str(last_day)), known_until))
     with warehouse.output("calendar_csv").new_load() as folder:
         write_csv(calendar, folder)
     days = load_csv(warehouse, read_csv(spark, folder, calendar.schema), CALENDAR_TABLE, "date_sk")

@@ -37,11 +37,19 @@ MONEY = "decimal(15,2)"
 
 LANDING_TABLE = "raw_listings"
 LANDING_NAME_IN_LOG = "general"
+REPLAY_NAME_IN_LOG = "general (replayed)"
 FILE_REPORT = "landed_files"
 STAGING_TABLE = "stg_products"
 DIMENSION_TABLE = "dim_product"
 CALENDAR_TABLE = "date_dims"
 
+# The rows of these tables that daily loads never touch again.
+CLOSED_ROWS = {
+    DIMENSION_TABLE: "is_current IS FALSE",
+    "dim_open_product": "is_current IS FALSE",
+    "mart_product": "expired_dt IS NOT NULL",
+}
+
 
 class Stage(IntEnum):
     """The load stages in running order; the value is the run log's ``process_id``."""
@@ -78,6 +86,7 @@ TABLES = {
         "regex_pattern string"
     ),
     "crawl_files": "file_name string, modified_at timestamp_ntz, content string",
+    "listed_files": "folder string, file_name string, modified_at timestamp_ntz, size bigint",
     "landed_files": "file_name string, modified_at timestamp_ntz, records bigint, status string",
     "raw_listings": f"listing_id bigint, {_LISTING}, crawl_date string, created_at timestamp_ntz",
     "stg_products": f"row_id bigint, {_ATTRIBUTES}, crawled_at timestamp_ntz, date_key string",

@@ -1,22 +1,30 @@
 """The crawlers' output folder as rows of ``(file_name, modified_at, content)``.
 
-Spark treats names that start with ``_`` or ``.`` as hidden, so such files are never seen.
+Listing and reading are separate steps, so that a job opens only the files that it needs. Every
+file counts, whatever it is called. All executors must reach the folder.
 """
 
 import re
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfline.functions.text import as_column
+from shelfline.operators.counting import counted
+from shelfline.sources import task_files
+from shelfline.sources.scratch import freeze
+from shelfline.sources.storage import Location
 
 # A finished crawl of one site: <site>_<day>_<time>.json
 SITE_FILES = "*_*_*.json"
 JSON_FILES = "*.json"
 ALL_FILES = "*"
 
-_TASKS_PACKED = 128
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# A task reads this many bytes, and opening a file counts as reading some.
+TASK_BYTES = 64 << 20
+_OPENING_BYTES = 16 << 10
 
 
 def name_matches(file_name: Column | str, pattern: str) -> Column:
@@ -25,68 +33,36 @@ def name_matches(file_name: Column | str, pattern: str) -> Column:
     return as_column(file_name).rlike(rf"(?s)^{regex}\z")
 
 
-def any_of(names: Sequence[str]) -> str:
-    """A folder pattern that fits exactly these names."""
-    return "{" + ",".join(re.sub(r"([\\*?\[\]{},])", r"\\\1", name) for name in names) + "}"
-
-
-def read_crawl_folder(spark: SparkSession, folder: str, pattern: str = ALL_FILES) -> DataFrame:
-    """Every file of the folder whose name fits the pattern, read in parallel."""
-    files = _scan(spark, folder, pattern)
-    return packed(_as_text(files)).unionByName(_passed_over(files))
-
-
-def read_zero_byte_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The files without any content, which Spark's file scans and streams pass over."""
-    return _passed_over(_scan(spark, folder, pattern))
-
-
-def watch_crawl_folder(
-    spark: SparkSession, folder: str, pattern: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The folder as a stream of files, oldest first."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    reader = reader.options(pathGlobFilter=pattern, **arrival_options(files_per_batch))
-    return _as_text(reader.load(str(folder)))
+def list_crawl_files(spark: SparkSession, folders: Sequence[str], pattern: str) -> DataFrame:
+    """A row of ``listed_files`` for each name that fits the pattern. A task lists each folder."""
+    places = [Location(spark, folder).qualified() for folder in folders]
+    if missing := [str(place) for place in places if not place.exists()]:
+        raise FileNotFoundError(f"no crawl folder {missing[0]}")
+    addresses = F.lit([str(place) for place in places]).cast("array<string>")
+    tasks = spark.range(len(places), numPartitions=max(len(places), 1))
+    named = tasks.select(addresses[F.col("id").cast("int")].alias("folder"))
+    listing = named.mapInArrow(task_files.list_files, task_files.LISTING)
+    return listing.where(name_matches("file_name", pattern)).selectExpr(
+        "folder", "file_name", "timestamp_micros(micros)::timestamp_ntz AS modified_at", "size"
+    )
 
 
-def packed(files: DataFrame) -> DataFrame:
-    """A scan of small files in fewer tasks, without a shuffle.
+def read_listed_files(listing: DataFrame) -> DataFrame:
+    """The files of a listing, in as many tasks as their sizes call for.
 
-    Spark reckons 4 MB for opening a file, which would make a task and an output file for every 32.
+    A file that cannot be opened has null content.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.coalesce(max(cores, files.rdd.getNumPartitions() // _TASKS_PACKED))
-
-
-def arrival_options(files_per_batch: int | None) -> dict:
-    """Options of a file stream. By default it would ignore files a week older than its newest."""
-    options = {"maxFileAge": "36500d"}
-    return options | {"maxFilesPerTrigger": files_per_batch} if files_per_batch else options
-
-
-def _scan(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(str(folder))
-
-
-def _as_text(files: DataFrame) -> DataFrame:
-    return files.selectExpr(
-        "substring_index(path, '/', -1) AS file_name",
-        "CAST(modificationTime AS timestamp_ntz) AS modified_at",
-        "CAST(content AS string) AS content",
-    )
-
-
-def _passed_over(files: DataFrame) -> DataFrame:
-    """The files that the scan has listed but gives no row for."""
-    spark = files.sparkSession
-    # The listing becomes a table inside the JVM; fetching it name by name would take far longer.
-    uris = spark._jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).toSeq()
-    text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    listing = DataFrame(spark._jsparkSession.createDataset(uris, text).toDF(), spark)
-    names = listing.selectExpr(
-        "url_decode(replace(substring_index(value, '/', -1), '+', '%2B')) AS file_name"
-    )
-    return names.join(packed(_as_text(files)), "file_name", "left_anti").selectExpr(
-        "file_name", "CAST(NULL AS timestamp_ntz) AS modified_at", "'' AS content"
-    )
+    observed, totals = counted(listing, sum_of="size")
+    frozen = freeze(observed)
+    files, size = totals.get["rows"], totals.get["size"]
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    tasks = max(ceil((size + files * _OPENING_BYTES) / TASK_BYTES), min(files, cores), 1)
+    read = frozen.repartition(tasks).mapInArrow(task_files.read_files, task_files.CONTENTS)
+    return read.withColumn("content", F.col("content").cast("string"))
+
+
+def write_crawl_files(files: DataFrame, folder: Location) -> None:
+    """Write each ``content`` to its ``file_name`` in a new folder."""
+    folder.make_folder()
+    placed = files.select(F.lit(str(folder.qualified())), "file_name", F.expr("binary(content)"))
+    placed.mapInArrow(task_files.write_files, "nothing int").collect()

@@ -27,14 +27,15 @@ class DailyTable:
                 (folder / f"{self.day_column}={day}").make_folder()
 
     def read(self) -> DataFrame:
-        """The table; filters on the day skip whole folders."""
-        table, newer_days = empty_table(self.spark, self.schema), set()
-        prefix = f"{self.day_column}="
-        for load in reversed(self.output.current_loads()):
-            days = {n.removeprefix(prefix) for n in load.folder.names() if n.startswith(prefix)}
-            if days - newer_days:
-                rows = self.spark.read.schema(self.schema).parquet(str(load.folder))
-                replaced = [date.fromisoformat(day) for day in days & newer_days]
-                table = table.unionByName(rows.where(~rows[self.day_column].isin(replaced)))
-            newer_days |= days
-        return table
+        """The table as one scan of its days' folders, which filters on the day can skip."""
+        newest = {
+            name: str(load.folder / name)
+            for load in self.output.current_loads()
+            for name in load.folder.names()
+            if name.startswith(f"{self.day_column}=")
+        }
+        if not newest:
+            return empty_table(self.spark, self.schema)
+        # Spark would otherwise object that the days lie below different folders.
+        options = {"basePath": str(self.output.root), "ignoreInvalidPartitionPaths": True}
+        return self.spark.read.schema(self.schema).options(**options).parquet(*newest.values())

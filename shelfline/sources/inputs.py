@@ -1,17 +1,22 @@
 """The inputs that several jobs and queries share, made ready for use."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators.calendar import build_calendar
-from shelfline.operators.layout import spread
+from shelfline.operators.layout import broadcast_if_few, spread
 from shelfline.operators.schemas import union_sources
 from shelfline.operators.site_rules import site_rules
 from shelfline.operators.versions import with_version_columns
 from shelfline.schema import CALENDAR_TABLE, DIMENSION_TABLE, TABLES
-from shelfline.sources.crawl_folder import any_of, name_matches, read_crawl_folder
+from shelfline.sources.crawl_folder import (
+    ALL_FILES,
+    list_crawl_files,
+    name_matches,
+    read_listed_files,
+)
 from shelfline.sources.warehouse import Warehouse, empty_table
 
 
@@ -33,25 +38,29 @@ def fetched_pages(warehouse: Warehouse, page_kind: str) -> DataFrame:
     return spread(pages.where("html IS NOT NULL"), "page_id")
 
 
-def crawl_files(warehouse: Warehouse, crawl_dir: str | None, pattern: str) -> DataFrame:
+def crawl_files(
+    warehouse: Warehouse,
+    crawl_dir: str | None,
+    pattern: str,
+    choose: Callable[[DataFrame], DataFrame] = lambda files: files,
+) -> DataFrame:
     """The files that fit the pattern, from the folder or else from the table ``crawl_files``.
 
     That archive holds a folder as one row per file, and spares Spark from opening millions of them.
+    ``choose`` narrows the files by ``file_name`` and ``modified_at`` before any is opened.
     """
     if crawl_dir:
-        return read_crawl_folder(warehouse.spark, crawl_dir, pattern)
+        return read_listed_files(choose(list_crawl_files(warehouse.spark, [crawl_dir], pattern)))
     archived = warehouse.read("crawl_files").where(name_matches("file_name", pattern))
-    return spread(archived, "file_name")
+    return choose(spread(archived, "file_name"))
 
 
-def named_files(warehouse: Warehouse, crawl_dir: str | None, names: Sequence[str]) -> DataFrame:
-    """Like :func:`crawl_files` for a list of names; a file that is not there has null content."""
-    wanted = warehouse.spark.createDataFrame([(name,) for name in set(names)], "file_name string")
-    if crawl_dir:
-        found = read_crawl_folder(warehouse.spark, crawl_dir, any_of(names))
-    else:
-        found = warehouse.read("crawl_files").where(F.col("file_name").isin(list(names)))
-    return wanted.join(found, "file_name", "left")
+def named_files(warehouse: Warehouse, crawl_dir: str | None, names: DataFrame) -> DataFrame:
+    """Like :func:`crawl_files`, for those of the distinct ``file_name`` values that exist."""
+    wanted = broadcast_if_few(names)
+    return crawl_files(
+        warehouse, crawl_dir, ALL_FILES, lambda files: files.join(wanted, "file_name", "left_semi")
+    )
 
 
 def stored_dimension(warehouse: Warehouse) -> DataFrame:

@@ -4,7 +4,8 @@ Every write goes to a new numbered folder, which counts only once it holds a mar
 
     dim_product/00000001-full/_COMPLETE
     dim_product/00000002-append/_COMPLETE
-    dim_product/00000003-full/              stopped half way, so readers pass it by
+    dim_product/00000003-merge/_COMPLETE
+    dim_product/00000004-full/              stopped half way, so readers pass it by
 
 Nothing is overwritten or deleted. A job can therefore read the very table that it replaces, and a
 failed job leaves the table as it was. Each output must have one writer at a time.
@@ -19,13 +20,17 @@ from shelfline.sources.storage import Location
 
 FULL = "full"
 APPEND = "append"
+MERGE = "merge"
 
 _MARKER = "_COMPLETE"
-_FOLDER_NAME = re.compile(rf"(\d{{8}})-({FULL}|{APPEND})(?:-(.+))?")
+_FOLDER_NAME = re.compile(rf"(\d{{8}})-({FULL}|{APPEND}|{MERGE})(?:-(.+))?")
 
 
 class Load(NamedTuple):
-    """One write. A full load replaces everything before it; ``tag`` is the writer's own note."""
+    """One write; ``tag`` is the writer's own note.
+
+    A full load replaces everything before it, and a merge the rows that were still open.
+    """
 
     number: int
     kind: str

@@ -20,6 +20,8 @@ from shelfline.operators.sequences import number_rows
 from shelfline.schema import TABLES, Stage
 from shelfline.sources.warehouse import Warehouse, empty_table
 
+EVENT_FOLDER = "run_events"
+
 
 @dataclass
 class Run:
@@ -37,7 +39,7 @@ class RunLog:
     def __init__(self, warehouse: Warehouse, batch_id: str | None = None):
         self.warehouse = warehouse
         self.batch_id = batch_id or f"batch_{datetime.now():%Y%m%d%H%M%S}"
-        self._folder = warehouse.out_dir / "run_events"
+        self._folder = warehouse.out_dir / EVENT_FOLDER
         self._lock = threading.Lock()
         self._first_id = self._last_id = time.time_ns()
 
@@ -77,17 +79,24 @@ class RunLog:
             records_skipped=run.skipped,
         )
 
-    def start_runs(self, stage: Stage, runs: DataFrame, order: str) -> DataFrame:
+    @contextmanager
+    def runs(self, stage: Stage, runs: DataFrame, order: str) -> Iterator[DataFrame]:
         """Log the start of many runs that one Spark job does together, and add their ``etl_id``.
 
-        ``runs`` has the log's batch and table columns; ids rise with the ``order`` column.
+        ``runs`` has the log's batch and table columns; ids rise with the ``order`` column. The
+        block must end with :meth:`finish_runs`. If it raises, all of the runs have failed.
         """
         numbered = number_rows(runs, [order], "etl_id")
         # Every other id is left free for the run's finish message.
         started = numbered.withColumn("etl_id", self._next_id() + 2 * F.col("etl_id"))
         fields = (f"{stage:d} AS process_id", "'started' AS status", "etl_id AS event_id")
         self._send_all(started, "start", "batch_id", "source_table", "target_table", *fields)
-        return started
+        try:
+            yield started
+        except BaseException as error:
+            failed = started.selectExpr("etl_id", "'failed' AS status", "0L AS records_inserted")
+            self.finish_runs(failed.withColumn("error_message", F.lit(str(error) or repr(error))))
+            raise
 
     def finish_runs(self, runs: DataFrame) -> None:
         """Log the ``status``, ``records_inserted`` and ``error_message`` of started runs."""
@@ -106,7 +115,7 @@ class RunLog:
         return table.unionByName(self._logged_runs().select(*table.columns))
 
     def _event_folders(self) -> list[str]:
-        folders = (self._folder, self.warehouse.data_dir / "run_events")
+        folders = (self._folder, self.warehouse.data_dir / EVENT_FOLDER)
         return list(dict.fromkeys(str(folder) for folder in folders if folder.exists()))
 
     def _logged_runs(self) -> DataFrame:
@@ -130,7 +139,7 @@ class RunLog:
             "event_time": datetime.now().isoformat(),
             **fields,
         }
-        (self._folder / f"{run.etl_id}-{event_type}.json").write_text(json.dumps(message) + "\n")
+        (self._folder / f"{run.etl_id}-{event_type}.json").publish(json.dumps(message) + "\n")
 
     def _send_all(self, runs: DataFrame, event_type: str, *fields: str) -> None:
         event = (f"'{event_type}' AS event_type", f"'{datetime.now().isoformat()}' AS event_time")

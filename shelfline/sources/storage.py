@@ -18,6 +18,11 @@ class Location:
     def __str__(self) -> str:
         return self.path
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
     def qualified(self) -> "Location":
         """The same place as an absolute address with its scheme."""
         system, path = self._resolve()
@@ -71,6 +76,15 @@ class Location:
         finally:
             stream.close()
 
+    def publish(self, text: str) -> None:
+        """Create this file under a hidden name first, so that no stream sees half of it."""
+        folder, _, name = self.path.rpartition("/")
+        hidden = Location(self.spark, f"{folder}/.{name}")
+        hidden.write_text(text)
+        system, path = self._resolve()
+        if system.exists(path) or not system.rename(hidden._resolve()[1], path):
+            raise FileExistsError(self.path)
+
     def read_text(self) -> str:
         """The whole of this small file."""
         system, path = self._resolve()

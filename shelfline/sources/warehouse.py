@@ -2,20 +2,23 @@
 
 import json
 import logging
+from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfline.schema import TABLES
-from shelfline.sources.loads import APPEND, FULL, Output
+from shelfline.schema import CLOSED_ROWS, TABLES
+from shelfline.sources.loads import APPEND, FULL, MERGE, Load, Output
 from shelfline.sources.scratch import scratch_folder
 from shelfline.sources.storage import Location
 
 logger = logging.getLogger(__name__)
 
+# A merge keeps the rows that it closed and those that it left open in a subfolder each.
+_STATE = "_rows"
+
 
 class Warehouse:
     """Tables that start as they are in ``data_dir`` and whose changes go to ``out_dir``.
@@ -41,14 +44,8 @@ class Warehouse:
 
     def paths(self, name: str) -> list[str]:
         """The files and folders that make up a table now, oldest first."""
-        paths = []
-        for root in dict.fromkeys((self.out_dir.path, self.data_dir.path)):
-            loads = Output(Location(self.spark, root) / name).current_loads()
-            paths = [str(load.folder) for load in loads] + paths
-            if loads and loads[0].kind == FULL:
-                return paths
-        plain = self.data_dir / f"{name}.parquet"
-        return [str(plain), *paths] if plain.exists() else paths
+        superseded, live = self._parts(name)
+        return superseded + live
 
     def exists(self, name: str) -> bool:
         """Whether either folder holds the table."""
@@ -56,26 +53,29 @@ class Warehouse:
 
     def read(self, name: str, missing_ok: bool = False) -> DataFrame:
         """A standard table with its declared columns, or any other table as it is stored."""
-        if name not in TABLES:
-            return self.read_as_stored(name)
-        paths = self.paths(name)
-        if not paths:
-            return self._missing(name, missing_ok)
-        return self.spark.read.schema(TABLES[name]).parquet(*paths)
+        return self._read(name, TABLES.get(name), missing_ok)
 
     def read_as_stored(self, name: str, missing_ok: bool = False) -> DataFrame:
         """A table with the columns that its files have, be they more or fewer than declared."""
-        paths = self.paths(name)
-        if not paths:
-            return self._missing(name, missing_ok)
-        oldest_and_newest = map(self.spark.read.parquet, dict.fromkeys((paths[0], paths[-1])))
-        widest = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), oldest_and_newest)
-        return widest if len(paths) == 1 else self.spark.read.schema(widest.schema).parquet(*paths)
+        return self._read(name, None, missing_ok)
 
     def replace(self, name: str, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make the rows the whole table, and return them as read back."""
         return self._write(name, rows, FULL, tag)
 
+    def replace_open_rows(self, name: str, rows: DataFrame) -> DataFrame:
+        """Put the rows in the place of all but the ``CLOSED_ROWS``, and return the whole table.
+
+        The history that earlier loads closed is neither read nor written.
+        """
+        state = F.expr(f"if({CLOSED_ROWS[name]}, 'closed', 'open')")
+        with self.output(name).new_load(MERGE) as folder:
+            rows.withColumn(_STATE, state).write.partitionBy(_STATE).parquet(str(folder))
+            for part in (folder / f"{_STATE}=closed", folder / f"{_STATE}=open"):
+                if not part.exists():
+                    rows.limit(0).write.parquet(str(part))
+        return self._read(name, rows.schema, missing_ok=False)
+
     def append(self, name: str, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add all of the rows or none, and return them as read back."""
         return self._write(name, rows, APPEND, tag)
@@ -99,10 +99,47 @@ class Warehouse:
             rows.write.parquet(str(folder))
         return self.spark.read.schema(rows.schema).parquet(str(folder))
 
-    def _missing(self, name: str, missing_ok: bool) -> DataFrame:
-        if not missing_ok:
-            raise FileNotFoundError(f"no table {name} in {self.data_dir}")
-        return empty_table(self.spark, TABLES[name])
+    def _loads(self, name: str) -> list[Load]:
+        loads = []
+        for root in dict.fromkeys((self.out_dir.path, self.data_dir.path)):
+            loads = Output(Location(self.spark, root) / name).current_loads() + loads
+            if loads and loads[0].kind == FULL:
+                return loads
+        plain = self.data_dir / f"{name}.parquet"
+        return [Load(0, FULL, None, plain), *loads] if plain.exists() else loads
+
+    def _parts(self, name: str) -> tuple[list[str], list[str]]:
+        """The paths of which only the closed rows still count, and those that count whole."""
+        superseded, live = [], []
+        for load in self._loads(name):
+            if load.kind == MERGE:
+                superseded += [path for path in live if not path.endswith(f"{_STATE}=open")]
+                superseded.append(f"{load.folder}/{_STATE}=closed")
+                live = [f"{load.folder}/{_STATE}=open"]
+            else:
+                live.append(str(load.folder))
+        return superseded, live
+
+    def _read(self, name: str, schema: StructType | str | None, missing_ok: bool) -> DataFrame:
+        superseded, live = self._parts(name)
+        if not live:
+            if not missing_ok:
+                raise FileNotFoundError(f"no table {name} in {self.data_dir}")
+            return empty_table(self.spark, TABLES[name])
+        if schema is None:
+            fields = {}
+            for path in dict.fromkeys((live[0], live[-1])):
+                fields |= {field.name: field for field in self.spark.read.parquet(path).schema}
+            schema = StructType(list(fields.values()))
+        rows = read_paths(self.spark, schema, live)
+        if not superseded:
+            return rows
+        return rows.union(read_paths(self.spark, schema, superseded).where(CLOSED_ROWS[name]))
+
+
+def read_paths(spark: SparkSession, schema: StructType | str, paths: Sequence[str]) -> DataFrame:
+    """The Parquet files and folders, of which there may be none, as one scan."""
+    return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -63,6 +63,18 @@ def sighting(row_id: int, name: str | None, price=100, on: float | None = 1, **o
     }
 
 
+def version(product_id: int, name: str, number: int, start, end=None, price=100, **others) -> dict:
+    """A row of ``dim_product``, which is current unless it has an end."""
+    return sighting(0, name, price, start) | {
+        "product_id": product_id,
+        "version_no": number,
+        "effective_start": day(start),
+        "effective_end": end and day(end),
+        "is_current": end is None,
+        **others,
+    }
+
+
 def run(etl_id: int, process_id: int, target: str | None, status="success", **others) -> dict:
     """A row of ``etl_log``; higher ids run later."""
     return {

@@ -15,15 +15,16 @@ from shelfline.operators.links import (
 )
 from shelfline.operators.pages import LABEL_KEYWORDS
 from shelfline.plans import crawl as jobs
+from shelfline.plans.landing import import_crawl_files
 from shelfline.plans.staging import stage_listings
 from shelfline.queries import crawl as queries
 from shelfline.queries.listings import combine_listing_sources
-from shelfline.schema import JSON_KEYS, NOT_FOUND, SPECS
+from shelfline.schema import JSON_KEYS, NOT_FOUND, NULL_WORDS, SPECS
 from shelfline.sources.run_log import RunLog
 from shelfline.sources.warehouse import Warehouse
 from tests.expected import assert_same_rows, rows_of, run_sql
 from tests.plain_crawler import PlainCrawler, first_text, links_of, pairs_of
-from tests.tables import read_rows, values
+from tests.tables import day, read_rows, values, version, write_tables
 
 SPEC_ROWS = ["table.technical-content tr.technical-content-item"]
 
@@ -184,10 +185,10 @@ def test_configured_sites_resume_after_a_stop(spark, awkward_dir, out_dir, monke
 
     monkeypatch.setattr(jobs, "write_listings", stop_after_second_write)
     with pytest.raises(KeyboardInterrupt):
-        jobs.crawl_configured_sites(spark, awkward_dir, out_dir, saves=3)
+        jobs.crawl_configured_sites(spark, awkward_dir, out_dir)
     expected = list(configured_listings(PlainCrawler(awkward_dir)))
     check(jobs.crawl_configured_sites(spark, awkward_dir, out_dir), expected)
-    assert saves[0] > 0 and saves[0] + saves[2] == len(expected)
+    assert saves[0] > 0 and saves[0] + sum(saves[2:]) == len(expected)
 
 
 def test_extracted_listings_land_and_can_be_staged(spark, data_dir, out_dir, crawler):
@@ -273,3 +274,78 @@ def test_failed_extraction_cancels_the_load(spark, tmp_path, out_dir):
     warehouse = Warehouse(spark, None, out_dir)
     assert values(RunLog(warehouse).all_runs(), "process_id", "status") == [(1, "failed")]
     assert not warehouse.exists("dim_open_product")
+
+
+def product_page(page_id: int, on: float, name: str, site: str = "S", **specs) -> dict:
+    cells = (f"<td>{label}<td>{value}" for label, value in specs.items())
+    rows = "".join(f'<tr class="technical-content-item">{pair}' for pair in cells)
+    html = f'<div class="box-product-name"><h1>{name}</h1></div><table class="technical-content">'
+    head = {"page_id": page_id, "site_name": site, "page_kind": "product", "url": "/x"}
+    return head | {"fetched_at": day(on), "html": html + rows}
+
+
+def test_loading_day_by_day_gives_the_rebuilt_dimension(spark, tmp_path, out_dir):
+    very_many = {f"Key {number}": "v" for number in range(1200)}
+    pages = [
+        product_page(1, 1, "A", ram="4"),
+        product_page(2, 1, "B", ram="4"),
+        product_page(3, 2, "A", RAM="8"),
+        product_page(4, 2, "B", ram="4"),
+        product_page(5, 3, "A", **very_many),
+    ]
+    data_dir = write_tables(tmp_path, crawl_pages=pages)
+    for on in (1, 2, 2, 3):
+        continued = jobs.daily_crawl_to_dimension(spark, data_dir, out_dir, day=day(on).date())
+    check(continued, jobs.daily_crawl_to_dimension(spark, data_dir).collect())
+    stored = Warehouse.of(spark, out_dir).read("dim_open_product")
+    assert values(stored, "page_id", "version_no", "ram", "RAM~2", "Key 999") == [
+        (1, 1, "4", None, None),
+        (2, 1, "4", None, None),
+        (3, 2, None, "8", None),
+        (5, 3, None, None, "v"),
+    ]
+
+
+def test_the_fixed_layout_crawl_lands_exactly_its_listings(spark, data_dir, out_dir):
+    dimension = jobs.fixed_layout_crawl_to_dimension(spark, data_dir, out_dir)
+    listings = jobs.crawl_fixed_layouts(spark, data_dir).orderBy("page_id").collect()
+    landed = Warehouse.of(spark, out_dir).read("raw_listings")
+    check(landed.drop("crawl_date", "created_at"), listings)
+
+    existing, first_urls = read_rows(data_dir, "dim_product"), {}
+    for listing in listings:
+        first_urls.setdefault(listing.product_name.strip(), listing.url)
+    known = {"", NOT_FOUND, *NULL_WORDS, *(row["product_name"].strip() for row in existing)}
+    first_id = max(row["product_id"] for row in existing) + 1
+    unseen = enumerate(sorted(first_urls.keys() - known), first_id)
+    added = dimension.where("is_new").select("product_id", "product_name", "url", "date_key")
+    check(added, [(number, name, first_urls[name], 7630) for number, name in unseen])
+    assert dimension.where("NOT is_new").count() == len(existing)
+
+
+def test_the_fixed_layout_flow_resumes_and_feeds_imports(spark, tmp_path, out_dir, monkeypatch):
+    pages = [product_page(n, 1, name, "Sợ_" + "ab"[n % 2]) for n, name in enumerate("ABCB")]
+    data_dir = write_tables(tmp_path, crawl_pages=pages, dim_product=[version(7, "A", 1, 1, 2)])
+    folders, write, saves = (spark, data_dir, out_dir), jobs.write_crawl_files, []
+
+    def stop_after_second_write(files, folder):
+        write(files, folder)
+        saves.append(str(folder))
+        if len(saves) == 2:
+            raise KeyboardInterrupt
+
+    monkeypatch.setattr(jobs, "write_crawl_files", stop_after_second_write)
+    with pytest.raises(ValueError, match="unreadable"):
+        jobs.fixed_layout_crawl_to_dimension(*folders, crawl_date="soon")
+    with pytest.raises(KeyboardInterrupt):
+        jobs.fixed_layout_crawl_to_dimension(*folders)
+    assert values(RunLog(Warehouse(*folders)).all_runs(), "process_id", "status") == [(1, "failed")]
+    imported = import_crawl_files(spark, None, crawl_dir=saves[0])
+    assert values(imported, "position", "product_name") == [(1, "A"), (1, "B")]
+
+    for is_new in (True, False):
+        dimension = jobs.fixed_layout_crawl_to_dimension(*folders)
+        assert values(dimension, "product_id", "source", "is_new") == [
+            *((7, "Shop", False), (8, "Sợ_b", is_new), (9, "Sợ_a", is_new))
+        ]
+        assert values(Warehouse(*folders).read("raw_listings"), "listing_id") == [0, 1, 2, 3]

@@ -1,14 +1,25 @@
 """Landing real folders of crawl files. The corrupt files are made up for the tests."""
 
 import json
+import time
+from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
-from shelfline.plans.landing import import_crawl_files, land_open_schema, load_logged_batches
+from shelfline.plans import landing
+from shelfline.plans.evolution import evolve_dimension_schema, narrow_open_listings
+from shelfline.plans.landing import (
+    import_crawl_files,
+    land_open_schema,
+    load_logged_batches,
+    replay_loaded_batches,
+)
 from shelfline.queries.listings import crawl_file_report
+from shelfline.sources import crawl_folder, inputs
 from shelfline.sources.run_log import RunLog
 from shelfline.sources.warehouse import Warehouse
-from tests.tables import crawl_text, run, values, write_files, write_tables
+from tests.tables import crawl_text, day, run, values, write_files, write_tables
 
 FILES = {
     "a_1_ok.json": crawl_text(A=10, B=20),
@@ -64,6 +75,15 @@ def test_values_that_are_not_strings_become_compact_json(spark, tmp_path):
     members = {
         '"float": 24990000.0': ("float", "24990000.0"),
         '"cents": 12345678.25': ("cents", "12345678.25"),
+        '"long": 12345678901234567.89': ("long", "12345678901234567.89"),
+        '"huge": 1e400': ("huge", "1e400"),
+        '"small": -0.0005': ("small", "-0.0005"),
+        '"#5": "#5"': ("#5", "#5"),
+        r'"[": "\u005b\"#5\"]"': ("[", '["#5"]'),
+        '"deep": {"#1": [24990000.0, "#2", "[x"], "#": 0}': (
+            "deep",
+            '{"#1":[24990000.0,"#2","[x"],"#":0}',
+        ),
         '"text": "1.5E8"': ("text", "1.5E8"),
         '"nested": {"z": [1, true], "a": "é"}': ("nested", '{"z":[1,true],"a":"é"}'),
         f'"gifts": {json.dumps([phone, chr(92) + "uD83D"])}': ("gifts", f'["{phone}","\\\\uD83D"]'),
@@ -109,3 +129,121 @@ def test_logged_batches_land_afresh(spark, crawl_dir, tmp_path, out_dir, batch,
     assert values(logged, "batch_id", "source_table", "status", "records_inserted") == sorted(
         values(outcomes, "batch_id", "file_name", "status", "records_inserted") * 2
     )
+
+
+def test_files_land_whatever_their_names_with_ids_in_time_order(spark, tmp_path, out_dir):
+    moment = day(1) + timedelta(microseconds=456789)
+    large = crawl_text(**{f"N{number}": number for number in range(500)})
+    write_files(tmp_path / "in", {"a_0_large.json": large}, day(2))
+    names = [".x_1_2.json", "_a_1_2.json", "a_1_10:30.json", "a_1_{*}%20.json"]
+    crawl_dir = write_files(tmp_path / "in", dict.fromkeys(names, crawl_text(A=1)), moment)
+    import_crawl_files(spark, None, out_dir, crawl_dir=crawl_dir)
+
+    stored = Warehouse(spark, None, out_dir).read_as_stored("raw_listings")
+    assert values(stored, "listing_id", "file_name", "position", "created_at") == [
+        *((number, name, 1, moment) for number, name in enumerate(names, 1)),
+        *((4 + position, "a_0_large.json", position, day(2)) for position in range(1, 501)),
+    ]
+
+
+def test_a_second_import_opens_only_new_and_mended_files(spark, crawl_dir, out_dir, monkeypatch):
+    opened = []
+
+    def read_and_note(listing):
+        opened.extend(values(listing, "file_name"))
+        return crawl_folder.read_listed_files(listing)
+
+    import_crawl_files(spark, None, out_dir, crawl_dir=crawl_dir)
+    changes = dict.fromkeys(["a_1_ok.json", "a_5_cut.json", "a_9_new.json"], crawl_text(Z=1))
+    write_files(Path(crawl_dir), changes, day(3))
+    monkeypatch.setattr(inputs, "read_listed_files", read_and_note)
+    landed = import_crawl_files(spark, None, out_dir, crawl_dir=crawl_dir)
+    assert opened == ["a_5_cut.json", "a_9_new.json"]
+    assert values(landed, "product_name") == ["A", "B", "C", "Z", "Z"]
+
+
+def test_tasks_follow_file_sizes_and_a_lost_file_is_reported(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(crawl_folder, "TASK_BYTES", 100_000)
+    crawl_dir = write_files(tmp_path, {f"{number}.json": " " * 90_000 for number in range(40)})
+    listing = crawl_folder.list_crawl_files(spark, [crawl_dir], "*").replace("7.json", "gone.json")
+    files = crawl_folder.read_listed_files(listing)
+    assert files.rdd.getNumPartitions() >= 40
+    assert values(files.where("content IS NULL"), "file_name") == ["gone.json"]
+
+
+def test_text_that_closes_its_own_list_is_corrupt(spark, tmp_path):
+    texts = ['[{"a":"X"}]],"x":[1', '[{}]],"values":[[{}]', "[{1.5:2}]", '[{"a":01}]']
+    crawl_dir = write_files(tmp_path, {f"a_b_{n}.json": text for n, text in enumerate(texts)})
+    report = crawl_file_report(spark, crawl_dir, crawl_dir=crawl_dir)
+    assert values(report, "status") == ["corrupt"] * 4
+
+
+def test_fractional_prices_cost_about_as_much_as_quoted_ones(spark, tmp_path):
+    def seconds(kind: str, price) -> float:
+        text = json.dumps([{"Tên sản phẩm": "Phone", "Giá": price}] * 20_000)
+        crawl_dir = write_files(tmp_path / kind, {"a_b_c.json": text})
+        started = time.perf_counter()
+        assert import_crawl_files(spark, None, crawl_dir=crawl_dir).first().price == "24990000.0"
+        return time.perf_counter() - started
+
+    assert 5 * seconds("quoted", "24990000.0") > seconds("fractional", 24990000.0)
+
+
+def test_every_one_of_very_many_keys_gets_its_column(spark, tmp_path, out_dir):
+    record = {f"Key {number}": "v" for number in range(1200)} | {"Tên sản phẩm": "A"}
+    folders = (spark, None, out_dir)
+    crawl_dir = write_files(tmp_path / "in", {"x.json": json.dumps([record])})
+    assert values(land_open_schema(*folders, crawl_dir=crawl_dir), "field") == sorted(record)
+    assert Warehouse(*folders).read("open_listings").columns[2:] == sorted(record)
+    evolved = evolve_dimension_schema(*folders, crawl_dir=crawl_dir)
+    assert values(evolved.where("is_added AND new_values = 1"), "column_name") == sorted(record)[:-1]
+    assert values(narrow_open_listings(*folders, crawl_dir=crawl_dir), "field") == ["Tên sản phẩm"]
+
+
+def test_keys_named_like_dimension_columns_keep_their_values(spark, tmp_path, out_dir):
+    record = {"RAM": "8 GB", "brand": "B", "ram": "12 GB", "product_id": "SKU-9", "version_no": "v2"}
+    crawl_dir = write_files(tmp_path / "in", {"x.json": json.dumps([record])})
+    for added in (["product_id", "ram", "version_no"], []):
+        evolved = evolve_dimension_schema(spark, None, out_dir, crawl_dir=crawl_dir)
+        assert values(evolved.where("is_added"), "column_name") == added
+        incoming = Warehouse(spark, None, out_dir).read("incoming_products").first()
+        assert list(filter(None, incoming)) == ["8 GB", "B", "SKU-9", "12 GB", "v2"]
+
+
+@pytest.mark.parametrize(
+    ("prices", "misfits", "stored"),
+    [
+        (["24.990.000đ", "990.000 ₫", "12.50", "1e3"], 0, [12.5, 1000, 990_000, 24_990_000]),
+        (["12.345", "5đ", "1đ 2đ"], 2, ["12.345", "1đ 2đ", "5đ"]),
+    ],
+)
+def test_prices_are_narrowed_only_without_loss(spark, tmp_path, out_dir, prices, misfits, stored):
+    crawl_dir = write_files(tmp_path / "in", {"x.json": json.dumps([{"Giá": p} for p in prices])})
+    assert narrow_open_listings(spark, None, out_dir, crawl_dir=crawl_dir).first().misfits == misfits
+    assert values(Warehouse(spark, None, out_dir).read("typed_listings"), "Giá") == stored
+
+
+def test_a_replay_repeats_what_was_loaded_and_not_itself(spark, crawl_dir, tmp_path, out_dir):
+    loaded = ["a_8_open.json.tmp", "a_1_ok.json", "gone.json"]
+    log = [run(n, 2, "general", source_table=name) for n, name in enumerate(loaded, 1)]
+    data_dir = write_tables(tmp_path / "data", etl_log=[*log, run(9, 1, "a_2_50%+ [ạ].json")])
+    for batch in (None, "batch_1"):
+        rows = replay_loaded_batches(spark, data_dir, out_dir, crawl_dir=crawl_dir, batch=batch)
+        assert values(rows, "replayed_etl_id", "product_name") == [(2, "A"), (2, "B")]
+    logged = values(RunLog(Warehouse(spark, None, out_dir)).all_runs(), "source_table", "status")
+    assert logged == [("a_1_ok.json", "success")] * 2 + [("gone.json", "failed")] * 2
+
+
+def test_an_unknown_batch_or_an_error_leaves_the_table(spark, crawl_dir, out_dir, monkeypatch):
+    folders = (spark, write_tables(Path(out_dir), etl_log=[run(1, 1, "a_1_ok.json")]), out_dir)
+    load_logged_batches(*folders, crawl_dir=crawl_dir)
+    with pytest.raises(ValueError, match="no successful run"):
+        load_logged_batches(*folders, crawl_dir=crawl_dir, batch="mistyped")
+    monkeypatch.setattr(landing, "parse_files", None)
+    with pytest.raises(TypeError):
+        load_logged_batches(*folders, crawl_dir=crawl_dir)
+
+    warehouse = Warehouse(*folders)
+    assert values(warehouse.read("raw_listings"), "product_name") == ["A", "B"]
+    landings = RunLog(warehouse).all_runs().where("process_id = 2")
+    assert values(landings, "status") == ["failed", "success"]

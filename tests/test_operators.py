@@ -157,6 +157,13 @@ def test_upsert_overwrites_with_nulls(spark):
     assert_same_rows(upsert(target, source, ["id"]).collect(), expected)
 
 
+def test_the_last_source_row_of_a_key_wins(spark):
+    target = spark.createDataFrame([(1, "a")], "id int, value string")
+    source = spark.createDataFrame([(1, "z"), (2, "y"), (1, "b"), (2, "c")], target.schema)
+    assert values(upsert(target, source, ["id"]), "id", "value") == [(1, "b"), (2, "c")]
+    assert values(upsert(target, source, ["id"], ["value"]), "id", "value") == [(1, "z"), (2, "y")]
+
+
 def test_brand_lookup_under_a_collation(spark):
     products = spark.createDataFrame([("Oppo",), ("Sóny",), (None,)], "brand string")
     brands = spark.createDataFrame([(4, "OPPO"), (7, "Oppo"), (9, "Sony")], TABLES["dim_brand"])
@@ -164,12 +171,11 @@ def test_brand_lookup_under_a_collation(spark):
     assert values(lookup_brand_key(products, brands, "UNICODE_CI_AI"), "brand_key") == [0, 4, 9]
 
 
-@pytest.mark.parametrize("limit", [100, 3])
-def test_widening_keeps_every_key_whatever_its_spelling(spark, limit):
+def test_widening_keeps_every_key_whatever_its_spelling(spark):
     record = {key: f"<{key}>" for key in ("", "ID", "id", "RAM", "ram", "ram~2", "a.b", "a`b")}
     records = spark.createDataFrame([(1, record)], "id int, record map<string,string>")
-    table = widen(records, record_keys(records, limit), limit)
-    assert len(table.columns) == min(9, limit + 2)
+    table = widen(records, record_keys(records))
+    assert len(table.columns) == 9
     assert table.select("id", as_record(table)).first() == (1, record)
 
 
