@@ -1,32 +1,36 @@
 """Streams over crawl files: the folder ``crawl_dir`` or, without one, the archive table.
 
 Crawlers should write under another name, such as ``*.tmp``, and rename when done: a file is read
-once, as it is when first seen.
+once, as it is when first seen. A folder's new names are noted in a table, and the stream follows
+that table, because Spark's own file stream would pass over some names and fail on others.
 """
 
+from collections.abc import Callable
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.functions.dates import local_time
 from shelfline.operators.cleaning import clean_listings
+from shelfline.operators.counting import freeze_and_count
 from shelfline.operators.picks import first_per_key
-from shelfline.operators.records import file_outcomes, parse_files
+from shelfline.operators.records import explode_records, file_outcomes, landing_rows, parse_files
 from shelfline.operators.sightings import named
 from shelfline.operators.skew import salted_join
 from shelfline.operators.versions import continue_history
-from shelfline.plans.landing import landed_rows, landing_rows, last_listing_id
 from shelfline.plans.steps import cached
 from shelfline.schema import ATTRIBUTES, FILE_REPORT, LANDING_TABLE, TABLES
 from shelfline.sources.crawl_folder import (
     SITE_FILES,
+    list_crawl_files,
     name_matches,
-    packed,
-    read_zero_byte_files,
-    watch_crawl_folder,
+    read_listed_files,
 )
+from shelfline.sources.landing_table import LandingTable
+from shelfline.sources.loads import APPEND
 from shelfline.sources.warehouse import Warehouse, empty_table
 from shelfline.streaming.runner import run_stream, watch_table
-from shelfline.streaming.sinks import AppendedTable, KeyedTable
+from shelfline.streaming.sinks import AppendedTable, KeyedTable, batch_tag
 
 __all__ = ["stream_crawl_files_to_landing", "stream_product_dimension"]
 
@@ -46,22 +50,18 @@ def stream_crawl_files_to_landing(
 ) -> DataFrame:
     """Land each arriving crawl file exactly once, and note its outcome in ``landed_files``."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    landing = AppendedTable(warehouse, LANDING_TABLE, TABLES[LANDING_TABLE])
+    landing = LandingTable(warehouse)
+    batches = AppendedTable(warehouse, LANDING_TABLE, TABLES[LANDING_TABLE])
     outcomes = AppendedTable(warehouse, FILE_REPORT, TABLES[FILE_REPORT])
 
     def land(files: DataFrame, batch_id: int) -> None:
-        with cached(parse_files(packed(files) if crawl_dir else files)) as parsed:
-            landing.append(landing_rows(parsed, last_listing_id(warehouse)), batch_id)
+        with cached(parse_files(files)) as parsed:
+            if not batches.has(batch_id):
+                landing.land(parsed, APPEND, batch_tag(batch_id))
             outcomes.append(file_outcomes(parsed), batch_id)
 
-    if crawl_dir:
-        # A stream never delivers a file of zero bytes, so these are noted at each start.
-        empty = read_zero_byte_files(spark, crawl_dir, SITE_FILES)
-        unnoted = empty.join(outcomes.read(), "file_name", "left_anti").drop("content")
-        warehouse.append(FILE_REPORT, unnoted.selectExpr("*", "0L AS records", "'empty' AS status"))
-    files = _arriving_files(warehouse, crawl_dir, files_per_batch)
-    run_stream(warehouse, "crawl_files_to_landing", files, land, every)
-    return landed_rows(warehouse)
+    _follow_files(warehouse, "crawl_files_to_landing", crawl_dir, land, files_per_batch, every)
+    return landing.rows_from_files()
 
 
 def stream_product_dimension(
@@ -85,37 +85,83 @@ def stream_product_dimension(
     sightings = AppendedTable(
         warehouse, "product_sightings", f"{seen_columns}, file_name string, position int"
     )
-    versions = KeyedTable(warehouse, "product_versions", no_versions.schema, _VERSION)
+    versions = KeyedTable(
+        warehouse, "product_versions", no_versions.schema, _VERSION, order="effective_end"
+    )
 
     def merge_arrivals(files: DataFrame, batch_id: int) -> None:
-        sightings.append(_sightings_in(packed(files) if crawl_dir else files), batch_id)
+        sightings.append(_sightings_in(files), batch_id)
         arrived = sightings.last_batch()
         earliest = arrived.agg(F.min("crawled_at").cast("string")).first()[0]
         if earliest is None or versions.has(batch_id):
             return
-        since, names = local_time(earliest), arrived.select("product_name").distinct()
-        recent = sightings.read().where(F.col("crawled_at") >= since)
+        since, names = f"TIMESTAMP_NTZ '{earliest}'", arrived.select("product_name").distinct()
+        recent = sightings.read().where(f"crawled_at >= {since}")
         of_these_names = salted_join(recent, names, ["product_name"], "left_semi")
         replayed = first_per_key(of_these_names, _MOMENT, _LOAD_ORDER)
-        affected = versions.read(names).where(F.coalesce("effective_end", since) >= since)
-        rebuilt = continue_history(affected.where(F.col("effective_start") < since), replayed)
+        affected = versions_from(versions, names, since) if batch_id else no_versions
+        rebuilt = continue_history(affected.where(f"effective_start < {since}"), replayed)
         versions.upsert(rebuilt, batch_id, superseding=affected)
 
-    files = _arriving_files(warehouse, crawl_dir, files_per_batch)
-    run_stream(warehouse, "product_versions", files, merge_arrivals, every)
+    _follow_files(warehouse, "product_versions", crawl_dir, merge_arrivals, files_per_batch, every)
     shown = ("sale_price_vnd", "source", "brand", "effective_start", "effective_end", "is_current")
     return versions.read().selectExpr(*_VERSION, *shown)
 
 
-def _arriving_files(
-    warehouse: Warehouse, crawl_dir: str | None, files_per_batch: int | None
-) -> DataFrame:
+def versions_from(versions: KeyedTable, names: DataFrame, since: str) -> DataFrame:
+    """The names' versions that had not ended by a time; the scan skips the history before it.
+
+    The scan also brings up earlier states of versions that have ended. Those are told by their
+    numbers, which lie below that of the last version to start before the time.
+    """
+    found = versions.read(names, scan=f"effective_end IS NULL OR effective_end >= {since}")
+    earlier = found.where(f"effective_start < {since}").groupBy("product_name")
+    in_force = earlier.agg(F.max("version_no").alias("in_force"))
+    bounded = salted_join(found, in_force, ["product_name"], "left")
+    return bounded.where("version_no >= coalesce(in_force, 0)").drop("in_force")
+
+
+def _follow_files(
+    warehouse: Warehouse,
+    name: str,
+    crawl_dir: str | None,
+    apply_batch: Callable[[DataFrame, int], None],
+    files_per_batch: int | None,
+    every: str | None,
+) -> None:
+    """Hand the arriving files to ``apply_batch`` with their contents."""
+    notes = Warehouse.of(warehouse.spark, str(warehouse.out_dir / "arrivals" / name))
+
+    def archived() -> DataFrame:
+        files = watch_table(warehouse.data_dir, "crawl_files", files_per_batch)
+        return files.where(name_matches("file_name", SITE_FILES))
+
+    def listed() -> DataFrame:
+        _note_new_files(notes, crawl_dir, files_per_batch)
+        return watch_table(notes.data_dir, "listed_files", files_per_batch and 1, missing_ok=True)
+
+    def read_and_apply(listing: DataFrame, batch_id: int) -> None:
+        apply_batch(read_listed_files(listing), batch_id)
+
     if crawl_dir:
-        return watch_crawl_folder(warehouse.spark, crawl_dir, SITE_FILES, files_per_batch)
-    archived = watch_table(warehouse, "crawl_files", files_per_batch)
-    return archived.where(name_matches("file_name", SITE_FILES))
+        run_stream(warehouse, name, listed, read_and_apply, every)
+    else:
+        run_stream(warehouse, name, archived, apply_batch, every)
+
+
+def _note_new_files(notes: Warehouse, crawl_dir: str, files_per_batch: int | None) -> None:
+    """With a limit, each file of the notes lists about that many crawl files of one period."""
+    listing = list_crawl_files(notes.spark, [crawl_dir], SITE_FILES)
+    noted = notes.read("listed_files", missing_ok=True)
+    unnoted, count = freeze_and_count(listing.join(noted, "file_name", "left_anti"))
+    if count and files_per_batch:
+        batches = ceil(count / files_per_batch)
+        unnoted = unnoted.repartitionByRange(batches, "modified_at", "file_name")
+    if count:
+        notes.append("listed_files", unnoted)
 
 
 def _sightings_in(files: DataFrame) -> DataFrame:
-    cleaned = clean_listings(landing_rows(parse_files(files))).where("rejection IS NULL")
+    landed = landing_rows(explode_records(parse_files(files)))
+    cleaned = clean_listings(landed).where("rejection IS NULL")
     return named(cleaned).selectExpr(*ATTRIBUTES, "crawled_at", *_LOAD_ORDER)

@@ -30,9 +30,13 @@ def stream_distinct_listings(
     that grows for ever, and merges a flood of copies before they are shuffled.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    landed = drop_junk_rows(watch_table(warehouse, LANDING_TABLE, files_per_batch))
-    listings = landed.select(day_of("created_at").alias("landing_day"), *LISTING_COLUMNS)
-    table = AppendedTable(warehouse, "distinct_listings", f"{listings.schema.toDDL()}, copy string")
+
+    def listings() -> DataFrame:
+        landed = drop_junk_rows(watch_table(warehouse.data_dir, LANDING_TABLE, files_per_batch))
+        return landed.select(day_of("created_at").alias("landing_day"), *LISTING_COLUMNS)
+
+    texts = ", ".join(f"{column} string" for column in (*LISTING_COLUMNS, "copy"))
+    table = AppendedTable(warehouse, "distinct_listings", f"landing_day date, {texts}")
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
         unseen = batch.distinct().withColumn("copy", exact_fingerprint(batch.columns))
@@ -58,16 +62,19 @@ def stream_hourly_crawl_quality(
     """Keep each retailer's hourly counts of listings, junk names and missing prices."""
     warehouse = Warehouse(spark, data_dir, out_dir)
     hour_start = F.expr("date(created_at)::timestamp_ntz + make_dt_interval(0, hour(created_at))")
-    counts = (
-        watch_table(warehouse, LANDING_TABLE, files_per_batch)
-        .groupBy(strip_to_null("source").alias("source"), hour_start.alias("hour_start"))
-        .agg(
-            F.count("*").alias("listings"),
-            F.count_if(is_junk_name("product_name")).alias("junk_names"),
-            F.expr("count_if(price IS NULL OR price NOT RLIKE '[0-9]') AS missing_prices"),
+
+    def counts() -> DataFrame:
+        return (
+            watch_table(warehouse.data_dir, LANDING_TABLE, files_per_batch)
+            .groupBy(strip_to_null("source").alias("source"), hour_start.alias("hour_start"))
+            .agg(
+                F.count("*").alias("listings"),
+                F.count_if(is_junk_name("product_name")).alias("junk_names"),
+                F.expr("count_if(price IS NULL OR price NOT RLIKE '[0-9]') AS missing_prices"),
+            )
         )
-    )
+
     name = "hourly_crawl_quality"
-    table = KeyedTable(warehouse, name, counts.schema, ["source", "hour_start"])
+    table = KeyedTable(warehouse, name, counts().schema, ["source", "hour_start"])
     run_stream(warehouse, name, counts, table.upsert, every)
     return table.read()

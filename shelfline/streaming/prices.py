@@ -22,16 +22,17 @@ def stream_latest_prices(
 ) -> DataFrame:
     """Keep each product's latest price at each retailer; a late row never replaces a newer one."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    offers = (
-        priced(watch_table(warehouse, STAGING_TABLE, files_per_batch))
-        .groupBy(*OFFER)
-        .agg(
-            F.expr(f"max_by(struct(row_id, sale_price_vnd, url, crawled_at), {RECENCY}) AS latest"),
-            F.min("crawled_at").alias("first_seen_at"),
+    latest = F.expr(f"max_by(struct(row_id, sale_price_vnd, url, crawled_at), {RECENCY}) AS latest")
+
+    def offers() -> DataFrame:
+        return (
+            priced(watch_table(warehouse.data_dir, STAGING_TABLE, files_per_batch))
+            .groupBy(*OFFER)
+            .agg(latest, F.min("crawled_at").alias("first_seen_at"))
+            .select(*OFFER, "latest.*", "first_seen_at")
         )
-        .select(*OFFER, "latest.*", "first_seen_at")
-    )
-    table = KeyedTable(warehouse, "latest_prices", offers.schema, OFFER)
+
+    table = KeyedTable(warehouse, "latest_prices", offers().schema, OFFER)
     run_stream(warehouse, "latest_prices", offers, table.upsert, every)
     return table.read()
 
@@ -52,13 +53,17 @@ def stream_price_drop_alerts(
     changes can reach, so a late row may raise an alert or withdraw one.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    closing = (
-        priced(watch_table(warehouse, STAGING_TABLE, files_per_batch))
-        .groupBy(*OFFER_DAY)
-        .agg(F.expr(f"max_by(sale_price_vnd, {RECENCY}) AS sale_price_vnd"))
-    )
-    prices = KeyedTable(warehouse, "daily_prices", closing.schema, OFFER_DAY)
-    alert_columns = f"{closing.schema.toDDL()}, recent_high {MONEY}"
+
+    def closing() -> DataFrame:
+        return (
+            priced(watch_table(warehouse.data_dir, STAGING_TABLE, files_per_batch))
+            .groupBy(*OFFER_DAY)
+            .agg(F.expr(f"max_by(sale_price_vnd, {RECENCY}) AS sale_price_vnd"))
+        )
+
+    price_columns = closing().schema.toDDL()
+    prices = KeyedTable(warehouse, "daily_prices", price_columns, OFFER_DAY, order="crawl_day")
+    alert_columns = f"{price_columns}, recent_high {MONEY}"
     alerts = KeyedTable(warehouse, "price_drop_alerts", alert_columns, OFFER_DAY)
 
     by_day = Window.partitionBy(*OFFER).orderBy(F.unix_date("crawl_day"))
@@ -67,11 +72,16 @@ def stream_price_drop_alerts(
 
     def update_alerts(changes: DataFrame, batch_id: int) -> None:
         prices.upsert(changes, batch_id)
-        changed = prices.written_by(batch_id).groupBy(*OFFER)
-        reach = changed.agg(F.min("crawl_day").alias("first"), F.max("crawl_day").alias("last"))
+        changed = prices.written_by(batch_id)
+        span = (F.min("crawl_day").alias("first"), F.max("crawl_day").alias("last"))
+        first, last = changed.agg(*span).first()
+        if first is None:
+            return
+        in_reach = f"crawl_day BETWEEN DATE '{first}' - {days} AND DATE '{last}' + {days}"
+        reach = changed.groupBy(*OFFER).agg(*span)
         # An offer has one row per day, so none is hot.
         judged = (
-            prices.read(matching=reach.select(*OFFER), hot={})
+            prices.read(matching=reach.select(*OFFER), hot={}, scan=in_reach)
             .join(reach, list(OFFER))
             .where(f"crawl_day BETWEEN first - {days} AND last + {days}")
             .withColumn("recent_high", recent_high)

@@ -1,50 +1,82 @@
 """Starting a stream over a table, and running it to a checkpoint."""
 
+import re
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shelfline.schema import TABLES
-from shelfline.sources.crawl_folder import arrival_options
+from shelfline.sources.storage import Location
 from shelfline.sources.warehouse import Warehouse
 
 _STATE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def watch_table(warehouse: Warehouse, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """``<name>.parquet`` as a stream. If it is a folder, files added to it are picked up."""
-    reader = warehouse.spark.readStream.options(**arrival_options(files_per_batch))
-    # A stream takes a folder or a pattern; the braces make a pattern that also fits a single file.
-    return reader.schema(TABLES[name]).parquet(f"{warehouse.data_dir}/{{{name}.parquet}}")
+def watch_table(
+    folder: Location, name: str, files_per_batch: int | None = None, missing_ok: bool = False
+) -> DataFrame:
+    """A table as a stream: ``<name>.parquet``, and the loads that jobs have completed by now.
+
+    A load that replaces the table arrives as new rows.
+    """
+    paths = Warehouse.of(folder.spark, str(folder)).paths(name)
+    if not paths and not missing_ok:
+        raise FileNotFoundError(f"no table {name} in {folder}")
+    parts = [path.removeprefix(f"{folder}/") for path in paths] or [f"{name}.parquet"]
+    return arrivals(folder.spark, name, files_per_batch).parquet(any_of(folder, parts))
+
+
+def arrivals(spark: SparkSession, table: str, files_per_batch: int | None) -> DataStreamReader:
+    """A reader of a table's files, however old; by default it would go back only a week."""
+    options = {"maxFileAge": "36500d"}
+    if files_per_batch:
+        options["maxFilesPerTrigger"] = files_per_batch
+    return spark.readStream.options(**options).schema(TABLES[table])
+
+
+def any_of(folder: Location, parts: list[str]) -> str:
+    """A pattern for some files or folders below one, since a stream takes only a single path."""
+    root, *choices = (re.sub(r"([\\*?\[\]{},])", r"\\\1", path) for path in (str(folder), *parts))
+    return f"{root}/{{{','.join(choices)}}}"
 
 
 def run_stream(
     warehouse: Warehouse,
     name: str,
-    stream: DataFrame,
+    stream: Callable[[], DataFrame],
     apply_batch: Callable[[DataFrame, int], None],
     every: str | None = None,
 ) -> None:
     """Hand each micro-batch of new or updated rows to ``apply_batch`` until none is left.
 
-    After a stop Spark repeats the last batch under the same number, so ``apply_batch`` must
-    recognise what it has already written.
+    With ``every`` this is done again and again, each time on a new ``stream()``, which sees the
+    loads completed meanwhile. After a stop Spark repeats the last batch under the same number, so
+    ``apply_batch`` must recognise what it has already written.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", str(warehouse.out_dir / "checkpoints" / name))
-        .trigger(**trigger)
-        .foreachBatch(apply_batch)
-    )
-    with _default_settings(warehouse.spark, _stream_settings(warehouse.spark)):
-        query = writer.start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+    spark = warehouse.spark
+    pause = every and spark.range(1).select(F.expr(f"INTERVAL {every}")).first()[0].total_seconds()
+    while True:
+        writer = (
+            stream()
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", str(warehouse.out_dir / "checkpoints" / name))
+            .trigger(availableNow=True)
+            .foreachBatch(apply_batch)
+        )
+        with _default_settings(spark, _stream_settings(spark)):
+            query = writer.start()
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
+        if not every:
+            return
+        time.sleep(pause)
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:

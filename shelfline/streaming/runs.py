@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.dates import seconds_between
 from shelfline.operators.runs import pair_events, plain_status
+from shelfline.sources.run_log import EVENT_FOLDER
+from shelfline.sources.storage import Location
 from shelfline.sources.warehouse import Warehouse
-from shelfline.streaming.runner import run_stream, watch_table
+from shelfline.streaming.runner import any_of, arrivals, run_stream, watch_table
 from shelfline.streaming.sinks import KeyedTable
 
 __all__ = ["stream_run_monitor"]
@@ -23,6 +25,7 @@ def stream_run_monitor(
 ) -> DataFrame:
     """Keep an alert for each run that failed, hangs, ran long or lacks a start.
 
+    The messages are those of the table ``etl_events`` and those that the jobs themselves log.
     An alert goes again when a later message resolves it.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
@@ -34,19 +37,29 @@ def stream_run_monitor(
         .when(seconds < 0, "clock_error")
         .when(seconds > slow_seconds, "slow")
     )
-    paired = pair_events(watch_table(warehouse, "etl_events", files_per_batch))
-    runs = paired.withColumn("alert", alert).selectExpr(
-        "etl_id",
-        "alert",
-        "start.batch_id",
-        "start.process_id",
-        "start.event_time AS start_time",
-        "finish.event_time AS end_time",
-    )
-    alerts = KeyedTable(warehouse, "run_alerts", runs.schema, ["etl_id"])
+
+    def runs() -> DataFrame:
+        paired = pair_events(_watch_events(warehouse.data_dir, files_per_batch))
+        return paired.withColumn("alert", alert).selectExpr(
+            "etl_id",
+            "alert",
+            "start.batch_id",
+            "start.process_id",
+            "start.event_time AS start_time",
+            "finish.event_time AS end_time",
+        )
+
+    alerts = KeyedTable(warehouse, "run_alerts", runs().schema, ["etl_id"])
 
     def update_alerts(changes: DataFrame, batch_id: int) -> None:
         alerts.upsert(changes, batch_id, delete=F.isnull("alert"))
 
     run_stream(warehouse, "run_alerts", runs, update_alerts, every)
     return alerts.read()
+
+
+def _watch_events(folder: Location, files_per_batch: int | None) -> DataFrame:
+    jobs_have_logged = (folder / EVENT_FOLDER).exists()
+    table = watch_table(folder, "etl_events", files_per_batch, missing_ok=jobs_have_logged)
+    logged = arrivals(folder.spark, "etl_events", files_per_batch)
+    return table.union(logged.json(any_of(folder, [EVENT_FOLDER]) + "/[0-9]*"))

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from shelfline.operators.picks import first_per_key
 from shelfline.operators.schemas import union_sources
 from shelfline.operators.skew import HotKeys, salted_join
-from shelfline.sources.warehouse import Warehouse, empty_table
+from shelfline.sources.warehouse import Warehouse, read_paths
 
 # A keyed table is rewritten as one load whenever it has come to consist of this many.
 COMPACT_AFTER = 16
@@ -26,12 +26,16 @@ class AppendedTable:
     def has(self, batch_id: int) -> bool:
         """Whether the batch was written before a stop. Only the last batch can come again."""
         last = self.output.newest_tagged_load()
-        return last is not None and last.tag == _tag(batch_id)
+        return last is not None and last.tag == batch_tag(batch_id)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a batch, unless they are there already."""
         if not self.has(batch_id):
-            self.warehouse.append(self.name, rows, _tag(batch_id))
+            self.warehouse.append(self.name, rows, batch_tag(batch_id))
+
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        """Make the rows, which take in a batch, the whole table."""
+        self.warehouse.replace(self.name, rows, batch_tag(batch_id))
 
     def last_batch(self) -> DataFrame:
         """The load that the last batch wrote."""
@@ -42,14 +46,14 @@ class AppendedTable:
         return self._read(self.output.current_paths())
 
     def _read(self, paths: Sequence[str]) -> DataFrame:
-        spark = self.warehouse.spark
-        if not paths:
-            return empty_table(spark, self.schema)
-        return spark.read.schema(self.schema).parquet(*paths)
+        return read_paths(self.warehouse.spark, self.schema, paths)
 
 
 class KeyedTable:
-    """A table with one row per key. Batches append their changes, and readers take the newest."""
+    """A table with one row per key. Batches append their changes, and readers take the newest.
+
+    Files are sorted by the column ``order``, so that a filter on it skips most of what they hold.
+    """
 
     def __init__(
         self,
@@ -57,11 +61,12 @@ class KeyedTable:
         name: str,
         schema: StructType | str,
         key: Sequence[str],
+        order: str | None = None,
         compact_after: int = COMPACT_AFTER,
     ):
         columns = schema if isinstance(schema, str) else schema.toDDL()
         self.changes = AppendedTable(warehouse, name, f"{columns}, _batch bigint, _gone boolean")
-        self.key, self.compact_after = key, compact_after
+        self.key, self.order, self.compact_after = key, order, compact_after
 
     @classmethod
     def stored(cls, warehouse: Warehouse, name: str) -> "KeyedTable":
@@ -98,23 +103,32 @@ class KeyedTable:
         batch = F.lit(batch_id).cast("bigint").alias("_batch", metadata={"key": list(self.key)})
         changes = changes.select("*", batch)
         if 0 < loads < self.compact_after:
-            self.changes.append(changes, batch_id)
+            self.changes.append(self._sorted(changes), batch_id)
         else:
             whole = self._live_rows(changes.unionByName(self.changes.read()), loads + 1)
-            self.changes.warehouse.replace(self.changes.name, whole, _tag(batch_id))
+            self.changes.replace(self._sorted(whole), batch_id)
 
     def written_by(self, batch_id: int) -> DataFrame:
         """The rows that the batch, which must be the last one, has stored."""
         rows = self.changes.last_batch().where(f"_batch = {batch_id} AND NOT _gone")
         return rows.drop("_batch", "_gone")
 
-    def read(self, matching: DataFrame | None = None, hot: HotKeys | None = None) -> DataFrame:
-        """The table, or only its rows that agree with a row of ``matching`` in some key columns."""
-        changes = self.changes.read()
+    def read(
+        self, matching: DataFrame | None = None, hot: HotKeys | None = None, scan: str = "true"
+    ) -> DataFrame:
+        """The table, or only its rows that agree with a row of ``matching`` in some key columns.
+
+        The filter ``scan`` reaches the files, before the newest row of each key is chosen. Unless
+        it tests only the key, it can therefore bring an older row of a key back.
+        """
+        changes = self.changes.read().where(scan)
         if matching is not None:
             changes = salted_join(changes, matching, matching.columns, "left_semi", hot)
         return self._live_rows(changes, self._loads()).drop("_batch", "_gone")
 
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self.order) if self.order else rows
+
     def _loads(self) -> int:
         return len(self.changes.output.current_loads())
 
@@ -123,5 +137,6 @@ class KeyedTable:
         return newest.where("NOT _gone")
 
 
-def _tag(batch_id: int) -> str:
+def batch_tag(batch_id: int) -> str:
+    """The tag of the load that a batch writes."""
     return f"batch{batch_id}"

@@ -2,7 +2,10 @@
 
 import os
 import random
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,11 +14,18 @@ from pyspark.sql import functions as F
 
 from shelfline.catalog import entry_points
 from shelfline.expected import expected_sql
+from shelfline.plans.landing import import_crawl_files
+from shelfline.plans.staging import stage_listings
+from shelfline.schema import TABLES, Stage
+from shelfline.sources.run_log import RunLog
 from shelfline.sources.warehouse import Warehouse
+from shelfline.streaming import runner
 from shelfline.streaming.files import stream_crawl_files_to_landing, stream_product_dimension
+from shelfline.streaming.prices import stream_latest_prices
+from shelfline.streaming.runs import stream_run_monitor
 from shelfline.streaming.sinks import KeyedTable
 from tests.expected import assert_matches_sql
-from tests.tables import as_arrow, crawl_text, day, read_rows, values, write_files
+from tests.tables import as_arrow, crawl_text, day, read_rows, sighting, values, write_files
 
 STREAMS = {
     "stream_crawl_files_to_landing": "crawl_files",
@@ -100,3 +110,73 @@ def test_a_keyed_table_is_compacted_without_changing(spark, out_dir):
     rows = KeyedTable.stored(warehouse, "squares").read()
     assert values(rows, "id", "batch") == [(0, 0), (2, 2), (3, 3), (4, 4), (5, 4)]
     assert len(list(Path(out_dir, "squares").iterdir())) == 5
+
+
+def test_streams_follow_the_completed_loads_of_the_jobs(spark, tmp_path, out_dir):
+    warehouse, tables = Warehouse.of(spark, out_dir), ("raw_listings", "stg_products")
+    for on, price in ((1, 100), (2, 50)):
+        files = write_files(tmp_path / "in", {f"a_{on}_0.json": crawl_text(A=price, B=7)}, day(on))
+        import_crawl_files(spark, out_dir, out_dir, crawl_dir=files)
+    stage_listings(spark, out_dir, out_dir)
+    for table in tables:
+        pq.write_table(warehouse.read(table).toArrow(), tmp_path / f"{table}.parquet")
+        unfinished = warehouse.read(table).withColumn("product_name", F.lit("Unfinished"))
+        unfinished.write.parquet(f"{out_dir}/{table}/00000009-append")
+
+    for name in (name for name, table in STREAMS.items() if table in tables):
+        result = entry_points()[name](spark, out_dir, out_dir).toArrow()
+        assert result.num_rows > 0
+        assert_matches_sql(result, expected_sql(name), tmp_path)
+
+    with pytest.raises(OSError), RunLog(warehouse).run(Stage.LOAD_DWH, "from", "to"):
+        raise OSError
+    assert values(stream_run_monitor(spark, out_dir), "process_id", "alert") == [(4, "failed")]
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_over_a_missing_table_fails(spark, tmp_path, name):
+    with pytest.raises(FileNotFoundError):
+        entry_points()[name](spark, str(tmp_path))
+
+
+def test_a_running_stream_sees_later_loads(spark, out_dir, monkeypatch):
+    warehouse, prices = Warehouse.of(spark, out_dir), [1, 2]
+
+    def stage_next(seconds: float = 120) -> None:
+        assert seconds == 120
+        price = prices.pop(0)
+        rows = as_arrow("stg_products", [sighting(1, "A", price, on=price)])
+        warehouse.replace("stg_products", spark.createDataFrame(rows, TABLES["stg_products"]))
+
+    stage_next()
+    monkeypatch.setattr(runner, "time", SimpleNamespace(sleep=stage_next))
+    with pytest.raises(IndexError):
+        stream_latest_prices(spark, out_dir, out_dir, every="2 minutes")
+    latest = KeyedTable.stored(warehouse, "latest_prices").read()
+    assert values(latest, "sale_price_vnd", "first_seen_at") == [(2, day(1))]
+
+
+@pytest.mark.parametrize(
+    ("name", "pushed"),
+    [
+        ("stream_product_dimension", "Or(IsNull(effective_end),GreaterThanOrEqual(effective_end"),
+        ("stream_price_drop_alerts", "GreaterThanOrEqual(crawl_day"),
+    ],
+)
+def test_a_batch_scans_only_recent_history(spark, awkward_dir, tmp_path, monkeypatch, name, pushed):
+    read, plans, table = KeyedTable.read, [], STREAMS[name]
+
+    def read_and_explain(*arguments, **options):
+        rows = read(*arguments, **options)
+        with redirect_stdout(StringIO()) as plan:
+            rows.explain("formatted")
+        plans.append(plan.getvalue())
+        return rows
+
+    arrivals, rows = tmp_path / f"{table}.parquet", read_rows(awkward_dir, table)
+    arrivals.mkdir()
+    for part in range(2):
+        pq.write_table(as_arrow(table, rows[part::2]), arrivals / f"{part}.parquet")
+    monkeypatch.setattr(KeyedTable, "read", read_and_explain)
+    entry_points()[name](spark, str(tmp_path), files_per_batch=1)
+    assert pushed in plans[-2]
