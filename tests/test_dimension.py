@@ -10,13 +10,16 @@ from shelfline.operators.calendar import build_calendar
 from shelfline.plans import dimension as jobs
 from shelfline.plans import warehouse_load
 from shelfline.plans.evolution import evolve_dimension_schema
+from shelfline.plans.product_catalog import upsert_product_catalog
+from shelfline.plans.repairs import repair_dimension_history, splice_late_versions
 from shelfline.plans.staging import stage_listings
 from shelfline.queries.history import audit_dimension_integrity
 from shelfline.queries.staging import compare_staging_with_dimension
 from shelfline.schema import VERSION_COLUMNS
+from shelfline.sources.daily_table import DailyTable
 from shelfline.sources.run_log import RunLog
 from shelfline.sources.warehouse import Warehouse
-from tests.tables import crawl_text, day, run, sighting, values, write_files, write_tables
+from tests.tables import crawl_text, day, run, sighting, values, version, write_files, write_tables
 
 
 @pytest.fixture
@@ -203,7 +206,7 @@ def test_warehouse_load_is_gated_contained_and_repeatable(spark, tmp_path, out_d
     assert values(Warehouse(spark, None, out_dir).read("dim_product"), "date_key") == [7679] * 2
 
 
-def test_reloading_a_day_of_prices_leaves_the_others(spark, tmp_path, out_dir):
+def test_reloading_a_day_of_prices_leaves_the_others(spark, tmp_path, out_dir, warehouse, capsys):
     def load(rows: list[dict], **options) -> list:
         data_dir = write_tables(tmp_path, stg_products=rows)
         history = warehouse_load.daily_price_history(spark, data_dir, out_dir, **options)
@@ -212,3 +215,44 @@ def test_reloading_a_day_of_prices_leaves_the_others(spark, tmp_path, out_dir):
     assert load([sighting(n, "A", 10, on=n) for n in (1, 2, 3)]) == [(1, 10), (2, 10), (3, 10)]
     corrected = [sighting(n, "B", 20, on=n) for n in (1, 2)]
     assert load(corrected, days=["2025-11-02", "2025-11-03"]) == [(1, 10), (2, 20)]
+
+    DailyTable(warehouse, "price_history").read().where("crawl_day = DATE '2025-11-02'").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "PartitionFilters: [isnotnull(crawl_day" in plan
+
+
+def test_a_merge_writes_no_history_that_had_expired(spark, tmp_path, out_dir, warehouse):
+    history = [version(n, "A", n, n, n + 1) for n in range(1, 6)]
+    history += [version(6, "A", 6, 6), version(7, "B", 1, 1)]
+    for on, written in ((7, [6, 7, 8]), (8, [7, 8, 9])):
+        data_dir = write_tables(tmp_path, dim_product=history, stg_products=batch(on, A=on))
+        jobs.merge_product_versions(spark, data_dir, out_dir)
+        newest = spark.read.parquet(warehouse.output("dim_product").current_paths()[-1])
+        assert values(newest, "product_id") == written
+    dimension = Warehouse(spark, data_dir, out_dir).read("dim_product")
+    assert values(dimension, "product_id", "is_current") == [(n, n in (7, 9)) for n in range(1, 10)]
+
+
+def test_repairs_satisfy_the_audit_and_need_no_second_run(spark, awkward_dir, out_dir):
+    folders = (spark, awkward_dir, out_dir)
+    assert not repair_dimension_history(*folders).where("is_repaired").isEmpty()
+    assert not splice_late_versions(*folders).where("row_id IS NOT NULL").isEmpty()
+    assert audit_dimension_integrity(spark, out_dir).isEmpty()
+    assert repair_dimension_history(*folders).where("is_repaired").isEmpty()
+    assert splice_late_versions(*folders).where("row_id IS NOT NULL").isEmpty()
+
+
+def test_the_catalogue_is_stored_without_counts_and_logs_them(spark, tmp_path, out_dir, warehouse):
+    data_dir = write_tables(tmp_path, stg_products=[sighting(n, "A", n) for n in range(3)])
+    for _ in range(2):
+        upsert_product_catalog(spark, data_dir, out_dir)
+        stored = warehouse.read("product_catalog")
+        assert stored.columns[-1] == "crawled_at" and values(stored, "sale_price_vnd") == [2]
+    logged = values(RunLog(warehouse).all_runs(), "records_inserted", "records_updated")
+    assert logged == [(0, 3), (1, 2)]
+
+
+def test_one_crawl_date_for_a_whole_insert_only_load(spark, tmp_path):
+    data_dir = write_tables(tmp_path, raw_listings=[landed(1, "A", crawl_date="never")])
+    loaded = jobs.load_insert_only_dimension(spark, data_dir, crawl_date="21/11/2025")
+    assert values(loaded, "crawled_at", "date_key") == [(day(21), 7630)]

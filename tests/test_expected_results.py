@@ -21,8 +21,11 @@ SIZE_AWARE = [
     "load_logged_batches",
     "merge_product_versions",
     "price_outliers",
+    "repair_dimension_history",
+    "replay_loaded_batches",
     "report_products_by_brand",
     "resolve_product_identities",
+    "splice_late_versions",
     "stream_product_dimension",
     "version_at_crawl_time",
     "version_attribute_changes",
