@@ -5,15 +5,17 @@ import inspect
 import json
 import logging
 import typing
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from shelfline.catalog import entry_points
 from shelfline.session import build_session
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the named entry point and print the start of its result."""
-    options = vars(_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, functions: Mapping[str, Callable] | None = None
+) -> None:
+    """Run the named function, by default of the warehouse, and print the start of its result."""
+    options = vars(_parser(functions or entry_points()).parse_args(arguments))
     run, rows = options.pop("entry_point"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfline").setLevel(logging.INFO)
@@ -22,10 +24,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(rows, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(functions: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("shelfline", description="Run a job or show a report.")
     commands = parser.add_subparsers(required=True, metavar="NAME")
-    for name, function in entry_points().items():
+    for name, function in functions.items():
         about = inspect.getdoc(function).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(entry_point=function)
