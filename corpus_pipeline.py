@@ -14,8 +14,12 @@ from shelfline.sources.scratch import freeze
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts in no learned language, among them null, empty and letterless ones."""
-    return keep_identified(docs, presets.language_model(docs))
+    """Drop the texts in no learned language, among them null, empty and letterless ones.
+
+    If no row has a ``lang`` to learn from, only those without a letter can be rejected.
+    """
+    model = presets.language_model(docs)
+    return keep_identified(docs, model) if model.languages else docs.where(r"text RLIKE '\\p{L}'")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
