@@ -31,13 +31,14 @@ def map_texts(
 ) -> Column:
     """A column with one value per text, from a function of :func:`text_slices`.
 
-    The column is declared nondeterministic only so that a filter on it does not compute it twice.
+    Bytes that are not UTF-8 count as U+FFFD. The column is declared nondeterministic only so that
+    a filter on it does not compute it twice.
     """
 
     def over_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(part) for part in text_slices(texts, slice_bytes)])
 
-    return F.arrow_udf(over_slices, result_type).asNondeterministic()(text)
+    return F.arrow_udf(over_slices, result_type).asNondeterministic()(F.make_valid_utf8(text))
 
 
 def whole_groups(

@@ -64,7 +64,9 @@ def train_language_model(docs: DataFrame, sample_per_language: int = 10_000) ->
     language = F.array_position(F.lit(list(sizes)).cast("array<string>"), F.col("lang")) - 1
     size = F.get(long_array(sizes.values()), language.cast("int"))
     draw = F.pmod(F.xxhash64("doc_id", "text"), size)
-    sample = labelled.where(draw < sample_per_language).select(language.alias("language"), "text")
+    sample = labelled.where(draw < sample_per_language).select(
+        language.alias("language"), F.make_valid_utf8("text").alias("text")
+    )
     alphabet = unicode_alphabet()
     partial_counts = sample.mapInArrow(
         lambda batches: _count_features(batches, alphabet), "language long, feature long, n double"

@@ -9,7 +9,7 @@ from shelfline.llm.packing import pack_batches
 from shelfline.llm.tokenizing import token_count, tokenizer_file
 from shelfline.llm.toxicity import ToxicityModel, train_toxicity_model
 from shelfline.operators.layout import spread
-from shelfline.sources.warehouse import read_table
+from shelfline.sources.warehouse import Warehouse, read_table
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
@@ -36,9 +36,11 @@ def language_model(docs: DataFrame) -> LanguageModel:
 
 
 def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
-    """A model of the documents, anchored by the folder's ``labels`` table."""
-    labels = read_table(docs.sparkSession, data_dir, "labels")
-    return train_toxicity_model(docs, labels.where(~held_out_for_toxicity()))
+    """A model of the documents, anchored by the folder's ``labels`` table if it has one."""
+    tables = Warehouse.of(docs.sparkSession, data_dir)
+    if not tables.exists("labels"):
+        return train_toxicity_model(docs)
+    return train_toxicity_model(docs, tables.read("labels").where(~held_out_for_toxicity()))
 
 
 def standard_mix(docs: DataFrame) -> Mix:

@@ -18,7 +18,6 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +28,7 @@ from shelfline.llm.prefix_sums import with_prefix_sums
 from shelfline.llm.tokenizing import ENCODING_SLICE_BYTES, Encoder, shared_encoder
 from shelfline.sources.scratch import freeze
 from shelfline.sources.storage import Location
+from shelfline.sources.task_files import file_system
 
 _PART = "part int, name string, id_type string, documents long, null_ids long, tokens long"
 _IDS_PER_BATCH = 1 << 20
@@ -62,7 +62,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         yield pa.RecordBatch.from_pylist([listed | counts])
 
     order = ["doc_id", F.xxhash64("text")]
-    narrow = docs.select(F.col("doc_id").cast("long"), "text")
+    narrow = docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text")
     ordered = narrow.repartitionByRange(*order).sortWithinPartitions(*order)
     parts = freeze(ordered.mapInArrow(write_part, _PART), as_table=True)
     manifest = with_prefix_sums(
@@ -90,16 +90,10 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
     return one_each.mapInArrow(read_parts, f"doc_id long, start long, n_tokens long, ids {ids}")
 
 
-def _file_system(address: str) -> tuple[fs.FileSystem, str]:
-    if address.startswith("file:"):
-        return fs.LocalFileSystem(use_mmap=True), address.removeprefix("file:")
-    return fs.FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
-
-
 def _write_files(
     batches: Iterable[pa.RecordBatch], stem: str, encoder: Encoder, id_type: str, end_id: int
 ) -> dict[str, int]:
-    system, path = _file_system(stem)
+    system, path = file_system(stem)
     documents = null_ids = tokens = 0
     with (
         system.open_output_stream(f"{path}.tokens") as token_file,
@@ -122,7 +116,7 @@ def _write_files(
 
 def _read_files(stem: str, part: dict, as_column: Callable) -> Iterator[pa.RecordBatch]:
     """Files on a mounted disk are mapped into memory; those in a store are read range by range."""
-    system, path = _file_system(stem)
+    system, path = file_system(stem)
     id_bytes = np.dtype(part["id_type"]).itemsize
     with (
         system.open_input_file(f"{path}.tokens") as token_file,

@@ -142,4 +142,4 @@ def _training_sample(docs: DataFrame, labels: DataFrame | None, rows: int) -> Da
     sample = docs.select("doc_id", "text").join(chosen, "doc_id")
     hashed = sample.withColumn("family", map_texts("text", min_hashes, "long"))
     thinned = first_per_key(hashed, ["family", "label"], ["doc_id", "text"])
-    return freeze(thinned.select("text", "label"), as_table=True)
+    return freeze(thinned.selectExpr("make_valid_utf8(text) AS text", "label"), as_table=True)
