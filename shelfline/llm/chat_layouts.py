@@ -10,7 +10,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _FINGERPRINT_DIGITS = 16
@@ -145,21 +145,27 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = DEFAULT_LAYO
 def records_from_rows(rows: DataFrame, turns_per_record: int = 256) -> DataFrame:
     """From a row per turn (conv_id, turn, role, text) to ``record``s in the messages layout.
 
-    A conversation is cut by turn number into records numbered by ``part``, so that one of any
-    length is spread over tasks. A null turn comes last, ties go by role and then text, repeated
-    rows stay, and null ids make one conversation. Null roles and texts become empty.
+    A conversation is cut into records that ``part`` puts in order: by turn number, which spreads
+    it over tasks, and again wherever a record would get more than ``turns_per_record`` turns. A
+    null turn comes last, ties go by role and then text, repeated rows stay, and null ids make one
+    conversation. Null roles and texts become empty.
     """
-    last = (1 << 63) - 1
     numbered = rows.selectExpr(
         "conv_id",
-        f"coalesce(turn, {last}) AS turn",
+        f"coalesce(turn, {(1 << 63) - 1}) AS turn",
         "coalesce(role, '') AS role",
         "coalesce(text, '') AS content",
+    ).withColumn("block", F.expr(f"turn div {turns_per_record}"))
+    in_block = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "content")
+    placed = numbered.withColumn("place", F.row_number().over(in_block) - 1)
+
+    gathered = F.sort_array(F.collect_list(F.struct("place", "role", "content")))
+    messages = F.transform(gathered, lambda message: message.dropFields("place"))
+    piece = F.expr(f"place div {turns_per_record}").alias("piece")
+    records = placed.groupBy("conv_id", "block", piece).agg(
+        F.to_json(F.struct(messages.alias("messages"))).alias("record")
     )
-    gathered = F.sort_array(F.collect_list(F.struct("turn", "role", "content")))
-    messages = F.transform(gathered, lambda message: message.dropFields("turn"))
-    parts = numbered.groupBy("conv_id", F.expr(f"turn div {turns_per_record}").alias("part"))
-    return parts.agg(F.to_json(F.struct(messages.alias("messages"))).alias("record"))
+    return records.select("conv_id", F.struct("block", "piece").alias("part"), "record")
 
 
 def _turn(role: Column, text: Column) -> Column:

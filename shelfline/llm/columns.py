@@ -2,9 +2,11 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_COPIES_AT_ONCE = 1 << 16
+
 
 def word_count(text: Column | str) -> Column:
     """The number of runs of characters other than ASCII white space; 0 for null."""
@@ -20,3 +22,12 @@ def is_finite_vector(vector: Column | str) -> Column:
 def long_array(numbers: Iterable[int]) -> Column:
     """A constant array, sent to the JVM in one call however long it is."""
     return F.from_json(F.lit(f"[{','.join(map(str, numbers))}]"), "array<long>")
+
+
+def number_copies(rows: DataFrame) -> DataFrame:
+    """Tell equal rows apart by a ``copy`` number from 0. Only their count is shuffled."""
+    step = _COPIES_AT_ONCE
+    counted = rows.groupBy(rows.columns).count()
+    runs = counted.selectExpr("*", f"explode(sequence(0, count - 1, {step})) AS first_copy")
+    copies = f"explode(sequence(first_copy, least(first_copy + {step}, count) - 1)) AS copy"
+    return runs.selectExpr(*rows.columns, copies)

@@ -5,8 +5,8 @@ time is the size of its queue up to and including it, divided by its source's ta
 that time interleaves the sources in their target proportions, and the mix ends at the budget.
 
 Null is a source of its own, and a null text has size 0. A source without weight or without size
-gives nothing. Rows that agree in id, source and text, null ids included, are queued together and
-so are taken equally often. Documents are taken whole, however long. Ties go by a seeded hash.
+gives nothing. Rows that agree in id, source and text, null ids included, are each queued on their
+own. Documents are taken whole, however long. Ties go by a seeded hash.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,9 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.columns import long_array, word_count
+from shelfline.llm.columns import long_array, number_copies, word_count
 from shelfline.llm.prefix_sums import with_prefix_sums
 from shelfline.operators.layout import broadcast_if_within
+from shelfline.operators.picks import first_per_key
+from shelfline.operators.skew import hot_keys, salted_join
 from shelfline.sources.scratch import freeze
 
 Weights = Mapping[str | None, int] | Sequence[int]
@@ -32,16 +34,22 @@ class Mix:
     schedule: DataFrame
 
     def documents(self, position: str | None = None) -> DataFrame:
-        """The input rows, once per time taken; ``position`` names a column for their order."""
+        """The input rows, once per time taken; ``position`` names a column for their order.
+
+        Of rows that agree in id, source and text, one stands for all.
+        """
         rows = self.docs.select(_entry().alias("entry"), F.struct("*").alias("row"))
+        distinct = first_per_key(rows, ["entry"], [F.xxhash64(F.col("row").cast("string"))])
         row = F.col("row").withField(position, F.col("mix_position")) if position else F.col("row")
-        return rows.join(self.schedule, "entry").select(row.alias("row")).select("row.*")
+        repeated = hot_keys(self.entries, ["entry"])
+        taken = salted_join(self.schedule, distinct, ["entry"], hot=repeated)
+        return taken.select(row.alias("row")).select("row.*")
 
     def accounts(self) -> DataFrame:
         """Per input row: its ``size``, its source's size and ``target``, and what was ``taken``."""
-        copies = self.schedule.groupBy("entry").agg(F.count("*").alias("copies"))
-        counted = self.entries.join(copies, "entry", "left").fillna(0, ["copies"])
-        return counted.withColumn("row", F.explode(F.sequence(F.lit(1), "rows"))).selectExpr(
+        copies = self.schedule.groupBy("entry", "copy").agg(F.count("*").alias("copies"))
+        counted = self.entries.join(copies, ["entry", "copy"], "left").fillna(0, ["copies"])
+        return counted.selectExpr(
             "entry.doc_id",
             "size",
             "source_size",
@@ -76,16 +84,16 @@ def mix_sources(
     sized = docs.select(
         _entry().alias("entry"), "source", F.zeroifnull(size_of("text")).alias("size")
     )
-    entries = freeze(sized.groupBy(sized.columns).agg(F.count("*").alias("rows")), as_table=True)
+    entries = freeze(number_copies(sized), as_table=True)
     sources, budget = _source_targets(entries, weights, budget_share, max_epochs)
     entries = entries.join(sources, F.col("source").eqNullSafe(F.col("name"))).drop("name")
 
     timed = freeze(_with_finish_times(entries, max_epochs, seed), as_table=True)
     served = with_prefix_sums(
-        timed, ["finish_time", "draw", "entry"], spent=F.col("cost"), mix_position=F.lit(1)
+        timed, ["finish_time", "draw", "entry"], spent=F.col("size"), mix_position=F.lit(1)
     )
-    schedule = served.where(F.col("spent") + F.col("cost") <= budget)
-    return Mix(docs, entries, schedule.select("entry", "epoch", "finish_time", "mix_position"))
+    schedule = served.where(F.col("spent") + F.col("size") <= budget)
+    return Mix(docs, entries, schedule.drop("draw", "spent"))
 
 
 def _entry() -> Column:
@@ -109,7 +117,7 @@ def _source_targets(
     and the level is the highest that the rest reach when some first ones give all they have.
     """
     sizes = entries.groupBy(F.col("source").alias("name")).agg(
-        F.sum(F.col("size") * F.col("rows")).alias("source_size")
+        F.sum("size").alias("source_size")
     )
     placed = with_prefix_sums(
         sizes, [F.asc_nulls_last("name")], place=F.lit(1), size_before=F.col("source_size")
@@ -138,13 +146,11 @@ def _source_targets(
 def _with_finish_times(entries: DataFrame, max_epochs: int, seed: int) -> DataFrame:
     """One row per entry and epoch. All queues are laid end to end and summed as one sequence."""
     epochs = entries.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-    drawn = epochs.withColumns(
-        {"draw": F.xxhash64(F.lit(seed), "epoch", "entry"), "cost": F.col("size") * F.col("rows")}
-    )
+    drawn = epochs.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "entry", "copy"))
     queued = with_prefix_sums(
-        drawn, [F.asc_nulls_last("source"), "epoch", "draw", "entry"], ahead=F.col("cost")
+        drawn, [F.asc_nulls_last("source"), "epoch", "draw", "entry"], ahead=F.col("size")
     )
-    sent = F.col("ahead") - max_epochs * F.col("size_before") + F.col("cost")
+    sent = F.col("ahead") - max_epochs * F.col("size_before") + F.col("size")
     return queued.where("target > 0").select(
-        "entry", "epoch", "draw", "cost", (sent / F.col("target")).alias("finish_time")
+        "entry", "copy", "epoch", "draw", "size", (sent / F.col("target")).alias("finish_time")
     )

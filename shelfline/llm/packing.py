@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import as_column
-from shelfline.llm.columns import long_array
+from shelfline.llm.columns import long_array, number_copies
 from shelfline.llm.prefix_sums import with_prefix_sums
 from shelfline.sources.scratch import freeze
 
@@ -117,9 +117,7 @@ def _add_bucket(
 def _sequences(docs: DataFrame, length: Column, max_length: int, seed: int) -> DataFrame:
     """Each copy of a repeated document gets a draw of its own, so that they part in the shuffle."""
     measured = docs.select("doc_id", F.greatest(length.cast("long"), F.lit(0)).alias("length"))
-    copies = measured.groupBy("doc_id", "length").agg(
-        F.explode(F.sequence(F.lit(1), F.count("*"))).alias("copy")
-    )
+    copies = number_copies(measured)
     starts = f"explode(sequence(0L, greatest(length - 1, 0), {max_length})) AS start"
     return copies.selectExpr("*", starts).selectExpr(
         "doc_id",

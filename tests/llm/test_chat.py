@@ -50,7 +50,7 @@ def test_every_layout_gives_canonical_turns(spark):
     posts = [{"author": {"role": role}, "body": {"text": text}} for role, text in EXCHANGE]
     cases = [
         ({"id": {"x": 1}, "prompt": "Q", "messages": messages(EXCHANGE)}, "messages", EXCHANGE),
-        ({"messages": messages([(None, 5), ("tool", None)])}, "messages", [("", "5"), ("tool", "")]),
+        ({"messages": messages([(None, 5), ("fn", None)])}, "messages", [("", "5"), ("fn", "")]),
         (
             {"conversations": messages([("human", "Q"), ("gpt", "A")], "from", "value")},
             "speakers",
@@ -69,7 +69,7 @@ def test_every_layout_gives_canonical_turns(spark):
     ]
     unknown = [None, "", "{cut", "[]", "7", {}, {"prompt": "Q"}, {"messages": []}, {"messages": 1}]
     cases += [(content, None, None) for content in unknown]
-    found = canonical_turns(records(spark, [case[0] for case in cases])).orderBy("conv_id").collect()
+    found = canonical_turns(records(spark, [c[0] for c in cases])).orderBy("conv_id").collect()
     assert [(row.layout, row.turns) for row in found] == [case[1:] for case in cases]
     assert found[1].fingerprint == fingerprint_of(["messages[].role", "messages[].content"])
 
@@ -124,13 +124,13 @@ def test_odd_rows_and_a_conversation_of_many_parts(spark, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
     long_talk = [(("user", "assistant")[turn % 2], f"turn {turn}") for turn in range(3000)]
     rows = [(1, turn - 700, *said) for turn, said in enumerate(long_talk)]
-    rows += [(2, None, "user", "last"), (2, 1, "user", "b"), (2, 1, "user", "a"), (2, 0, None, None)]
-    rows += [(None, 0, "assistant", "twice")] * 2
+    rows += [(2, None, "user", "last"), (2, 1, "user", "b"), (2, 1, "user", "a")]
+    rows += [(2, 0, None, None)] + [(None, None, "assistant", "again")] * 600
     chats = format_chats(records_from_rows(with_clashing_columns(table(spark, ROWS, rows))))
-    assert chats.agg(F.max(F.size("turns"))).first()[0] < 512
+    assert chats.agg(F.max(F.size("turns"))).first()[0] == 256
     digests = conversation_digests(chats)
     assert values(digests, *digests.columns[:5]) == [
-        digests_of(None, [("assistant", "twice")] * 2),
+        digests_of(None, [("assistant", "again")] * 600),
         digests_of(1, long_talk),
         digests_of(2, [("", ""), ("user", "a"), ("user", "b"), ("user", "last")]),
     ]

@@ -90,6 +90,13 @@ def test_odd_rows(spark):
     assert values(mix.documents(), "doc_id") == [None, None, 1, 1, 1, 1, 2, 2, 4, 4]
 
 
+def test_a_flood_of_one_row_is_taken_only_up_to_its_target(spark):
+    flood = spark.range(70_000).selectExpr("1L AS doc_id", "'w' AS text", "'s' AS source")
+    mix = mix_sources(flood, [1], budget_share=0.5)
+    assert values(mix.accounts().groupBy("taken").count(), "count") == [35_000, 35_000]
+    assert mix.documents().count() == 35_000
+
+
 def test_an_empty_table_and_bad_weights(spark):
     assert mix_sources(documents(spark, []), {None: 1}).accounts().count() == 0
     with pytest.raises(ValueError, match="whole numbers"):

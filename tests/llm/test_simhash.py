@@ -51,11 +51,11 @@ def crowded_fingerprints() -> np.ndarray:
     return np.array(sorted(set(found)), np.uint64)
 
 
-@pytest.mark.parametrize("pivots", [1, 32])
-def test_the_pivot_table_loses_no_pair(pivots):
+@pytest.mark.parametrize("count", [1, 32])
+def test_the_pivot_table_loses_no_pair(count):
     fingerprints = crowded_fingerprints()
-    references = np.random.default_rng(0).integers(0, 1 << 64, pivots, np.uint64)
-    steps = close_pairs(fingerprints, np.array([0, len(fingerprints)]), references, 3)
+    pivots = np.random.default_rng(0).integers(0, 1 << 64, count, np.uint64)
+    steps = close_pairs(fingerprints, np.array([0, len(fingerprints)]), pivots, 3)
     found = sorted(sorted(pair) for left, right in steps for pair in zip(left, right))
     assert found == all_close_pairs(fingerprints)
 

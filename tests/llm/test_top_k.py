@@ -50,10 +50,11 @@ def test_blocks_and_buckets_give_the_exact_answer(spark, as_if_large, dimensions
 
 
 def test_odd_rows(spark):
-    usable = [(1, [0, 0]), (2, []), (3, [-5]), (4, [1, 2, 3]), (5, [2**31 + 1, 1]), (6, [2**31 + 3])]
+    usable = list(enumerate([[0, 0], [], [-5], [1, 2, 3], [2**31 + 1, 1], [2**31 + 3]], 1))
     rows = [*usable, *usable, (7, None), (8, [1, None]), (None, [9, 9])]
     vectors = with_clashing_columns(table(spark, VECTORS, rows))
-    assert values(top_inner_products(vectors, vectors, 9), *RESULT) == brute_force(usable, usable, 9)
+    found = top_inner_products(vectors, vectors, 9)
+    assert values(found, *RESULT) == brute_force(usable, usable, 9)
 
     huge, nothing = table(spark, VECTORS, [(1, [2**62, 2**62])]), table(spark, VECTORS, [])
     assert top_inner_products(huge, huge, 1, skip_own_id=False).first().score == 2**63 - 1
