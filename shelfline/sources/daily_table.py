@@ -34,8 +34,10 @@ class DailyTable:
             for name in load.folder.names()
             if name.startswith(f"{self.day_column}=")
         }
+        nothing = empty_table(self.spark, self.schema)
         if not newest:
-            return empty_table(self.spark, self.schema)
+            return nothing
         # Spark would otherwise object that the days lie below different folders.
         options = {"basePath": str(self.output.root), "ignoreInvalidPartitionPaths": True}
-        return self.spark.read.schema(self.schema).options(**options).parquet(*newest.values())
+        days = self.spark.read.schema(self.schema).options(**options).parquet(*newest.values())
+        return days.select(nothing.columns)
