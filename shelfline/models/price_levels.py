@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfline.operators.quantiles import medians
 from shelfline.operators.sightings import OFFER, named
+from shelfline.operators.skew import hot_keys, salted_join
 from shelfline.schema import STAGING_TABLE
 from shelfline.sources.scratch import freeze
 from shelfline.sources.warehouse import read_table
@@ -85,10 +86,15 @@ def _effects_from_overlaps(
 def _effects_by_joins(offers: DataFrame, retailers: DataFrame, sweeps: int) -> DataFrame:
     """Each sweep as two joins, for any number of retailers."""
     effects = retailers.withColumn("effect", F.lit(0.0))
+    hot = {key: hot_keys(offers, [key]) for key in OFFER}
+
+    def offers_with(lookup: DataFrame, key: str) -> DataFrame:
+        return salted_join(offers, lookup, [key], hot=hot[key])
+
     for _ in range(sweeps):
-        by_product = offers.join(effects, "source").groupBy("product_name")
+        by_product = offers_with(effects, "source").groupBy("product_name")
         levels = by_product.agg(F.expr("avg(log_price - effect) AS level"))
-        by_retailer = offers.join(levels, "product_name").groupBy("source")
+        by_retailer = offers_with(levels, "product_name").groupBy("source")
         effect = F.expr("avg(log_price - level) AS effect")
         effects = freeze(by_retailer.agg(F.count("*").alias("offers"), effect), as_table=True)
     return effects

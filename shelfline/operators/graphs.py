@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators.counting import freeze_and_count
-from shelfline.operators.skew import hot_keys, salted_join
+from shelfline.operators.skew import hot_keys, many_to_many_join, salted_join
 from shelfline.sources.scratch import freeze
 
 
@@ -38,17 +38,15 @@ def shortest_paths(steps: DataFrame, graph: str) -> DataFrame:
     """All ``(upstream, downstream, hops)`` that directed steps connect within each ``graph``.
 
     Each pass doubles the reach: a shortest path longer than ``reach`` starts with a shortest path
-    of exactly that length, and goes on with one that is already known. Either side of that join
-    can be skewed, which adaptive execution splits because both come straight from storage.
+    of exactly that length, and goes on with one that is already known.
     """
     direct = steps.select(graph, "upstream", "downstream", F.lit(1).alias("hops"))
     paths, extendable = freeze_and_count(direct.where("upstream != downstream").distinct())
     reach = 1
     while extendable:
+        heads = paths.where(f"hops = {reach}").selectExpr(graph, "upstream", "downstream AS via")
         longer = (
-            paths.where(f"hops = {reach}")
-            .selectExpr(graph, "upstream", "downstream AS via")
-            .join(paths.withColumnRenamed("upstream", "via"), [graph, "via"])
+            many_to_many_join(heads, paths.withColumnRenamed("upstream", "via"), [graph, "via"])
             .where("upstream != downstream")
             .selectExpr(graph, "upstream", "downstream", f"hops + {reach} AS hops")
         )

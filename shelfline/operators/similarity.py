@@ -13,6 +13,7 @@ from math import ceil, comb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.operators.skew import many_to_many_join
 from shelfline.sources.scratch import freeze
 
 # Only this many of the commonest words are ranked; any order of the rest is just as exact.
@@ -45,10 +46,10 @@ def similar_sets(word_sets: DataFrame, threshold: Fraction) -> DataFrame:
     sizes = "(size(words_a) + size(words_b))"
     top, bottom = threshold.as_integer_ratio()
     in_order = "struct(size(words_a), words_a) < struct(size(words_b), words_b)"
+    # Spark's size estimate overlooks the many keys per set, so it must not broadcast these.
+    partners = _keyed(larger, threshold, "words_b").hint("merge")
     return (
-        _keyed(smaller, with_larger, "words_a")
-        # Spark's size estimate overlooks the many keys per set, so it must not broadcast these.
-        .join(_keyed(larger, threshold, "words_b").hint("merge"), "key")
+        many_to_many_join(_keyed(smaller, with_larger, "words_a"), partners, ["key"])
         .where(f"{in_order} AND {top + bottom} * {shared} >= {top} * {sizes}")
         .drop("key")
         .distinct()

@@ -25,7 +25,7 @@ def hot_keys(rows: DataFrame, key: Sequence[Column | str], row_count: float = in
 
     The pass is spared if the caller knows a ``row_count`` too low for any key to be hot.
     """
-    most_rows = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+    most_rows = _group_rows(rows)
     if row_count <= most_rows:
         return {}
     sizes = rows.groupBy(F.xxhash64(*key)).count().where(f"count > {most_rows}")
@@ -49,9 +49,43 @@ def salted_join(
     hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return rows.join(lookup, list(key), how)
+    salted, copied = _salt(rows, lookup, key, hot)
+    return salted.join(copied, [*key, "_salt"], how).drop("_salt")
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner join that splits the keys which give many rows, even if from few on either side.
+
+    Adaptive execution sees only what goes into a join. Both sides are read twice.
+    """
+    most_rows = _group_rows(left)
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key_hash = F.xxhash64(*key).alias("key_hash")
+    sides = left.select(key_hash, F.lit(True).alias("is_left")).union(
+        right.select(key_hash, F.lit(False))
+    )
+    sizes = sides.groupBy("key_hash").agg(F.expr("count_if(is_left) * count_if(NOT is_left) AS n"))
+    largest = sizes.where(f"n > {most_rows}").orderBy(F.desc("n")).take(_MOST_HOT_KEYS)
+    hot = {hashed: min(ceil(pairs / most_rows), partitions) for hashed, pairs in largest}
+    if not hot:
+        return left.join(right, list(key))
+    # With a fixed number of tasks, Spark does not merge the small inputs into one again.
+    salted, copied = (
+        side.repartition(partitions, *key, "_salt") for side in _salt(left, right, key, hot)
+    )
+    return salted.join(copied, [*key, "_salt"]).drop("_salt")
+
+
+def _group_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+
+
+def _salt(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], hot: HotKeys
+) -> tuple[DataFrame, DataFrame]:
     tasks = F.expr(f"map({', '.join(f'{key_hash}L, {count}' for key_hash, count in hot.items())})")
     key_hash = F.xxhash64(*key)
     copies = F.when(key_hash.isin(*hot), tasks[key_hash] * _SALTS_PER_TASK).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), copies))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-    return salted.join(copied, [*key, "_salt"], how).drop("_salt")
+    return salted, copied

@@ -10,7 +10,7 @@ from shelfline.functions.text import strip
 from shelfline.functions.urls import page_address
 from shelfline.operators.graphs import connected_groups
 from shelfline.operators.similarity import similar_sets
-from shelfline.operators.skew import salted_join
+from shelfline.operators.skew import many_to_many_join, salted_join
 from shelfline.schema import NOT_FOUND, STAGING_TABLE
 from shelfline.sources.scratch import freeze
 from shelfline.sources.warehouse import read_table
@@ -68,9 +68,9 @@ def match_similar_product_names(
     matches = similar_sets(worded, Fraction(str(threshold))).union(
         same_words.selectExpr("words", "words", "1D")
     )
+    spelled = many_to_many_join(freeze(matches), worded.toDF("a", "words_a"), ["words_a"])
     return (
-        matches.join(worded.toDF("a", "words_a"), "words_a")
-        .join(worded.toDF("b", "words_b"), "words_b")
+        many_to_many_join(spelled, worded.toDF("b", "words_b"), ["words_b"])
         .where("similarity < 1 OR a < b")
         .selectExpr("least(a, b) AS name_a", "greatest(a, b) AS name_b", "similarity")
     )

@@ -16,6 +16,7 @@ from shelfline.operators.runs import (
 )
 from shelfline.operators.schemas import union_sources
 from shelfline.operators.sequences import scan_groups
+from shelfline.operators.skew import salted_join
 from shelfline.schema import Stage
 from shelfline.sources.run_log import RunLog
 from shelfline.sources.warehouse import Warehouse, read_table
@@ -72,12 +73,9 @@ def latest_successful_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_replay_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's two newest crawled and loaded files, and whether they exist for a replay."""
     archived = read_table(spark, data_dir, "crawl_files").selectExpr("file_name", "true AS found")
-    return (
-        batch_files(_log(spark, data_dir), [Stage.EXTRACT, Stage.LOAD_STAGING])
-        .join(archived, "file_name", "left")
-        .selectExpr(
-            "batch_id", "process_id", "place", "etl_id", "file_name", "found IS TRUE AS file_exists"
-        )
+    files = batch_files(_log(spark, data_dir), [Stage.EXTRACT, Stage.LOAD_STAGING])
+    return salted_join(files, archived, ["file_name"], "left").selectExpr(
+        "batch_id", "process_id", "place", "etl_id", "file_name", "found IS TRUE AS file_exists"
     )
 
 

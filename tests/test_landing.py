@@ -196,18 +196,19 @@ def test_every_one_of_very_many_keys_gets_its_column(spark, tmp_path, out_dir):
     assert values(land_open_schema(*folders, crawl_dir=crawl_dir), "field") == sorted(record)
     assert Warehouse(*folders).read("open_listings").columns[2:] == sorted(record)
     evolved = evolve_dimension_schema(*folders, crawl_dir=crawl_dir)
-    assert values(evolved.where("is_added AND new_values = 1"), "column_name") == sorted(record)[:-1]
+    gained = evolved.where("is_added AND new_values = 1")
+    assert values(gained, "column_name") == sorted(record)[:-1]
     assert values(narrow_open_listings(*folders, crawl_dir=crawl_dir), "field") == ["Tên sản phẩm"]
 
 
 def test_keys_named_like_dimension_columns_keep_their_values(spark, tmp_path, out_dir):
-    record = {"RAM": "8 GB", "brand": "B", "ram": "12 GB", "product_id": "SKU-9", "version_no": "v2"}
+    record = {"RAM": "8 GB", "brand": "B", "ram": "12 GB", "product_id": "S-9", "version_no": "v2"}
     crawl_dir = write_files(tmp_path / "in", {"x.json": json.dumps([record])})
     for added in (["product_id", "ram", "version_no"], []):
         evolved = evolve_dimension_schema(spark, None, out_dir, crawl_dir=crawl_dir)
         assert values(evolved.where("is_added"), "column_name") == added
         incoming = Warehouse(spark, None, out_dir).read("incoming_products").first()
-        assert list(filter(None, incoming)) == ["8 GB", "B", "SKU-9", "12 GB", "v2"]
+        assert list(filter(None, incoming)) == ["8 GB", "B", "S-9", "12 GB", "v2"]
 
 
 @pytest.mark.parametrize(
@@ -219,7 +220,8 @@ def test_keys_named_like_dimension_columns_keep_their_values(spark, tmp_path, ou
 )
 def test_prices_are_narrowed_only_without_loss(spark, tmp_path, out_dir, prices, misfits, stored):
     crawl_dir = write_files(tmp_path / "in", {"x.json": json.dumps([{"Giá": p} for p in prices])})
-    assert narrow_open_listings(spark, None, out_dir, crawl_dir=crawl_dir).first().misfits == misfits
+    report = narrow_open_listings(spark, None, out_dir, crawl_dir=crawl_dir)
+    assert report.first().misfits == misfits
     assert values(Warehouse(spark, None, out_dir).read("typed_listings"), "Giá") == stored
 
 

@@ -18,7 +18,7 @@ from shelfline.operators.quantiles import medians
 from shelfline.operators.schemas import as_record, enforce_types, record_keys, union_sources, widen
 from shelfline.operators.sequences import number_rows, scan_groups
 from shelfline.operators.similarity import similar_sets
-from shelfline.operators.skew import salted_join
+from shelfline.operators.skew import GROUP_ROWS_SETTING, many_to_many_join, salted_join
 from shelfline.schema import TABLES
 from tests.expected import assert_same_rows
 from tests.tables import values
@@ -67,6 +67,15 @@ def test_salting_deals_a_hot_key_out(skewed, as_if_large):
     assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 100
 
 
+def test_a_join_that_explodes_from_few_rows_is_dealt_out(skewed, settings):
+    settings({GROUP_ROWS_SETTING: "1000"})
+    left, right = (skewed.selectExpr("key", f"at AS {side}") for side in "ab")
+    joined = many_to_many_join(left, right, ["key"])
+    assert_same_rows(joined.collect(), left.join(right, "key").collect())
+    per_task = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(per_task) < sum(per_task) / 3
+
+
 def test_types_are_narrowed_only_where_every_value_fits(spark):
     table = spark.createDataFrame([("1", "1", "ab"), (None, "x", "abc")], ["a.b", "mixed", "text"])
     types = {"a.b": "int", "mixed": "int", "text": "varchar(2)", "absent": "date"}
