@@ -86,11 +86,13 @@ def mine_lexicon(examples: DataFrame, limit: int) -> list[str]:
     (text, term, uses), _, targets = _collect_counts(examples, terms)
     alarms = np.bincount(term, _false_alarms(uses, targets[text]), len(terms))
     uses, wanted, lexicon = np.minimum(uses, _TELLING_USES), 2 * _TELLING_USES * targets, []
+    # The more marked texts there are, the more some term gains by luck.
+    least_gain = max(_TELLING_USES, np.sqrt(targets.sum()) / 3)
     available = np.ones(len(terms), bool)
     while available.any():
         gains = np.bincount(term, np.minimum(uses, wanted[text]), len(terms))
         gains = (gains - alarms) * available
-        if gains[best := gains.argmax()] <= _TELLING_USES:
+        if gains[best := gains.argmax()] <= least_gain:
             break
         lexicon.append(terms[best])
         available &= [not _overlap(terms[best], other) for other in terms]
