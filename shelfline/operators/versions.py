@@ -138,12 +138,12 @@ def apply_changes(dimension: DataFrame, changes: DataFrame) -> DataFrame:
         "current_product_id AS product_id", "effective_start AS _closed_at"
     )
     was_current = (
-        dimension.where("is_current")
+        dimension.where("is_current IS NOT FALSE")
         .join(closings, "product_id", "left")
         .withColumns(
             {
                 "effective_end": F.coalesce("_closed_at", "effective_end"),
-                "is_current": F.isnull("_closed_at"),
+                "is_current": F.col("is_current") & F.isnull("_closed_at"),
             }
         )
         .drop("_closed_at")

@@ -19,6 +19,9 @@ logger = logging.getLogger(__name__)
 # A merge keeps the rows that it closed and those that it left open in a subfolder each.
 _STATE = "_rows"
 
+# Names the folder that holds the history of a table which was merged into another folder.
+_ORIGIN = "_ORIGIN"
+
 
 class Warehouse:
     """Tables that start as they are in ``data_dir`` and whose changes go to ``out_dir``.
@@ -68,6 +71,10 @@ class Warehouse:
 
         The history that earlier loads closed is neither read nor written.
         """
+        origin = self.out_dir / name / _ORIGIN
+        data_dir, out_dir = str(self.data_dir.qualified()), str(self.out_dir.qualified())
+        if data_dir != out_dir and not origin.exists():
+            origin.publish(data_dir)
         state = F.expr(f"if({CLOSED_ROWS[name]}, 'closed', 'open')")
         with self.output(name).new_load(MERGE) as folder:
             rows.withColumn(_STATE, state).write.partitionBy(_STATE).parquet(str(folder))
@@ -106,7 +113,11 @@ class Warehouse:
             if loads and loads[0].kind == FULL:
                 return loads
         plain = self.data_dir / f"{name}.parquet"
-        return [Load(0, FULL, None, plain), *loads] if plain.exists() else loads
+        if plain.exists():
+            return [Load(0, FULL, None, plain), *loads]
+        if loads and (origin := self.data_dir / name / _ORIGIN).exists():
+            return Warehouse.of(self.spark, origin.read_text())._loads(name) + loads
+        return loads
 
     def _parts(self, name: str) -> tuple[list[str], list[str]]:
         """The paths of which only the closed rows still count, and those that count whole."""

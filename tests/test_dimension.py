@@ -229,8 +229,9 @@ def test_a_merge_writes_no_history_that_had_expired(spark, tmp_path, out_dir, wa
         jobs.merge_product_versions(spark, data_dir, out_dir)
         newest = spark.read.parquet(warehouse.output("dim_product").current_paths()[-1])
         assert values(newest, "product_id") == written
-    dimension = Warehouse(spark, data_dir, out_dir).read("dim_product")
-    assert values(dimension, "product_id", "is_current") == [(n, n in (7, 9)) for n in range(1, 10)]
+    expected = [(n, n in (7, 9)) for n in range(1, 10)]
+    for tables in (Warehouse(spark, data_dir, out_dir), warehouse):
+        assert values(tables.read("dim_product"), "product_id", "is_current") == expected
 
 
 def test_repairs_satisfy_the_audit_and_need_no_second_run(spark, awkward_dir, out_dir):
