@@ -60,9 +60,6 @@ _LEAST_SAVES = 2
 _PAGES_PER_FILE = 5000
 _OPEN_DIMENSION = "dim_open_product"
 
-# Each save lists its pages in a subfolder that readers of the JSON pass over.
-_PAGE_LIST = "_progress/pages"
-
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -247,13 +244,13 @@ def _save_in_ranges(
             write(listings, folder)
             progress = listings.selectExpr("page_id", "source", "product_name != '' AS is_named")
             rows, counts = counted(progress)
-            rows.write.parquet(str(folder / _PAGE_LIST))
+            rows.write.parquet(str(output.notes / folder.name))
             total += counts.get["rows"]
     return total
 
 
 def _saved_pages(output: Output) -> DataFrame:
-    lists = [f"{path}/{_PAGE_LIST}" for path in output.current_paths()]
+    lists = [str(output.notes / load.folder.name) for load in output.current_loads()]
     return read_paths(output.root.spark, "page_id bigint, source string, is_named boolean", lists)
 
 

@@ -11,14 +11,11 @@ from shelfline.schema import FILE_REPORT, LANDING_TABLE, LISTING_COLUMNS, TABLES
 from shelfline.sources.loads import FULL
 from shelfline.sources.warehouse import Warehouse, read_paths
 
-# Readers of a load pass over a subfolder whose name starts with an underscore.
-_FILE_LIST = "_files/outcomes"
-
 _FROM_FILES = f"{TABLES[LANDING_TABLE]}, file_name string, position int"
 
 
 class LandingTable:
-    """Each load holds, beside its rows, the outcome of its files; the two appear together."""
+    """The notes on each load hold the outcome of its files; the two appear together."""
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse, self.spark = warehouse, warehouse.spark
@@ -46,8 +43,9 @@ class LandingTable:
         summed = scan_groups(file_outcomes(parsed), ["status"], order, running=sizes)
         listed, files = counted(summed)
         with self.output.new_load(kind, tag) as folder:
-            listed.write.parquet(str(folder / _FILE_LIST))
-            outcomes = read_paths(self.spark, listed.schema, [str(folder / _FILE_LIST)])
+            notes = str(self.output.notes / folder.name)
+            listed.write.parquet(notes)
+            outcomes = read_paths(self.spark, listed.schema, [notes])
             if id_key:
                 listing_id = F.col("record")[id_key].cast("bigint")
             else:
@@ -61,8 +59,8 @@ class LandingTable:
     def unseen(self, files: DataFrame) -> DataFrame:
         """The files that have not landed, nor been found unusable in their present state."""
         folders = [load.folder for load in self.output.current_loads()]
-        with_list = set(self.output.root.names(holding=_FILE_LIST.partition("/")[0]))
-        lists = [str(folder / _FILE_LIST) for folder in folders if folder.name in with_list]
+        with_list = set(self.output.notes.names())
+        lists = [str(self.output.notes / f.name) for f in folders if f.name in with_list]
         if unlisted := [str(folder) for folder in folders if folder.name not in with_list]:
             landed = read_paths(self.spark, "file_name string", unlisted).distinct()
             files = files.join(landed, "file_name", "left_anti")

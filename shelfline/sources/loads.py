@@ -39,15 +39,18 @@ class Load(NamedTuple):
 
 
 class Output:
-    """The folder of one table or export, and the loads in it."""
+    """The folder of one table or export, and the loads in it.
+
+    A writer may keep notes on a load under the load's name in ``notes``. They count with it.
+    """
 
     def __init__(self, root: Location):
-        self.root = root
+        self.root, self.notes = root, Location(root.spark, f"{root}_notes")
 
     def current_loads(self) -> list[Load]:
         """The complete loads that make up the output now, oldest first."""
         loads = []
-        for load in reversed(self._loads(complete=True)):
+        for load in reversed(self._complete_loads()):
             loads.append(load)
             if load.kind == FULL:
                 break
@@ -59,17 +62,17 @@ class Output:
 
     def newest_tagged_load(self) -> Load | None:
         """The last complete load that its writer gave a tag."""
-        return next((load for load in reversed(self._loads(complete=True)) if load.tag), None)
+        return next((load for load in reversed(self._complete_loads()) if load.tag), None)
 
     @contextmanager
     def new_load(self, kind: str = FULL, tag: str | None = None) -> Iterator[Location]:
         """A folder to write to; it becomes part of the output if the block ends without error."""
-        number = max((load.number for load in self._loads(complete=False)), default=0) + 1
+        begun = filter(None, map(_FOLDER_NAME.fullmatch, self.root.names() + self.notes.names()))
+        number = max((int(name[1]) for name in begun), default=0) + 1
         folder = self.root / "-".join(filter(None, (f"{number:08d}", kind, tag)))
         yield folder
         (folder / _MARKER).write_text("")
 
-    def _loads(self, complete: bool) -> list[Load]:
-        names = self.root.names(holding=_MARKER if complete else None)
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, names))
+    def _complete_loads(self) -> list[Load]:
+        matches = filter(None, map(_FOLDER_NAME.fullmatch, self.root.names(holding=_MARKER)))
         return [Load(int(m[1]), m[2], m[3], self.root / m[0]) for m in matches]
