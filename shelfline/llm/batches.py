@@ -21,6 +21,8 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.
         after = max(first + 1, int(np.searchsorted(ends, limit, side="right")))
         yield texts[first:after]
         first = after
+    # A worker outlives its task, and would otherwise keep the most that it ever used.
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(

@@ -13,10 +13,10 @@ from tokenizers import Tokenizer
 from shelfline.llm.batches import map_texts, offsets_of
 
 # Every slice of text costs one pass over the remembered words, so slices are large.
-ENCODING_SLICE_BYTES = 8 << 20
+ENCODING_SLICE_BYTES = 5 << 20
 
-# Beyond this size a worker forgets the half of its words that it met last, which are the rarer.
-REMEMBERED_BYTES = 96 << 20
+# Beyond this size a worker forgets the words that have not come again since it last did so.
+REMEMBERED_BYTES = 40 << 20
 
 # A call to the tokenizer costs as much as a word, so new words go in lines, parted by a mark.
 _WORDS_PER_LINE = 128
@@ -39,8 +39,9 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.by_word = self._drops_white_space()
         self._separator = self._ids([_SEPARATOR])[0]
-        self._words = pa.array([], pa.large_string())
-        self._packed = pa.array([], pa.large_binary())
+        self._words = pa.array([], pa.string())
+        self._packed = pa.array([], pa.binary())
+        self._came_again = np.zeros(0, bool)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and the offsets at which the texts part."""
@@ -60,12 +61,14 @@ class Encoder:
     def _packed_ids(self, distinct: pa.Array) -> pa.Array:
         """The ids of each word as bytes. The few distinct words are hashed, not the many known."""
         if self._words.nbytes + self._packed.nbytes > REMEMBERED_BYTES:
-            half = len(self._words) // 2
-            self._words, self._packed = self._words[:half], self._packed[:half]
-        distinct = distinct.cast(pa.large_string())
+            self._words = self._words.filter(self._came_again)
+            self._packed = self._packed.filter(self._came_again)
+            self._came_again = np.zeros(len(self._words), bool)
+        distinct = distinct.cast(pa.string())
         matches = pc.index_in(self._words, distinct)
         entry = np.full(len(distinct), -1)
-        entry[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())
+        is_used = np.asarray(matches.is_valid())
+        entry[matches.drop_null().to_numpy()] = np.flatnonzero(is_used)
         unseen = distinct.filter(entry < 0)
         entry[entry < 0] = len(self._words) + np.arange(len(unseen))
 
@@ -73,6 +76,7 @@ class Encoder:
         lines = (self._packed_line(unseen[at : at + _WORDS_PER_LINE].to_pylist()) for at in starts)
         self._packed = pa.concat_arrays([self._packed, *lines])
         self._words = pa.concat_arrays([self._words, unseen])
+        self._came_again = np.pad(self._came_again | is_used, (0, len(unseen)))
         return self._packed.take(entry)
 
     def _packed_line(self, words: list[str]) -> pa.Array:
@@ -81,10 +85,10 @@ class Encoder:
         ends = np.flatnonzero(ids == self._separator) if len(self._separator) == 1 else []
         if len(ends) != len(words):
             packed = [np.array(own, np.uint32).tobytes() for own in self._ids(words)]
-            return pa.array(packed, pa.large_binary())
-        offsets = 4 * np.append(0, ends - np.arange(len(ends)))
+            return pa.array(packed, pa.binary())
+        offsets = 4 * np.append(0, ends - np.arange(len(ends))).astype(np.int32)
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.delete(ids, ends))]
-        return pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
 
     def _drops_white_space(self) -> bool:
         added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())

@@ -62,18 +62,21 @@ def train_toxicity_model(
     if len(voters) > MOST_VOTERS:
         raise ValueError(f"there may be {MOST_VOTERS} voters, the three mined ones included")
 
+    alphabet = unicode_alphabet()
+
+    def vote(texts: pa.Array) -> np.ndarray:
+        return cast_votes(texts, alphabet.split(texts), voters)
+
+    cast = map_texts("text", lambda texts: pa.array(vote(texts)), "long")
     ballots = docs.select("text", F.lit(UNKNOWN).alias("label")).union(labelled)
-    voted = ballots.select(_votes("text", voters).alias("votes"), "label")
+    voted = ballots.select(cast.alias("votes"), "label")
     votes, known, counts = map(np.asarray, voted.groupBy(voted.columns).count().toArrow().columns)
     label_model = fit_label_model(votes, known, counts, [voter.leaning for voter in voters])
     precisions = label_model.precisions(votes[known == UNKNOWN], counts[known == UNKNOWN])
 
-    @F.arrow_udf("double")
-    def posterior(cast: pa.Array) -> pa.Array:
-        return pa.array(label_model.posterior(cast.to_numpy()))
-
-    soft_labels = sample.select("text", posterior(_votes("text", voters)).alias("target"))
-    examples = freeze(soft_labels, as_table=True)
+    # One function does both steps, since a chain of two would hold two Python workers per task.
+    target = map_texts("text", lambda texts: pa.array(label_model.posterior(vote(texts))), "double")
+    examples = freeze(sample.select("text", target.alias("target")), as_table=True)
     trusted = {
         term
         for voter, precision in zip(voters, precisions)
@@ -111,15 +114,6 @@ def _mined_voters(terms: str) -> list[Voter]:
     ]
 
 
-def _votes(text: str, voters: Sequence[Voter]) -> Column:
-    alphabet = unicode_alphabet()
-
-    def vote(texts: pa.Array) -> pa.Array:
-        return pa.array(cast_votes(texts, alphabet.split(texts), voters))
-
-    return map_texts(text, vote, "long")
-
-
 def _training_sample(docs: DataFrame, labels: DataFrame | None, rows: int) -> DataFrame:
     """The ``text`` and ``label`` of the ids that hash lowest, stored; one text per MinHash value.
 
