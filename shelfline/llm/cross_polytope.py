@@ -49,6 +49,11 @@ class CrossPolytopeHash(NamedTuple):
         return keys
 
 
+def shared_buckets(probes: np.ndarray, other_probes: np.ndarray) -> np.ndarray:
+    """For each probe along the last axis, whether the other vector probes that bucket too."""
+    return (probes[..., :, None] == other_probes[..., None, :]).any(axis=-1)
+
+
 def tuned_hash(
     dimensions: int, buckets: int, min_cosine: float, recall: float, probes: int, seed: int
 ) -> CrossPolytopeHash:
@@ -66,7 +71,7 @@ def tuned_hash(
     across = unit_rows(other - first * (first * other).sum(axis=1, keepdims=True))
     second = min_cosine * first + sqrt(1 - min_cosine**2) * across
     a, b = single.buckets(first)[:, 0], single.buckets(second)[:, 0]
-    met = ((a[:, :1] == b) | (b[:, :1] == a)).any(axis=1).sum()
+    met = shared_buckets(a, b).any(axis=1).sum()
     missed = 1 - (met + 1) / (_TRIAL_PAIRS + 2)
     return single._replace(tables=ceil(log(1 - recall) / log(missed)))
 

@@ -1,8 +1,9 @@
 """Near duplicates among embeddings, from cross-polytope buckets and verified cosines.
 
-Every vector is at home in one bucket of each hash table, and visits a few more. A task compares
-the vectors at home in a bucket with all that are there. It emits a count and one edge per vector,
-never the pairs, and counts a pair only in the first bucket where the two meet.
+Every vector probes a few buckets of each hash table, and meets all others that probe one of them.
+At first only a short sketch of it goes there. The vector follows to the buckets where its sketch
+found a likely partner, and there cosines are verified. A task emits a count and one edge per
+vector, never the pairs, and counts a pair only in the first bucket where the two meet.
 
 Three things keep a huge group of copies cheap. Equal vectors become one node beforehand. Vectors
 within half the linking angle of a common centre all link, by the triangle inequality, and are
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from shelfline.llm.batches import as_matrix, whole_groups
 from shelfline.llm.columns import is_finite_vector
 from shelfline.llm.components import merge_roots, name_components
-from shelfline.llm.cross_polytope import CrossPolytopeHash, tuned_hash, unit_rows
+from shelfline.llm.cross_polytope import CrossPolytopeHash, shared_buckets, tuned_hash, unit_rows
+from shelfline.llm.sign_sketch import as_signs, least_sign_product, sketches
 from shelfline.operators.layout import broadcast_if_few
 from shelfline.operators.skew import salted_join
 from shelfline.sources.scratch import freeze
@@ -30,6 +32,9 @@ _CENTRE_SAMPLE = 1024
 _LEAST_CENTRE_SUPPORT = 8
 _NO_CLIQUE = -1
 
+# Of the pairs that may be missed, the sketches may lose this share and the tables the rest.
+_SKETCH_SHARE = 0.05
+
 _COMPONENTS_AT_ONCE = 1 << 18
 _BUCKET = ["scope", "table", "bucket"]
 _TILE = [*_BUCKET, "low", "high"]
@@ -69,11 +74,14 @@ def group_similar_vectors(
     )
     largest, dimensions = scopes.agg(F.max("rows"), F.max("dimensions")).first()
     buckets = -(-(largest or 1) // bucket_rows)
-    hashing = tuned_hash(dimensions or 1, buckets, min_cosine, recall, probes, seed)
+    sketch_misses = (1 - recall) * _SKETCH_SHARE
+    hashing = tuned_hash(dimensions or 1, buckets, min_cosine, recall + sketch_misses, probes, seed)
 
     nodes = freeze(_hashed_nodes(usable, hashing, min_cosine), as_table=True)
-    tiles = _tiles(nodes, hashing.probes, part_rows).repartition(*_TILE)
-    verified = tiles.sortWithinPartitions(*_TILE, "node").mapInArrow(
+    tiles = _tiles(nodes, hashing.probes, part_rows)
+    likely = _with_likely_partners(tiles, least_sign_product(min_cosine, sketch_misses))
+    vectors = nodes.select("node", "copies", "clique", "keys", "embedding")
+    verified = _by_tile(vectors.join(broadcast_if_few(likely), "node")).mapInArrow(
         lambda batches: _verify(batches, hashing, min_cosine), "node long, links long, root long"
     )
     found = freeze(verified.union(_clique_links(nodes)), as_table=True)
@@ -114,7 +122,7 @@ def _centres(usable: DataFrame, width: int, min_cosine: float) -> np.ndarray:
 
 
 def _hashed_nodes(usable: DataFrame, hashing: CrossPolytopeHash, min_cosine: float) -> DataFrame:
-    """A ``node`` per distinct vector of a scope, with its ``copies``, ``keys`` and ``clique``."""
+    """A ``node`` per distinct vector of a scope, with ``copies``, ``keys``, sketch and clique."""
     centres = _centres(usable, hashing.width, min_cosine)
     half_angle_cosine = sqrt((1 + min_cosine) / 2) + 1e-9
     step = max(_COMPONENTS_AT_ONCE // hashing.width, 1)
@@ -125,10 +133,14 @@ def _hashed_nodes(usable: DataFrame, hashing: CrossPolytopeHash, min_cosine: flo
         lists = pa.FixedSizeListArray.from_arrays(keys.ravel(), keys[0].size)
         inside = directions @ centres.T >= half_angle_cosine
         cliques = np.where(inside, np.arange(len(centres)), _NO_CLIQUE)
-        columns = [lists.cast(pa.list_(pa.int64())), cliques.max(axis=1, initial=_NO_CLIQUE)]
-        return pa.StructArray.from_arrays(columns, ["keys", "clique"])
-
-    @F.arrow_udf("keys array<long>, clique long")
+        columns = {
+            "keys": lists.cast(pa.list_(pa.int64())),
+            "sketch": sketches(directions, np.random.default_rng([hashing.seed, hashing.tables])),
+            "clique": cliques.max(axis=1, initial=_NO_CLIQUE),
+        }
+        return pa.record_batch(columns).to_struct_array()
+
+    @F.arrow_udf("keys array<long>, sketch binary, clique long")
     def placed(vectors: pa.Array) -> pa.Array:
         starts = range(0, len(vectors), step)
         return pa.concat_arrays([place(vectors[start : start + step]) for start in starts])
@@ -182,49 +194,71 @@ def _tiles(nodes: DataFrame, probes: int, part_rows: int) -> DataFrame:
         *_BUCKET,
         F.least("part", "partner").alias("low"),
         F.greatest("part", "partner").alias("high"),
-        *("part", "node", "copies", "clique", "keys", "embedding"),
+        *("part", "node", "clique", "sketch"),
     )
 
 
+def _by_tile(visits: DataFrame) -> DataFrame:
+    return visits.repartition(*_TILE).sortWithinPartitions(*_TILE, "node")
+
+
+def _with_likely_partners(tiles: DataFrame, least_product: int) -> DataFrame:
+    """The tile and ``part`` of each ``node`` wherever its sketch is close to another there."""
+    kept = tiles.select(*_TILE, "part", "node").schema
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, borders in whole_groups(batches, _TILE):
+            has_partner = np.zeros(len(batch), bool)
+            signs = as_signs(batch["sketch"])
+            for tile, left, right in _close_pairs(batch, borders, signs, least_product):
+                has_partner[tile][left] = has_partner[tile][right] = True
+            yield batch.select(kept.names).filter(has_partner)
+
+    return _by_tile(tiles).mapInArrow(screen, kept)
+
+
 def _verify(
     batches: Iterator[pa.RecordBatch], hashing: CrossPolytopeHash, min_cosine: float
 ) -> Iterator[pa.RecordBatch]:
     """For each node that links in a tile: the rows that it links with there, and a ``root``."""
     for batch, borders in whole_groups(batches, _TILE):
-        names = ("table", "bucket", "low", "high", "part", "node", "copies", "clique")
-        table, bucket, low, high, part, node, copies, clique = (
-            batch[name].to_numpy() for name in names
-        )
+        names = ("table", "bucket", "node", "copies")
+        table, bucket, node, copies = (batch[name].to_numpy() for name in names)
         keys = np.asarray(batch["keys"].flatten()).reshape(len(batch), -1, hashing.probes)
         vectors = _directions(batch["embedding"], hashing.width)
         roots, links = np.arange(len(batch)), np.zeros(len(batch), np.int64)
-        at_home = keys[roots, table, 0] == bucket
-
-        for first, after in zip(borders, borders[1:]):
-            hosts = first + np.flatnonzero(at_home[first:after])
-            host, guest = np.nonzero(vectors[hosts] @ vectors[first:after].T >= min_cosine)
-            host, guest = hosts[host], first + guest
-            in_tile = (host != guest) if low[first] == high[first] else (part[host] != part[guest])
-            new = in_tile & ((clique[host] != clique[guest]) | (clique[host] == _NO_CLIQUE))
-            if new.any():
-                host, guest = _first_meetings(host[new], guest[new], keys, node, table[first])
-                np.add.at(links, host, copies[guest])
-                np.add.at(links, guest, copies[host])
-                local = merge_roots(np.arange(after - first), host - first, guest - first)
-                roots[first:after] = first + local
+
+        for tile, left, right in _close_pairs(batch, borders, vectors, min_cosine):
+            first = tile.start
+            left, right = _first_meetings(left, right, keys[tile], table[first], bucket[first])
+            np.add.at(links[tile], left, copies[tile][right])
+            np.add.at(links[tile], right, copies[tile][left])
+            roots[tile] = first + merge_roots(np.arange(tile.stop - first), left, right)
         yield pa.record_batch({"node": node, "links": links, "root": node[roots]}).filter(links > 0)
 
 
-def _first_meetings(
-    host: np.ndarray, guest: np.ndarray, keys: np.ndarray, node: np.ndarray, table: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that met in no earlier table. Of two meetings in this one, the lower node hosts."""
+def _close_pairs(
+    batch: pa.RecordBatch, borders: np.ndarray, vectors: np.ndarray, least_product: float
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Each tile with the places in it of its own pairs that reach the product, but for cliques."""
+    low, high, part, clique = (batch[name].to_numpy() for name in ("low", "high", "part", "clique"))
+    for tile in map(slice, borders, borders[1:]):
+        left, right = np.nonzero(vectors[tile] @ vectors[tile].T >= least_product)
+        parts, cliques = part[tile], clique[tile]
+        own = (left < right) & ((cliques[left] != cliques[right]) | (cliques[left] == _NO_CLIQUE))
+        if low[tile.start] != high[tile.start]:
+            own &= parts[left] != parts[right]
+        if own.any():
+            yield tile, left[own], right[own]
 
-    def visits(visitor: np.ndarray, resident: np.ndarray, table: int) -> np.ndarray:
-        return (keys[visitor, table] == keys[resident, table, :1]).any(axis=1)
 
+def _first_meetings(
+    left: np.ndarray, right: np.ndarray, keys: np.ndarray, table: int, bucket: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that share no bucket of an earlier table, and no lower bucket of this one."""
     for earlier in range(table):
-        strangers = ~(visits(guest, host, earlier) | visits(host, guest, earlier))
-        host, guest = host[strangers], guest[strangers]
-    counts = (node[host] < node[guest]) | ~visits(host, guest, table)
-    return host[counts], guest[counts]
+        strangers = ~shared_buckets(keys[left, earlier], keys[right, earlier]).any(axis=1)
+        left, right = left[strangers], right[strangers]
+    probes = keys[left, table]
+    strangers = ~(shared_buckets(probes, keys[right, table]) & (probes < bucket)).any(axis=1)
+    return left[strangers], right[strangers]

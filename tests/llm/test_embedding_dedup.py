@@ -1,9 +1,10 @@
 import numpy as np
 import pytest
 
-from shelfline.llm.cross_polytope import rotate, tuned_hash, unit_rows
+from shelfline.llm.cross_polytope import rotate, shared_buckets, tuned_hash, unit_rows
 from shelfline.llm.embedding_dedup import group_similar_vectors
 from shelfline.llm.queries import embedding_duplicates
+from shelfline.llm.sign_sketch import as_signs, least_sign_product, sketches
 from tests.llm.corpus import lowest_reachable, table, with_clashing_columns
 from tests.tables import read_rows, values
 
@@ -39,11 +40,25 @@ def test_tables_are_added_to_keep_the_recall_at_any_size(buckets):
     first = draw.normal(size=(3000, 64)) * (draw.random((3000, 64)) < 0.2) + 1e-3
     hashing = tuned_hash(64, buckets, 0.93, recall=0.99, probes=4, seed=0)
     a, b = hashing.buckets(first), hashing.buckets(at_cosine(draw, first, 0.93))
-    assert ((a[:, :, :1] == b) | (b[:, :, :1] == a)).any(axis=(1, 2)).mean() > 0.975
+    assert shared_buckets(a, b).any(axis=(1, 2)).mean() > 0.975
     assert 2**hashing.bits >= buckets and a.max() < 2**hashing.bits
     assert hashing.tables < tuned_hash(64, buckets, 0.93, recall=0.99, probes=1, seed=0).tables
 
 
+@pytest.mark.parametrize("width", [32, 64, 1024])
+def test_sketches_pass_close_pairs_and_stop_unrelated_ones(width):
+    draw = np.random.default_rng(6)
+    first = draw.normal(size=(3000, width)) * (draw.random((3000, width)) < 0.2) + 1e-3
+
+    def passing(cosine: float) -> float:
+        pair = (first, at_cosine(draw, first, cosine))
+        a, b = (as_signs(sketches(vectors, np.random.default_rng(0))) for vectors in pair)
+        return ((a * b).sum(axis=1) >= least_sign_product(0.93, miss_chance=0.005)).mean()
+
+    standard_error = np.sqrt(0.005 / len(first))
+    assert passing(0.93) >= 0.995 - 3 * standard_error and passing(0.3) < 0.001
+
+
 def test_recall_at_the_threshold_and_no_link_below_it(spark):
     draw = np.random.default_rng(1)
     bases = draw.normal(size=(1500, 64))
