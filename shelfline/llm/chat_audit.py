@@ -23,9 +23,35 @@ def conversation_digests(chats: DataFrame, template: ChatTemplate = INSTRUCT_TEM
     """Per ``conv_id``, from the ``formatted`` text and ``loss_spans`` of its ``part``s alone.
 
     One digest covers role, line break, text and line break of every turn that parsing finds, the
-    other the unescaped text under the loss mask. SHA-256 cannot be split, so the parts of one
-    conversation stream through one task, a part at a time. Unformatted records count as empty.
+    other the unescaped text under the loss mask. A conversation that ``is_whole`` is digested where
+    it lies. SHA-256 cannot be split, so the parts of any other stream through one task, a part at
+    a time. Unformatted records count as empty.
     """
+    formatted = F.coalesce("formatted", F.lit(""))
+    lines = F.transform(
+        template.parse(formatted), lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit(""))
+    )
+    trained = F.concat_ws("", template.masked_texts(formatted, F.col("loss_spans")))
+    read_back = [lines.alias("turns"), trained.alias("trained"), F.length(formatted).alias("size")]
+
+    whole = chats.where("is_whole").select("conv_id", *read_back)
+    parts = chats.where("NOT is_whole").select("conv_id", "part", "formatted", "loss_spans")
+    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part", "formatted")
+    return _digest_whole(whole).unionByName(_digest_parts(ordered.select("conv_id", *read_back)))
+
+
+def _digest_whole(conversations: DataFrame) -> DataFrame:
+    return conversations.selectExpr(
+        "conv_id",
+        "bigint(size(turns)) AS n_turns",
+        "sha2(array_join(turns, ''), 256) AS turns_sha256",
+        "bigint(length(trained)) AS loss_chars",
+        "sha2(trained, 256) AS loss_sha256",
+        "bigint(size) AS formatted_chars",
+    )
+
+
+def _digest_parts(ordered_parts: DataFrame) -> DataFrame:
     schema = StructType.fromDDL(_DIGESTS)
     arrow_schema = to_arrow_schema(schema)
 
@@ -35,17 +61,7 @@ def conversation_digests(chats: DataFrame, template: ChatTemplate = INSTRUCT_TEM
         while some := list(islice(digests, 10_000)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    formatted = F.coalesce("formatted", F.lit(""))
-    lines = F.transform(
-        template.parse(formatted), lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit(""))
-    )
-    trained = F.concat_ws("", template.masked_texts(formatted, F.col("loss_spans")))
-    narrow = chats.select("conv_id", "part", "formatted", "loss_spans")
-    ordered = narrow.repartition("conv_id").sortWithinPartitions("conv_id", "part", "formatted")
-    read_back = ordered.select(
-        "conv_id", lines.alias("turns"), trained.alias("trained"), F.length(formatted).alias("size")
-    )
-    return read_back.mapInArrow(digest, schema)
+    return ordered_parts.mapInArrow(digest, schema)
 
 
 def _digest(conv_id: int | None, parts: Iterable[dict]) -> dict:

@@ -13,6 +13,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfline.operators.layout import broadcast_if_few
+
 _FINGERPRINT_DIGITS = 16
 
 
@@ -149,6 +151,9 @@ def records_from_rows(rows: DataFrame, turns_per_record: int = 256) -> DataFrame
     it over tasks, and again wherever a record would get more than ``turns_per_record`` turns. A
     null turn comes last, ties go by role and then text, repeated rows stay, and null ids make one
     conversation. Null roles and texts become empty.
+
+    ``is_whole`` marks the conversations that stay within the limit in both count and numbers of
+    their turns. Each is a single record, which no later step has to bring together with others.
     """
     numbered = rows.selectExpr(
         "conv_id",
@@ -156,16 +161,34 @@ def records_from_rows(rows: DataFrame, turns_per_record: int = 256) -> DataFrame
         "coalesce(role, '') AS role",
         "coalesce(text, '') AS content",
     ).withColumn("block", F.expr(f"turn div {turns_per_record}"))
-    in_block = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "content")
-    placed = numbered.withColumn("place", F.row_number().over(in_block) - 1)
+    block = ["slot", "is_whole"]
+    in_block = Window.partitionBy(*block).orderBy("turn", "role", "content")
+    marked = _mark_whole(numbered, turns_per_record)
+    placed = marked.withColumn("place", F.row_number().over(in_block) - 1)
 
     gathered = F.sort_array(F.collect_list(F.struct("place", "role", "content")))
     messages = F.transform(gathered, lambda message: message.dropFields("place"))
     piece = F.expr(f"place div {turns_per_record}").alias("piece")
-    records = placed.groupBy("conv_id", "block", piece).agg(
+    records = placed.groupBy(*block, piece).agg(
         F.to_json(F.struct(messages.alias("messages"))).alias("record")
     )
-    return records.select("conv_id", F.struct("block", "piece").alias("part"), "record")
+    part = F.struct("slot.block", "piece").alias("part")
+    return records.select("slot.conv_id", part, "is_whole", "record")
+
+
+def _mark_whole(turns: DataFrame, turns_per_record: int) -> DataFrame:
+    """Add ``is_whole``, and the ``slot`` of conversation and block.
+
+    The join is by the key that records are gathered by. If the long conversations are too many to
+    broadcast, it therefore costs no further shuffle, and none of them lands in a single task.
+    """
+    extents = turns.groupBy("conv_id").agg(
+        F.expr(f"count(*) <= {turns_per_record} AND every(block = 0) AS is_whole")
+    )
+    cut = extents.where("NOT is_whole").selectExpr("(conv_id, 0L AS block) AS slot", "is_whole")
+    slotted = turns.withColumn("slot", F.struct("conv_id", "block"))
+    joined = slotted.join(broadcast_if_few(cut), "slot", "left")
+    return joined.withColumn("is_whole", F.expr("coalesce(is_whole, slot.block = 0)"))
 
 
 def _turn(role: Column, text: Column) -> Column:

@@ -73,7 +73,7 @@ def token_file_index(
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training text and loss mask of every conversation; a very long one comes in parts."""
     records = records_from_rows(read_table(spark, data_dir, "conversations"))
-    return format_chats(records).select("conv_id", "part", "formatted", "loss_spans")
+    return format_chats(records).select("conv_id", "part", "is_whole", "formatted", "loss_spans")
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str, min_cosine: float = 0.93) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from shelfline.llm import chat_layouts
 from shelfline.llm.chat_audit import conversation_digests
 from shelfline.llm.chat_layouts import (
     DEFAULT_LAYOUTS,
@@ -137,6 +138,20 @@ def test_odd_rows_and_a_conversation_of_many_parts(spark, settings):
     assert conversation_digests(format_chats(records_from_rows(table(spark, ROWS, [])))).isEmpty()
 
 
+@pytest.mark.parametrize("too_many_to_broadcast", [False, True])
+def test_only_a_single_record_is_whole(spark, as_if_large, monkeypatch, too_many_to_broadcast):
+    if too_many_to_broadcast:
+        monkeypatch.setattr(chat_layouts, "broadcast_if_few", lambda summary: summary)
+    numbers = {None: [0, 9], 1: [0, 1, 2], 2: [0, 1, 2, 3], 3: [0] * 4, 4: [0, None], 5: [7]}
+    rows = [(conv_id, n, "assistant", "é") for conv_id, turns in numbers.items() for n in turns]
+    chats = format_chats(records_from_rows(table(spark, ROWS, rows), turns_per_record=3))
+    assert values(chats.where("is_whole"), "conv_id") == [1]
+    digests = conversation_digests(chats)
+    assert values(digests, *digests.columns[:5]) == [
+        digests_of(conv_id, [("assistant", "é")] * len(turns)) for conv_id, turns in numbers.items()
+    ]
+
+
 def test_the_sample_conversations(spark, sample_dir):
     talks = {}
     for row in sorted(read_rows(sample_dir, "conversations"), key=lambda row: row["turn"]):
