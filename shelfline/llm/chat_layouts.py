@@ -13,7 +13,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.operators.layout import broadcast_if_few
+from shelfline.operators.counting import freeze_and_count
+from shelfline.operators.layout import broadcast_if_within
 
 _FINGERPRINT_DIGITS = 16
 
@@ -186,8 +187,9 @@ def _mark_whole(turns: DataFrame, turns_per_record: int) -> DataFrame:
         F.expr(f"count(*) <= {turns_per_record} AND every(block = 0) AS is_whole")
     )
     cut = extents.where("NOT is_whole").selectExpr("(conv_id, 0L AS block) AS slot", "is_whole")
+    stored, count = freeze_and_count(cut, as_table=True)
     slotted = turns.withColumn("slot", F.struct("conv_id", "block"))
-    joined = slotted.join(broadcast_if_few(cut), "slot", "left")
+    joined = slotted.join(broadcast_if_within(stored, count), "slot", "left")
     return joined.withColumn("is_whole", F.expr("coalesce(is_whole, slot.block = 0)"))
 
 

@@ -141,7 +141,7 @@ def test_odd_rows_and_a_conversation_of_many_parts(spark, settings):
 @pytest.mark.parametrize("too_many_to_broadcast", [False, True])
 def test_only_a_single_record_is_whole(spark, as_if_large, monkeypatch, too_many_to_broadcast):
     if too_many_to_broadcast:
-        monkeypatch.setattr(chat_layouts, "broadcast_if_few", lambda summary: summary)
+        monkeypatch.setattr(chat_layouts, "broadcast_if_within", lambda lookup, rows: lookup)
     numbers = {None: [0, 9], 1: [0, 1, 2], 2: [0, 1, 2, 3], 3: [0] * 4, 4: [0, None], 5: [7]}
     rows = [(conv_id, n, "assistant", "é") for conv_id, turns in numbers.items() for n in turns]
     chats = format_chats(records_from_rows(table(spark, ROWS, rows), turns_per_record=3))
