@@ -63,7 +63,10 @@ class ChatTemplate:
         """The turns that a formatted text was made from."""
         before, between, _ = map(re.escape, self.other)
         openers = _any_of(opener for opener, _ in self.markers.values())
-        turn = f"(?s)(?:{before}(.*?){between}|{openers})(.*?)({_any_of(self._closers())})"
+        closers = _any_of(self._closers())
+        # Plain runs are taken at a stride; a lazy match would try every closer at each character.
+        body = f"(?:[^{_initials(self._closers())}]++|(?!{closers}).)*+"
+        turn = f"(?s)(?:{before}(.*?){between}|{openers})({body})({closers})"
         turns = F.substr(formatted, F.lit(len(self.start) + 1))
         groups = (F.regexp_extract_all(turns, F.lit(turn), group) for group in (1, 2, 3))
         found = F.arrays_zip(*groups).cast("array<struct<name string, body string, tail string>>")
@@ -91,10 +94,11 @@ class ChatTemplate:
         return sorted({self.start, *self.other, *sum(self.markers.values(), ())} - {""})
 
     def _control_starts(self, backslashes: str) -> str:
-        return "|".join(
-            rf"{re.escape(control[0])}(?=\\{backslashes}+{re.escape(control[1:])})"
+        starts = "|".join(
+            rf"(?<={re.escape(control[0])})\\{backslashes}+{re.escape(control[1:])}"
             for control in self._controls()
         )
+        return f"[{_initials(self._controls())}](?={starts})"
 
 
 INSTRUCT_TEMPLATE = ChatTemplate(
@@ -147,5 +151,9 @@ def _span(start: Column, end: Column, after: Column, trained: Column) -> Column:
     )
 
 
+def _initials(markers: Iterable[str]) -> str:
+    return "".join(sorted({re.escape(marker[0]) for marker in markers}))
+
+
 def _any_of(markers: Iterable[str]) -> str:
     return "|".join(map(re.escape, sorted(markers, key=len, reverse=True)))
