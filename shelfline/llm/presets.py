@@ -30,6 +30,11 @@ def held_out_for_toxicity() -> Column:
     return _in_fold(0, folds=5)
 
 
+def held_out_for_quality() -> Column:
+    """The quarter of the documents whose labels the quality model never sees."""
+    return _in_fold(2, folds=4)
+
+
 def language_model(docs: DataFrame) -> LanguageModel:
     """A model of the documents' own ``lang`` column."""
     return train_language_model(docs.where(~held_out_for_language()))

@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from shelfline.llm import presets
 from shelfline.llm.chat_layouts import records_from_rows
 from shelfline.llm.chat_template import format_chats
+from shelfline.llm.divergence import audit_sources
 from shelfline.llm.embedding_dedup import group_similar_vectors
 from shelfline.llm.language import identify_languages
+from shelfline.llm.quality import quality, train_quality_model
+from shelfline.llm.resampling import draw_documents, fit_importance_model
 from shelfline.llm.sharding import assign_shards, shard_of
 from shelfline.llm.simhash import group_near_duplicates
 from shelfline.llm.token_files import read_token_files, write_token_files
@@ -28,6 +31,9 @@ __all__ = [
     "simhash_duplicates",
     "toxicity_scores",
     "length_bucket_batches",
+    "importance_draw",
+    "source_divergence",
+    "quality_scores",
 ]
 
 
@@ -107,3 +113,23 @@ def length_bucket_batches(
 ) -> DataFrame:
     """The length bucket, batch and slot of every sequence of every document."""
     return presets.standard_batches(presets.read_documents(spark, data_dir), tokenizer_dir)
+
+
+def importance_draw(spark: SparkSession, data_dir: str, percent: int = 25) -> DataFrame:
+    """Each document's likeness to the ``benchmark`` texts, and its rank if it is drawn for that."""
+    docs = presets.read_documents(spark, data_dir)
+    model = fit_importance_model(docs, read_table(spark, data_dir, "benchmark"))
+    return draw_documents(docs, model, percent)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words lie from each other source's, and the terms that it overuses."""
+    return audit_sources(presets.read_documents(spark, data_dir))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, and whether its label was withheld from the model."""
+    docs, held_out = presets.read_documents(spark, data_dir), presets.held_out_for_quality()
+    model = train_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
