@@ -1,5 +1,8 @@
 """Small files and folder listings, on any file system that Spark can reach."""
 
+import re
+import uuid
+from collections.abc import Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,10 +46,24 @@ class Location:
         depth = 2 if holding else 1
         return sorted(path.split("/")[-depth] for path in listing.split("\0") if path)
 
+    def data_names(self) -> list[str]:
+        """The sorted names in this folder that Spark's readers do not pass over."""
+        return [name for name in self.names() if "=" in name or name[0] not in "_."]
+
+    def any_of(self, parts: Iterable[str], patterns: Iterable[str] = ()) -> str:
+        """One pattern for some paths and patterns below this, where Spark takes a single path."""
+        root, *exact = (re.sub(r"([\\*?\[\]{},])", r"\\\1", path) for path in (self.path, *parts))
+        return f"{root}/{{{','.join([*exact, *patterns])}}}"
+
     def size(self) -> int:
-        """The length of this file in bytes."""
+        """The bytes in this file, or in all files below this folder."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
+    def modified_at(self) -> int:
+        """When this file was last written, in milliseconds since 1970."""
         system, path = self._resolve()
-        return system.getFileStatus(path).getLen()
+        return system.getFileStatus(path).getModificationTime()
 
     def row_groups(self) -> int:
         """The number of row groups in this Parquet file."""
@@ -79,7 +96,7 @@ class Location:
     def publish(self, text: str) -> None:
         """Create this file under a hidden name first, so that no stream sees half of it."""
         folder, _, name = self.path.rpartition("/")
-        hidden = Location(self.spark, f"{folder}/.{name}")
+        hidden = Location(self.spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
         hidden.write_text(text)
         system, path = self._resolve()
         if system.exists(path) or not system.rename(hidden._resolve()[1], path):
