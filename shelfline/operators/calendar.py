@@ -1,12 +1,13 @@
 """The date dimension, and lookups in it."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.dates import day_of
-from shelfline.operators.layout import broadcast_if_small
+from shelfline.operators.layout import broadcast_if_small, broadcast_if_within
 
 FIRST_DAY = date(2005, 1, 1)
 LAST_DAY = date(2025, 12, 31)
@@ -70,6 +71,20 @@ def outside_calendar(rows: DataFrame, calendar: DataFrame, time: str = "crawled_
     return rows.join(_days(calendar), day_of(time) == F.col("full_date"), "left_anti")
 
 
+def on_chosen_days(
+    rows: DataFrame, calendar: DataFrame, condition: str, columns: Sequence[str] = ()
+) -> DataFrame:
+    """Replace ``crawl_day`` by some calendar columns, in the rows whose day meets the condition.
+
+    If the rows are stored by that day, Spark hands the chosen days to their scan at run time, and
+    the files of all other days stay shut.
+    """
+    # Spark prunes only for a comparison, which the caller's condition need not be.
+    chosen = calendar.where(condition).where("full_date >= DATE '0001-01-01'")
+    days = chosen.select(F.col("full_date").alias("crawl_day"), *columns)
+    return rows.join(broadcast_if_within(days, days.count()), "crawl_day").drop("crawl_day")
+
+
 def _days(calendar: DataFrame) -> DataFrame:
     """A stored calendar is judged by its files, and Spark knows the size of a generated one."""
     return broadcast_if_small(calendar.select("date_sk", "full_date"))

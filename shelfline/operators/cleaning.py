@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.dates import day_key, parse_crawl_date
 from shelfline.functions.prices import parse_price
-from shelfline.functions.tags import brand_of, category_of, url_brand_of
+from shelfline.functions.tags import BRANDS, CATEGORIES, brand_of, category_of, url_brand_of
 from shelfline.functions.text import is_junk_name, null_if_missing, strip
 from shelfline.schema import SPECS
 
@@ -31,12 +31,16 @@ def drop_junk_rows(listings: DataFrame) -> DataFrame:
     return listings.where(~is_junk_name("product_name"))
 
 
-def tag_listings(listings: DataFrame) -> DataFrame:
+def tag_listings(
+    listings: DataFrame,
+    brands: Mapping[str, str] = BRANDS,
+    categories: Mapping[str, str] = CATEGORIES,
+) -> DataFrame:
     """Add ``brand`` and ``category``, from keywords in the product name."""
     name = F.col("_upper_name")
     return (
         listings.withColumn("_upper_name", F.upper("product_name"))
-        .withColumns({"brand": brand_of(name), "category": category_of(name)})
+        .withColumns({"brand": brand_of(name, brands), "category": category_of(name, categories)})
         .drop("_upper_name")
     )
 

@@ -36,7 +36,7 @@ def high_water_mark(mart_products: DataFrame) -> str | None:
 
 
 def changed_since(dimension: DataFrame, cutoff: str | None) -> DataFrame:
-    """The versions crawled or expired at or after the cutoff, which reaches the scan; else all."""
+    """The versions crawled or expired at or after the cutoff; without one, all."""
     if cutoff is None:
         return dimension
     moment = local_time(cutoff)
@@ -64,15 +64,20 @@ def upsert(
     with a small source the target's rows are never shuffled.
     """
     kept = target.join(source.select(*key).distinct(), list(key), "left_anti")
-    arrival = F.struct(*order) if order else F.monotonically_increasing_id()
-    last = first_per_key(source.withColumn("_arrival", arrival), key, [F.desc("_arrival")])
-    source = last.drop("_arrival")
+    source = last_per_key(source, key, order)
     matched = source.join(target.selectExpr(*key, "'updated' AS action"), list(key), "left")
     return kept.selectExpr("*", "'kept' AS action").unionByName(
         matched.fillna("inserted", "action")
     )
 
 
+def last_per_key(source: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """The last row of each key: by the ``order`` columns, or else as they come."""
+    arrival = F.struct(*order) if order else F.monotonically_increasing_id()
+    last = first_per_key(source.withColumn("_arrival", arrival), key, [F.desc("_arrival")])
+    return last.drop("_arrival")
+
+
 def with_brand_name(products: DataFrame, brands: DataFrame) -> DataFrame:
     """Add the ``brand_name`` of each ``brand_key``; null for an unknown key."""
     return products.join(broadcast_if_small(brands), "brand_key", "left")

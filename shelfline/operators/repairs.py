@@ -1,6 +1,6 @@
 """Mending version histories after the fact. Existing rows keep their surrogate keys."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.fingerprints import content_fingerprint
@@ -83,3 +83,18 @@ def versions_of(dimension: DataFrame, products: DataFrame) -> DataFrame:
     names = products.selectExpr("product_name AS _name").distinct()
     keyed = dimension.withColumn("_name", strip("product_name"))
     return salted_join(keyed, names, ["_name"], "left_semi").drop("_name")
+
+
+def versions_to_reopen(dimension: DataFrame, cutoff: Column) -> DataFrame:
+    """The ``product_id`` of each name's last version before the cutoff, if a later load ended it.
+
+    That is so if its end is at or after the cutoff, or if it has none although the name has a later
+    version. Names are reduced inside the map tasks, so a very long history costs no one task much.
+    """
+    remains = (F.col("effective_start") >= cutoff).eqNullSafe(False)
+    version = F.struct("version_no", "product_id", "effective_end")
+    names = dimension.groupBy(strip("product_name")).agg(
+        F.max(F.when(remains, version)).alias("last"), F.bool_or(~remains).alias("has_lost")
+    )
+    was_ended = F.coalesce(F.col("last.effective_end") >= cutoff, "has_lost")
+    return names.where(F.isnotnull("last") & was_ended).select("last.product_id")

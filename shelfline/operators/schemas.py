@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import quoted
+from shelfline.schema import LAYOUT_COLUMNS
 
 _KEY_NOTE = "record_key"
 
@@ -74,7 +75,7 @@ def widen(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     as ``~2``. :func:`key_columns` gives the exact keys back.
     """
     kept = [name for name in records.columns if name != "record"]
-    taken = {name.lower() for name in ("", *kept)}
+    taken = {name.lower() for name in ("", *LAYOUT_COLUMNS, *kept)}
     record, columns = F.col("record"), []
     for key in keys:
         spellings = (key if n == 1 else f"{key}~{n}" for n in count(1))

@@ -29,7 +29,7 @@ def dated(staged: DataFrame) -> DataFrame:
 
 
 def crawled_on(staged: DataFrame, days: Sequence[date], time: str = "crawled_at") -> DataFrame:
-    """The rows of the given days, as time ranges that the scan can skip to."""
+    """The rows of the given days. Only a table that is stored by day spares reading the rest."""
     ranges = (
         f"{time} >= TIMESTAMP_NTZ '{day}' AND {time} < TIMESTAMP_NTZ '{day + timedelta(1)}'"
         for day in days

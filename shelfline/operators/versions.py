@@ -1,6 +1,6 @@
 """The versioned product dimension (slowly changing, type 2) and its insert-only variant."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.dates import day_of, local_time
 from shelfline.functions.fingerprints import content_fingerprint
+from shelfline.functions.text import strip
+from shelfline.operators.membership import absent_rows
 from shelfline.operators.picks import first_per_key
 from shelfline.operators.schemas import union_sources
 from shelfline.operators.sequences import highest, number_rows, scan_groups
 from shelfline.operators.sightings import dated, latest, named
 from shelfline.operators.skew import hot_keys
-from shelfline.schema import ATTRIBUTES
+from shelfline.schema import ATTRIBUTES, BUCKET_KEY
 
 # When a staged row without a crawl time takes effect, unless the caller gives another time.
 DEFAULT_RUN_TIME = datetime(2026, 1, 5)
@@ -40,8 +42,13 @@ def daily_snapshots(staged: DataFrame, tiebreak: Sequence[str] = ("row_id",)) ->
 
 
 def current_rows(dimension: DataFrame) -> DataFrame:
-    """The current version of each name; where a damaged history has several, the last added."""
-    return first_per_key(named(dimension.where("is_current")), _NAME, [F.desc("product_id")])
+    """The current version of each name; where a damaged history has several, the last added.
+
+    Rows that come in buckets by their ``BUCKET_KEY`` stay in those.
+    """
+    current = _keyed(dimension).where(f"is_current AND {BUCKET_KEY} != ''")
+    by_name = current.withColumn("product_name", F.col(BUCKET_KEY)).drop(BUCKET_KEY)
+    return first_per_key(by_name, _NAME, [F.desc("product_id")])
 
 
 def with_version_columns(dimension: DataFrame, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
@@ -124,39 +131,48 @@ def daily_comparison(
     )
 
 
-def apply_changes(dimension: DataFrame, changes: DataFrame) -> DataFrame:
+def apply_changes(
+    dimension: DataFrame,
+    changes: DataFrame,
+    highest_id: int | None = None,
+    align: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """The current rows after :func:`classify_changes`: replaced ones closed, new ones added.
 
-    Versions that had already expired are left out. Columns beyond the standard ones are kept.
+    Versions that had already expired are left out. Columns beyond the standard ones are kept. If
+    ``dimension`` is only some buckets, pass the whole table's ``highest_id``, and a function to
+    ``align`` the new rows with the buckets.
     """
     pending = changes.where("next_version_no IS NOT NULL")
-    numbered = number_rows(pending, _NAME, "product_id", after=highest(dimension, "product_id"))
-    added = numbered.selectExpr(
+    after = highest(dimension, "product_id") if highest_id is None else highest_id
+    added = number_rows(pending, _NAME, "product_id", after).selectExpr(
         *DIMENSION_COLUMNS, "effective_start", "true AS is_current", "next_version_no AS version_no"
     )
-    closings = numbered.where("change_type = 'changed'").selectExpr(
-        "current_product_id AS product_id", "effective_start AS _closed_at"
+    closings = pending.where("change_type = 'changed'").selectExpr(
+        f"product_name AS {BUCKET_KEY}", "current_product_id AS _closed", "effective_start AS _at"
     )
+    closes = F.expr("coalesce(product_id = _closed, false)")
     was_current = (
-        dimension.where("is_current IS NOT FALSE")
-        .join(closings, "product_id", "left")
+        _keyed(dimension.where("is_current IS NOT FALSE"))
+        .join(closings, BUCKET_KEY, "left")
         .withColumns(
             {
-                "effective_end": F.coalesce("_closed_at", "effective_end"),
-                "is_current": F.col("is_current") & F.isnull("_closed_at"),
+                "effective_end": F.when(closes, F.col("_at")).otherwise(F.col("effective_end")),
+                "is_current": F.col("is_current") & ~closes,
             }
         )
-        .drop("_closed_at")
+        .drop(BUCKET_KEY, "_closed", "_at")
     )
-    return union_sources(was_current, added)
+    return union_sources(was_current, align(added))
 
 
 def unseen_products(staged: DataFrame, dimension: DataFrame) -> DataFrame:
     """The first staged row of each name that the dimension has never held, with a new id."""
     first_rows = first_per_key(named(staged), _NAME, ["row_id"])
-    known = named(dimension.select("product_name")).distinct()
-    unseen = first_rows.join(known, "product_name", "left_anti")
-    return number_rows(unseen, _NAME, "product_id", after=highest(dimension, "product_id"))
+    known = dimension.select(strip("product_name").alias("product_name"))
+    after = highest(dimension, "product_id")
+    with absent_rows(first_rows, known, "product_name") as unseen:
+        return number_rows(unseen, _NAME, "product_id", after)
 
 
 def daily_history(snapshots: DataFrame, content: Column, steps: str = "1") -> DataFrame:
@@ -211,3 +227,9 @@ def continue_history(open_versions: DataFrame, sightings: DataFrame) -> DataFram
         "effective_end IS NULL AS is_current",
         "int(_number) AS version_no",
     )
+
+
+def _keyed(dimension: DataFrame) -> DataFrame:
+    if BUCKET_KEY in dimension.columns:
+        return dimension
+    return dimension.withColumn(BUCKET_KEY, strip("product_name"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators.cleaning import count_by_url_brand
-from shelfline.operators.counting import counted
+from shelfline.operators.counting import counted, freeze_and_count
 from shelfline.operators.layout import broadcast_if_small
 from shelfline.operators.pages import configured_listings, fixed_layout_listings, open_records
 from shelfline.operators.records import listings_as_files, parse_files
@@ -27,14 +27,10 @@ from shelfline.schema import (
     LANDING_TABLE,
     LISTING_COLUMNS,
     NOT_FOUND,
+    OPEN_DIMENSION,
     Stage,
 )
-from shelfline.sources.crawl_folder import (
-    SITE_FILES,
-    list_crawl_files,
-    read_listed_files,
-    write_crawl_files,
-)
+from shelfline.sources.crawl_folder import SITE_FILES, read_crawl_files, write_crawl_files
 from shelfline.sources.inputs import fetched_pages, stored_rules
 from shelfline.sources.json_files import read_listings, write_listings
 from shelfline.sources.landing_table import LandingTable
@@ -42,6 +38,7 @@ from shelfline.sources.loads import APPEND, FULL, Output
 from shelfline.sources.run_log import RunLog
 from shelfline.sources.scratch import freeze
 from shelfline.sources.storage import Location
+from shelfline.sources.versioned_table import VersionedTable
 from shelfline.sources.warehouse import Warehouse, read_paths
 
 __all__ = [
@@ -58,7 +55,7 @@ PAGES_PER_SAVE = 5_000_000
 _LEAST_SAVES = 2
 
 _PAGES_PER_FILE = 5000
-_OPEN_DIMENSION = "dim_open_product"
+_RANGES_TAG = "ranges"
 
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -103,15 +100,19 @@ def crawl_sites_to_landing(
 ) -> DataFrame:
     """Extract the pages not yet read, then make all saved listings the landing table.
 
-    A listing takes its id and landing time from its page, so staging can go on from here.
+    A listing takes its id and landing time from its page, so staging can go on from here. While the
+    table is as this job left it, only the newly saved listings are appended.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     log = RunLog(warehouse)
     with log.run(Stage.EXTRACT, "crawl_pages", "site_listings"):
         out_dir = str(warehouse.out_dir)
-        saved = crawl_configured_sites(spark, data_dir, out_dir, sites=sites, saves=saves)
+        crawl_configured_sites(spark, data_dir, out_dir, sites=sites, saves=saves)
 
     with log.run(Stage.LOAD_STAGING, "site_listings", LANDING_NAME_IN_LOG) as run:
+        ranges = warehouse.output("site_listings").current_paths()
+        landed = _landed_ranges(warehouse.output(LANDING_TABLE))
+        saved = read_listings(spark, ranges[landed:], "page_id")
         fetch_times = warehouse.read("crawl_pages").select("page_id", "fetched_at")
         listings = saved.join(fetch_times, "page_id").selectExpr(
             "page_id AS listing_id",
@@ -120,9 +121,10 @@ def crawl_sites_to_landing(
             "fetched_at AS created_at",
         )
         rows, counts = counted(listings)
-        landed = warehouse.replace(LANDING_TABLE, rows)
+        write = warehouse.append if landed else warehouse.replace
+        write(LANDING_TABLE, rows, f"{_RANGES_TAG}{len(ranges)}")
         run.inserted = counts.get["rows"]
-    return landed
+    return warehouse.read(LANDING_TABLE)
 
 
 def crawl_fixed_layouts(
@@ -162,7 +164,7 @@ def fixed_layout_crawl_to_dimension(
         run.inserted = _save_in_ranges(warehouse, output, saves, fixed_layout_listings, to_arrays)
 
     with log.run(Stage.LOAD_STAGING, "fixed_layout_files", LANDING_NAME_IN_LOG) as run:
-        files = read_listed_files(list_crawl_files(spark, output.current_paths(), SITE_FILES))
+        files = read_crawl_files(spark, output.current_paths(), SITE_FILES)
         with cached(parse_files(files)) as parsed:
             landing = LandingTable(warehouse)
             outcomes = landing.land(parsed, FULL, crawl_date=crawl_date, id_key="page_id")
@@ -212,19 +214,22 @@ def daily_crawl_to_dimension(
             records.write.options(**_EXACT_TIMES).json(str(folder))
         run.inserted = counts.get["rows"]
 
-    with log.run(Stage.LOAD_DWH, "page_records", _OPEN_DIMENSION) as run:
+    with log.run(Stage.LOAD_DWH, "page_records", OPEN_DIMENSION) as run:
         handed_over = spark.read.schema(records.schema).options(**_EXACT_TIMES).json(str(folder))
         timeline, keys = _daily_records(handed_over), record_keys(handed_over)
-        write = warehouse.replace
-        if day and warehouse.exists(_OPEN_DIMENSION):
-            current = warehouse.read(_OPEN_DIMENSION).where("is_current")
+        if continues := day and warehouse.exists(OPEN_DIMENSION):
+            table = VersionedTable(warehouse, OPEN_DIMENSION)
+            current = table.open_rows()
             timeline = _after_current_versions(current, timeline)
             keys = list(dict.fromkeys([*key_columns(current).values(), *keys]))
-            write = warehouse.replace_open_rows
-        versions, counts = counted(_open_versions(timeline), added="is_new")
-        dimension = write(_OPEN_DIMENSION, widen(versions.drop("is_new"), keys))
-        run.inserted = counts.get["added"]
-    return dimension.selectExpr(*versions.drop("record", "is_new").columns)
+        versions, run.inserted = freeze_and_count(_open_versions(timeline), "is_new")
+        rows = widen(versions.drop("is_new"), keys)
+        if continues:
+            table.replace_open_rows(rows)
+        else:
+            VersionedTable(warehouse, OPEN_DIMENSION, rows).replace(rows)
+    shown = versions.drop("record", "is_new").schema
+    return read_paths(spark, shown, warehouse.paths(OPEN_DIMENSION))
 
 
 def _save_in_ranges(
@@ -249,6 +254,12 @@ def _save_in_ranges(
     return total
 
 
+def _landed_ranges(landing: Output) -> int:
+    """How many saved ranges make up the landing table; 0 if another job wrote to it last."""
+    tag = next((load.tag for load in landing.current_loads()[-1:]), None) or ""
+    return int(tag.removeprefix(_RANGES_TAG)) if tag.startswith(_RANGES_TAG) else 0
+
+
 def _saved_pages(output: Output) -> DataFrame:
     lists = [str(output.notes / load.folder.name) for load in output.current_loads()]
     return read_paths(output.root.spark, "page_id bigint, source string, is_named boolean", lists)

@@ -2,16 +2,19 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.functions.dates import parse_crawl_date, tidy_date_key
+from shelfline.functions.dates import day_of, local_time, parse_crawl_date, tidy_date_key
 from shelfline.operators.calendar import lookup_date_key
 from shelfline.operators.counting import counted
+from shelfline.operators.mart import changed_since
 from shelfline.operators.records import parse_files
 from shelfline.operators.runs import newest_run
+from shelfline.operators.sequences import highest
+from shelfline.operators.sightings import crawled_on
 from shelfline.operators.versions import (
     CHANGE_TYPES,
     DEFAULT_RUN_TIME,
@@ -38,15 +41,17 @@ from shelfline.schema import (
     Stage,
 )
 from shelfline.sources.crawl_folder import JSON_FILES
-from shelfline.sources.inputs import crawl_files, stored_calendar, stored_dimension
+from shelfline.sources.inputs import crawl_files, dimension_table, stored_calendar
 from shelfline.sources.landing_table import LandingTable
 from shelfline.sources.loads import FULL
 from shelfline.sources.run_log import RunLog
 from shelfline.sources.scratch import freeze
+from shelfline.sources.versioned_table import VersionedTable, recent_rows
 from shelfline.sources.warehouse import Warehouse
 
 __all__ = [
     "backfill_product_history",
+    "daily_change_feed",
     "load_insert_only_dimension",
     "load_versioned_dimension",
     "merge_product_versions",
@@ -74,6 +79,25 @@ def merge_product_versions(
     return dimension.drop("crawled_at", "date_key")
 
 
+def daily_change_feed(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, day: date | str | None = None
+) -> DataFrame:
+    """Merge one staged crawl day by itself, and return the versions opened or closed since then.
+
+    The default is the newest staged day. Any backlog of earlier days is merged first, so that the
+    feed does not pass off their changes as that day's. Rows without a crawl time are left staged.
+    """
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    log, staged = RunLog(warehouse), warehouse.read(STAGING_TABLE)
+    first, last = staged.agg(day_of(F.min("crawled_at")), day_of(F.max("crawled_at"))).first()
+    if not (day := date.fromisoformat(str(day)) if day else last):
+        return warehouse.read(DIMENSION_TABLE, missing_ok=True).limit(0)
+    if first and first < day:
+        merge(log, staged.where(F.col("crawled_at") < local_time(str(day))))
+    merge(log, crawled_on(staged, [day]))
+    return changed_since(recent_rows(warehouse, DIMENSION_TABLE, str(day)), str(day))
+
+
 def load_versioned_dimension(
     spark: SparkSession,
     data_dir: str,
@@ -101,7 +125,7 @@ def load_versioned_dimension(
     load_order = ("file_name", "position")
     staged = stage(log, warehouse.read_as_stored(LANDING_TABLE), keep=load_order)
     if stage_only:
-        return daily_comparison(staged, stored_dimension(warehouse), load_order)
+        return daily_comparison(staged, dimension_table(warehouse).open_rows(), load_order)
     return merge(log, staged, load_order)
 
 
@@ -179,11 +203,11 @@ def append_unseen(log: RunLog, staged: DataFrame) -> DataFrame:
         existing = _existing_products(warehouse)
         unseen = lookup_date_key(unseen_products(staged, existing), stored_calendar(warehouse))
         first_versions = with_version_columns(unseen.selectExpr(*DIMENSION_COLUMNS))
-        rows, counts = counted(first_versions, unmatched="date_key IS NULL")
-        added = warehouse.append(DIMENSION_TABLE, rows)
-        run.inserted = counts.get["rows"]
-        _warn_of_unmatched_days(counts.get["unmatched"])
-    return existing.union(added.selectExpr(*DIMENSION_COLUMNS, "true AS is_new"))
+        run.inserted, with_date_key = unseen.agg(F.count("*"), F.count("date_key")).first()
+        if run.inserted or not warehouse.owns(DIMENSION_TABLE):
+            dimension_table(warehouse).append(first_versions)
+        _warn_of_unmatched_days(run.inserted - with_date_key)
+    return existing.union(unseen.selectExpr(*DIMENSION_COLUMNS, "true AS is_new"))
 
 
 def merge(
@@ -192,13 +216,16 @@ def merge(
     tiebreak: Sequence[str] = ("row_id",),
     run_time: datetime | str = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Merge staged rows into the dimension as one logged run and one write, if anything changed."""
+    """Merge staged rows into the dimension as one logged run and one write, if anything changed.
+
+    The staged rows go to the dimension's buckets, whose own rows are never shuffled.
+    """
     warehouse = log.warehouse
     with log.run(Stage.LOAD_DWH, STAGING_TABLE, DIMENSION_TABLE) as run:
-        dimension = stored_dimension(warehouse)
+        table = dimension_table(warehouse)
         newest = lookup_date_key(snapshot(staged, tiebreak), stored_calendar(warehouse))
         classified, observed = counted(
-            classify_changes(newest, dimension, run_time),
+            classify_changes(table.aligned(newest), table.open_rows(), run_time),
             unmatched="date_key IS NULL",
             **{change: f"change_type = '{change}'" for change in CHANGE_TYPES},
         )
@@ -209,8 +236,12 @@ def merge(
 
         def write_dimension() -> DataFrame:
             if not run.inserted:
-                return dimension
-            return warehouse.replace_open_rows(DIMENSION_TABLE, apply_changes(dimension, changes))
+                return table.rows if warehouse.owns(DIMENSION_TABLE) else table.replace(table.rows)
+            buckets = table.buckets_of(changes.where("next_version_no IS NOT NULL"))
+            highest_id = highest(table.rows, "product_id")
+            rows = apply_changes(table.open_rows(buckets), changes, highest_id, table.aligned)
+            table.replace_open_rows(rows, buckets)
+            return warehouse.read(DIMENSION_TABLE)
 
         def set_aside_late() -> None:
             warehouse.replace("late_product_changes", changes.where("change_type = 'late'"))
@@ -232,9 +263,9 @@ def rebuild(log: RunLog, staged: DataFrame) -> DataFrame:
     warehouse = log.warehouse
     with log.run(Stage.LOAD_DWH, STAGING_TABLE, DIMENSION_TABLE) as run:
         keyed = lookup_date_key(backfill_history(staged), stored_calendar(warehouse))
-        rows, counts = counted(keyed.selectExpr(*DIMENSION_COLUMNS, *VERSION_COLUMNS, "row_id"))
-        dimension = warehouse.replace(DIMENSION_TABLE, rows)
-        run.inserted = counts.get["rows"]
+        rows = keyed.selectExpr(*DIMENSION_COLUMNS, *VERSION_COLUMNS, "row_id")
+        dimension = VersionedTable(warehouse, DIMENSION_TABLE).replace(rows)
+        run.inserted = dimension.count()
     return dimension
 
 

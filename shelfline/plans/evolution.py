@@ -16,9 +16,10 @@ from shelfline.operators.schemas import (
     widen,
 )
 from shelfline.plans.steps import cached, side_by_side
-from shelfline.schema import DIMENSION_TABLE, JSON_KEYS, MONEY
+from shelfline.schema import DIMENSION_TABLE, JSON_KEYS, MONEY, VERSION_COLUMNS
 from shelfline.sources.crawl_folder import JSON_FILES
-from shelfline.sources.inputs import crawl_files, stored_dimension
+from shelfline.sources.inputs import crawl_files, dimension_table
+from shelfline.sources.versioned_table import VersionedTable
 from shelfline.sources.warehouse import Warehouse
 
 __all__ = ["evolve_dimension_schema", "narrow_open_listings"]
@@ -49,19 +50,21 @@ def evolve_dimension_schema(
 ) -> DataFrame:
     """Add a text column to the dimension for each new field in the crawl files.
 
+    Old rows read as null there and are not rewritten, unless they must gain the version columns.
     The files' records are written to ``incoming_products`` under the same schema, uncleaned. A key
     that is merely named like a column, such as ``ram`` or ``product_id``, gets a suffixed one.
     Returns one row per column, with how many old and incoming rows fill it.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    dimension = stored_dimension(warehouse)
+    table = dimension_table(warehouse)
+    dimension = table.rows
     with cached(parse_files(crawl_files(warehouse, crawl_dir, JSON_FILES), unwrap=True)) as parsed:
         wider, incoming = align_schemas(
             dimension, _as_dimension_rows(explode_records(parsed), dimension)
         )
         old, new = side_by_side(
             spark,
-            lambda: warehouse.replace(DIMENSION_TABLE, wider),
+            lambda: _widened(table, wider),
             lambda: warehouse.replace("incoming_products", incoming),
         )
     return _filled_cells(old, new, len(dimension.columns))
@@ -95,6 +98,17 @@ def narrow_open_listings(
     return fields.selectExpr("inline(fields)").selectExpr("*", "misfits = 0 AS is_narrowed")
 
 
+def _widened(table: VersionedTable, wider: DataFrame) -> DataFrame:
+    """Store the wider schema, and return the dimension as it reads afterwards."""
+    warehouse = table.warehouse
+    stored = set(warehouse.read_as_stored(DIMENSION_TABLE, missing_ok=True).columns)
+    if not stored.issuperset(VERSION_COLUMNS):
+        return table.replace(wider)
+    if not (stored.issuperset(wider.columns) and warehouse.owns(DIMENSION_TABLE)):
+        table.add_columns(wider)
+    return warehouse.read_as_stored(DIMENSION_TABLE)
+
+
 def _as_dimension_rows(records: DataFrame, dimension: DataFrame) -> DataFrame:
     """Records with the dimension's columns that their keys feed, then a column per new key."""
     keys = _FEEDING_KEYS | key_columns(dimension)

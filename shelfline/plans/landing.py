@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators.counting import counted
-from shelfline.operators.records import explode_records, file_outcomes, parse_files
+from shelfline.operators.records import explode_records, file_outcomes, landing_rows, parse_files
 from shelfline.operators.runs import batch_files, newest_run, of_stage, successful
 from shelfline.operators.schemas import as_record, record_keys, widen
 from shelfline.operators.skew import salted_join
@@ -17,21 +17,32 @@ from shelfline.plans.steps import cached
 from shelfline.schema import (
     FILE_REPORT,
     LANDING_NAME_IN_LOG,
+    LANDING_TABLE,
     LISTING_COLUMNS,
     REPLAY_NAME_IN_LOG,
+    TABLES,
     Stage,
 )
+from shelfline.sources.array_file import RANGE_BYTES, UnusableFile, read_array_file
 from shelfline.sources.crawl_folder import JSON_FILES, SITE_FILES
 from shelfline.sources.inputs import crawl_files, named_files
 from shelfline.sources.landing_table import LandingTable
 from shelfline.sources.loads import APPEND, FULL
 from shelfline.sources.run_log import RunLog
 from shelfline.sources.scratch import freeze
-from shelfline.sources.warehouse import Warehouse
+from shelfline.sources.storage import Location
+from shelfline.sources.warehouse import Warehouse, empty_table
 
-__all__ = ["import_crawl_files", "land_open_schema", "load_logged_batches", "replay_loaded_batches"]
+__all__ = [
+    "import_crawl_files",
+    "land_open_schema",
+    "land_unified_crawl_file",
+    "load_logged_batches",
+    "replay_loaded_batches",
+]
 
 LATEST = "latest"
+UNIFIED_FILE = "unified_crawl.json"
 
 
 def import_crawl_files(
@@ -122,6 +133,33 @@ def land_open_schema(
     return landed.select("file_name", "position", cells).where("value IS NOT NULL")
 
 
+def land_unified_crawl_file(
+    spark: SparkSession,
+    data_dir: str | None,
+    out_dir: str | None = None,
+    *,
+    file: str | None = None,
+    range_bytes: int = RANGE_BYTES,
+) -> DataFrame:
+    """Replace the landing table with a whole crawl that is one JSON file, however large.
+
+    ``file`` is by default ``unified_crawl.json`` in ``data_dir``. Its array may be wrapped in an
+    object, and is read by one task per ``range_bytes``. A record's position from 1 becomes its id.
+    A file that is missing, malformed anywhere or without records is reported and logged as a failed
+    run, and the table stays as it is. Returns the rows that were landed, by ``position``.
+    """
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    source = Location(spark, file) if file else warehouse.data_dir / UNIFIED_FILE
+    try:
+        with RunLog(warehouse).run(Stage.LOAD_STAGING, str(source), LANDING_NAME_IN_LOG) as run:
+            run.inserted = _land_array_file(warehouse, source, range_bytes)
+        status, landed = "ok", warehouse.read(LANDING_TABLE)
+    except UnusableFile as fault:
+        status, landed = str(fault), empty_table(spark, TABLES[LANDING_TABLE])
+    warehouse.report("land_unified_crawl_file", file=source, status=status, records=run.inserted)
+    return landed.selectExpr("listing_id AS position", *LISTING_COLUMNS)
+
+
 def report_files(warehouse: Warehouse, job: str, outcomes: DataFrame) -> int:
     """Record the outcome of each file, report the totals, and return the number of records."""
     statuses = ("ok", "empty", "corrupt", "wrong_shape", "missing")
@@ -132,6 +170,27 @@ def report_files(warehouse: Warehouse, job: str, outcomes: DataFrame) -> int:
     return records
 
 
+def _land_array_file(warehouse: Warehouse, file: Location, range_bytes: int) -> int:
+    """Records are checked while they are written, and the load is completed only if all passed."""
+    runs = read_array_file(file, range_bytes).withColumn("size", F.array_size("records"))
+    checked, counts = counted(
+        runs, "size", faults="status != 'ok'", wrong_shape="status = 'wrong_shape'"
+    )
+    records = explode_records(checked).select(
+        F.expr("before + position AS listing_id"),
+        F.lit(file.name).alias("file_name"),
+        F.timestamp_millis(F.lit(file.modified_at())).cast("timestamp_ntz").alias("modified_at"),
+        "record",
+    )
+    with warehouse.output(LANDING_TABLE).new_load(FULL) as folder:
+        landing_rows(records).write.parquet(str(folder))
+        if faults := counts.get["faults"]:
+            raise UnusableFile("wrong_shape" if faults == counts.get["wrong_shape"] else "corrupt")
+        if not counts.get["size"]:
+            raise UnusableFile("empty")
+    return counts.get["size"]
+
+
 def _land_logged_files(
     warehouse: Warehouse, crawl_dir: str | None, stage: Stage, batch: str | None, run_id: str
 ) -> DataFrame:

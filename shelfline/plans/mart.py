@@ -10,6 +10,7 @@ from shelfline.operators.counting import counted
 from shelfline.operators.mart import (
     changed_products,
     high_water_mark,
+    last_per_key,
     project_to_mart,
     upsert,
     with_brand_name,
@@ -19,9 +20,10 @@ from shelfline.plans.dimension import rebuild
 from shelfline.plans.staging import stage
 from shelfline.plans.steps import failure_contained, side_by_side
 from shelfline.plans.warehouse_load import load_dimensions
-from shelfline.schema import CALENDAR_TABLE, CLOSED_ROWS, DIMENSION_TABLE, LANDING_TABLE, Stage
+from shelfline.schema import CALENDAR_TABLE, DIMENSION_TABLE, LANDING_TABLE, MART_TABLE, Stage
 from shelfline.sources.inputs import stored_calendar
-from shelfline.sources.run_log import RunLog
+from shelfline.sources.run_log import Run, RunLog
+from shelfline.sources.versioned_table import VersionedTable, recent_rows
 from shelfline.sources.warehouse import Warehouse, read_table
 
 __all__ = ["listings_to_brand_report", "refresh_product_mart"]
@@ -32,7 +34,7 @@ logger = logging.getLogger(__name__)
 _MART_TABLES = {
     "dim_brand": ("mart_brand", "brand_key"),
     CALENDAR_TABLE: ("mart_date", "date_sk"),
-    DIMENSION_TABLE: ("mart_product", "product_id"),
+    DIMENSION_TABLE: (MART_TABLE, "product_id"),
 }
 
 
@@ -55,21 +57,22 @@ def refresh_product_mart(
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     runs = RunLog(warehouse).all_runs()
-    products = warehouse.read("mart_product", missing_ok=True)
+    products = warehouse.read(MART_TABLE, missing_ok=True)
     refreshed = {DIMENSION_TABLE: products.withColumn("action", F.lit("kept"))}
     batch_id = batch_id or _batch_awaiting_mart(runs)
     if batch_id is None:
         logger.info("the mart is already fresh")
         return refreshed[DIMENSION_TABLE]
 
+    def extract_products() -> DataFrame:
+        cutoff = None if all_versions else high_water_mark(products)
+        versions = recent_rows(warehouse, DIMENSION_TABLE, cutoff)
+        return changed_products(versions, warehouse.read("dim_brand"), cutoff)
+
     extracts = {
         "dim_brand": lambda: warehouse.read("dim_brand"),
         CALENDAR_TABLE: lambda: stored_calendar(warehouse),
-        DIMENSION_TABLE: lambda: changed_products(
-            warehouse.read(DIMENSION_TABLE),
-            warehouse.read("dim_brand"),
-            cutoff=None if all_versions else high_water_mark(products),
-        ),
+        DIMENSION_TABLE: extract_products,
     }
     log = RunLog(warehouse, batch_id)
     for dimension in _changed_in_batch(runs, batch_id):
@@ -126,31 +129,30 @@ def _changed_in_batch(runs: DataFrame, batch_id: str) -> Sequence[str]:
 
 
 def _upsert_table(log: RunLog, dimension: str, extract: Callable[[], DataFrame]) -> DataFrame:
-    """Upsert one table, and return it with each row's ``action``, which is not stored.
-
-    Rows that had expired in the mart are rewritten only if the source corrects one of them.
-    """
+    """Upsert one table, and return it with each row's ``action``, which is not stored."""
     warehouse, (table, key) = log.warehouse, _MART_TABLES[dimension]
     with log.run(Stage.LOAD_DATAMARTS, dimension, table) as run:
         source = extract()
+        if table == MART_TABLE:
+            return _upsert_products(warehouse, source, run)
         target = warehouse.read(table) if warehouse.exists(table) else source.limit(0)
-        target, is_closed = target.select(source.columns), CLOSED_ROWS.get(table, "false")
-        stored = target.selectExpr(key, f"{is_closed} AS is_closed", "struct(*) AS old")
-        matches = source.selectExpr(key, "struct(*) AS new").join(stored, key, "left")
-        run.inserted, run.updated, corrected = matches.selectExpr(
-            "count_if(old IS NULL)", "count(old)", "count_if(is_closed AND old != new)"
-        ).first()
-
-        refreshed = upsert(target, source, [key])
-        if corrected or table not in CLOSED_ROWS:
-            warehouse.replace(table, refreshed.drop("action"))
-        else:
-            unsettled = source.join(target.where(is_closed), key, "left_anti")
-            open_rows = upsert(target.where(f"NOT ({is_closed})"), unsettled, [key])
-            warehouse.replace_open_rows(table, open_rows.drop("action"))
+        refreshed = upsert(target.select(source.columns), source, [key])
+        rows, counts = counted(refreshed, new="action = 'inserted'", old="action = 'updated'")
+        warehouse.replace(table, rows.drop("action"))
+        run.inserted, run.updated = counts.get["new"], counts.get["old"]
     return refreshed
 
 
+def _upsert_products(warehouse: Warehouse, source: DataFrame, run: Run) -> DataFrame:
+    """The extract is matched with the mart's ids once, for the counts, the write and the result."""
+    update = VersionedTable(warehouse, MART_TABLE).update(last_per_key(source, ["product_id"]))
+    run.inserted, run.updated = update.inserted, update.updated
+    warehouse.take_over(MART_TABLE)
+    products = warehouse.read(MART_TABLE, missing_ok=True)
+    action = "decode(was_stored, true, 'updated', false, 'inserted', 'kept') AS action"
+    return products.join(update.changes, "product_id", "left").selectExpr(*products.columns, action)
+
+
 def _copy_table(log: RunLog, dimension: str, source: DataFrame) -> DataFrame:
     table, _ = _MART_TABLES[dimension]
     with log.run(Stage.LOAD_DATAMARTS, dimension, table) as run:

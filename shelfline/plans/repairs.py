@@ -1,9 +1,9 @@
-"""Jobs that mend the product dimension's history. Each rewrites the dimension in one load."""
+"""Jobs that mend the product dimension's history. Each changes the dimension in one load."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.operators.calendar import lookup_date_key
-from shelfline.operators.counting import counted, freeze_and_count
+from shelfline.operators.counting import freeze_and_count
 from shelfline.operators.layout import broadcast_if_within
 from shelfline.operators.repairs import (
     apply_corrections,
@@ -14,7 +14,7 @@ from shelfline.operators.repairs import (
 from shelfline.operators.schemas import union_sources
 from shelfline.operators.versions import HISTORY_COLUMNS
 from shelfline.schema import DIMENSION_TABLE, STAGING_TABLE, Stage
-from shelfline.sources.inputs import stored_calendar, stored_dimension
+from shelfline.sources.inputs import dimension_table, stored_calendar
 from shelfline.sources.run_log import RunLog
 from shelfline.sources.warehouse import Warehouse
 
@@ -31,11 +31,12 @@ def repair_dimension_history(
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     with RunLog(warehouse).run(Stage.LOAD_DWH, DIMENSION_TABLE, DIMENSION_TABLE) as run:
-        dimension = stored_dimension(warehouse)
+        table = dimension_table(warehouse)
+        dimension = table.rows
         corrections, run.updated = freeze_and_count(chain_corrections(dimension))
         repaired = apply_corrections(dimension, broadcast_if_within(corrections, run.updated))
         if run.updated:
-            warehouse.replace(DIMENSION_TABLE, repaired.drop("is_repaired"))
+            table.update(repaired.where("is_repaired").drop("is_repaired"))
     chain = ("version_no", "effective_start", "effective_end", "is_current")
     return repaired.select("product_id", "product_name", *chain, "is_repaired")
 
@@ -50,16 +51,17 @@ def splice_late_versions(
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     with RunLog(warehouse).run(Stage.LOAD_DWH, STAGING_TABLE, DIMENSION_TABLE) as run:
-        dimension = stored_dimension(warehouse)
+        table = dimension_table(warehouse)
+        dimension = table.rows
         late = late_versions(warehouse.read(STAGING_TABLE), dimension)
         added = lookup_date_key(late.drop("row_id"), stored_calendar(warehouse))
         histories = union_sources(versions_of(dimension, late), added)
         corrections, changed = freeze_and_count(chain_corrections(histories))
         if changed:
-            grown, counts = counted(union_sources(dimension, added), added="version_no IS NULL")
+            grown = union_sources(dimension, added)
             spliced = apply_corrections(grown, broadcast_if_within(corrections, changed))
-            dimension = warehouse.replace(DIMENSION_TABLE, spliced.drop("is_repaired"))
-            run.inserted = counts.get["added"]
+            dimension = table.replace(spliced.drop("is_repaired"))
+            run.inserted = late.count()
             run.updated = changed - run.inserted
     origins = broadcast_if_within(late.select("product_id", "row_id"), changed)
     return dimension.drop("row_id").join(origins, "product_id", "left").select(*HISTORY_COLUMNS)

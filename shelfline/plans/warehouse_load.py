@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.dates import day_of
-from shelfline.operators.calendar import FIRST_DAY, LAST_DAY, build_calendar
+from shelfline.operators.calendar import LAST_DAY, build_calendar
 from shelfline.operators.counting import counted
 from shelfline.operators.lookups import LOOKUP_COLUMNS, new_members
 from shelfline.operators.runs import fold_events, newest_run, of_stage
@@ -20,8 +20,7 @@ from shelfline.plans.dimension import merge
 from shelfline.plans.steps import failure_contained, side_by_side
 from shelfline.schema import CALENDAR_TABLE, DIMENSION_TABLE, STAGING_TABLE, Stage
 from shelfline.sources.csv_files import load_csv, read_csv, write_csv
-from shelfline.sources.daily_table import DailyTable
-from shelfline.sources.inputs import stored_calendar
+from shelfline.sources.inputs import calendar_through
 from shelfline.sources.run_log import RunLog
 from shelfline.sources.scratch import freeze
 from shelfline.sources.warehouse import Warehouse
@@ -96,11 +95,11 @@ def extend_date_dimension(
     by_day = warehouse.read(STAGING_TABLE).groupBy(day_of("crawled_at").alias("full_date"))
     staged_days = freeze(by_day.agg(F.count("*").alias("staged_rows")))
     if last_day is None:
-        last_year = highest(staged_days.selectExpr("year(full_date) AS year"), "year")
-        last_day = date(max(last_year, FIRST_DAY.year), 12, 31)
-    known_until = stored_calendar(warehouse).agg(F.max("full_date")).first()[0]
+        end = highest(staged_days.selectExpr("year(full_date) AS year"), "year")
+    else:
+        end = date.fromisoformat(str(last_day))
 
-    calendar = build_calendar(spark, last=max(date.fromisoformat(str(last_day)), known_until))
+    calendar = calendar_through(warehouse, end)
     with warehouse.output("calendar_csv").new_load() as folder:
         write_csv(calendar, folder)
     days = load_csv(warehouse, read_csv(spark, folder, calendar.schema), CALENDAR_TABLE, "date_sk")
@@ -125,9 +124,8 @@ def daily_price_history(
     days = [date.fromisoformat(str(day)) for day in days]
     staged = warehouse.read(STAGING_TABLE)
     prices = daily_price_ranges(crawled_on(staged, days) if days else staged)
-    history = DailyTable(warehouse, "price_history")
-    history.replace_days(prices, emptied_days=days)
-    return history.read()
+    warehouse.replace_days("price_history", prices, emptied=days)
+    return warehouse.read("price_history")
 
 
 def fold_run_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

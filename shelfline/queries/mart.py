@@ -13,6 +13,7 @@ from shelfline.operators.mart import (
 from shelfline.operators.sequences import number_rows
 from shelfline.schema import DIMENSION_TABLE
 from shelfline.sources.inputs import stored_calendar
+from shelfline.sources.versioned_table import recent_rows
 from shelfline.sources.warehouse import Warehouse, read_table
 
 __all__ = [
@@ -61,7 +62,8 @@ def extract_changed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions added or expired since the mart's last load, in the mart's columns."""
     tables = Warehouse.of(spark, data_dir)
     cutoff = high_water_mark(tables.read("mart_product"))
-    return changed_products(tables.read(DIMENSION_TABLE), tables.read("dim_brand"), cutoff)
+    versions = recent_rows(tables, DIMENSION_TABLE, cutoff)
+    return changed_products(versions, tables.read("dim_brand"), cutoff)
 
 
 def reconcile_mart_with_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,8 @@ from shelfline.operators.versions import (
     snapshot,
 )
 from shelfline.schema import DIMENSION_TABLE, SPECS, STAGING_TABLE
-from shelfline.sources.inputs import stored_calendar
+from shelfline.sources.inputs import archived_days, stored_calendar
+from shelfline.sources.versioned_table import VersionedTable
 from shelfline.sources.warehouse import Warehouse, read_table
 
 __all__ = [
@@ -112,13 +113,22 @@ def preview_pending_changes(spark: SparkSession, data_dir: str, *, limit: int =
 
 
 def compare_staging_with_dimension(
-    spark: SparkSession, data_dir: str, *, crawl_day: date | str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    crawl_day: date | str | None = None,
+    archived: str | None = None,
 ) -> DataFrame:
-    """A dry run: for each crawl day, or just one, what loading it would do to the dimension."""
-    staged = _staged(spark, data_dir)
+    """A dry run: for each crawl day, or just one, what loading it would do to the dimension.
+
+    ``archived`` takes the rows from the archive instead, and opens only the days that this SQL
+    condition on the calendar's columns chooses.
+    """
+    tables = Warehouse.of(spark, data_dir)
+    staged = archived_days(tables, archived) if archived else tables.read(STAGING_TABLE)
     if crawl_day is not None:
         staged = crawled_on(staged, [date.fromisoformat(str(crawl_day))])
-    return daily_comparison(spread(staged, "row_id"), read_table(spark, data_dir, DIMENSION_TABLE))
+    return daily_comparison(spread(staged, "row_id"), _dimension(spark, data_dir).open_rows())
 
 
 def best_known_product_specs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,5 +166,11 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _changes(spark: SparkSession, data_dir: str, run_time: datetime | str) -> DataFrame:
-    dimension = read_table(spark, data_dir, DIMENSION_TABLE)
-    return classify_changes(snapshot(_staged(spark, data_dir)), dimension, run_time)
+    table = _dimension(spark, data_dir)
+    newest = table.aligned(snapshot(_staged(spark, data_dir)))
+    return classify_changes(newest, table.open_rows(), run_time)
+
+
+def _dimension(spark: SparkSession, data_dir: str) -> VersionedTable:
+    tables = Warehouse.of(spark, data_dir)
+    return VersionedTable(tables, DIMENSION_TABLE, tables.read(DIMENSION_TABLE))

@@ -1,6 +1,7 @@
 """The columns, tables and load stages of the warehouse."""
 
 from enum import IntEnum
+from typing import NamedTuple
 
 # What a crawler writes in a field that it could not read ("not found").
 NOT_FOUND = "Không tìm thấy"
@@ -40,16 +41,34 @@ LANDING_NAME_IN_LOG = "general"
 REPLAY_NAME_IN_LOG = "general (replayed)"
 FILE_REPORT = "landed_files"
 STAGING_TABLE = "stg_products"
+STAGING_ARCHIVE = "stg_archive"
 DIMENSION_TABLE = "dim_product"
+OPEN_DIMENSION = "dim_open_product"
+MART_TABLE = "mart_product"
 CALENDAR_TABLE = "date_dims"
 
-# The rows of these tables that daily loads never touch again.
-CLOSED_ROWS = {
-    DIMENSION_TABLE: "is_current IS FALSE",
-    "dim_open_product": "is_current IS FALSE",
-    "mart_product": "expired_dt IS NOT NULL",
+# These tables are partitioned by their column crawl_day.
+DAILY_TABLES = ("price_history", STAGING_ARCHIVE)
+
+
+class Layout(NamedTuple):
+    """What loads find a row by, when it is past their reach, and the times of its changes."""
+
+    key: str
+    closed: str
+    times: tuple[str, str]
+
+
+_ENDED = "is_current IS FALSE"
+VERSIONED_TABLES = {
+    DIMENSION_TABLE: Layout("product_name", _ENDED, ("crawled_at", "effective_end")),
+    OPEN_DIMENSION: Layout("product_name", _ENDED, ("effective_start", "effective_end")),
+    MART_TABLE: Layout("product_id", "expired_dt IS NOT NULL", ("date_collected", "expired_dt")),
 }
 
+# The columns by which the files of those tables are partitioned, bucketed and sorted.
+PARTITION, BUCKET_KEY, LAST_CHANGE = LAYOUT_COLUMNS = ("_part", "_key", "_changed_on")
+
 
 class Stage(IntEnum):
     """The load stages in running order; the value is the run log's ``process_id``."""
@@ -63,6 +82,7 @@ class Stage(IntEnum):
 
 _LISTING = ", ".join(f"{c} string" for c in LISTING_COLUMNS)
 _ATTRIBUTES = ", ".join(f"{c} {MONEY if c == 'sale_price_vnd' else 'string'}" for c in ATTRIBUTES)
+_STAGED = f"row_id bigint, {_ATTRIBUTES}, crawled_at timestamp_ntz, date_key string"
 _RUN = "batch_id string, process_id int, source_table string, target_table string"
 _RUN_RESULT = (
     "records_inserted bigint, records_updated bigint, records_skipped bigint, error_message string"
@@ -86,10 +106,10 @@ TABLES = {
         "regex_pattern string"
     ),
     "crawl_files": "file_name string, modified_at timestamp_ntz, content string",
-    "listed_files": "folder string, file_name string, modified_at timestamp_ntz, size bigint",
     "landed_files": "file_name string, modified_at timestamp_ntz, records bigint, status string",
     "raw_listings": f"listing_id bigint, {_LISTING}, crawl_date string, created_at timestamp_ntz",
-    "stg_products": f"row_id bigint, {_ATTRIBUTES}, crawled_at timestamp_ntz, date_key string",
+    "stg_products": _STAGED,
+    "stg_archive": f"{_STAGED}, crawl_day date",
     "dim_product": (
         f"product_id bigint, {_ATTRIBUTES}, crawled_at timestamp_ntz, date_key int, "
         "effective_start timestamp_ntz, effective_end timestamp_ntz, is_current boolean, "

@@ -1,19 +1,22 @@
 """The crawlers' output folder as rows of ``(file_name, modified_at, content)``.
 
-Listing and reading are separate steps, so that a job opens only the files that it needs. Every
-file counts, whatever it is called. All executors must reach the folder.
+A job that wants every file reads them in one step. One that wants some takes the listing, narrows
+it by a join, and opens only what is left. All executors must reach the folder.
 """
 
-import re
+import json
 from collections.abc import Sequence
 from math import ceil
+from weakref import WeakSet
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shelfline.functions.text import as_column
 from shelfline.operators.counting import counted
 from shelfline.sources import task_files
+from shelfline.sources.crawl_source import OPENING_BYTES, TASK_BYTES, CrawlFolderSource, name_regex
 from shelfline.sources.scratch import freeze
 from shelfline.sources.storage import Location
 
@@ -22,43 +25,46 @@ SITE_FILES = "*_*_*.json"
 JSON_FILES = "*.json"
 ALL_FILES = "*"
 
-# A task reads this many bytes, and opening a file counts as reading some.
-TASK_BYTES = 64 << 20
-_OPENING_BYTES = 16 << 10
+_FILE_COLUMNS = ("file_name", "modified_at", "string(content) AS content")
+_SESSIONS_WITH_SOURCE = WeakSet()
 
 
 def name_matches(file_name: Column | str, pattern: str) -> Column:
     """Whether a file name fits a pattern in which ``*`` stands for any text."""
-    regex = ".*".join(re.escape(part) for part in pattern.split("*"))
-    return as_column(file_name).rlike(rf"(?s)^{regex}\z")
+    return as_column(file_name).rlike(rf"^{name_regex(pattern)}\z")
+
+
+def read_crawl_files(spark: SparkSession, folders: Sequence[str], pattern: str) -> DataFrame:
+    """The files that fit the pattern, in as many tasks as their sizes call for.
+
+    A file that cannot be opened has null content.
+    """
+    return _load(spark, spark.read, folders, pattern, contents=True)
 
 
 def list_crawl_files(spark: SparkSession, folders: Sequence[str], pattern: str) -> DataFrame:
-    """A row of ``listed_files`` for each name that fits the pattern. A task lists each folder."""
-    places = [Location(spark, folder).qualified() for folder in folders]
-    if missing := [str(place) for place in places if not place.exists()]:
-        raise FileNotFoundError(f"no crawl folder {missing[0]}")
-    addresses = F.lit([str(place) for place in places]).cast("array<string>")
-    tasks = spark.range(len(places), numPartitions=max(len(places), 1))
-    named = tasks.select(addresses[F.col("id").cast("int")].alias("folder"))
-    listing = named.mapInArrow(task_files.list_files, task_files.LISTING)
-    return listing.where(name_matches("file_name", pattern)).selectExpr(
-        "folder", "file_name", "timestamp_micros(micros)::timestamp_ntz AS modified_at", "size"
-    )
+    """The folder, name, time and size of the files that fit the pattern; none is opened."""
+    return _load(spark, spark.read, folders, pattern, contents=False)
 
 
-def read_listed_files(listing: DataFrame) -> DataFrame:
-    """The files of a listing, in as many tasks as their sizes call for.
+def stream_crawl_files(
+    spark: SparkSession, folder: str, pattern: str, contents: bool, **options
+) -> DataFrame:
+    """Arriving files, or only their listing. The options are those of the data source."""
+    given = {name: value for name, value in options.items() if value is not None}
+    return _load(spark, spark.readStream.options(**given), [folder], pattern, contents)
 
-    A file that cannot be opened has null content.
-    """
+
+def read_listed_files(listing: DataFrame) -> DataFrame:
+    """Like :func:`read_crawl_files`, for the files of a listing."""
     observed, totals = counted(listing, sum_of="size")
     frozen = freeze(observed)
     files, size = totals.get["rows"], totals.get["size"]
     cores = listing.sparkSession.sparkContext.defaultParallelism
-    tasks = max(ceil((size + files * _OPENING_BYTES) / TASK_BYTES), min(files, cores), 1)
-    read = frozen.repartition(tasks).mapInArrow(task_files.read_files, task_files.CONTENTS)
-    return read.withColumn("content", F.col("content").cast("string"))
+    tasks = max(ceil((size + files * OPENING_BYTES) / TASK_BYTES), min(files, cores), 1)
+    schema = f"{frozen.schema.toDDL()}, content binary"
+    read = frozen.repartition(tasks).mapInArrow(task_files.with_contents, schema)
+    return read.selectExpr(*_FILE_COLUMNS)
 
 
 def write_crawl_files(files: DataFrame, folder: Location) -> None:
@@ -66,3 +72,27 @@ def write_crawl_files(files: DataFrame, folder: Location) -> None:
     folder.make_folder()
     placed = files.select(F.lit(str(folder.qualified())), "file_name", F.expr("binary(content)"))
     placed.mapInArrow(task_files.write_files, "nothing int").collect()
+
+
+def _load(
+    spark: SparkSession,
+    reader: DataFrameReader | DataStreamReader,
+    folders: Sequence[str],
+    pattern: str,
+    contents: bool,
+) -> DataFrame:
+    places = [Location(spark, folder).qualified() for folder in folders]
+    if missing := [str(place) for place in places if not place.exists()]:
+        raise FileNotFoundError(f"no crawl folder {missing[0]}")
+    if spark not in _SESSIONS_WITH_SOURCE:
+        spark.dataSource.register(CrawlFolderSource)
+        _SESSIONS_WITH_SOURCE.add(spark)
+    files = reader.format(CrawlFolderSource.name()).load(
+        folders=json.dumps([str(place) for place in places]),
+        pattern=pattern,
+        contents=contents,
+        taskBytes=TASK_BYTES,
+        minTasks=spark.sparkContext.defaultParallelism if contents else 1,
+    )
+    local = files.withColumn("modified_at", F.col("modified_at").cast("timestamp_ntz"))
+    return local.selectExpr(*_FILE_COLUMNS) if contents else local

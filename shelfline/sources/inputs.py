@@ -1,22 +1,26 @@
 """The inputs that several jobs and queries share, made ready for use."""
 
+import re
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.calendar import build_calendar
+from shelfline.operators.calendar import LAST_DAY, build_calendar, on_chosen_days
 from shelfline.operators.layout import broadcast_if_few, spread
 from shelfline.operators.schemas import union_sources
 from shelfline.operators.site_rules import site_rules
 from shelfline.operators.versions import with_version_columns
-from shelfline.schema import CALENDAR_TABLE, DIMENSION_TABLE, TABLES
+from shelfline.schema import CALENDAR_TABLE, DIMENSION_TABLE, STAGING_ARCHIVE, TABLES
 from shelfline.sources.crawl_folder import (
     ALL_FILES,
     list_crawl_files,
     name_matches,
+    read_crawl_files,
     read_listed_files,
 )
+from shelfline.sources.versioned_table import VersionedTable
 from shelfline.sources.warehouse import Warehouse, empty_table
 
 
@@ -42,17 +46,20 @@ def crawl_files(
     warehouse: Warehouse,
     crawl_dir: str | None,
     pattern: str,
-    choose: Callable[[DataFrame], DataFrame] = lambda files: files,
+    choose: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The files that fit the pattern, from the folder or else from the table ``crawl_files``.
 
     That archive holds a folder as one row per file, and spares Spark from opening millions of them.
     ``choose`` narrows the files by ``file_name`` and ``modified_at`` before any is opened.
     """
+    if crawl_dir and not choose:
+        return read_crawl_files(warehouse.spark, [crawl_dir], pattern)
     if crawl_dir:
         return read_listed_files(choose(list_crawl_files(warehouse.spark, [crawl_dir], pattern)))
     archived = warehouse.read("crawl_files").where(name_matches("file_name", pattern))
-    return choose(spread(archived, "file_name"))
+    archived = spread(archived, "file_name")
+    return choose(archived) if choose else archived
 
 
 def named_files(warehouse: Warehouse, crawl_dir: str | None, names: DataFrame) -> DataFrame:
@@ -69,6 +76,11 @@ def stored_dimension(warehouse: Warehouse) -> DataFrame:
     return union_sources(stored, empty_table(warehouse.spark, TABLES[DIMENSION_TABLE]))
 
 
+def dimension_table(warehouse: Warehouse) -> VersionedTable:
+    """The :func:`stored_dimension`, to be compared with or changed."""
+    return VersionedTable(warehouse, DIMENSION_TABLE, stored_dimension(warehouse))
+
+
 def stored_calendar(warehouse: Warehouse) -> DataFrame:
     """The warehouse's own date dimension, which must not be empty, or else the standard one."""
     if not warehouse.exists(CALENDAR_TABLE):
@@ -77,3 +89,22 @@ def stored_calendar(warehouse: Warehouse) -> DataFrame:
     if calendar.isEmpty():
         raise ValueError(f"{CALENDAR_TABLE} is empty, so no row could get a date key")
     return calendar
+
+
+def calendar_through(warehouse: Warehouse, end: date | int) -> DataFrame:
+    """The calendar up to a day or to the end of a year, and at least as far as the stored one."""
+    last_day = end if isinstance(end, date) else date(max(end, 1), 12, 31)
+    known_until = LAST_DAY
+    if warehouse.exists(CALENDAR_TABLE):
+        known_until = stored_calendar(warehouse).agg(F.max("full_date")).first()[0]
+    return build_calendar(warehouse.spark, last=max(last_day, known_until))
+
+
+def archived_days(warehouse: Warehouse, condition: str, columns: Sequence[str] = ()) -> DataFrame:
+    """The archived staging rows of the days that meet a SQL condition on the calendar's columns.
+
+    The calendar reaches to the end of the last archived year, and its ``columns`` are added.
+    """
+    years = re.findall(r"/crawl_day=(\d{4})-", " ".join(warehouse.paths(STAGING_ARCHIVE)))
+    calendar = calendar_through(warehouse, int(max(years, default=0)))
+    return on_chosen_days(warehouse.read(STAGING_ARCHIVE), calendar, condition, columns)

@@ -1,5 +1,7 @@
 """The landing table, as far as it is filled from crawl files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from shelfline.operators.layout import broadcast_if_small, broadcast_if_within
 from shelfline.operators.records import explode_records, file_outcomes, landing_rows
 from shelfline.operators.sequences import highest, scan_groups
 from shelfline.schema import FILE_REPORT, LANDING_TABLE, LISTING_COLUMNS, TABLES
-from shelfline.sources.loads import FULL
+from shelfline.sources.loads import FULL, Load, Output
 from shelfline.sources.warehouse import Warehouse, read_paths
 
 _FROM_FILES = f"{TABLES[LANDING_TABLE]}, file_name string, position int"
@@ -37,6 +39,8 @@ class LandingTable:
         comes several times, the column ``copy_id`` must tell all rows apart. Records that bring
         an id of their own under the key ``id_key`` keep it.
         """
+        if kind != FULL:
+            self.warehouse.take_over(LANDING_TABLE)
         key, after = copy_id or "file_name", 0 if kind == FULL else self._highest_id()
         order, sizes = ["modified_at", "file_name", key], {"last_place": F.col("records")}
         # Only files of one status have records, so the running sum may go by status.
@@ -58,9 +62,10 @@ class LandingTable:
 
     def unseen(self, files: DataFrame) -> DataFrame:
         """The files that have not landed, nor been found unusable in their present state."""
-        folders = [load.folder for load in self.output.current_loads()]
-        with_list = set(self.output.notes.names())
-        lists = [str(self.output.notes / f.name) for f in folders if f.name in with_list]
+        output = Output(self.warehouse.home(LANDING_TABLE) / LANDING_TABLE)
+        folders = [load.folder for load in output.current_loads()]
+        with_list = set(output.notes.names())
+        lists = [str(output.notes / f.name) for f in folders if f.name in with_list]
         if unlisted := [str(folder) for folder in folders if folder.name not in with_list]:
             landed = read_paths(self.spark, "file_name string", unlisted).distinct()
             files = files.join(landed, "file_name", "left_anti")
@@ -72,10 +77,15 @@ class LandingTable:
             files = files.join(broadcast_if_small(known), F.expr(settled), "left_anti")
         return files
 
+    def outcomes(self, loads: Sequence[Load]) -> DataFrame:
+        """The outcomes of the files that went into some loads."""
+        lists = [str(self.output.notes / load.folder.name) for load in loads]
+        return read_paths(self.spark, TABLES[FILE_REPORT], lists)
+
     def rows_from_files(self) -> DataFrame:
-        """The listings that jobs have landed, each with its file and position."""
+        """The listings that have landed from folders, each with its file and position."""
         rows = read_paths(self.spark, _FROM_FILES, self.output.current_paths())
-        return rows.selectExpr("file_name", "position", *LISTING_COLUMNS)
+        return rows.where("position IS NOT NULL").select("file_name", "position", *LISTING_COLUMNS)
 
     def _highest_id(self) -> int:
         """Ids rise from load to load, so older loads are not read."""

@@ -2,13 +2,14 @@
 
 Every write goes to a new numbered folder, which counts only once it holds a marker file::
 
-    dim_product/00000001-full/_COMPLETE
-    dim_product/00000002-append/_COMPLETE
-    dim_product/00000003-merge/_COMPLETE
-    dim_product/00000004-full/              stopped half way, so readers pass it by
-
-Nothing is overwritten or deleted. A job can therefore read the very table that it replaces, and a
-failed job leaves the table as it was. Each output must have one writer at a time.
+    price_history/00000001-full/_COMPLETE       replaces all before it
+    price_history/00000002-append/_COMPLETE     adds rows
+    price_history/00000003-partial/_COMPLETE    replaces the partitions that it holds
+    price_history/00000004-full/                stopped half way, so readers pass it by
+
+These are Spark's overwrite, append and dynamic overwrite, except that nothing is deleted. A job can
+therefore read the very table that it replaces, and a failed job leaves the table as it was. Each
+output must have one writer at a time.
 """
 
 import re
@@ -20,17 +21,14 @@ from shelfline.sources.storage import Location
 
 FULL = "full"
 APPEND = "append"
-MERGE = "merge"
+PARTIAL = "partial"
 
 _MARKER = "_COMPLETE"
-_FOLDER_NAME = re.compile(rf"(\d{{8}})-({FULL}|{APPEND}|{MERGE})(?:-(.+))?")
+_FOLDER_NAME = re.compile(rf"(\d{{8}})-({FULL}|{APPEND}|{PARTIAL})(?:-(.+))?")
 
 
 class Load(NamedTuple):
-    """One write; ``tag`` is the writer's own note.
-
-    A full load replaces everything before it, and a merge the rows that were still open.
-    """
+    """One write; ``tag`` is the writer's own note."""
 
     number: int
     kind: str
@@ -47,32 +45,50 @@ class Output:
     def __init__(self, root: Location):
         self.root, self.notes = root, Location(root.spark, f"{root}_notes")
 
+    def complete_loads(self) -> list[Load]:
+        """All loads that were ever completed, oldest first."""
+        return self._loads(self.root.names(holding=_MARKER))
+
     def current_loads(self) -> list[Load]:
         """The complete loads that make up the output now, oldest first."""
-        loads = []
-        for load in reversed(self._complete_loads()):
-            loads.append(load)
-            if load.kind == FULL:
-                break
-        return loads[::-1]
+        loads = self.complete_loads()
+        return loads[max((n for n, load in enumerate(loads) if load.kind == FULL), default=0) :]
+
+    def abandoned_loads(self) -> list[Load]:
+        """The loads that will never be completed, since a later one has been."""
+        complete = {load.number for load in self.complete_loads()}
+        begun = (load for load in self._loads(self.root.names()) if load.number not in complete)
+        return [load for load in begun if load.number < max(complete, default=0)]
 
     def current_paths(self) -> list[str]:
         """The folders of :meth:`current_loads`."""
         return [str(load.folder) for load in self.current_loads()]
 
+    def current_partitions(self) -> list[str]:
+        """The partition folders that no later load has replaced, and the loads that have none."""
+        folders = []
+        for load in self.current_loads():
+            names = load.folder.data_names()
+            held = {name for name in names if "=" in name}
+            if load.kind == PARTIAL:
+                folders = [folder for folder in folders if folder.name not in held]
+            if names:
+                folders += [load.folder / name for name in sorted(held)] or [load.folder]
+        return [str(folder) for folder in folders]
+
     def newest_tagged_load(self) -> Load | None:
         """The last complete load that its writer gave a tag."""
-        return next((load for load in reversed(self._complete_loads()) if load.tag), None)
+        return next((load for load in reversed(self.complete_loads()) if load.tag), None)
 
     @contextmanager
     def new_load(self, kind: str = FULL, tag: str | None = None) -> Iterator[Location]:
         """A folder to write to; it becomes part of the output if the block ends without error."""
-        begun = filter(None, map(_FOLDER_NAME.fullmatch, self.root.names() + self.notes.names()))
-        number = max((int(name[1]) for name in begun), default=0) + 1
+        begun = self._loads(self.root.names() + self.notes.names())
+        number = max((load.number for load in begun), default=0) + 1
         folder = self.root / "-".join(filter(None, (f"{number:08d}", kind, tag)))
         yield folder
         (folder / _MARKER).write_text("")
 
-    def _complete_loads(self) -> list[Load]:
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, self.root.names(holding=_MARKER)))
+    def _loads(self, names: list[str]) -> list[Load]:
+        matches = filter(None, map(_FOLDER_NAME.fullmatch, names))
         return [Load(int(m[1]), m[2], m[3], self.root / m[0]) for m in matches]

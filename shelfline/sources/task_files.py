@@ -1,8 +1,4 @@
-"""Listing, reading and writing whole files inside tasks, through PyArrow's file systems.
-
-Spark's own file sources pass over empty files and names that start with ``_`` or ``.``, fail on a
-colon, and cut modification times to milliseconds.
-"""
+"""Reading and writing whole files inside tasks, through PyArrow's file systems."""
 
 import sys
 import uuid
@@ -15,15 +11,12 @@ from pyspark import cloudpickle
 # This code travels with its tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LISTING = "folder string, file_name string, micros bigint, size bigint"
-CONTENTS = "file_name string, modified_at timestamp_ntz, content binary"
-
 _BATCH_BYTES = 16 << 20
 
 
 def file_system(address: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of an address in the form that ``Location.qualified`` gives."""
-    if address.startswith("file:"):
+    if address.startswith("file:") or "://" not in address:
         return fs.LocalFileSystem(use_mmap=True), address.removeprefix("file:")
     scheme, _, rest = address.partition("://")
     authority, _, path = rest.partition("/")
@@ -31,18 +24,8 @@ def file_system(address: str) -> tuple[fs.FileSystem, str]:
     return system, f"{root.rstrip('/')}/{path}"
 
 
-def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The ``LISTING`` of the files that lie directly in each ``folder``."""
-    for batch in batches:
-        for folder in batch["folder"].to_pylist():
-            system, path = file_system(folder)
-            files = [file for file in system.get_file_info(fs.FileSelector(path)) if file.is_file]
-            if rows := [(folder, f.base_name, f.mtime_ns // 1000, f.size) for f in files]:
-                yield pa.record_batch(list(zip(*rows)), ["folder", "file_name", "micros", "size"])
-
-
-def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The ``CONTENTS`` of listed files; null for one that is gone or may not be opened.
+def with_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each listed file's ``content``; null for one that is gone or may not be opened.
 
     Any other error may be a passing one, so it fails the task, which Spark then tries again.
     """
@@ -65,7 +48,7 @@ def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             contents.append(content(*place))
             size += len(contents[-1] or b"")
             if size >= _BATCH_BYTES or done == len(batch):
-                files = batch[done - len(contents) : done].select(["file_name", "modified_at"])
+                files = batch[done - len(contents) : done]
                 yield files.append_column("content", pa.array(contents, pa.binary()))
                 contents, size = [], 0
 

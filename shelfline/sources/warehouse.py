@@ -3,32 +3,27 @@
 import json
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfline.schema import CLOSED_ROWS, TABLES
-from shelfline.sources.loads import APPEND, FULL, MERGE, Load, Output
+from shelfline.schema import DAILY_TABLES, LAYOUT_COLUMNS, TABLES, VERSIONED_TABLES
+from shelfline.sources.loads import APPEND, FULL, PARTIAL, Output
 from shelfline.sources.scratch import scratch_folder
 from shelfline.sources.storage import Location
 
 logger = logging.getLogger(__name__)
 
-# A merge keeps the rows that it closed and those that it left open in a subfolder each.
-_STATE = "_rows"
-
-# Names the folder that holds the history of a table which was merged into another folder.
-_ORIGIN = "_ORIGIN"
-
 
 class Warehouse:
     """Tables that start as they are in ``data_dir`` and whose changes go to ``out_dir``.
 
     ``data_dir`` holds ``<table>.parquet`` files or folders, or what earlier jobs wrote; it is only
-    read. The two may be the same folder. Without ``out_dir`` the changes go to scratch storage
-    and last as long as the session, which makes any job a trial run.
+    read. The two may be the same folder. If they are not, a table's first change moves all of it to
+    ``out_dir``, which never depends on ``data_dir`` for it again. Without ``out_dir`` the changes
+    go to scratch storage and last as long as the session, which makes any job a trial run.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str | None, out_dir: str | None = None):
@@ -45,48 +40,58 @@ class Warehouse:
         """The folder to which a table or export is written."""
         return Output(self.out_dir / name)
 
-    def paths(self, name: str) -> list[str]:
-        """The files and folders that make up a table now, oldest first."""
-        superseded, live = self._parts(name)
-        return superseded + live
-
     def exists(self, name: str) -> bool:
         """Whether either folder holds the table."""
-        return bool(self.paths(name))
+        return self.owns(name) or _holds(self.data_dir, name)
+
+    def owns(self, name: str) -> bool:
+        """Whether ``out_dir`` holds the table."""
+        return _holds(self.out_dir, name)
+
+    def home(self, name: str) -> Location:
+        """The one of the two folders that a table is read from."""
+        return self.out_dir if self.owns(name) else self.data_dir
+
+    def paths(self, name: str) -> list[str]:
+        """The files and folders whose rows, all of them, make up a table now; oldest first."""
+        home = self.home(name)
+        output, plain = Output(home / name), home / f"{name}.parquet"
+        is_partitioned = name in VERSIONED_TABLES or name in DAILY_TABLES
+        written = output.current_partitions() if is_partitioned else output.current_paths()
+        if plain.exists() and all(load.kind != FULL for load in output.current_loads()):
+            return [str(plain), *written]
+        return written
 
     def read(self, name: str, missing_ok: bool = False) -> DataFrame:
         """A standard table with its declared columns, or any other table as it is stored."""
         return self._read(name, TABLES.get(name), missing_ok)
 
     def read_as_stored(self, name: str, missing_ok: bool = False) -> DataFrame:
-        """A table with the columns that its files have, be they more or fewer than declared."""
+        """A table with every column that any of its loads has; the other loads give null."""
         return self._read(name, None, missing_ok)
 
     def replace(self, name: str, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make the rows the whole table, and return them as read back."""
         return self._write(name, rows, FULL, tag)
 
-    def replace_open_rows(self, name: str, rows: DataFrame) -> DataFrame:
-        """Put the rows in the place of all but the ``CLOSED_ROWS``, and return the whole table.
-
-        The history that earlier loads closed is neither read nor written.
-        """
-        origin = self.out_dir / name / _ORIGIN
-        data_dir, out_dir = str(self.data_dir.qualified()), str(self.out_dir.qualified())
-        if data_dir != out_dir and not origin.exists():
-            origin.publish(data_dir)
-        state = F.expr(f"if({CLOSED_ROWS[name]}, 'closed', 'open')")
-        with self.output(name).new_load(MERGE) as folder:
-            rows.withColumn(_STATE, state).write.partitionBy(_STATE).parquet(str(folder))
-            for part in (folder / f"{_STATE}=closed", folder / f"{_STATE}=open"):
-                if not part.exists():
-                    rows.limit(0).write.parquet(str(part))
-        return self._read(name, rows.schema, missing_ok=False)
-
     def append(self, name: str, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add all of the rows or none, and return them as read back."""
+        self.take_over(name)
         return self._write(name, rows, APPEND, tag)
 
+    def replace_days(self, name: str, rows: DataFrame, emptied: Sequence[date] = ()) -> None:
+        """In one of the ``DAILY_TABLES``, replace the rows' days and the ``emptied`` ones."""
+        self.take_over(name)
+        with self.output(name).new_load(PARTIAL) as folder:
+            _write_rows(name, rows, folder)
+            for day in emptied:
+                (folder / f"crawl_day={day}").make_folder()
+
+    def take_over(self, name: str) -> None:
+        """Copy a table to ``out_dir`` if only ``data_dir`` holds it."""
+        if not self.owns(name) and self.exists(name):
+            self.replace(name, self.read_as_stored(name))
+
     def report(self, name: str, **figures) -> None:
         """Log a job's summary figures and keep them as a JSON file under ``reports``."""
         text = json.dumps(figures, ensure_ascii=False, default=str)
@@ -103,49 +108,34 @@ class Warehouse:
 
     def _write(self, name: str, rows: DataFrame, kind: str, tag: str | None) -> DataFrame:
         with self.output(name).new_load(kind, tag) as folder:
-            rows.write.parquet(str(folder))
+            _write_rows(name, rows, folder)
         return self.spark.read.schema(rows.schema).parquet(str(folder))
 
-    def _loads(self, name: str) -> list[Load]:
-        loads = []
-        for root in dict.fromkeys((self.out_dir.path, self.data_dir.path)):
-            loads = Output(Location(self.spark, root) / name).current_loads() + loads
-            if loads and loads[0].kind == FULL:
-                return loads
-        plain = self.data_dir / f"{name}.parquet"
-        if plain.exists():
-            return [Load(0, FULL, None, plain), *loads]
-        if loads and (origin := self.data_dir / name / _ORIGIN).exists():
-            return Warehouse.of(self.spark, origin.read_text())._loads(name) + loads
-        return loads
-
-    def _parts(self, name: str) -> tuple[list[str], list[str]]:
-        """The paths of which only the closed rows still count, and those that count whole."""
-        superseded, live = [], []
-        for load in self._loads(name):
-            if load.kind == MERGE:
-                superseded += [path for path in live if not path.endswith(f"{_STATE}=open")]
-                superseded.append(f"{load.folder}/{_STATE}=closed")
-                live = [f"{load.folder}/{_STATE}=open"]
-            else:
-                live.append(str(load.folder))
-        return superseded, live
-
     def _read(self, name: str, schema: StructType | str | None, missing_ok: bool) -> DataFrame:
-        superseded, live = self._parts(name)
-        if not live:
-            if not missing_ok:
+        if not (paths := self.paths(name)):
+            if not (missing_ok or self.exists(name)):
                 raise FileNotFoundError(f"no table {name} in {self.data_dir}")
             return empty_table(self.spark, TABLES[name])
-        if schema is None:
-            fields = {}
-            for path in dict.fromkeys((live[0], live[-1])):
-                fields |= {field.name: field for field in self.spark.read.parquet(path).schema}
-            schema = StructType(list(fields.values()))
-        rows = read_paths(self.spark, schema, live)
-        if not superseded:
-            return rows
-        return rows.union(read_paths(self.spark, schema, superseded).where(CLOSED_ROWS[name]))
+        if name not in DAILY_TABLES:
+            return read_paths(self.spark, schema or self._merged_schema(name, paths), paths)
+        # Spark would otherwise object that the days lie below different folders.
+        options = {"basePath": str(self.home(name) / name), "ignoreInvalidPartitionPaths": True}
+        days = self.spark.read.schema(TABLES[name]).options(**options).parquet(*paths)
+        return days.select(StructType.fromDDL(TABLES[name]).names)
+
+    def _merged_schema(self, name: str, paths: Sequence[str]) -> StructType:
+        """The files of a load agree, so Parquet's schema merging needs only one of each."""
+        samples = {}
+        for path in paths:
+            place = Location(self.spark, path)
+            load = path.rpartition("/")[0] if "=" in place.name else path
+            if path.endswith(".parquet"):
+                samples[load] = path
+            elif load not in samples and (files := place.data_names()):
+                samples[load] = str(place / files[0])
+        reader = self.spark.read.option("mergeSchema", len(samples) > 1)
+        hidden = LAYOUT_COLUMNS if name in VERSIONED_TABLES else ()
+        return reader.parquet(*samples.values()).drop(*hidden).schema
 
 
 def read_paths(spark: SparkSession, schema: StructType | str, paths: Sequence[str]) -> DataFrame:
@@ -163,3 +153,15 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     row_type = f"struct<{schema}>" if isinstance(schema, str) else schema
     nulls = F.lit(None).cast(row_type).alias("row")
     return spark.range(1).select(nulls).select("row.*").where("false")
+
+
+def _holds(folder: Location, name: str) -> bool:
+    return (folder / f"{name}.parquet").exists() or bool(Output(folder / name).complete_loads())
+
+
+def _write_rows(name: str, rows: DataFrame, folder: Location) -> None:
+    if name in DAILY_TABLES:
+        # Rebalancing gives each day few files, yet splits a very large day between tasks.
+        rows.hint("rebalance", "crawl_day").write.partitionBy("crawl_day").parquet(str(folder))
+    else:
+        rows.write.parquet(str(folder))

@@ -5,5 +5,8 @@ returns its table. Called again with the same ``out_dir`` it goes on where it st
 are common to all: ``files_per_batch`` limits the size of a micro-batch, and ``every`` (such as
 ``"5 minutes"``) keeps the job running at that interval.
 
+If a job replaces the table that a stream follows, the stream builds its result again from the new
+table, so that the two always agree.
+
 None of the jobs sets a watermark, because listings land up to weeks late and must still count.
 """

@@ -1,40 +1,34 @@
 """Streams over crawl files: the folder ``crawl_dir`` or, without one, the archive table.
 
-Crawlers should write under another name, such as ``*.tmp``, and rename when done: a file is read
-once, as it is when first seen. A folder's new names are noted in a table, and the stream follows
-that table, because Spark's own file stream would pass over some names and fail on others.
+Crawlers should write under another name, such as ``*.tmp``, and rename when done. With a subfolder
+per day, such as ``2025-11-21``, a trigger lists only the days that have changed.
 """
 
-from collections.abc import Callable
-from math import ceil
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators.cleaning import clean_listings
-from shelfline.operators.counting import freeze_and_count
 from shelfline.operators.picks import first_per_key
 from shelfline.operators.records import explode_records, file_outcomes, landing_rows, parse_files
 from shelfline.operators.sightings import named
 from shelfline.operators.skew import salted_join
 from shelfline.operators.versions import continue_history
 from shelfline.plans.steps import cached
-from shelfline.schema import ATTRIBUTES, FILE_REPORT, LANDING_TABLE, TABLES
-from shelfline.sources.crawl_folder import (
-    SITE_FILES,
-    list_crawl_files,
-    name_matches,
-    read_listed_files,
-)
+from shelfline.schema import ATTRIBUTES, FILE_REPORT, TABLES
+from shelfline.sources.crawl_folder import SITE_FILES, name_matches, read_listed_files
 from shelfline.sources.landing_table import LandingTable
 from shelfline.sources.loads import APPEND
+from shelfline.sources.storage import Location
 from shelfline.sources.warehouse import Warehouse, empty_table
-from shelfline.streaming.runner import run_stream, watch_table
-from shelfline.streaming.sinks import AppendedTable, KeyedTable, batch_tag
+from shelfline.streaming.feeds import FolderFeed, TableFeed
+from shelfline.streaming.runner import checkpoint_of, run_stream
+from shelfline.streaming.sinks import AppendedTable, Batch, KeyedTable
 
 __all__ = ["stream_crawl_files_to_landing", "stream_product_dimension"]
 
+_STREAMED = "streamed"
 _MOMENT = ["product_name", "crawled_at"]
+_SIGHTING = [*ATTRIBUTES, "crawled_at", "date(crawled_at) AS crawl_day"]
 _LOAD_ORDER = ["file_name", "position"]
 _VERSION = ["product_name", "version_no"]
 
@@ -48,19 +42,22 @@ def stream_crawl_files_to_landing(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Land each arriving crawl file exactly once, and note its outcome in ``landed_files``."""
-    warehouse = Warehouse(spark, data_dir, out_dir)
+    """Land each arriving crawl file exactly once, and note its outcome in ``landed_files``.
+
+    The landing table itself tells which files it holds, so neither a batch that comes again nor a
+    file that an import saw first lands twice.
+    """
+    warehouse, name = Warehouse(spark, data_dir, out_dir), "crawl_files_to_landing"
+    feed = _feed(warehouse, name, crawl_dir, files_per_batch, every, contents=False)
     landing = LandingTable(warehouse)
-    batches = AppendedTable(warehouse, LANDING_TABLE, TABLES[LANDING_TABLE])
-    outcomes = AppendedTable(warehouse, FILE_REPORT, TABLES[FILE_REPORT])
 
-    def land(files: DataFrame, batch_id: int) -> None:
-        with cached(parse_files(files)) as parsed:
-            if not batches.has(batch_id):
-                landing.land(parsed, APPEND, batch_tag(batch_id))
-            outcomes.append(file_outcomes(parsed), batch_id)
+    def land(arrived: DataFrame, batch: Batch) -> None:
+        unseen = landing.unseen(arrived)
+        with cached(parse_files(read_listed_files(unseen) if crawl_dir else unseen)) as parsed:
+            landing.land(parsed, APPEND, _STREAMED)
+        _report_streamed_files(landing)
 
-    _follow_files(warehouse, "crawl_files_to_landing", crawl_dir, land, files_per_batch, every)
+    run_stream(warehouse, name, feed, lambda: _site_files(feed), land)
     return landing.rows_from_files()
 
 
@@ -79,31 +76,31 @@ def stream_product_dimension(
     earliest record and replays their sightings from there. For files that come in order that is
     just the batch itself, and a file that comes late still gets its place in the history.
     """
-    warehouse = Warehouse(spark, data_dir, out_dir)
+    warehouse, name = Warehouse(spark, data_dir, out_dir), "product_versions"
+    feed = _feed(warehouse, name, crawl_dir, files_per_batch, every, contents=True)
     no_versions = empty_table(spark, TABLES["dim_product"]).drop("product_id", "date_key")
-    seen_columns = no_versions.selectExpr(*ATTRIBUTES, "crawled_at").schema.toDDL()
+    no_versions = _with_end_day(no_versions)
+    seen_columns = no_versions.selectExpr(*_SIGHTING).schema.toDDL()
     sightings = AppendedTable(
         warehouse, "product_sightings", f"{seen_columns}, file_name string, position int"
     )
-    versions = KeyedTable(
-        warehouse, "product_versions", no_versions.schema, _VERSION, order="effective_end"
-    )
+    versions = KeyedTable(warehouse, name, no_versions.schema, _VERSION, order="end_day")
 
-    def merge_arrivals(files: DataFrame, batch_id: int) -> None:
-        sightings.append(_sightings_in(files), batch_id)
-        arrived = sightings.last_batch()
+    def merge_arrivals(files: DataFrame, batch: Batch) -> None:
+        sightings.append(_sightings_in(files), batch)
+        arrived = sightings.written_by(batch)
         earliest = arrived.agg(F.min("crawled_at").cast("string")).first()[0]
-        if earliest is None or versions.has(batch_id):
+        if earliest is None or versions.has(batch):
             return
         since, names = f"TIMESTAMP_NTZ '{earliest}'", arrived.select("product_name").distinct()
-        recent = sightings.read().where(f"crawled_at >= {since}")
+        recent = sightings.read().where(f"crawl_day >= date({since}) AND crawled_at >= {since}")
         of_these_names = salted_join(recent, names, ["product_name"], "left_semi")
         replayed = first_per_key(of_these_names, _MOMENT, _LOAD_ORDER)
-        affected = versions_from(versions, names, since) if batch_id else no_versions
+        affected = versions_from(versions, names, since) if batch.number else no_versions
         rebuilt = continue_history(affected.where(f"effective_start < {since}"), replayed)
-        versions.upsert(rebuilt, batch_id, superseding=affected)
+        versions.upsert(_with_end_day(rebuilt), batch, superseding=affected)
 
-    _follow_files(warehouse, "product_versions", crawl_dir, merge_arrivals, files_per_batch, every)
+    run_stream(warehouse, name, feed, lambda: _site_files(feed), merge_arrivals)
     shown = ("sale_price_vnd", "source", "brand", "effective_start", "effective_end", "is_current")
     return versions.read().selectExpr(*_VERSION, *shown)
 
@@ -114,54 +111,45 @@ def versions_from(versions: KeyedTable, names: DataFrame, since: str) -> DataFra
     The scan also brings up earlier states of versions that have ended. Those are told by their
     numbers, which lie below that of the last version to start before the time.
     """
-    found = versions.read(names, scan=f"effective_end IS NULL OR effective_end >= {since}")
+    found = versions.read(names, scan=f"end_day IS NULL OR end_day >= date({since})")
     earlier = found.where(f"effective_start < {since}").groupBy("product_name")
     in_force = earlier.agg(F.max("version_no").alias("in_force"))
     bounded = salted_join(found, in_force, ["product_name"], "left")
     return bounded.where("version_no >= coalesce(in_force, 0)").drop("in_force")
 
 
-def _follow_files(
+def _feed(
     warehouse: Warehouse,
     name: str,
     crawl_dir: str | None,
-    apply_batch: Callable[[DataFrame, int], None],
     files_per_batch: int | None,
     every: str | None,
-) -> None:
-    """Hand the arriving files to ``apply_batch`` with their contents."""
-    notes = Warehouse.of(warehouse.spark, str(warehouse.out_dir / "arrivals" / name))
+    contents: bool,
+) -> FolderFeed | TableFeed:
+    if not crawl_dir:
+        return TableFeed(warehouse.data_dir, "crawl_files", files_per_batch, every)
+    folder, checkpoint = Location(warehouse.spark, crawl_dir), checkpoint_of(warehouse, name)
+    return FolderFeed(folder, checkpoint, contents, files_per_batch, every)
 
-    def archived() -> DataFrame:
-        files = watch_table(warehouse.data_dir, "crawl_files", files_per_batch)
-        return files.where(name_matches("file_name", SITE_FILES))
 
-    def listed() -> DataFrame:
-        _note_new_files(notes, crawl_dir, files_per_batch)
-        return watch_table(notes.data_dir, "listed_files", files_per_batch and 1, missing_ok=True)
+def _site_files(feed: FolderFeed | TableFeed) -> DataFrame:
+    return feed.rows().where(name_matches("file_name", SITE_FILES))
 
-    def read_and_apply(listing: DataFrame, batch_id: int) -> None:
-        apply_batch(read_listed_files(listing), batch_id)
 
-    if crawl_dir:
-        run_stream(warehouse, name, listed, read_and_apply, every)
-    else:
-        run_stream(warehouse, name, archived, apply_batch, every)
+def _report_streamed_files(landing: LandingTable) -> None:
+    """A report is tagged with the last load that it covers, so one lost in a stop is made up."""
+    last = landing.warehouse.output(FILE_REPORT).newest_tagged_load()
+    streamed = [load for load in landing.output.complete_loads() if load.tag == _STREAMED]
+    pending = [load for load in streamed if last is None or load.number > int(last.tag)]
+    landing.warehouse.append(FILE_REPORT, landing.outcomes(pending), str(pending[-1].number))
 
 
-def _note_new_files(notes: Warehouse, crawl_dir: str, files_per_batch: int | None) -> None:
-    """With a limit, each file of the notes lists about that many crawl files of one period."""
-    listing = list_crawl_files(notes.spark, [crawl_dir], SITE_FILES)
-    noted = notes.read("listed_files", missing_ok=True)
-    unnoted, count = freeze_and_count(listing.join(noted, "file_name", "left_anti"))
-    if count and files_per_batch:
-        batches = ceil(count / files_per_batch)
-        unnoted = unnoted.repartitionByRange(batches, "modified_at", "file_name")
-    if count:
-        notes.append("listed_files", unnoted)
+def _with_end_day(versions: DataFrame) -> DataFrame:
+    """Scans skip row groups by a date, which they do not by a local timestamp."""
+    return versions.withColumn("end_day", F.col("effective_end").cast("date"))
 
 
 def _sightings_in(files: DataFrame) -> DataFrame:
     landed = landing_rows(explode_records(parse_files(files)))
     cleaned = clean_listings(landed).where("rejection IS NULL")
-    return named(cleaned).selectExpr(*ATTRIBUTES, "crawled_at", *_LOAD_ORDER)
+    return named(cleaned).selectExpr(*_SIGHTING, *_LOAD_ORDER)

@@ -9,8 +9,9 @@ from shelfline.functions.text import is_junk_name, strip_to_null
 from shelfline.operators.cleaning import drop_junk_rows
 from shelfline.schema import LANDING_TABLE, LISTING_COLUMNS
 from shelfline.sources.warehouse import Warehouse
-from shelfline.streaming.runner import run_stream, watch_table
-from shelfline.streaming.sinks import AppendedTable, KeyedTable
+from shelfline.streaming.feeds import TableFeed
+from shelfline.streaming.runner import run_stream
+from shelfline.streaming.sinks import AppendedTable, Batch, KeyedTable
 
 __all__ = ["stream_distinct_listings", "stream_hourly_crawl_quality"]
 
@@ -30,24 +31,25 @@ def stream_distinct_listings(
     that grows for ever, and merges a flood of copies before they are shuffled.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
+    feed = TableFeed(warehouse.data_dir, LANDING_TABLE, files_per_batch, every)
 
     def listings() -> DataFrame:
-        landed = drop_junk_rows(watch_table(warehouse.data_dir, LANDING_TABLE, files_per_batch))
+        landed = drop_junk_rows(feed.rows())
         return landed.select(day_of("created_at").alias("landing_day"), *LISTING_COLUMNS)
 
     texts = ", ".join(f"{column} string" for column in (*LISTING_COLUMNS, "copy"))
     table = AppendedTable(warehouse, "distinct_listings", f"landing_day date, {texts}")
 
-    def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        unseen = batch.distinct().withColumn("copy", exact_fingerprint(batch.columns))
-        if batch_id:
+    def append_unseen(rows: DataFrame, batch: Batch) -> None:
+        unseen = rows.distinct().withColumn("copy", exact_fingerprint(rows.columns))
+        if batch.number:
             # One value per calendar day, however large the batch.
-            days = [row.landing_day for row in batch.select("landing_day").distinct().collect()]
+            days = [row.landing_day for row in rows.select("landing_day").distinct().collect()]
             seen = table.read().where(F.col("landing_day").isin(days))
             unseen = unseen.join(seen, "copy", "left_anti")
-        table.append(unseen, batch_id)
+        table.append(unseen, batch)
 
-    run_stream(warehouse, table.name, listings, append_unseen, every)
+    run_stream(warehouse, table.name, feed, listings, append_unseen)
     return table.read().drop("copy")
 
 
@@ -61,11 +63,12 @@ def stream_hourly_crawl_quality(
 ) -> DataFrame:
     """Keep each retailer's hourly counts of listings, junk names and missing prices."""
     warehouse = Warehouse(spark, data_dir, out_dir)
+    feed = TableFeed(warehouse.data_dir, LANDING_TABLE, files_per_batch, every)
     hour_start = F.expr("date(created_at)::timestamp_ntz + make_dt_interval(0, hour(created_at))")
 
     def counts() -> DataFrame:
         return (
-            watch_table(warehouse.data_dir, LANDING_TABLE, files_per_batch)
+            feed.rows()
             .groupBy(strip_to_null("source").alias("source"), hour_start.alias("hour_start"))
             .agg(
                 F.count("*").alias("listings"),
@@ -76,5 +79,5 @@ def stream_hourly_crawl_quality(
 
     name = "hourly_crawl_quality"
     table = KeyedTable(warehouse, name, counts().schema, ["source", "hour_start"])
-    run_stream(warehouse, name, counts, table.upsert, every)
+    run_stream(warehouse, name, feed, counts, table.upsert)
     return table.read()

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from shelfline.operators.sightings import OFFER, OFFER_DAY, RECENCY, priced
 from shelfline.schema import MONEY, STAGING_TABLE
 from shelfline.sources.warehouse import Warehouse
-from shelfline.streaming.runner import run_stream, watch_table
-from shelfline.streaming.sinks import KeyedTable
+from shelfline.streaming.feeds import TableFeed
+from shelfline.streaming.runner import run_stream
+from shelfline.streaming.sinks import Batch, KeyedTable
 
 __all__ = ["stream_latest_prices", "stream_price_drop_alerts"]
 
@@ -22,18 +23,19 @@ def stream_latest_prices(
 ) -> DataFrame:
     """Keep each product's latest price at each retailer; a late row never replaces a newer one."""
     warehouse = Warehouse(spark, data_dir, out_dir)
+    feed = TableFeed(warehouse.data_dir, STAGING_TABLE, files_per_batch, every)
     latest = F.expr(f"max_by(struct(row_id, sale_price_vnd, url, crawled_at), {RECENCY}) AS latest")
 
     def offers() -> DataFrame:
         return (
-            priced(watch_table(warehouse.data_dir, STAGING_TABLE, files_per_batch))
+            priced(feed.rows())
             .groupBy(*OFFER)
             .agg(latest, F.min("crawled_at").alias("first_seen_at"))
             .select(*OFFER, "latest.*", "first_seen_at")
         )
 
     table = KeyedTable(warehouse, "latest_prices", offers().schema, OFFER)
-    run_stream(warehouse, "latest_prices", offers, table.upsert, every)
+    run_stream(warehouse, "latest_prices", feed, offers, table.upsert)
     return table.read()
 
 
@@ -53,10 +55,11 @@ def stream_price_drop_alerts(
     changes can reach, so a late row may raise an alert or withdraw one.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
+    feed = TableFeed(warehouse.data_dir, STAGING_TABLE, files_per_batch, every)
 
     def closing() -> DataFrame:
         return (
-            priced(watch_table(warehouse.data_dir, STAGING_TABLE, files_per_batch))
+            priced(feed.rows())
             .groupBy(*OFFER_DAY)
             .agg(F.expr(f"max_by(sale_price_vnd, {RECENCY}) AS sale_price_vnd"))
         )
@@ -70,9 +73,9 @@ def stream_price_drop_alerts(
     recent_high = F.max("sale_price_vnd").over(by_day.rangeBetween(-days, -1))
     no_drop = F.expr(f"(sale_price_vnd * 100 <= recent_high * {100 - drop_percent}) IS NOT TRUE")
 
-    def update_alerts(changes: DataFrame, batch_id: int) -> None:
-        prices.upsert(changes, batch_id)
-        changed = prices.written_by(batch_id)
+    def update_alerts(changes: DataFrame, batch: Batch) -> None:
+        prices.upsert(changes, batch)
+        changed = prices.written_by(batch)
         span = (F.min("crawl_day").alias("first"), F.max("crawl_day").alias("last"))
         first, last = changed.agg(*span).first()
         if first is None:
@@ -87,7 +90,7 @@ def stream_price_drop_alerts(
             .withColumn("recent_high", recent_high)
             .where("crawl_day >= first")
         )
-        alerts.upsert(judged.drop("first", "last"), batch_id, delete=no_drop)
+        alerts.upsert(judged.drop("first", "last"), batch, delete=no_drop)
 
-    run_stream(warehouse, "price_drop_alerts", closing, update_alerts, every)
+    run_stream(warehouse, "price_drop_alerts", feed, closing, update_alerts)
     return alerts.read()

@@ -1,82 +1,77 @@
-"""Starting a stream over a table, and running it to a checkpoint."""
+"""Running a stream to its checkpoint, and starting it over when its table has been replaced."""
 
-import re
-import time
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import StreamingQuery
 
-from shelfline.schema import TABLES
+from shelfline.session import default_settings
 from shelfline.sources.storage import Location
 from shelfline.sources.warehouse import Warehouse
+from shelfline.streaming.feeds import FolderFeed, TableFeed
+from shelfline.streaming.sinks import Batch
+
+# A running stream looks this often whether its table has been replaced.
+WATCH_SECONDS = 30
 
 _STATE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def watch_table(
-    folder: Location, name: str, files_per_batch: int | None = None, missing_ok: bool = False
-) -> DataFrame:
-    """A table as a stream: ``<name>.parquet``, and the loads that jobs have completed by now.
-
-    A load that replaces the table arrives as new rows.
-    """
-    paths = Warehouse.of(folder.spark, str(folder)).paths(name)
-    if not paths and not missing_ok:
-        raise FileNotFoundError(f"no table {name} in {folder}")
-    parts = [path.removeprefix(f"{folder}/") for path in paths] or [f"{name}.parquet"]
-    return arrivals(folder.spark, name, files_per_batch).parquet(any_of(folder, parts))
-
-
-def arrivals(spark: SparkSession, table: str, files_per_batch: int | None) -> DataStreamReader:
-    """A reader of a table's files, however old; by default it would go back only a week."""
-    options = {"maxFileAge": "36500d"}
-    if files_per_batch:
-        options["maxFilesPerTrigger"] = files_per_batch
-    return spark.readStream.options(**options).schema(TABLES[table])
-
-
-def any_of(folder: Location, parts: list[str]) -> str:
-    """A pattern for some files or folders below one, since a stream takes only a single path."""
-    root, *choices = (re.sub(r"([\\*?\[\]{},])", r"\\\1", path) for path in (str(folder), *parts))
-    return f"{root}/{{{','.join(choices)}}}"
-
-
 def run_stream(
     warehouse: Warehouse,
     name: str,
+    feed: TableFeed | FolderFeed,
     stream: Callable[[], DataFrame],
-    apply_batch: Callable[[DataFrame, int], None],
-    every: str | None = None,
+    apply_batch: Callable[[DataFrame, Batch], None],
 ) -> None:
-    """Hand each micro-batch of new or updated rows to ``apply_batch`` until none is left.
+    """Hand each micro-batch of ``stream()``, which reads the feed, to ``apply_batch``.
 
-    With ``every`` this is done again and again, each time on a new ``stream()``, which sees the
-    loads completed meanwhile. After a stop Spark repeats the last batch under the same number, so
-    ``apply_batch`` must recognise what it has already written.
+    This ends when nothing is left, or with the feed's ``every`` when the query is stopped. After a
+    stop Spark repeats the last batch under the same number, so ``apply_batch`` must recognise what
+    it has already written. Each generation of the feed has a checkpoint and state of its own, and
+    its first batch must replace whatever an earlier one has stored.
     """
     spark = warehouse.spark
-    pause = every and spark.range(1).select(F.expr(f"INTERVAL {every}")).first()[0].total_seconds()
-    while True:
+
+    def start(generation: int) -> StreamingQuery:
         writer = (
             stream()
             .writeStream.outputMode("update")
-            .option("checkpointLocation", str(warehouse.out_dir / "checkpoints" / name))
-            .trigger(availableNow=True)
-            .foreachBatch(apply_batch)
+            .option("checkpointLocation", str(checkpoint_of(warehouse, name, generation)))
+            .foreachBatch(lambda rows, number: apply_batch(rows, Batch(generation, number)))
         )
-        with _default_settings(spark, _stream_settings(spark)):
-            query = writer.start()
+        if feed.every:
+            writer = writer.trigger(processingTime=feed.every)
+        elif isinstance(feed, TableFeed):
+            writer = writer.trigger(availableNow=True)
+        return writer.start()
+
+    finished = None
+    while (generation := feed.generation()) != finished:
+        with default_settings(spark, _stream_settings(spark)):
+            query = start(generation)
             try:
-                query.awaitTermination()
+                _follow(query, feed, generation)
             finally:
                 query.stop()
-        if not every:
-            return
-        time.sleep(pause)
+        finished = generation
+
+
+def checkpoint_of(warehouse: Warehouse, name: str, generation: int = 0) -> Location:
+    """Where Spark keeps a stream's offsets and state."""
+    return warehouse.out_dir / "checkpoints" / name / str(generation)
+
+
+def _follow(query: StreamingQuery, feed: TableFeed | FolderFeed, generation: int) -> None:
+    if feed.every:
+        while not query.awaitTermination(WATCH_SECONDS) and feed.generation() == generation:
+            continue
+    elif isinstance(feed, TableFeed):
+        query.awaitTermination()
+    else:
+        # A Python source has no trigger that ends by itself after several batches.
+        query.processAllAvailable()
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
@@ -91,16 +86,3 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
         "spark.sql.shuffle.partitions": cores,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
     }
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply for a while those of the settings that the session has not chosen itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

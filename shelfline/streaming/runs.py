@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from shelfline.functions.dates import seconds_between
 from shelfline.operators.runs import pair_events, plain_status
 from shelfline.sources.run_log import EVENT_FOLDER
-from shelfline.sources.storage import Location
 from shelfline.sources.warehouse import Warehouse
-from shelfline.streaming.runner import any_of, arrivals, run_stream, watch_table
-from shelfline.streaming.sinks import KeyedTable
+from shelfline.streaming.feeds import TableFeed, arrivals
+from shelfline.streaming.runner import run_stream
+from shelfline.streaming.sinks import Batch, KeyedTable
 
 __all__ = ["stream_run_monitor"]
 
@@ -29,6 +29,8 @@ def stream_run_monitor(
     An alert goes again when a later message resolves it.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
+    jobs_have_logged = (warehouse.data_dir / EVENT_FOLDER).exists()
+    feed = TableFeed(warehouse.data_dir, "etl_events", files_per_batch, every, jobs_have_logged)
     seconds = seconds_between("start.event_time", "finish.event_time")
     alert = (
         F.when(F.isnull("start"), "no_start")
@@ -39,7 +41,7 @@ def stream_run_monitor(
     )
 
     def runs() -> DataFrame:
-        paired = pair_events(_watch_events(warehouse.data_dir, files_per_batch))
+        paired = pair_events(feed.rows().union(_logged_events(feed)))
         return paired.withColumn("alert", alert).selectExpr(
             "etl_id",
             "alert",
@@ -51,15 +53,13 @@ def stream_run_monitor(
 
     alerts = KeyedTable(warehouse, "run_alerts", runs().schema, ["etl_id"])
 
-    def update_alerts(changes: DataFrame, batch_id: int) -> None:
-        alerts.upsert(changes, batch_id, delete=F.isnull("alert"))
+    def update_alerts(changes: DataFrame, batch: Batch) -> None:
+        alerts.upsert(changes, batch, delete=F.isnull("alert"))
 
-    run_stream(warehouse, "run_alerts", runs, update_alerts, every)
+    run_stream(warehouse, "run_alerts", feed, runs, update_alerts)
     return alerts.read()
 
 
-def _watch_events(folder: Location, files_per_batch: int | None) -> DataFrame:
-    jobs_have_logged = (folder / EVENT_FOLDER).exists()
-    table = watch_table(folder, "etl_events", files_per_batch, missing_ok=jobs_have_logged)
-    logged = arrivals(folder.spark, "etl_events", files_per_batch)
-    return table.union(logged.json(any_of(folder, [EVENT_FOLDER]) + "/[0-9]*"))
+def _logged_events(feed: TableFeed) -> DataFrame:
+    reader = arrivals(feed.folder.spark, feed.name, feed.files_per_batch)
+    return reader.json(feed.folder.any_of([EVENT_FOLDER]) + "/[0-9]*")

@@ -1,6 +1,8 @@
 """Tables that take each micro-batch exactly once, and whose writes cost only the batch's size."""
 
+import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,32 +16,52 @@ from shelfline.sources.warehouse import Warehouse, read_paths
 # A keyed table is rewritten as one load whenever it has come to consist of this many.
 COMPACT_AFTER = 16
 
+_BATCH_TAG = re.compile(r"batch(\d+)\.(\d+)")
+
+
+class Batch(NamedTuple):
+    """A micro-batch. Numbers start from 0 again in each ``generation`` of the stream's input."""
+
+    generation: int
+    number: int
+
+    @property
+    def tag(self) -> str:
+        """The tag of the loads that it writes."""
+        return f"batch{self.generation}.{self.number}"
+
 
 class AppendedTable:
-    """A table that grows by one load per micro-batch, tagged with the batch's number."""
+    """A table that grows by one load per micro-batch, and starts afresh with each generation."""
 
     def __init__(self, warehouse: Warehouse, name: str, schema: StructType | str):
         self.warehouse, self.name = warehouse, name
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.output = warehouse.output(name)
 
-    def has(self, batch_id: int) -> bool:
+    def has(self, batch: Batch) -> bool:
         """Whether the batch was written before a stop. Only the last batch can come again."""
-        last = self.output.newest_tagged_load()
-        return last is not None and last.tag == batch_tag(batch_id)
+        return batch in self.batches()[-1:]
+
+    def batches(self) -> list[Batch]:
+        """The batches whose loads make up the table."""
+        tags = (_BATCH_TAG.fullmatch(load.tag or "") for load in self.output.current_loads())
+        return [Batch(*map(int, tag.groups())) for tag in tags if tag]
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
+    def append(self, rows: DataFrame, batch: Batch) -> None:
         """Add the rows of a batch, unless they are there already."""
-        if not self.has(batch_id):
-            self.warehouse.append(self.name, rows, batch_tag(batch_id))
+        if not self.has(batch):
+            write = self.warehouse.append if batch.number else self.warehouse.replace
+            write(self.name, rows, batch.tag)
 
-    def replace(self, rows: DataFrame, batch_id: int) -> None:
+    def replace(self, rows: DataFrame, batch: Batch) -> None:
         """Make the rows, which take in a batch, the whole table."""
-        self.warehouse.replace(self.name, rows, batch_tag(batch_id))
+        self.warehouse.replace(self.name, rows, batch.tag)
 
-    def last_batch(self) -> DataFrame:
-        """The load that the last batch wrote."""
-        return self._read([str(self.output.newest_tagged_load().folder)])
+    def written_by(self, batch: Batch) -> DataFrame:
+        """The load that a batch wrote."""
+        loads = self.output.current_loads()
+        return self._read([str(load.folder) for load in loads if load.tag == batch.tag])
 
     def read(self) -> DataFrame:
         """All rows so far; none before the first batch."""
@@ -75,14 +97,14 @@ class KeyedTable:
         key = changes.schema["_batch"].metadata["key"]
         return cls(warehouse, name, changes.drop("_batch", "_gone").schema, key)
 
-    def has(self, batch_id: int) -> bool:
+    def has(self, batch: Batch) -> bool:
         """Whether the batch was written before a stop."""
-        return self.changes.has(batch_id)
+        return self.changes.has(batch)
 
     def upsert(
         self,
         rows: DataFrame,
-        batch_id: int,
+        batch: Batch,
         delete: Column | None = None,
         superseding: DataFrame | None = None,
     ) -> None:
@@ -91,26 +113,26 @@ class KeyedTable:
         Rows that meet ``delete`` remove their key instead. The keys of ``superseding`` are removed
         too, unless the rows hold them again.
         """
-        if self.has(batch_id):
+        if self.has(batch):
             # Spark commits a batch's state only when the batch is computed to the end.
             rows.write.format("noop").mode("append").save()
             return
         changes = rows.withColumn("_gone", F.lit(False) if delete is None else delete)
-        loads = self._loads()
+        loads = self._loads() if batch.number else 0
         if superseding is not None and loads:
             removals = superseding.selectExpr(*self.key, "true AS _gone")
             changes = first_per_key(union_sources(changes, removals), self.key, ["_gone"])
-        batch = F.lit(batch_id).cast("bigint").alias("_batch", metadata={"key": list(self.key)})
-        changes = changes.select("*", batch)
+        number = F.lit(batch.number).cast("bigint")
+        changes = changes.select("*", number.alias("_batch", metadata={"key": list(self.key)}))
         if 0 < loads < self.compact_after:
-            self.changes.append(self._sorted(changes), batch_id)
+            self.changes.append(self._sorted(changes), batch)
         else:
-            whole = self._live_rows(changes.unionByName(self.changes.read()), loads + 1)
-            self.changes.replace(self._sorted(whole), batch_id)
+            whole = changes.unionByName(self.changes.read()) if loads else changes
+            self.changes.replace(self._sorted(self._live_rows(whole, loads + 1)), batch)
 
-    def written_by(self, batch_id: int) -> DataFrame:
+    def written_by(self, batch: Batch) -> DataFrame:
         """The rows that the batch, which must be the last one, has stored."""
-        rows = self.changes.last_batch().where(f"_batch = {batch_id} AND NOT _gone")
+        rows = self.changes.written_by(batch).where(f"_batch = {batch.number} AND NOT _gone")
         return rows.drop("_batch", "_gone")
 
     def read(
@@ -135,8 +157,3 @@ class KeyedTable:
     def _live_rows(self, changes: DataFrame, loads: int) -> DataFrame:
         newest = first_per_key(changes, self.key, [F.desc("_batch")]) if loads > 1 else changes
         return newest.where("NOT _gone")
-
-
-def batch_tag(batch_id: int) -> str:
-    """The tag of the load that a batch writes."""
-    return f"batch{batch_id}"

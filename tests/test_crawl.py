@@ -194,7 +194,11 @@ def test_configured_sites_resume_after_a_stop(spark, awkward_dir, out_dir, monke
 def test_extracted_listings_land_and_can_be_staged(spark, data_dir, out_dir, crawler):
     fetched_at = {page["page_id"]: page["fetched_at"] for page in crawler.pages}
     expected = [(*row, None, fetched_at[row[0]]) for row in configured_listings(crawler)]
+    jobs.crawl_sites_to_landing(spark, data_dir, out_dir, sites=[expected[0][-3]], saves=1)
     check(jobs.crawl_sites_to_landing(spark, data_dir, out_dir), expected)
+    check(jobs.crawl_sites_to_landing(spark, data_dir, out_dir), expected)
+    loads = Warehouse.of(spark, out_dir).output("raw_listings").complete_loads()
+    assert [load.kind for load in loads] == ["full", "append", "append"]
     named = sorted(row[0] for row in expected if row[1] not in (None, "", NOT_FOUND))
     assert values(stage_listings(spark, out_dir), "listing_id") == named
 

@@ -16,8 +16,8 @@ from shelfline.plans.staging import stage_listings
 from shelfline.queries.history import audit_dimension_integrity
 from shelfline.queries.staging import compare_staging_with_dimension
 from shelfline.schema import VERSION_COLUMNS
-from shelfline.sources.daily_table import DailyTable
 from shelfline.sources.run_log import RunLog
+from shelfline.sources.versioned_table import BUCKETS_SETTING
 from shelfline.sources.warehouse import Warehouse
 from tests.tables import crawl_text, day, run, sighting, values, version, write_files, write_tables
 
@@ -216,15 +216,16 @@ def test_reloading_a_day_of_prices_leaves_the_others(spark, tmp_path, out_dir, w
     corrected = [sighting(n, "B", 20, on=n) for n in (1, 2)]
     assert load(corrected, days=["2025-11-02", "2025-11-03"]) == [(1, 10), (2, 20)]
 
-    DailyTable(warehouse, "price_history").read().where("crawl_day = DATE '2025-11-02'").explain()
+    warehouse.read("price_history").where("crawl_day = DATE '2025-11-02'").explain()
     plan = capsys.readouterr().out
     assert plan.count("FileScan") == 1 and "PartitionFilters: [isnotnull(crawl_day" in plan
 
 
-def test_a_merge_writes_no_history_that_had_expired(spark, tmp_path, out_dir, warehouse):
+def test_only_a_first_merge_writes_expired_history(spark, tmp_path, out_dir, warehouse, settings):
+    settings({BUCKETS_SETTING: "1"})
     history = [version(n, "A", n, n, n + 1) for n in range(1, 6)]
     history += [version(6, "A", 6, 6), version(7, "B", 1, 1)]
-    for on, written in ((7, [6, 7, 8]), (8, [7, 8, 9])):
+    for on, written in ((7, list(range(1, 9))), (8, [7, 8, 9])):
         data_dir = write_tables(tmp_path, dim_product=history, stg_products=batch(on, A=on))
         jobs.merge_product_versions(spark, data_dir, out_dir)
         newest = spark.read.parquet(warehouse.output("dim_product").current_paths()[-1])

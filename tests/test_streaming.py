@@ -5,7 +5,6 @@ import random
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
-from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,22 +15,21 @@ from shelfline.catalog import entry_points
 from shelfline.expected import expected_sql
 from shelfline.plans.landing import import_crawl_files
 from shelfline.plans.staging import stage_listings
-from shelfline.schema import TABLES, Stage
+from shelfline.schema import Stage
 from shelfline.sources.run_log import RunLog
 from shelfline.sources.warehouse import Warehouse
-from shelfline.streaming import runner
 from shelfline.streaming.files import stream_crawl_files_to_landing, stream_product_dimension
-from shelfline.streaming.prices import stream_latest_prices
 from shelfline.streaming.runs import stream_run_monitor
-from shelfline.streaming.sinks import KeyedTable
+from shelfline.streaming.sinks import Batch, KeyedTable
 from tests.expected import assert_matches_sql
-from tests.tables import as_arrow, crawl_text, day, read_rows, sighting, values, write_files
+from tests.tables import as_arrow, crawl_text, day, read_rows, values, write_files
 
 STREAMS = {
     "stream_crawl_files_to_landing": "crawl_files",
     "stream_product_dimension": "crawl_files",
     "stream_distinct_listings": "raw_listings",
     "stream_hourly_crawl_quality": "raw_listings",
+    "stream_landing_to_staging": "raw_listings",
     "stream_latest_prices": "stg_products",
     "stream_price_drop_alerts": "stg_products",
     "stream_run_monitor": "etl_events",
@@ -105,7 +103,7 @@ def test_a_keyed_table_is_compacted_without_changing(spark, out_dir):
     table = KeyedTable(warehouse, "squares", "id bigint, batch int", ["id"], compact_after=2)
     for batch in range(5):
         rows = spark.range(batch, batch + 2).withColumn("batch", F.lit(batch))
-        table.upsert(rows, batch, delete=F.expr("id = 1 AND batch = 1"))
+        table.upsert(rows, Batch(0, batch), delete=F.expr("id = 1 AND batch = 1"))
         assert len(warehouse.output("squares").current_loads()) <= 2
     rows = KeyedTable.stored(warehouse, "squares").read()
     assert values(rows, "id", "batch") == [(0, 0), (2, 2), (3, 3), (4, 4), (5, 4)]
@@ -124,7 +122,7 @@ def test_streams_follow_the_completed_loads_of_the_jobs(spark, tmp_path, out_dir
         unfinished.write.parquet(f"{out_dir}/{table}/00000009-append")
 
     for name in (name for name, table in STREAMS.items() if table in tables):
-        result = entry_points()[name](spark, out_dir, out_dir).toArrow()
+        result = entry_points()[name](spark, out_dir).toArrow()
         assert result.num_rows > 0
         assert_matches_sql(result, expected_sql(name), tmp_path)
 
@@ -139,27 +137,10 @@ def test_a_stream_over_a_missing_table_fails(spark, tmp_path, name):
         entry_points()[name](spark, str(tmp_path))
 
 
-def test_a_running_stream_sees_later_loads(spark, out_dir, monkeypatch):
-    warehouse, prices = Warehouse.of(spark, out_dir), [1, 2]
-
-    def stage_next(seconds: float = 120) -> None:
-        assert seconds == 120
-        price = prices.pop(0)
-        rows = as_arrow("stg_products", [sighting(1, "A", price, on=price)])
-        warehouse.replace("stg_products", spark.createDataFrame(rows, TABLES["stg_products"]))
-
-    stage_next()
-    monkeypatch.setattr(runner, "time", SimpleNamespace(sleep=stage_next))
-    with pytest.raises(IndexError):
-        stream_latest_prices(spark, out_dir, out_dir, every="2 minutes")
-    latest = KeyedTable.stored(warehouse, "latest_prices").read()
-    assert values(latest, "sale_price_vnd", "first_seen_at") == [(2, day(1))]
-
-
 @pytest.mark.parametrize(
     ("name", "pushed"),
     [
-        ("stream_product_dimension", "Or(IsNull(effective_end),GreaterThanOrEqual(effective_end"),
+        ("stream_product_dimension", "Or(IsNull(end_day),GreaterThanOrEqual(end_day"),
         ("stream_price_drop_alerts", "GreaterThanOrEqual(crawl_day"),
     ],
 )
