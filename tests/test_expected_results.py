@@ -17,6 +17,7 @@ SIZE_AWARE = [
     "backfill_product_history",
     "batch_lead_times",
     "compact_scrape_failure_versions",
+    "daily_change_feed",
     "daily_run_health",
     "load_logged_batches",
     "merge_product_versions",
@@ -25,6 +26,8 @@ SIZE_AWARE = [
     "replay_loaded_batches",
     "report_products_by_brand",
     "resolve_product_identities",
+    "retag_stored_products",
+    "roll_back_product_loads",
     "splice_late_versions",
     "stream_product_dimension",
     "version_at_crawl_time",
