@@ -25,7 +25,7 @@ def hot_keys(rows: DataFrame, key: Sequence[Column | str], row_count: float = in
 
     The pass is spared if the caller knows a ``row_count`` too low for any key to be hot.
     """
-    most_rows = _group_rows(rows)
+    most_rows = group_rows(rows)
     if row_count <= most_rows:
         return {}
     sizes = rows.groupBy(F.xxhash64(*key)).count().where(f"count > {most_rows}")
@@ -58,7 +58,7 @@ def many_to_many_join(left: DataFrame, right: DataFrame, key: Sequence[str]) ->
 
     Adaptive execution sees only what goes into a join. Both sides are read twice.
     """
-    most_rows = _group_rows(left)
+    most_rows = group_rows(left)
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*key).alias("key_hash")
     sides = left.select(key_hash, F.lit(True).alias("is_left")).union(
@@ -76,7 +76,8 @@ def many_to_many_join(left: DataFrame, right: DataFrame, key: Sequence[str]) ->
     return salted.join(copied, [*key, "_salt"]).drop("_salt")
 
 
-def _group_rows(rows: DataFrame) -> int:
+def group_rows(rows: DataFrame) -> int:
+    """The most rows that one task should get for a single key."""
     return int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 

@@ -27,7 +27,7 @@ def lineages(node, above: tuple = ()) -> Iterator[tuple]:
 def scans(plan, table: str) -> list[tuple]:
     """The lineages of the scans whose files have ``table`` in their path."""
     found = (path for path in lineages(plan) if path[-1].nodeName().startswith("Scan parquet"))
-    return [path for path in found if table in path[-1].relation().location().rootPaths().toString()]
+    return [path for path in found if table in str(path[-1].relation().location().rootPaths())]
 
 
 def total(nodes, metric: str) -> int:
