@@ -20,7 +20,7 @@ _DIGESTS = (
 
 
 def conversation_digests(chats: DataFrame, template: ChatTemplate = INSTRUCT_TEMPLATE) -> DataFrame:
-    """Per ``conv_id``, from the ``formatted`` text and ``loss_spans`` of its ``part``s alone.
+    """Per ``conv_id``, from the ``formatted`` text and ``loss_spans`` of its parts alone.
 
     One digest covers role, line break, text and line break of every turn that parsing finds, the
     other the unescaped text under the loss mask. A conversation that ``is_whole`` is digested where
@@ -31,12 +31,13 @@ def conversation_digests(chats: DataFrame, template: ChatTemplate = INSTRUCT_TEM
     lines = F.transform(
         template.parse(formatted), lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit(""))
     )
-    trained = F.concat_ws("", template.masked_texts(formatted, F.col("loss_spans")))
+    masked = template.masked_texts(formatted, F.col("loss_spans"), F.col("offset"))
+    trained = F.concat_ws("", masked)
     read_back = [lines.alias("turns"), trained.alias("trained"), F.length(formatted).alias("size")]
 
     whole = chats.where("is_whole").select("conv_id", *read_back)
-    parts = chats.where("NOT is_whole").select("conv_id", "part", "formatted", "loss_spans")
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part", "formatted")
+    parts = chats.where("NOT is_whole").select("conv_id", "offset", "formatted", "loss_spans")
+    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "offset")
     return _digest_whole(whole).unionByName(_digest_parts(ordered.select("conv_id", *read_back)))
 
 

@@ -1,23 +1,29 @@
 """From chat records in many JSON layouts to canonical turns, chosen by a schema fingerprint.
 
 A layout is data: it names the field paths that hold roles and texts. A record's fingerprint is the
-hash of those nested paths that it has, and every layout is filed under the fingerprints that its
-records can have. Paths that no layout names, such as metadata, leave the fingerprint as it is.
+hash of all its nested paths, and every layout is filed under the fingerprints of its own paths. A
+record with further fields, such as metadata, gets the layout that reads most of what it has.
 """
 
 import hashlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from itertools import combinations
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.operators.counting import freeze_and_count
-from shelfline.operators.layout import broadcast_if_within
+from shelfline.operators.layout import BROADCAST_ROWS, broadcast_if_within
+from shelfline.operators.skew import hot_keys, salted_join
 
 _FINGERPRINT_DIGITS = 16
 
+# In Spark's schema of a JSON value, the types of the leaves; they are no part of a path.
+_VALUE_TYPES = r"(: |(?<=ARRAY<))[A-Z]+(\(\d+,\d+\))?(?=[,>])"
+
 
 @dataclass(frozen=True)
 class Turn:
@@ -71,16 +77,14 @@ class Messages:
 
 @dataclass(frozen=True)
 class Layout:
-    """The ``parts`` that give a record's turns in order. ``ignores`` may be present too."""
+    """The ``parts`` that give a record's turns in order."""
 
     name: str
     parts: Sequence[Turn | Messages]
-    ignores: Sequence[str] = ()
 
     def paths(self) -> dict[str, bool]:
         """All paths of the layout, each with whether a record must have it."""
-        read = {path: needed for part in self.parts for path, needed in part.paths().items()}
-        return dict.fromkeys(self.ignores, False) | read
+        return {path: needed for part in self.parts for path, needed in part.paths().items()}
 
     def fingerprints(self) -> Iterator[str]:
         """One for each choice among the optional paths."""
@@ -94,7 +98,7 @@ _SYSTEM = Turn("system", "system", optional=True)
 _SPEAKERS = {"human": "user", "gpt": "assistant", "bot": "assistant"}
 
 DEFAULT_LAYOUTS = (
-    Layout("messages", [_SYSTEM, Messages("messages", "role", "content")], ignores=["prompt"]),
+    Layout("messages", [_SYSTEM, Messages("messages", "role", "content")]),
     Layout("speakers", [_SYSTEM, Messages("conversations", "from", "value", _SPEAKERS)]),
     Layout("thread", [Messages("thread.posts", "author.role", "body.text", _SPEAKERS)]),
     Layout(
@@ -111,16 +115,17 @@ DEFAULT_LAYOUTS = (
 
 
 def fingerprint_of(paths: Iterable[str]) -> str:
-    """The fingerprint of a record that has exactly these of the layouts' paths."""
-    return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()[:_FINGERPRINT_DIGITS]
+    """The fingerprint of a record that has exactly these paths."""
+    return hashlib.sha256(_shape_of(list(paths)).encode()).hexdigest()[:_FINGERPRINT_DIGITS]
 
 
 def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = DEFAULT_LAYOUTS) -> DataFrame:
     """Add the ``turns``, ``fingerprint`` and ``layout`` of the JSON text in ``record``.
 
-    No row is dropped or shuffled. A record that is null, is no JSON, has only an empty list, or
-    fits no layout or several gets null for layout and turns; counting those by fingerprint shows
-    which layouts to add. A null role or text becomes empty, and other values become their JSON.
+    No row is dropped or shuffled. Of layouts that fit equally well the first counts. A record that
+    has only an empty list or fits none gets null for layout and turns, and counting those by
+    fingerprint shows which layouts to add. One that is null or no JSON has no fingerprint either.
+    A null role or text becomes empty, and other values become their JSON.
     """
     filed: dict[str, str] = {}
     for layout in layouts:
@@ -130,17 +135,17 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = DEFAULT_LAYO
 
     # Until its last step, the column for the turns holds the parsed record.
     record = F.col("turns")
-    known = sorted({path for layout in layouts for path in layout.paths()})
-    present = F.concat_ws("\n", *(F.when(_has(record, path), path) for path in known))
+    shape = F.regexp_replace(F.schema_of_variant(record), _VALUE_TYPES, "")
     names = F.create_map(*(F.lit(part) for entry in filed.items() for part in entry))
+    chosen = F.coalesce(F.try_element_at(names, F.col("fingerprint")), _best_fit(record, layouts))
     mapped = [
         F.when(F.col("layout") == layout.name, F.concat(*(p.turns(record) for p in layout.parts)))
         for layout in layouts
     ]
     return (
         records.withColumn("turns", F.try_parse_json("record"))
-        .withColumn("fingerprint", F.sha2(present, 256).substr(1, _FINGERPRINT_DIGITS))
-        .withColumn("layout", F.try_element_at(names, F.col("fingerprint")))
+        .withColumn("fingerprint", F.sha2(shape, 256).substr(1, _FINGERPRINT_DIGITS))
+        .withColumn("layout", chosen)
         .withColumn("turns", F.coalesce(*mapped))
     )
 
@@ -148,49 +153,64 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = DEFAULT_LAYO
 def records_from_rows(rows: DataFrame, turns_per_record: int = 256) -> DataFrame:
     """From a row per turn (conv_id, turn, role, text) to ``record``s in the messages layout.
 
-    A conversation is cut into records that ``part`` puts in order: by turn number, which spreads
-    it over tasks, and again wherever a record would get more than ``turns_per_record`` turns. A
-    null turn comes last, ties go by role and then text, repeated rows stay, and null ids make one
-    conversation. Null roles and texts become empty.
+    Turn numbers only put the rows in order. A null turn comes last, ties go by role and then text,
+    repeated rows stay, and null ids make one conversation. Null roles and texts become empty.
 
-    ``is_whole`` marks the conversations that stay within the limit in both count and numbers of
-    their turns. Each is a single record, which no later step has to bring together with others.
+    A conversation of up to ``turns_per_record`` turns is one record, which ``is_whole``. A longer
+    one is spread over tasks as several, which ``part`` puts in order and of which one ``is_first``.
     """
-    numbered = rows.selectExpr(
-        "conv_id",
+    turns = rows.selectExpr(
+        "struct(conv_id) AS talk",
         f"coalesce(turn, {(1 << 63) - 1}) AS turn",
         "coalesce(role, '') AS role",
         "coalesce(text, '') AS content",
     ).withColumn("block", F.expr(f"turn div {turns_per_record}"))
-    block = ["slot", "is_whole"]
-    in_block = Window.partitionBy(*block).orderBy("turn", "role", "content")
-    marked = _mark_whole(numbered, turns_per_record)
-    placed = marked.withColumn("place", F.row_number().over(in_block) - 1)
-
-    gathered = F.sort_array(F.collect_list(F.struct("place", "role", "content")))
-    messages = F.transform(gathered, lambda message: message.dropFields("place"))
-    piece = F.expr(f"place div {turns_per_record}").alias("piece")
-    records = placed.groupBy(*block, piece).agg(
-        F.to_json(F.struct(messages.alias("messages"))).alias("record")
+    extents = turns.groupBy("talk").agg(F.count("*").alias("size"), F.min("block").alias("first"))
+    long, count = freeze_and_count(extents.where(f"size > {turns_per_record}"), as_table=True)
+    long = broadcast_if_within(long, count)
+    hot = {} if count <= BROADCAST_ROWS else hot_keys(turns, ["talk"])
+
+    gathered = F.sort_array(F.collect_list(F.struct("turn", "role", "content")))
+    messages = F.transform(gathered, lambda message: message.dropFields("turn"))
+    record = F.to_json(F.struct(messages.alias("messages"))).alias("record")
+    whole = salted_join(turns, long, ["talk"], "left_anti", hot).groupBy("talk").agg(record)
+
+    in_block = Window.partitionBy("talk", "block").orderBy("turn", "role", "content")
+    piece = F.floor((F.row_number().over(in_block) - 1) / turns_per_record)
+    pieces = salted_join(turns, long, ["talk"], hot=hot).withColumn("piece", piece)
+    parts = pieces.groupBy("talk", "block", "piece", "first").agg(record)
+    return whole.selectExpr(
+        "talk.conv_id", "(0L block, 0L piece) AS part", "true is_whole", "true is_first", "record"
+    ).union(
+        parts.selectExpr(
+            "talk.conv_id", "(block, piece)", "false", "block = first AND piece = 0", "record"
+        )
     )
-    part = F.struct("slot.block", "piece").alias("part")
-    return records.select("slot.conv_id", part, "is_whole", "record")
 
 
-def _mark_whole(turns: DataFrame, turns_per_record: int) -> DataFrame:
-    """Add ``is_whole``, and the ``slot`` of conversation and block.
+def _shape_of(paths: Sequence[str]) -> str:
+    """Spark's schema of a value with these paths, without the ``_VALUE_TYPES``."""
+    below: dict[str, list[str]] = {}
+    for head, _, rest in (path.partition(".") for path in paths):
+        below.setdefault(head, []).extend(filter(None, [rest]))
+    fields = []
+    for name, head in sorted((head.removesuffix("[]"), head) for head in below):
+        shape = _shape_of(below[head]) if name == head else f"ARRAY<{_shape_of(below[head])}>"
+        fields.append(f"{name}: {shape}" if below[head] else name)
+    return f"OBJECT<{', '.join(fields)}>"
 
-    The join is by the key that records are gathered by. If the long conversations are too many to
-    broadcast, it therefore costs no further shuffle, and none of them lands in a single task.
-    """
-    extents = turns.groupBy("conv_id").agg(
-        F.expr(f"count(*) <= {turns_per_record} AND every(block = 0) AS is_whole")
-    )
-    cut = extents.where("NOT is_whole").selectExpr("(conv_id, 0L AS block) AS slot", "is_whole")
-    stored, count = freeze_and_count(cut, as_table=True)
-    slotted = turns.withColumn("slot", F.struct("conv_id", "block"))
-    joined = slotted.join(broadcast_if_within(stored, count), "slot", "left")
-    return joined.withColumn("is_whole", F.expr("coalesce(is_whole, slot.block = 0)"))
+
+def _best_fit(record: Column, layouts: Sequence[Layout]) -> Column:
+    """The name of the layout that has most paths in the record, and all that it needs."""
+
+    def fit(place: int, layout: Layout) -> Column:
+        present = {path: _has(record, path).eqNullSafe(True) for path in layout.paths()}
+        needed = (present[path] for path, is_needed in layout.paths().items() if is_needed)
+        found = sum(has_path.cast("int") for has_path in present.values())
+        ranked = F.struct(found, F.lit(-place), F.lit(layout.name))
+        return F.when(reduce(and_, needed), ranked.cast("struct<n int, place int, name string>"))
+
+    return F.array_max(F.array(*(fit(*entry) for entry in enumerate(layouts))))["name"]
 
 
 def _turn(role: Column, text: Column) -> Column:

@@ -13,6 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.chat_layouts import DEFAULT_LAYOUTS, Layout, canonical_turns
+from shelfline.operators.counting import freeze_and_count
+from shelfline.operators.layout import broadcast_if_within
+from shelfline.operators.sequences import scan_groups
+from shelfline.operators.skew import hot_keys
 
 
 @dataclass(frozen=True)
@@ -60,14 +64,15 @@ class ChatTemplate:
         return F.transform(turns, piece)
 
     def parse(self, formatted: Column) -> Column:
-        """The turns that a formatted text was made from."""
+        """The turns that a formatted text, or a part of one, was made from."""
         before, between, _ = map(re.escape, self.other)
         openers = _any_of(opener for opener, _ in self.markers.values())
         closers = _any_of(self._closers())
         # Plain runs are taken at a stride; a lazy match would try every closer at each character.
         body = f"(?:[^{_initials(self._closers())}]++|(?!{closers}).)*+"
         turn = f"(?s)(?:{before}(.*?){between}|{openers})({body})({closers})"
-        turns = F.substr(formatted, F.lit(len(self.start) + 1))
+        skipped = F.when(formatted.startswith(self.start), len(self.start)).otherwise(0)
+        turns = F.substr(formatted, skipped + 1)
         groups = (F.regexp_extract_all(turns, F.lit(turn), group) for group in (1, 2, 3))
         found = F.arrays_zip(*groups).cast("array<struct<name string, body string, tail string>>")
 
@@ -79,13 +84,14 @@ class ChatTemplate:
 
         return F.transform(found, restored)
 
-    def masked_texts(self, formatted: Column, loss_spans: Column) -> Column:
-        """The unescaped text under each span of a loss mask."""
+    def masked_texts(self, formatted: Column, spans: Column, offset: Column | int = 0) -> Column:
+        """The unescaped text under each span of a loss mask; the text begins at ``offset``."""
 
         def under(span: Column) -> Column:
-            return self.unescape(formatted.substr(span["start"] + 1, span["end"] - span["start"]))
+            first, length = span["start"] - offset + 1, span["end"] - span["start"]
+            return self.unescape(formatted.substr(first.cast("int"), length.cast("int")))
 
-        return F.transform(loss_spans, under)
+        return F.transform(spans, under)
 
     def _closers(self) -> list[str]:
         return [*(closer for _, closer in self.markers.values()), self.other[2]]
@@ -117,13 +123,16 @@ def format_chats(
     template: ChatTemplate = INSTRUCT_TEMPLATE,
     layouts: Sequence[Layout] = DEFAULT_LAYOUTS,
     train_on_closer: bool = False,
+    opens: Column | bool = True,
 ) -> DataFrame:
     """Add the ``formatted`` text and ``loss_spans`` to the columns of :func:`canonical_turns`.
 
     There is a span for each trained turn, in code points from 0 with the end left out; with
     ``train_on_closer`` it takes in the closing marker. Any order of roles is kept as it is, and
-    an empty text gives an empty span. A record without a layout gets null in both columns.
+    an empty text gives an empty span. A record without a layout gets null in both columns. Only a
+    record that ``opens`` a conversation gets the template's start.
     """
+    start_marker = F.when(F.lit(opens), template.start).otherwise("")
 
     def add_span(spans: Column, piece: Column) -> Column:
         start = F.element_at(spans, -1)["next"] + F.length(piece["head"])
@@ -135,19 +144,41 @@ def format_chats(
     # Until the last step, the column for the text holds the pieces that make it up.
     pieces = F.col("formatted")
     texts = F.transform(pieces, lambda p: F.concat(p["head"], p["body"], p["tail"]))
-    opening = _span(F.lit(0), F.lit(0), F.lit(len(template.start)), F.lit(False))
+    opening = _span(F.lit(0), F.lit(0), F.length(start_marker), F.lit(False))
     trained = F.filter(F.aggregate(pieces, F.array(opening), add_span), lambda s: s["trained"])
     rendered = {
-        "formatted": F.concat(F.lit(template.start), F.array_join(texts, "")),
+        "formatted": F.concat(start_marker, F.array_join(texts, "")),
         "loss_spans": F.transform(trained, lambda span: span.dropFields("next", "trained")),
     }
     turned = canonical_turns(records, layouts)
     return turned.withColumn("formatted", template.pieces(F.col("turns"))).withColumns(rendered)
 
 
+def format_conversations(records: DataFrame, **options) -> DataFrame:
+    """One training text for each conversation of ``records_from_rows``, however long it is.
+
+    Gives conv_id, is_whole, offset, formatted and loss_spans. A text that is not whole comes in
+    parts, so that no task holds all of it. Laid end to end by ``offset`` they are exactly the text
+    of a single record, and their spans count from its start. Options go to :func:`format_chats`.
+    """
+    shown = ("conv_id", "is_whole", "offset", "formatted", "loss_spans")
+    whole = format_chats(records.where("is_whole"), **options).withColumn("offset", F.lit(0))
+
+    cut = format_chats(records.where("NOT is_whole"), opens=F.col("is_first"), **options)
+    place = ("(conv_id, part) AS place", "length(formatted) AS size")
+    measured = cut.selectExpr("conv_id", "is_whole", "formatted", "loss_spans", *place)
+    parts, count = freeze_and_count(measured, as_table=True)
+    sizes, hot = parts.select("conv_id", "place", "size"), hot_keys(parts, ["conv_id"], count)
+    ends = scan_groups(sizes, ["conv_id"], ["place"], running={"end": F.col("size")}, hot=hot)
+    offsets = ends.selectExpr("place", "end - zeroifnull(size) AS offset")
+    shifted = "transform(loss_spans, s -> (s.start + offset AS start, s.end + offset AS end))"
+    placed = parts.join(broadcast_if_within(offsets, count), "place")
+    return whole.select(*shown).union(placed.selectExpr(*shown[:-1], shifted))
+
+
 def _span(start: Column, end: Column, after: Column, trained: Column) -> Column:
     return F.struct(start, end, after, trained).cast(
-        "struct<start int, end int, next int, trained boolean>"
+        "struct<start long, end long, next long, trained boolean>"
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfline.llm import presets
 from shelfline.llm.chat_layouts import records_from_rows
-from shelfline.llm.chat_template import format_chats
+from shelfline.llm.chat_template import format_conversations
 from shelfline.llm.divergence import audit_sources
 from shelfline.llm.embedding_dedup import group_similar_vectors
 from shelfline.llm.language import identify_languages
@@ -78,8 +78,7 @@ def token_file_index(
 
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training text and loss mask of every conversation; a very long one comes in parts."""
-    records = records_from_rows(read_table(spark, data_dir, "conversations"))
-    return format_chats(records).select("conv_id", "part", "is_whole", "formatted", "loss_spans")
+    return format_conversations(records_from_rows(read_table(spark, data_dir, "conversations")))
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str, min_cosine: float = 0.93) -> DataFrame:

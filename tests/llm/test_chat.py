@@ -17,7 +17,12 @@ from shelfline.llm.chat_layouts import (
     fingerprint_of,
     records_from_rows,
 )
-from shelfline.llm.chat_template import INSTRUCT_TEMPLATE, ChatTemplate, format_chats
+from shelfline.llm.chat_template import (
+    INSTRUCT_TEMPLATE,
+    ChatTemplate,
+    format_chats,
+    format_conversations,
+)
 from shelfline.llm.queries import formatted_conversations
 from tests.llm.corpus import table, with_clashing_columns
 from tests.tables import read_rows, values
@@ -65,6 +70,7 @@ def test_every_layout_gives_canonical_turns(spark):
             [("system", "S"), ("user", "Q\n\nC"), ("assistant", "A")],
         ),
         ({"prompt": "Q", "completion": "A", "system": None}, "completion", EXCHANGE),
+        ({"prompt": "Q", "completion": "A", "context": "C"}, "completion", EXCHANGE),
         ({"prompt": "Q", "response": "A"}, "response", EXCHANGE),
         ({"question": "Q", "answer": None}, "question", [("user", "Q"), ("assistant", "")]),
     ]
@@ -75,6 +81,15 @@ def test_every_layout_gives_canonical_turns(spark):
     assert found[1].fingerprint == fingerprint_of(["messages[].role", "messages[].content"])
 
 
+def test_fingerprints_follow_all_paths_and_no_values(spark):
+    alike = [{"a": [{"b": 1}], "c": "x"}, {"c": None, "a": [{"b": 1.5}, {"b": "y"}]}]
+    others = [{"a": [{"d": 1}], "c": "x"}, {"a": {"b": 1}, "c": "x"}, {"c": "x"}, "{cut"]
+    found = canonical_turns(records(spark, alike + others)).orderBy("conv_id").collect()
+    shapes = [["a[].b", "c"], ["a[].b", "c"], ["a[].d", "c"], ["a.b", "c"], ["c"]]
+    assert [row.fingerprint for row in found] == [*map(fingerprint_of, shapes), None]
+    assert len({row.fingerprint for row in found}) == 5
+
+
 def test_layouts_can_be_added_but_not_confused(spark):
     own = Layout("ticket", [Turn("user", "ticket.body"), Turn("assistant", "ticket.reply.body")])
     ticket = records(spark, [{"ticket": {"body": "Q", "reply": {"body": "A"}}}])
@@ -127,25 +142,48 @@ def test_odd_rows_and_a_conversation_of_many_parts(spark, settings):
     rows = [(1, turn - 700, *said) for turn, said in enumerate(long_talk)]
     rows += [(2, None, "user", "last"), (2, 1, "user", "b"), (2, 1, "user", "a")]
     rows += [(2, 0, None, None)] + [(None, None, "assistant", "again")] * 600
-    chats = format_chats(records_from_rows(with_clashing_columns(table(spark, ROWS, rows))))
-    assert chats.agg(F.max(F.size("turns"))).first()[0] == 256
-    digests = conversation_digests(chats)
+    cut = records_from_rows(with_clashing_columns(table(spark, ROWS, rows)))
+    assert canonical_turns(cut).agg(F.max(F.size("turns"))).first()[0] == 256
+    digests = conversation_digests(format_conversations(cut))
     assert values(digests, *digests.columns[:5]) == [
         digests_of(None, [("assistant", "again")] * 600),
         digests_of(1, long_talk),
         digests_of(2, [("", ""), ("user", "a"), ("user", "b"), ("user", "last")]),
     ]
-    assert conversation_digests(format_chats(records_from_rows(table(spark, ROWS, [])))).isEmpty()
+    nothing = records_from_rows(table(spark, ROWS, []))
+    assert conversation_digests(format_conversations(nothing)).isEmpty()
+
+
+def test_turn_numbers_and_parts_never_change_the_text(spark):
+    numbers = {1: [0, 1], 2: [255, 256], 3: [0, None], 4: range(-700, 2300)}
+    rows = [
+        (conv_id, turn, ("user", "assistant")[place % 2], f"é{place}")
+        for conv_id, turns in numbers.items()
+        for place, turn in enumerate(turns)
+    ]
+    chats = format_conversations(records_from_rows(table(spark, ROWS, rows)))
+    found = chats.orderBy("offset").collect()
+    sizes = dict(conversation_digests(chats).select("conv_id", "formatted_chars").collect())
+    for conv_id in numbers:
+        text, spans = "<s>", []
+        for _, _, role, said in (row for row in rows if row[0] == conv_id):
+            spans += [(len(text), len(text) + len(said))] * (role == "assistant")
+            text += f"[INST]{said}[/INST]" if role == "user" else f"{said}</s>"
+        parts = [part for part in found if part.conv_id == conv_id]
+        assert "".join(part.formatted for part in parts) == text and sizes[conv_id] == len(text)
+        assert [span for part in parts for span in part.loss_spans] == spans
+        assert (len(parts) == 1) == (conv_id != 4)
 
 
 @pytest.mark.parametrize("too_many_to_broadcast", [False, True])
 def test_only_a_single_record_is_whole(spark, as_if_large, monkeypatch, too_many_to_broadcast):
     if too_many_to_broadcast:
         monkeypatch.setattr(chat_layouts, "broadcast_if_within", lambda lookup, rows: lookup)
+        monkeypatch.setattr(chat_layouts, "BROADCAST_ROWS", 0)
     numbers = {None: [0, 9], 1: [0, 1, 2], 2: [0, 1, 2, 3], 3: [0] * 4, 4: [0, None], 5: [7]}
     rows = [(conv_id, n, "assistant", "é") for conv_id, turns in numbers.items() for n in turns]
-    chats = format_chats(records_from_rows(table(spark, ROWS, rows), turns_per_record=3))
-    assert values(chats.where("is_whole"), "conv_id") == [1]
+    chats = format_conversations(records_from_rows(table(spark, ROWS, rows), turns_per_record=3))
+    assert values(chats.where("is_whole"), "conv_id") == [None, 1, 4, 5]
     digests = conversation_digests(chats)
     assert values(digests, *digests.columns[:5]) == [
         digests_of(conv_id, [("assistant", "é")] * len(turns)) for conv_id, turns in numbers.items()
