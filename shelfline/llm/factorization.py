@@ -112,26 +112,29 @@ class Training(NamedTuple):
     shard_values: int = SHARD_VALUES
 
 
-def fit_machine(examples: DataFrame, width: int, training: Training) -> FactorizationMachine:
-    """Fit to ``FEATURES`` below ``width`` and a ``target`` from 0 to 1, which are computed once.
+def fit_machine(
+    examples: DataFrame, weights: np.ndarray, training: Training, bias: float = 0.0
+) -> FactorizationMachine:
+    """Fit to ``FEATURES`` and a ``target`` from 0 to 1, starting from these weights and this bias.
 
     Shards and the order within them follow a hash of each example, so the result does not depend
-    on partitions or on tasks that run again. Without examples every row has even odds.
+    on partitions or on tasks that run again. Examples are computed once, and copies count once.
+    Without any, the weights stay as they are and no features interact.
     """
     sized = examples.selectExpr("*", "xxhash64(features, amounts, target) draw", "size(features) n")
     observed, totals = counted(sized, sum_of="n")
     stored = freeze(observed, as_table=True)
-    table = np.zeros((1 + training.rank, width), np.float32)
+    table = np.pad(weights[None], ((0, training.rank), (0, 0))).astype(np.float32)
     if not totals.get["rows"]:
-        return FactorizationMachine(0.0, table)
+        return FactorizationMachine(bias, table)
     table[1:] = np.random.default_rng(0).normal(0, _FIRST_FACTOR_SIZE, table[1:].shape)
     shards = max(ceil(totals.get["n"] / training.shard_values), 1)
     distinct = stored.withColumn("shard", F.pmod("draw", F.lit(shards))).dropDuplicates(["draw"])
     sharded = freeze(distinct, as_table=True).groupBy("shard")
 
     # The bias travels as one more column of the table, and each value with its AdaGrad sum.
-    state = np.zeros((2, len(table), width + 1), np.float32)
-    state[0, :, :-1] = table
+    state = np.zeros((2, len(table), len(weights) + 1), np.float32)
+    state[0, :, :-1], state[0, 0, -1] = table, bias
     for round_number in range(training.rounds):
         shared = examples.sparkSession.sparkContext.broadcast(state)
 

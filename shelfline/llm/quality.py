@@ -77,7 +77,7 @@ def train_quality_model(
 
     found = _from_features(SparseRows.to_arrow, FEATURES, F.col("categories"))
     examples = once.select(found.alias("found"), "target").select("found.*", "target")
-    return QualityModel(fit_machine(examples, WIDTH, training), metadata)
+    return QualityModel(fit_machine(examples, np.zeros(WIDTH), training), metadata)
 
 
 def quality(model: QualityModel) -> Column:

@@ -1,9 +1,10 @@
 """Toxicity scores from weak supervision.
 
 Many lexicons and patterns vote on every document. A label model learns from the whole corpus how
-far to trust each voter and which of them repeat each other, and a linear classifier is trained on
-its posterior labels. Hand labels are optional: they add a lexicon mined from them, which brings in
-the corpus's own slang, and they anchor the label model. The classifier itself never sees them.
+far to trust each voter and which of them repeat each other, and a linear classifier over hashed
+words, word pairs and the votes is trained on its posterior labels. Hand labels are optional: they
+add a lexicon mined from them, which brings in the corpus's own slang, and they anchor the label
+model. The classifier itself never sees them.
 """
 
 from collections.abc import Sequence
@@ -15,27 +16,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.batches import map_texts
+from shelfline.llm.checksums import crc32
+from shelfline.llm.factorization import FEATURES, FactorizationMachine, Training, fit_machine
 from shelfline.llm.label_model import UNKNOWN, LabelModel, fit_label_model
+from shelfline.llm.lexicon_mining import mine_lexicon
 from shelfline.llm.simhash import shingle_hashes
-from shelfline.llm.term_classifier import TermClassifier, fit_classifier, mine_lexicon
-from shelfline.llm.voters import DEFAULT_VOTERS, SUSPECT, TOXIC, Lexicon, Voter, cast_votes
+from shelfline.llm.toxicity_features import FIRST_VOTE, WIDTH, toxicity_features
+from shelfline.llm.voters import (
+    DEFAULT_VOTERS,
+    MOST_VOTERS,
+    SUSPECT,
+    TOXIC,
+    Lexicon,
+    Voter,
+    cast_votes,
+)
 from shelfline.llm.words import unicode_alphabet
+from shelfline.operators.counting import freeze_and_count
 from shelfline.operators.layout import broadcast_if_within
 from shelfline.operators.picks import first_per_key
 from shelfline.sources.scratch import freeze
 
-# The label model is fitted to a count per combination of votes; this bounds their number.
-MOST_VOTERS = 20
+# The loss is convex, so the shards' results need averaging only once.
+_LINEAR = Training(rank=0, rounds=1, steps=300)
+
+# However sure the label model is, the classifier starts this far from certainty.
+_LEAST_CHANCE = 0.002
+
+_SLICE_BYTES = 1 << 20
 
 
 class ToxicityModel(NamedTuple):
-    """The classifier that scores, and the voters and label model that it was taught by.
+    """The linear classifier that scores, its voters and terms, and the label model that taught it.
 
-    ``precisions`` has each voter's estimated share of toxic texts among those that it fires on.
+    ``precisions`` has each voter's estimated share of toxic texts among those that it fires on, or
+    NaN if it never does.
     """
 
-    classifier: TermClassifier
+    classifier: FactorizationMachine
     voters: tuple[Voter, ...]
+    lexicon: list[str]
     label_model: LabelModel
     precisions: dict[str, float]
 
@@ -45,22 +65,29 @@ def train_toxicity_model(
     labels: DataFrame | None = None,
     voters: Sequence[Voter] = DEFAULT_VOTERS,
     sample_rows: int = 15_000,
-    max_terms: int = 2000,
+    classifier_rows: int = 8000,
+    min_coverage: float = 0.01,
+    max_voters: int = 24,
 ) -> ToxicityModel:
     """Learn from ``docs`` (doc_id, text) and, if given, ``labels`` (doc_id, toxic as 0 or 1).
 
-    Votes are counted over all documents. The lexicon and the classifier are fitted on a sample of
-    at most ``sample_rows`` labelled and as many other ids, with near copies thinned out, and each
-    chooses among at most ``max_terms`` terms. Null labels and labels of no document are ignored;
-    an id that is labelled both ways counts as toxic. Rows with a null id are not sampled.
+    Votes are counted over all documents. Terms are mined from a sample of at most ``sample_rows``
+    labelled and as many other ids, with near copies thinned out, and the classifier is fitted on
+    about ``classifier_rows`` of those. Null labels and labels of no document are ignored; an id
+    that is labelled both ways counts as toxic. Rows with a null id are not sampled.
+
+    A voter that never fires is not trusted: its terms stay out of the lexicon, and its vote raises
+    a score only by its leaning. The driver gets a count for each combination of votes that occurs,
+    so ``max_voters``, which may be up to 63, bounds its memory.
     """
+    mined_voters = 0 if labels is None else len(_mined_voters(""))
+    if len(voters) + mined_voters > min(max_voters, MOST_VOTERS):
+        raise ValueError(f"max_voters is too low for {len(voters)} and {mined_voters} mined voters")
     sample = _training_sample(docs, labels, sample_rows)
     labelled = sample.where(F.col("label") != UNKNOWN)
     if labels is not None:
-        mined = mine_lexicon(labelled.selectExpr("text", "double(label) AS target"), max_terms)
+        mined = mine_lexicon(labelled.selectExpr("text", "double(label) AS target"), min_coverage)
         voters = [*voters, *_mined_voters(" ".join(mined))]
-    if len(voters) > MOST_VOTERS:
-        raise ValueError(f"there may be {MOST_VOTERS} voters, the three mined ones included")
 
     alphabet = unicode_alphabet()
 
@@ -76,29 +103,34 @@ def train_toxicity_model(
 
     # One function does both steps, since a chain of two would hold two Python workers per task.
     target = map_texts("text", lambda texts: pa.array(label_model.posterior(vote(texts))), "double")
-    examples = freeze(sample.select("text", target.alias("target")), as_table=True)
+    examples, size = freeze_and_count(sample.select("text", target.alias("target")), as_table=True)
     trusted = {
         term
         for voter, precision in zip(voters, precisions)
-        if isinstance(voter, Lexicon) and voter.leaning > 0 and not precision < 0.5
+        if isinstance(voter, Lexicon) and voter.leaning > 0 and precision >= 0.5
         for term in voter.terms.split()
     }
-    classifier = fit_classifier(examples, sorted(trusted.union(mine_lexicon(examples, max_terms))))
-    names = [voter.name for voter in voters]
-    return ToxicityModel(classifier, tuple(voters), label_model, dict(zip(names, precisions)))
+    lexicon = sorted(trusted.union(mine_lexicon(examples, min_coverage)))
+    fewer = examples.where(F.pmod(F.xxhash64("text"), F.lit(max(size, 1))) < classifier_rows)
+    start = _first_weights(voters, label_model, is_silent=np.isnan(precisions))
+    classifier = _fit_classifier(fewer, voters, lexicon, *start)
+    by_name = {voter.name: precision for voter, precision in zip(voters, precisions)}
+    return ToxicityModel(classifier, tuple(voters), lexicon, label_model, by_name)
 
 
 def toxicity(text: Column | str, model: ToxicityModel) -> Column:
     """The chance, from 0 to 1, that the whole text is toxic. Nothing but the text counts.
 
-    A null or empty text scores like any text without a telling term.
+    A null or empty text scores like any text without words or votes.
     """
-    alphabet, classifier = unicode_alphabet(), model.classifier
+    alphabet, (classifier, voters, lexicon, *_) = unicode_alphabet(), model
 
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(classifier.chance(alphabet.split(texts), len(texts)))
+        words = alphabet.split(texts)
+        features = toxicity_features(words, cast_votes(texts, words, voters), lexicon)
+        return pa.array(classifier.chance(features))
 
-    return map_texts(text, score, "double")
+    return map_texts(text, score, "double", _SLICE_BYTES)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -106,6 +138,38 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(toxicity("text", model) < threshold)
 
 
+def _first_weights(
+    voters: Sequence[Voter], label_model: LabelModel, is_silent: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """Weights and bias that agree with the label model on a text with one vote or none."""
+    lone_votes = np.r_[0, 1 << np.arange(len(voters))]
+    chances = label_model.posterior(lone_votes).clip(_LEAST_CHANCE, 1 - _LEAST_CHANCE)
+    bias, *with_vote = np.log(chances / (1 - chances))
+    leanings = [voter.leaning for voter in voters]
+    of_votes = np.where(is_silent, leanings, np.subtract(with_vote, bias))
+    return np.pad(of_votes, (FIRST_VOTE, WIDTH - FIRST_VOTE - len(voters))), float(bias)
+
+
+def _fit_classifier(
+    examples: DataFrame,
+    voters: Sequence[Voter],
+    lexicon: Sequence[str],
+    weights: np.ndarray,
+    bias: float,
+) -> FactorizationMachine:
+    """Half of the texts are shown without their votes, or those would explain every target."""
+    alphabet = unicode_alphabet()
+
+    def describe(texts: pa.Array) -> pa.Array:
+        words = alphabet.split(texts)
+        shown_votes = cast_votes(texts, words, voters) * (crc32(texts) % 2)
+        return toxicity_features(words, shown_votes, lexicon).to_arrow()
+
+    found = map_texts("text", describe, FEATURES, _SLICE_BYTES).alias("found")
+    described = examples.select(found, "target").select("found.*", "target")
+    return fit_machine(described, weights, _LINEAR, bias)
+
+
 def _mined_voters(terms: str) -> list[Voter]:
     return [
         Lexicon("mined, once", SUSPECT, terms),

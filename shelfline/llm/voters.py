@@ -13,6 +13,9 @@ from shelfline.llm.words import Words
 # How a voter is first believed, as log odds of "toxic". The label model then corrects the belief.
 TOXIC, SUSPECT, CLEAN = 3.5, 0.5, -1.5
 
+# The votes on a text are the bits of one signed 64-bit number.
+MOST_VOTERS = 63
+
 
 class Lexicon(NamedTuple):
     """Fires if at least ``min_uses`` words, and ``min_share`` of all words, match its terms."""

@@ -1,6 +1,7 @@
 """The texts here are made up: invented words, with mild insults put in where a test needs them."""
 
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -9,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from shelfline.llm import toxicity_features as features
 from shelfline.llm.label_model import UNKNOWN, fit_label_model
 from shelfline.llm.queries import toxicity_scores
 from shelfline.llm.terms import all_terms, count_terms
@@ -95,6 +97,52 @@ def test_the_classifier_goes_beyond_its_voters_without_any_label(spark, unlabell
     assert unlabelled_model.precisions["insults"] > 0.9
 
 
+def plain_score(model, text: str) -> float:
+    words, weights = re.findall("[a-z]+", text.lower()), model.classifier.table[0]
+
+    def places_of(terms) -> list[int]:
+        pattern = "|".join(term.replace("*", ".*") for term in terms)
+        return [place for place, word in enumerate(words) if re.fullmatch(pattern, word)]
+
+    hashes = [zlib.crc32(word.encode()) for word in words]
+    pairs = [a * features.PAIR_MULTIPLIER + b for a, b in zip(hashes, hashes[1:])]
+    uses = Counter(value % features.WORD_BUCKETS for value in hashes + pairs)
+    scale = features.WORDS_AMOUNT / (sum(map(np.log1p, uses.values())) or 1)
+    amounts = {bucket: scale * np.log1p(count) for bucket, count in uses.items()}
+    for column, voter in enumerate(model.voters, features.FIRST_VOTE):
+        is_pattern = hasattr(voter, "regex")
+        fired = re.search(voter.regex, text) if is_pattern else places_of(voter.terms.split())
+        amounts[column] = bool(fired)
+    hits = places_of(model.lexicon)
+    worst = max((sum(a <= b < a + features.PASSAGE_WORDS for b in hits) for a in hits), default=0)
+    density = 100 * len(hits) / max(len(words), 1)
+    for column, measure in ((features.DENSITY, density), (features.WORST_PASSAGE, worst)):
+        amounts[column] = features.ABUSE_SCALE * np.log1p(measure)
+    log_odds = model.classifier.bias + sum(weights[n] * amount for n, amount in amounts.items())
+    return 1 / (1 + np.exp(-log_odds))
+
+
+def test_scores_equal_a_plain_implementation(spark, unlabelled_model):
+    extras = ([], ["Idiot"], ["zorblax", "thanks"], ["shut up!!!", "scum"] * 2)
+    texts = ["", *(text_with(n, some, words=n * 300 + 5) for n, some in enumerate(extras))]
+    expected = [plain_score(unlabelled_model, text) for text in texts]
+    assert scores(spark, unlabelled_model, texts) == pytest.approx(expected, rel=1e-4)
+
+
+def test_a_pattern_counts_once_the_corpus_bears_it_out(spark, unlabelled_model):
+    threat = "I will hurt you"
+    empty, unproven = scores(spark, unlabelled_model, ["", threat])
+    assert 10 * empty < unproven < 0.5
+    assert np.isnan(unlabelled_model.precisions["german"])
+    assert "abschaum" not in unlabelled_model.lexicon
+
+    draw, abuse = random.Random(1), [threat, "idiot", "scum", "worthless"]
+    extras = ([a for a in abuse if n % 8 == 0 and draw.random() < 0.6] for n in range(800))
+    rows = [(n, text_with(n, some)) for n, some in enumerate(extras)]
+    model = train_toxicity_model(documents(spark, rows))
+    assert min(scores(spark, model, [threat, text_with(1, ["gonna beat you"])])) > 0.5
+
+
 def test_the_end_of_a_long_text_counts(spark, unlabelled_model):
     calm = text_with(2, [], words=200_000)
     clean, toxic = scores(spark, unlabelled_model, [calm, calm + " worthless zorblax idiot" * 20])
@@ -114,8 +162,8 @@ def test_labels_teach_slang_but_not_the_words_of_a_much_copied_text(spark):
 
 
 def test_odd_rows(spark, unlabelled_model):
-    [lowest] = set(scores(spark, unlabelled_model, ODD_TEXTS))
-    assert 0 < lowest < 0.1
+    of_odd_texts = scores(spark, unlabelled_model, ODD_TEXTS)
+    assert len(set(of_odd_texts[:-2])) == 1 and all(0 < score < 0.1 for score in of_odd_texts)
     rows = [(1, "kati")] * 2 + [(None, None)] + [(2, "worthless scum, pathetic idiot")] * 2
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_toxic(docs, unlabelled_model)
