@@ -21,12 +21,10 @@ from shelfline.llm.words import SCRIPT_CODES, Alphabet, Words, unicode_alphabet
 
 UNDETERMINED = "und"
 
-# A model takes a megabyte per language and goes to every task, so more than this is refused.
-MOST_LANGUAGES = 256
+# A language's n-grams are hashed into a power of two between these many buckets, of 4 bytes each.
+_LEAST_BUCKETS, _MOST_BUCKETS = 1 << 8, 1 << 18
 
 _LONGEST_GRAM = 5
-_GRAM_BITS = 18
-_NO_GRAM = 1 << _GRAM_BITS
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # A language is written in the scripts that hold at least this share of its words.
@@ -49,17 +47,23 @@ class LanguageModel(NamedTuple):
     writes: np.ndarray
 
 
-def train_language_model(docs: DataFrame, sample_per_language: int = 10_000) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame, sample_per_language: int = 10_000, model_bytes: int = 64 << 20
+) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of the rows that have both.
 
     Of a language with more than ``sample_per_language`` rows, about that many are drawn by a hash
     of ``doc_id`` and text. Tasks count n-grams, and only the summed counts are collected.
+
+    The model goes to every task, so the languages share ``model_bytes``. By default 64 of them get
+    a megabyte each, and up to 65,536 get less.
     """
     labelled = docs.where("lang IS NOT NULL")
     commonest = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    sizes = dict(commonest.take(MOST_LANGUAGES + 1))
-    if len(sizes) > MOST_LANGUAGES:
-        raise ValueError(f"lang has more than {MOST_LANGUAGES} values")
+    sizes = dict(commonest.take(model_bytes // 4 // _LEAST_BUCKETS + 1))
+    if (room := model_bytes // 4 // max(len(sizes), 1)) < _LEAST_BUCKETS:
+        raise ValueError(f"model_bytes is too low for {len(sizes)} or more languages")
+    buckets = min(1 << room.bit_length() - 1, _MOST_BUCKETS)
 
     language = F.array_position(F.lit(list(sizes)).cast("array<string>"), F.col("lang")) - 1
     size = F.get(long_array(sizes.values()), language.cast("int"))
@@ -69,15 +73,16 @@ def train_language_model(docs: DataFrame, sample_per_language: int = 10_000) ->
     )
     alphabet = unicode_alphabet()
     partial_counts = sample.mapInArrow(
-        lambda batches: _count_features(batches, alphabet), "language long, feature long, n double"
+        lambda batches: _count_features(batches, alphabet, buckets),
+        "language long, feature long, n double",
     )
     summed = partial_counts.groupBy("language", "feature").sum("n").toArrow()
     rows, features, totals = map(np.asarray, summed.columns)
-    counts = np.zeros((len(sizes), _NO_GRAM + SCRIPT_CODES), np.float32)
+    counts = np.zeros((len(sizes), buckets + SCRIPT_CODES), np.float32)
     counts[rows, features] = totals
 
     seen = counts.any(axis=1)
-    grams, scripts = np.hsplit(counts[seen], [_NO_GRAM])
+    grams, scripts = np.hsplit(counts[seen], [buckets])
     writes = scripts >= _LEAST_SCRIPT_SHARE * scripts.sum(axis=1, keepdims=True)
     languages = [name for name, has_words in zip(sizes, seen) if has_words]
     return LanguageModel(languages, _log_likelihoods(grams), writes)
@@ -121,7 +126,7 @@ def keep_identified(
     return found.where(wanted & (F.col("score") >= min_score)).select("row.*")
 
 
-def _grams(words: Words) -> np.ndarray:
+def _grams(words: Words, buckets: int) -> np.ndarray:
     """The hashed n-gram of each size at each position of the spelling; none crosses a space."""
     positions = len(words.spelling) - 1
     room = np.repeat(words.spaces[1:], np.diff(words.spaces)) - np.arange(positions)
@@ -130,24 +135,24 @@ def _grams(words: Words) -> np.ndarray:
     hashes = np.zeros(positions, np.uint64)
     for extra in range(_LONGEST_GRAM):
         hashes = (hashes + points[extra : extra + positions]) * _HASH_MULTIPLIER
-        grams[extra] = np.where(room >= extra, hashes >> (64 - _GRAM_BITS), _NO_GRAM)
+        grams[extra] = np.where(room >= extra, hashes >> (65 - buckets.bit_length()), buckets)
     return grams
 
 
 def _count_features(
-    batches: Iterator[pa.RecordBatch], alphabet: Alphabet
+    batches: Iterator[pa.RecordBatch], alphabet: Alphabet, buckets: int
 ) -> Iterator[pa.RecordBatch]:
     """One task's counts per language: of n-grams and, numbered after those, of words by script."""
-    counts = defaultdict(lambda: np.zeros(_NO_GRAM + SCRIPT_CODES))
+    counts = defaultdict(lambda: np.zeros(buckets + SCRIPT_CODES))
     for batch in batches:
         for language in batch["language"].unique().to_pylist():
             for texts in text_slices(batch["text"].filter(pc.equal(batch["language"], language))):
                 words = alphabet.split(texts)
                 uses = np.bincount(words.entry)
                 per_position = np.repeat(uses, np.diff(words.spaces))
-                of_grams, of_scripts = np.split(counts[language], [_NO_GRAM])
-                for grams in _grams(words):
-                    of_grams += np.bincount(grams, per_position, _NO_GRAM + 1)[:-1]
+                of_grams, of_scripts = np.split(counts[language], [buckets])
+                for grams in _grams(words, buckets):
+                    of_grams += np.bincount(grams, per_position, buckets + 1)[:-1]
                 of_scripts += np.bincount(words.entry_script, uses, SCRIPT_CODES)
     for language, found in counts.items():
         seen = np.flatnonzero(found)
@@ -159,7 +164,7 @@ def _count_features(
 def _log_likelihoods(counts: np.ndarray) -> np.ndarray:
     """Smoothed towards the mean of all languages, so that an unseen n-gram favours none."""
     shares = counts / counts.sum(axis=1, keepdims=True)
-    background = shares.sum(axis=0) / max(len(shares), 1) + 1 / _NO_GRAM
+    background = shares.sum(axis=0) / max(len(shares), 1) + 1 / counts.shape[1]
     scores = np.log(shares + 0.05 * background) / _LONGEST_GRAM
     return np.pad(scores, ((0, 0), (0, 1)))
 
@@ -168,7 +173,7 @@ def _entry_scores(words: Words, model: LanguageModel) -> np.ndarray:
     """Each language's score for each distinct word: 0 at best, minus infinity if no candidate."""
     candidates = model.writes[:, words.entry_script]
     scores = np.zeros(candidates.shape, np.float32)
-    grams = _grams(words)
+    grams = _grams(words, model.gram_scores.shape[1] - 1)
     for language in np.flatnonzero(candidates.any(axis=1)):
         by_position = model.gram_scores[language].take(grams).sum(axis=0)
         scores[language] = np.add.reduceat(by_position, words.spaces[:-1])

@@ -108,6 +108,47 @@ def test_filtering_keeps_rows_as_they_are(spark, model):
     assert values(keep_identified(docs, model, languages=["lo"]), "doc_id") == [None]
 
 
+def plain_language(model, text: str) -> str:
+    """Score each word's n-grams, try every labelling, and take the language with most letters."""
+    words, scores = text.split(), []
+    for word in words:
+        total = np.zeros(len(model.languages))
+        for first, size in itertools.product(range(len(word) + 1), range(1, 6)):
+            if len(gram := f" {word} "[first : first + size]) == size:
+                state = 0
+                for letter in gram:
+                    state = (state + ord(letter)) * 0x9E3779B97F4A7C15 % 2**64
+                total += model.gram_scores[:, state >> 46]
+        fits = np.array([(name == "ru") == (word >= "а") for name in model.languages])
+        scores.append(np.where(fits, np.maximum(total - total[fits].max(), -5), -np.inf))
+
+    def worth(path: tuple) -> float:
+        switches = sum(a != b for a, b in itertools.pairwise(path))
+        return sum(score[label] for score, label in zip(scores, path)) - 12 * switches
+
+    best = max(itertools.product(range(len(model.languages)), repeat=len(words)), key=worth)
+    return model.languages[np.bincount(best, [len(word) for word in words]).argmax()]
+
+
+def test_predictions_equal_brute_force_and_ties_go_to_the_commoner(spark, model):
+    draw = random.Random(5)
+    pairs = (draw.sample(list(SYLLABLES), 2) for _ in range(30))
+    texts = [f"{text_in(a, 3, n)} {text_in(b, n % 5, n)}".lower() for n, (a, b) in enumerate(pairs)]
+    texts += ["kati дани", "дани kati"]
+    found = identify_languages(documents(spark, enumerate(texts)), model).orderBy("doc_id")
+    predicted = [row.lang_pred for row in found.collect()]
+    assert predicted == [plain_language(model, text) for text in texts]
+    assert predicted[-2:] == [min("ka", "ru", key=model.languages.index)] * 2
+
+
+def test_hundreds_of_languages_share_the_size_of_the_model(spark):
+    names = ["".join(letters) for letters in itertools.product("abcdefg", repeat=3)][:300]
+    docs = documents(spark, [(n, f"{name}{name} " * 5, name) for n, name in enumerate(names)])
+    model = train_language_model(docs, model_bytes=8 << 20)
+    assert len(model.languages) == 300 and model.gram_scores.nbytes <= 8 << 20
+    assert identify_languages(docs, model).where("lang_pred = lang").count() == 300
+
+
 def test_empty_tables(spark, model):
     nothing = documents(spark, [])
     assert identify_languages(nothing, model).count() == 0
