@@ -5,7 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_COPIES_AT_ONCE = 1 << 16
+from shelfline.sources.scratch import freeze
+
+_COPIES_AT_ONCE = 1 << 14
 
 
 def word_count(text: Column | str) -> Column:
@@ -25,9 +27,15 @@ def long_array(numbers: Iterable[int]) -> Column:
 
 
 def number_copies(rows: DataFrame) -> DataFrame:
-    """Tell equal rows apart by a ``copy`` number from 0. Only their count is shuffled."""
-    step = _COPIES_AT_ONCE
-    counted = rows.groupBy(rows.columns).count()
-    runs = counted.selectExpr("*", f"explode(sequence(0, count - 1, {step})) AS first_copy")
+    """Tell equal rows apart by a ``copy`` number from 0.
+
+    Only their count is shuffled, and a flood of copies is dealt out in runs before it is unfolded.
+    """
+    step, tasks = _COPIES_AT_ONCE, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = freeze(rows.groupBy(rows.columns).count(), as_table=True)
+    later_runs = f"explode(sequence({step}, count - 1, {step})) AS first_copy"
+    floods = counted.where(f"count > {step}").selectExpr("*", later_runs)
+    dealt = floods.repartition(tasks, *floods.columns)
+    runs = counted.selectExpr("*", "0L AS first_copy").union(dealt)
     copies = f"explode(sequence(first_copy, least(first_copy + {step}, count) - 1)) AS copy"
     return runs.selectExpr(*rows.columns, copies)

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.functions.text import quoted
 from shelfline.llm.columns import long_array, number_copies, word_count
 from shelfline.llm.prefix_sums import with_prefix_sums
 from shelfline.operators.layout import broadcast_if_within
@@ -36,13 +37,17 @@ class Mix:
     def documents(self, position: str | None = None) -> DataFrame:
         """The input rows, once per time taken; ``position`` names a column for their order.
 
-        Of rows that agree in id, source and text, one stands for all.
+        Texts are shuffled once. Only rows that have exact copies are first reduced to one of them.
         """
-        rows = self.docs.select(_entry().alias("entry"), F.struct("*").alias("row"))
-        distinct = first_per_key(rows, ["entry"], [F.xxhash64(F.col("row").cast("string"))])
+        rows = self.docs.select(_entry(self.docs).alias("entry"), F.struct("*").alias("row"))
+        copied = self.entries.where("copy = 1").select("entry")
+        floods = {}
+        if count := copied.count():
+            copied, floods = broadcast_if_within(copied, count), hot_keys(self.entries, ["entry"])
+            once = first_per_key(rows.join(copied, "entry", "left_semi"), ["entry"], ["row.source"])
+            rows = rows.join(copied, "entry", "left_anti").union(once)
         row = F.col("row").withField(position, F.col("mix_position")) if position else F.col("row")
-        repeated = hot_keys(self.entries, ["entry"])
-        taken = salted_join(self.schedule, distinct, ["entry"], hot=repeated)
+        taken = salted_join(self.schedule, rows, ["entry"], hot=floods)
         return taken.select(row.alias("row")).select("row.*")
 
     def accounts(self) -> DataFrame:
@@ -82,7 +87,7 @@ def mix_sources(
         raise ValueError("the budget cannot be negative, and there must be at least one epoch")
 
     sized = docs.select(
-        _entry().alias("entry"), "source", F.zeroifnull(size_of("text")).alias("size")
+        _entry(docs).alias("entry"), "source", F.zeroifnull(size_of("text")).alias("size")
     )
     entries = freeze(number_copies(sized), as_table=True)
     sources, budget = _source_targets(entries, weights, budget_share, max_epochs)
@@ -96,8 +101,13 @@ def mix_sources(
     return Mix(docs, entries, schedule.drop("draw", "spent"))
 
 
-def _entry() -> Column:
-    return F.struct("doc_id", F.xxhash64(F.isnull("source"), "source", "text").alias("content"))
+def _entry(docs: DataFrame) -> Column:
+    """Equal only for copies of a row. The ``rest`` of its columns has no say in its draw."""
+    others = (F.col(quoted(name)) for name in docs.drop("doc_id", "source", "text").columns)
+    rest = F.xxhash64(F.lit(0), *(part for c in others for part in (c.isNull(), c.cast("string"))))
+    content = F.xxhash64(F.isnull("source"), "source", "text")
+    parts = {"content": content, "rest": F.xxhash64(rest, F.isnull("text"))}
+    return F.struct("doc_id", *(part.alias(name) for name, part in parts.items()))
 
 
 def _weight(weights: Weights) -> Column:
@@ -146,7 +156,8 @@ def _source_targets(
 def _with_finish_times(entries: DataFrame, max_epochs: int, seed: int) -> DataFrame:
     """One row per entry and epoch. All queues are laid end to end and summed as one sequence."""
     epochs = entries.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-    drawn = epochs.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "entry", "copy"))
+    draw = F.xxhash64(F.lit(seed), "epoch", "entry.doc_id", "entry.content", "copy")
+    drawn = epochs.withColumn("draw", draw)
     queued = with_prefix_sums(
         drawn, [F.asc_nulls_last("source"), "epoch", "draw", "entry"], ahead=F.col("size")
     )

@@ -1,8 +1,13 @@
 import random
+import struct
 from collections import Counter
+from itertools import accumulate
 
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 
+from shelfline.llm.columns import number_copies
 from shelfline.llm.mixing import mix_sources
 from shelfline.llm.queries import source_mix
 from tests.llm.corpus import documents, with_clashing_columns
@@ -97,6 +102,39 @@ def test_a_flood_of_one_row_is_taken_only_up_to_its_target(spark):
     assert mix.documents().count() == 35_000
 
 
+def test_a_flood_is_unfolded_by_several_tasks(spark):
+    numbered = number_copies(spark.range(200_000).selectExpr("1 AS id"))
+    assert numbered.select(F.count_distinct("copy"), F.max("copy")).first() == (200_000, 199_999)
+    assert max(values(numbered.groupBy(F.spark_partition_id()).count(), "count")) < 100_000
+
+
+def test_rows_that_differ_in_any_column_stay_apart(spark):
+    rows = [(1, "a", "s", url, {"k": 1}) for url in ("u1", "u2", "u2", None)]
+    schema = "doc_id long, text string, source string, url string, notes map<string, int>"
+    mix = mix_sources(spark.createDataFrame(rows, schema), [1])
+    assert values(mix.documents(), "url") == [None, "u1", "u2", "u2"]
+
+
+def test_finish_times_and_the_cut_equal_a_plain_queue(spark):
+    mix = mix_sources(documents(spark, skewed_rows(200)), (3, 1, 2), 1.5, 2)
+    entries = mix.entries.select("entry.*", "source", "size", "target").collect()
+
+    def draw(row, epoch: int) -> int:
+        state = 42
+        for kind, value in zip("iiqqq", (0, epoch, row.doc_id, row.content, 0)):
+            state = xxhash.xxh64_intdigest(struct.pack(f"<{kind}", value), state)
+        return state - (state >> 63 << 64)
+
+    sent, timed = Counter(), []
+    for _, drawn, row in sorted((n, draw(row, n), row) for n in range(2) for row in entries):
+        sent[row.source] += row.size
+        timed.append((sent[row.source] / row.target, drawn, row))
+    served = [row for *_, row in sorted(timed)]
+    spent, budget = accumulate(row.size for row in served), 1.5 * sent.total() / 2
+    taken = [row.doc_id for row, total in zip(served, spent) if total <= budget]
+    assert values(mix.documents("position"), "position", "doc_id") == list(enumerate(taken))
+
+
 def test_an_empty_table_and_bad_weights(spark):
     assert mix_sources(documents(spark, []), {None: 1}).accounts().count() == 0
     with pytest.raises(ValueError, match="whole numbers"):
