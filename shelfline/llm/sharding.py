@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from shelfline.functions.text import as_column, quoted
+from shelfline.llm.prefix_sums import with_prefix_sums
 from shelfline.operators.layout import broadcast_if_within
+from shelfline.operators.skew import group_rows
+from shelfline.sources.scratch import freeze
 
 # The multiplier of the paper's 64-bit linear congruential generator.
 _MULTIPLIER = 2862933555777941757
@@ -60,32 +63,35 @@ def assign_shards(
     """Add each row's ``shard``, and its ``slot`` there, which counts from 0 without gaps.
 
     Slots follow a hash of the ``shuffle_by`` columns. Ranges of that hash cut every shard into
-    slices that are numbered by separate tasks, so neither a shard nor a hot key goes to one task.
-    The rows are shuffled once. Rows that agree in ``shuffle_by``, be they repeated or null there,
-    all stay and take neighbouring slots, in the order of their text and number columns.
+    slices that are numbered by separate tasks, and the rows are shuffled once. Rows that agree in
+    ``shuffle_by``, be they repeated or null there, all stay and take neighbouring slots, ordered by
+    a hash of their text and number columns. If they flood a slice, the rows are stored and cut into
+    slices by sampling instead, which gives the same slots.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = ceil(_SLICES_PER_TASK * tasks / shards)
+    rows = rows.drop("shard", "slot")
     draw = F.xxhash64(F.lit("slot"), *(F.col(name).cast("string") for name in shuffle_by))
+    plain = (f for f in rows.schema if isinstance(f.dataType, (NumericType, StringType)))
+    values = [F.col(quoted(field.name)) for field in plain]
     placed = rows.select(
-        F.struct(*map(quoted, rows.drop("shard", "slot").columns)).alias("row"),
+        F.struct(*map(quoted, rows.columns)).alias("row"),
         shard_of(key, shards).alias("shard"),
         draw.alias("draw"),
         F.shiftright(F.shiftright(draw, 32) * slices, 32).alias("slice"),
+        F.xxhash64(draw, *values, *map(F.isnull, values)).alias("tie"),
     )
 
     # One row per slice: the count follows the settings and not the data.
+    sizes = freeze(placed.groupBy("shard", "slice").count(), as_table=True)
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    if largest and largest > max(group_rows(rows), 2 * total / tasks):
+        return _slots_by_sampling(placed, sizes, shards)
     up_to_slice = Window.partitionBy("shard").orderBy("slice")
-    sizes = placed.groupBy("shard", "slice").count()
     bases = sizes.withColumn("base", F.sum("count").over(up_to_slice) - F.col("count"))
     bases = broadcast_if_within(bases, shards * (slices + 1))
 
-    ties = [
-        F.col("row")[field.name]
-        for field in placed.schema["row"].dataType
-        if isinstance(field.dataType, (NumericType, StringType))
-    ]
-    in_slice = Window.partitionBy("shard", "slice").orderBy("draw", *ties)
+    in_slice = Window.partitionBy("shard", "slice").orderBy("draw", "tie")
     slot = F.col("base") + F.row_number().over(in_slice) - 1
     based = placed.join(bases, ["shard", "slice"], "left")
     return based.select("row.*", "shard", slot.alias("slot"))
@@ -96,6 +102,15 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
+def _slots_by_sampling(placed: DataFrame, sizes: DataFrame, shards: int) -> DataFrame:
+    """A stored row number lets the border of a slice fall even between copies of one row."""
+    numbered = freeze(placed.withColumn("number", F.monotonically_increasing_id()), as_table=True)
+    ranked = with_prefix_sums(numbered, ["shard", "draw", "tie", "number"], ahead=F.lit(1))
+    of_shards = sizes.groupBy("shard").agg(F.sum("count").alias("count"))
+    bases = broadcast_if_within(with_prefix_sums(of_shards, ["shard"], base=F.col("count")), shards)
+    return ranked.join(bases, "shard").select("row.*", "shard", F.expr("ahead - base AS slot"))
+
+
 def _next_random(high: Column, low: Column) -> tuple[Column, Column]:
     """``state * multiplier + 1`` modulo 2**64, on 32-bit halves since SQL integers do not wrap.
 

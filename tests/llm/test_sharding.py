@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfline.llm.queries import document_shards
 from shelfline.llm.sharding import assign_shards, jump_hash, write_shards
+from shelfline.operators.skew import GROUP_ROWS_SETTING
 from tests.llm.corpus import ODD_TEXTS, documents, table, with_clashing_columns
 from tests.tables import read_rows, values
 
@@ -70,3 +71,19 @@ def test_a_hot_key_stays_in_one_shard_but_not_in_one_task(spark, as_if_large, ou
     stored = spark.read.parquet(out_dir)
     assert_gapless(stored)
     assert values(stored.groupBy("shard").count(), "count") == [2000]
+
+
+def test_a_flood_of_one_id_gets_the_same_slots_from_several_tasks(spark, settings):
+    rows = [(7, "copy")] * 1500 + [(None, str(n)) for n in range(400)] + [*enumerate("abc")]
+    docs, shown = documents(spark, rows), ("doc_id", "text", "shard", "slot")
+    in_one_task = values(assign_shards(docs, 3), *shown)
+    settings({GROUP_ROWS_SETTING: "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    placed = assign_shards(docs, 3)
+    assert values(placed, *shown) == in_one_task
+    assert max(values(placed.groupBy(F.spark_partition_id()).count(), "count")) < 700
+
+
+def test_a_null_text_has_only_its_framing(spark, tmp_path):
+    documents(spark, [(1, None), (2, "é")]).write.parquet(str(tmp_path / "documents.parquet"))
+    measured = values(document_shards(spark, str(tmp_path)), "size", "text_crc32")
+    assert measured == [(16, 0), (18, zlib.crc32("é".encode()))]
