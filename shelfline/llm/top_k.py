@@ -2,37 +2,24 @@
 
 This follows Teflioudi, Gemulla and Mykytiuk, "LEMP: fast retrieval of large entries in a matrix
 product" (2015). To beat a query's k-th best score so far, a vector of a bucket needs a cosine of
-that score over the two lengths. Above 1, the bucket is skipped. If that local threshold is high,
-single coordinates rule out most of the bucket, and otherwise lengths do. The rest is multiplied.
+that score over the two lengths. Above 1, the bucket is skipped, and so are whole blocks before any
+vector is sent to them. Below that, ``bucket_search`` prunes by length or by coordinates.
 """
 
+from bisect import bisect_right
 from math import ceil
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.batches import as_matrix
-from shelfline.llm.columns import is_finite_vector
+from shelfline.llm.bucket_search import NO_SCORE, SLACK, search_block
+from shelfline.llm.columns import is_finite_vector, long_array
 from shelfline.llm.prefix_sums import with_prefix_sums
 from shelfline.operators.counting import freeze_and_count
-from shelfline.operators.layout import broadcast_if_within
 from shelfline.operators.picks import top_per_key
 from shelfline.sources.scratch import freeze
 
-# From this local cosine threshold on, coordinates prune more than their test costs.
-_COORDINATE_THRESHOLD = 0.9
-_FOCUS_COORDINATES = 4
-
-# Bounds are loosened by this much, so that rounding never prunes a tie.
-_SLACK = 1e-6
-
-_QUERIES_AT_ONCE = 512
-_HIGHEST_SCORE = (1 << 63) - 1
-_NO_SCORE = -(1 << 63)
-
 
 def quantize(vector: Column | str, scale: int) -> Column:
     """``floor(scale * x)`` for each component; null unless all of them are finite."""
@@ -66,67 +53,56 @@ def top_inner_products(
     offered, candidate_count = freeze_and_count(_measured(candidates), as_table=True)
     query_blocks = max(ceil(query_count / block_rows), 1)
     size = min(block_rows, max(ceil(candidate_count / cores), bucket_rows))
-    blocks = max(ceil(candidate_count / size), 1)
 
     ranked = with_prefix_sums(offered, [F.desc("length"), "vec_id"], place=F.lit(1))
     offered = freeze(ranked.withColumn("block", F.expr(f"place div {size}")), as_table=True)
-    asking = asking.withColumn("query_block", F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)))
 
-    def search_block(asked: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_block(asked, block, k, skip_own_id, bucket_rows)
+    def search_tile(asked: pa.Table, block: pa.Table) -> pa.Table:
+        return search_block(asked, block, k, skip_own_id, bucket_rows)
 
-    def search(sent: DataFrame, searched: DataFrame) -> DataFrame:
-        copied = searched.withColumn("query_block", _each_below(query_blocks))
+    def best(sent: DataFrame, searched: DataFrame, known: DataFrame | None = None) -> DataFrame:
         tile = ["query_block", "block"]
-        tiles = sent.groupBy(*tile).cogroup(copied.groupBy(*tile))
-        return tiles.applyInArrow(search_block, "query_id long, vec_id long, score long")
-
-    def best(found: DataFrame) -> DataFrame:
+        tiles = sent.groupBy(*tile).cogroup(searched.groupBy(*tile))
+        found = tiles.applyInArrow(search_tile, "query_id long, vec_id long, score long")
+        found = found if known is None else found.union(known.drop("place"))
         return top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k)
 
-    unbounded = asking.withColumns({"block": F.lit(0).cast("long"), "bar": F.lit(_NO_SCORE)})
-    seeds = freeze(best(search(unbounded, offered.where("block = 0"))), as_table=True)
-    bars = seeds.where(f"place = {k}").selectExpr("query_id AS vec_id", "score AS bar")
-    bounded = asking.join(bars, "vec_id", "left").withColumn(
-        "bar", F.coalesce("bar", F.lit(_NO_SCORE))
-    )
-    later = offered.where("block > 0")
-    reaches = later.groupBy("block").agg(F.max("length").alias("longest"))
-    hopeful = (
-        bounded.withColumn("block", _each_below(blocks))
-        .join(broadcast_if_within(reaches, blocks), "block")
-        .where(F.col("length") * F.col("longest") * (1 + _SLACK) >= F.col("bar"))
-    )
-    found = best(search(hopeful, later).union(seeds.drop("place")))
+    dealt = f"pmod(xxhash64(vec_id), {query_blocks}) AS query_block"
+    unbounded = asking.selectExpr("*", dealt, "0L AS block").withColumn("bar", F.lit(NO_SCORE))
+    longest = offered.where("block = 0").withColumn("query_block", _each(0, F.lit(query_blocks)))
+    found = freeze(best(unbounded, longest), as_table=True)
+    if candidate_count > size:
+        bars = found.where(f"place = {k}").selectExpr("query_id AS vec_id", "score AS bar")
+        bounded = asking.join(bars, "vec_id", "left")
+        found = best(*_hopeful_tiles(bounded, offered.where("block > 0"), block_rows), found)
     return found.selectExpr("query_id", "place AS rank", "vec_id", "score")
 
 
-def surviving_pairs(queries: np.ndarray, bars: np.ndarray, bucket: np.ndarray) -> np.ndarray:
-    """Per query and vector of a bucket: whether their product could still reach the query's bar."""
-    query_lengths, lengths = np.linalg.norm(queries, axis=1), np.linalg.norm(bucket, axis=1)
-    reach = query_lengths * lengths.max()
-    if_zero = np.where(bars > 0, np.inf, -np.inf)
-    needed = np.divide(bars, reach, out=if_zero, where=reach > 0) - _SLACK
-    alive = np.zeros((len(queries), len(bucket)), bool)
+def _hopeful_tiles(queries: DataFrame, later: DataFrame, block_rows: int) -> list[DataFrame]:
+    """Queries and candidates, each copied only to the tiles in which it can matter.
 
-    by_length = needed < _COORDINATE_THRESHOLD
-    alive[by_length] = lengths / max(lengths.max(), 1) >= needed[by_length, None]
+    Queries are blocked by the length that they need of a candidate. One length per block of either
+    side, which is all that is collected, then tells how many of the other's blocks it must meet.
+    """
+    least_length = F.try_divide("bar", F.col("length") * (1 + SLACK))
+    needs = queries.withColumn("needed", F.zeroifnull(least_length))
+    ranked = with_prefix_sums(needs, ["needed", "vec_id"], place=F.lit(1))
+    blocked = ranked.withColumn("query_block", F.expr(f"place div {block_rows}"))
+    least = sorted(row[1] for row in blocked.groupBy("query_block").min("needed").collect())
+    longest = [row[1] for row in sorted(later.groupBy("block").max("length").collect())]
 
-    # Two directions are at least as far apart as their angles to any one axis differ.
-    if (by_coordinate := ~by_length & (needed <= 1)).any():
-        directions = queries[by_coordinate] / query_lengths[by_coordinate, None]
-        angles = np.arccos(np.clip(bucket.T / np.maximum(lengths, 1), -1, 1))
-        widest = np.arccos(needed[by_coordinate, None])
-        feasible = np.ones((len(directions), len(bucket)), bool)
-        for axis in np.argsort(-np.abs(directions), axis=1)[:, :_FOCUS_COORDINATES].T:
-            own = np.arccos(np.clip(directions[np.arange(len(axis)), axis], -1, 1))
-            feasible &= np.abs(angles[axis] - own[:, None]) <= widest
-        alive[by_coordinate] = feasible
-    return alive
+    lengths = F.from_json(F.lit(str(longest)), "array<double>")
+    blocks = 1 + F.size(F.filter(lengths, lambda length: length >= F.col("needed")))
+    query_blocks = long_array(bisect_right(least, length) for length in longest)[F.col("block") - 1]
+    sent = blocked.withColumn("bar", F.coalesce("bar", F.lit(NO_SCORE)))
+    return [
+        sent.withColumn("block", _each(1, blocks)),
+        later.withColumn("query_block", _each(0, query_blocks)),
+    ]
 
 
-def _each_below(count: int) -> Column:
-    return F.expr(f"explode(sequence(0L, {count - 1}L))")
+def _each(first: int, after: Column) -> Column:
+    return F.explode(F.when(after > first, F.sequence(F.lit(first).cast("long"), after - 1)))
 
 
 def _measured(vectors: DataFrame) -> DataFrame:
@@ -136,59 +112,3 @@ def _measured(vectors: DataFrame) -> DataFrame:
     distinct = usable.select(F.col("vec_id").cast("long"), "embedding").distinct()
     squares = "aggregate(embedding, 0D, (total, value) -> total + double(value) * value)"
     return distinct.withColumn("length", F.sqrt(F.expr(squares)))
-
-
-def _search_block(
-    asked: pa.Table, block: pa.Table, k: int, skip_own_id: bool, bucket_rows: int
-) -> pa.Table:
-    """Walk a block's buckets from the longest down, raising each query's bar on the way."""
-    block = block.sort_by("place")
-    sizes = (pc.max(pc.list_value_length(side["embedding"])).as_py() for side in (asked, block))
-    width = max(size or 1 for size in sizes)
-    vectors, ids = as_matrix(block["embedding"], width, np.int64), block["vec_id"].to_numpy()
-    results = [np.empty((3, 0), np.int64)]
-    for some in asked.to_batches(_QUERIES_AT_ONCE):
-        queries = as_matrix(some["embedding"], width, np.int64)
-        query_ids, bars = some["vec_id"].to_numpy(), some["bar"].to_numpy().copy()
-        hits = results[0]
-        for first in range(0, len(ids), bucket_rows):
-            bucket = slice(first, first + bucket_rows)
-            alive = surviving_pairs(queries, bars, vectors[bucket])
-            if skip_own_id:
-                alive &= query_ids[:, None] != ids[bucket]
-            query, member, score = _verified(queries, vectors[bucket], alive, bars, k)
-            hits = _keep_best(np.hstack([hits, [query, ids[bucket][member], score]]), bars, k)
-        results.append([query_ids[hits[0]], hits[1], hits[2]])
-    return pa.table(list(np.hstack(results)), ["query_id", "vec_id", "score"])
-
-
-def _verified(
-    queries: np.ndarray, bucket: np.ndarray, alive: np.ndarray, bars: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The surviving pairs that reach the bar and are among a query's best of this bucket."""
-    rows, columns = np.flatnonzero(alive.any(axis=1)), np.flatnonzero(alive.any(axis=0))
-    alive = alive[rows][:, columns]
-    scores = np.where(alive, _exact_products(queries[rows], bucket[columns]), _NO_SCORE)
-    needed = bars[rows]
-    if len(columns) > k:
-        needed = np.maximum(needed, np.partition(scores, -k, axis=1)[:, -k])
-    row, column = np.nonzero(alive & (scores >= needed[:, None]))
-    return rows[row], columns[column], scores[row, column]
-
-
-def _exact_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Doubles are far faster than integers here, and exact while no sum can reach 2**53."""
-    left, right = queries.astype(float), vectors.astype(float)
-    if np.abs(left).sum(axis=1).max(initial=0) * np.abs(right).max(initial=0) < 1 << 52:
-        return (left @ right.T).astype(np.int64)
-    unbounded = queries.astype(object) @ vectors.astype(object).T
-    return np.clip(unbounded, -_HIGHEST_SCORE, _HIGHEST_SCORE).astype(np.int64)
-
-
-def _keep_best(hits: np.ndarray, bars: np.ndarray, k: int) -> np.ndarray:
-    """The best ``k`` columns (query, id, score) of each query; a full set raises its bar."""
-    hits = hits[:, np.lexsort((hits[1], -hits[2], hits[0]))]
-    place = np.arange(hits.shape[1]) - np.searchsorted(hits[0], hits[0])
-    query, _, score = hits[:, place == k - 1]
-    bars[query] = score
-    return hits[:, place < k]

@@ -1,9 +1,12 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfline.expected import expected_sql
+from shelfline.llm import bucket_search, top_k
+from shelfline.llm.bucket_search import NO_SCORE, Vectors, focus_axes, surviving_pairs
 from shelfline.llm.queries import inner_product_neighbours
-from shelfline.llm.top_k import quantize, surviving_pairs, top_inner_products
+from shelfline.llm.top_k import quantize, top_inner_products
 from tests.expected import assert_matches_sql
 from tests.llm.corpus import table, with_clashing_columns
 from tests.tables import values
@@ -27,13 +30,21 @@ def clustered(draw, count: int, dimensions: int) -> np.ndarray:
     return np.floor(directions * draw.lognormal(2, 0.7, (count, 1))).astype(np.int64)
 
 
+def equally_long_near_a_subspace(draw, count: int, dimensions: int) -> np.ndarray:
+    """Only coordinates can prune these."""
+    vectors = draw.normal(size=(count, 6)) @ draw.normal(size=(6, dimensions))
+    vectors += 0.3 * draw.normal(size=vectors.shape)
+    return np.floor(500 * vectors / np.linalg.norm(vectors, axis=1)[:, None]).astype(np.int64)
+
+
 @pytest.mark.parametrize("cosine", [-0.5, 0, 0.6, 0.95, 1, 1.01])
 def test_pruning_spares_every_pair_that_reaches_the_bar(cosine):
     vectors = clustered(np.random.default_rng(0), 700, 6)
     queries, bucket = vectors[:100], vectors[50:]
     reach = np.linalg.norm(queries, axis=1) * np.linalg.norm(bucket, axis=1).max()
     bars = np.round(cosine * reach).astype(np.int64)
-    alive = surviving_pairs(queries, bars, bucket)
+    axes = focus_axes(bucket)
+    alive = surviving_pairs(Vectors.along(axes, queries), bars, Vectors.along(axes, bucket))
     assert alive[queries @ bucket.T >= bars[:, None]].all()
     assert alive.mean() <= (1 if cosine <= 0 else 0.3 if cosine <= 1 else 0)
 
@@ -49,6 +60,40 @@ def test_blocks_and_buckets_give_the_exact_answer(spark, as_if_large, dimensions
     assert values(found, *RESULT) == brute_force(rows[::4], rows, k)
 
 
+@pytest.mark.parametrize("make", [clustered, equally_long_near_a_subspace])
+def test_structured_vectors_need_few_of_all_products(monkeypatch, make):
+    vectors = make(np.random.default_rng(1), 20_000, 32)
+    by_length = np.argsort(np.argsort(-np.linalg.norm(vectors, axis=1)))
+    block = pa.table({"vec_id": range(20_000), "embedding": list(vectors), "place": by_length})
+    asked = block[:200].append_column("bar", [[NO_SCORE] * 200])
+    multiply, products = bucket_search.exact_products, []
+
+    def multiply_and_count(*arguments, pairwise):
+        products.append(multiply(*arguments, pairwise))
+        return products[-1]
+
+    monkeypatch.setattr(bucket_search, "exact_products", multiply_and_count)
+    found = bucket_search.search_block(asked, block, 5, False, bucket_rows=256)
+    best = -np.sort(-vectors[:200] @ vectors.T)[:, :5]
+    assert found["score"].to_pylist() == best.ravel().tolist()
+    assert sum(scores.size for scores in products) < 200 * 20_000 / 4
+
+
+def test_short_candidates_are_sent_nowhere(spark, monkeypatch):
+    rows = [(n, [1000 - n if n < 20 else 1, n % 3]) for n in range(100)]
+    plan_tiles, sent = top_k._hopeful_tiles, []
+
+    def plan_and_count(*arguments):
+        sides = plan_tiles(*arguments)
+        sent.extend(side.count() for side in sides)
+        return sides
+
+    monkeypatch.setattr(top_k, "_hopeful_tiles", plan_and_count)
+    vectors = table(spark, VECTORS, rows)
+    found = top_inner_products(vectors, vectors, 2, block_rows=20, bucket_rows=20)
+    assert values(found, *RESULT) == brute_force(rows, rows, 2) and sent == [0, 0]
+
+
 def test_odd_rows(spark):
     usable = list(enumerate([[0, 0], [], [-5], [1, 2, 3], [2**31 + 1, 1], [2**31 + 3]], 1))
     rows = [*usable, *usable, (7, None), (8, [1, None]), (None, [9, 9])]
