@@ -16,6 +16,9 @@ _LEAST_WIDTH = 32
 
 _TRIAL_PAIRS = 2000
 
+# Vectors share a direction if unrelated ones typically have this cosine, in a sample of this size.
+_SHARED_COSINE, _LEAST_SAMPLE = 0.3, 256
+
 
 class CrossPolytopeHash(NamedTuple):
     """``tables`` of ``2**bits`` buckets for vectors padded to ``width``, a power of two."""
@@ -54,6 +57,11 @@ def shared_buckets(probes: np.ndarray, other_probes: np.ndarray) -> np.ndarray:
     return (probes[..., :, None] == other_probes[..., None, :]).any(axis=-1)
 
 
+def padded_width(dimensions: int) -> int:
+    """The power of two to which vectors are padded for their rotations."""
+    return max(_LEAST_WIDTH, 1 << (dimensions - 1).bit_length())
+
+
 def tuned_hash(
     dimensions: int, buckets: int, min_cosine: float, recall: float, probes: int, seed: int
 ) -> CrossPolytopeHash:
@@ -62,7 +70,7 @@ def tuned_hash(
     One table is tried on random pairs whose cosine is exactly ``min_cosine``. Rotations make the
     outcome independent of the data, and closer pairs are found more often.
     """
-    width = max(_LEAST_WIDTH, 1 << (dimensions - 1).bit_length())
+    width = padded_width(dimensions)
     bits = max(width.bit_length(), (buckets - 1).bit_length())
     single = CrossPolytopeHash(width, bits, min(probes, width), 1, seed)
 
@@ -76,6 +84,24 @@ def tuned_hash(
     return single._replace(tables=ceil(log(1 - recall) / log(missed)))
 
 
+def viewpoint(sample: np.ndarray, min_cosine: float) -> tuple[np.ndarray, float]:
+    """The point from which to hash directions like these, and the cosine of a link from there.
+
+    Real embeddings often share a direction, and so crowd into a few buckets. Seen from their mean
+    they spread out again, while linked ones stay as close together as they were. The cosine is that
+    of all but the twentieth of vectors nearest to the mean. Without a clear gain the origin stays.
+    """
+    origin = np.zeros(sample.shape[1])
+    if len(sample) < _LEAST_SAMPLE:
+        return origin, min_cosine
+    mean, cosines = sample.mean(axis=0), sample @ sample.T
+    near_square = np.quantile(np.square(sample - mean).sum(axis=1), 0.05)
+    unrelated = cosines[cosines < min_cosine]
+    if near_square < 2 * (1 - min_cosine) or np.median(np.r_[unrelated, 0]) < _SHARED_COSINE:
+        return origin, min_cosine
+    return mean, 1 - (1 - min_cosine) / max(near_square, 1e-12)
+
+
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
     """Non-zero rows at length 1. They are scaled first, so that no square overflows or vanishes."""
     scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)

@@ -21,13 +21,20 @@ from pyspark.sql import functions as F
 from shelfline.llm.batches import as_matrix, whole_groups
 from shelfline.llm.columns import is_finite_vector
 from shelfline.llm.components import merge_roots, name_components
-from shelfline.llm.cross_polytope import CrossPolytopeHash, shared_buckets, tuned_hash, unit_rows
+from shelfline.llm.cross_polytope import (
+    CrossPolytopeHash,
+    padded_width,
+    shared_buckets,
+    tuned_hash,
+    unit_rows,
+    viewpoint,
+)
 from shelfline.llm.sign_sketch import as_signs, least_sign_product, sketches
 from shelfline.operators.layout import broadcast_if_few
 from shelfline.operators.skew import salted_join
 from shelfline.sources.scratch import freeze
 
-# Centres are sought in a sample. They only spare comparisons: without one, a group is compared.
+# Centres and the viewpoint are sought in a sample. Without a centre, a group is simply compared.
 _CENTRE_SAMPLE = 1024
 _LEAST_CENTRE_SUPPORT = 8
 _NO_CLIQUE = -1
@@ -75,11 +82,16 @@ def group_similar_vectors(
     largest, dimensions = scopes.agg(F.max("rows"), F.max("dimensions")).first()
     buckets = -(-(largest or 1) // bucket_rows)
     sketch_misses = (1 - recall) * _SKETCH_SHARE
-    hashing = tuned_hash(dimensions or 1, buckets, min_cosine, recall + sketch_misses, probes, seed)
-
-    nodes = freeze(_hashed_nodes(usable, hashing, min_cosine), as_table=True)
+    drawn = usable.orderBy(F.xxhash64("vec_id", "digest")).limit(_CENTRE_SAMPLE)
+    width = padded_width(dimensions or 1)
+    sample = _directions(drawn.select("embedding").toArrow()["embedding"], width)
+    origin, seen_cosine = viewpoint(sample, min_cosine)
+    hashing = tuned_hash(width, buckets, seen_cosine, recall + sketch_misses, probes, seed)
+
+    centres = _centres(sample, min_cosine)
+    nodes = freeze(_hashed_nodes(usable, hashing, origin, centres, min_cosine), as_table=True)
     tiles = _tiles(nodes, hashing.probes, part_rows)
-    likely = _with_likely_partners(tiles, least_sign_product(min_cosine, sketch_misses))
+    likely = _with_likely_partners(tiles, least_sign_product(seen_cosine, sketch_misses))
     vectors = nodes.select("node", "copies", "clique", "keys", "embedding")
     verified = _by_tile(vectors.join(broadcast_if_few(likely), "node")).mapInArrow(
         lambda batches: _verify(batches, hashing, min_cosine), "node long, links long, root long"
@@ -109,33 +121,37 @@ def _directions(vectors: pa.Array, width: int) -> np.ndarray:
     return unit_rows(as_matrix(vectors, width, np.float64))
 
 
-def _centres(usable: DataFrame, width: int, min_cosine: float) -> np.ndarray:
+def _centres(vectors: np.ndarray, min_cosine: float) -> np.ndarray:
     """The mean directions of the groups of near copies large enough to show in a sample."""
-    sample = usable.orderBy(F.xxhash64("vec_id", "digest")).limit(_CENTRE_SAMPLE)
-    vectors = _directions(sample.select("embedding").toArrow()["embedding"], width)
     near, centres = vectors @ vectors.T >= min_cosine, []
     while (support := near.sum(axis=1)).max(initial=0) >= _LEAST_CENTRE_SUPPORT:
         members = near[support.argmax()].copy()
         centres.append(vectors[members].mean(axis=0))
         near[:, members] = False
-    return unit_rows(np.reshape(centres, (-1, width)))
+    return unit_rows(np.reshape(centres, (-1, vectors.shape[1])))
 
 
-def _hashed_nodes(usable: DataFrame, hashing: CrossPolytopeHash, min_cosine: float) -> DataFrame:
+def _hashed_nodes(
+    usable: DataFrame,
+    hashing: CrossPolytopeHash,
+    origin: np.ndarray,
+    centres: np.ndarray,
+    min_cosine: float,
+) -> DataFrame:
     """A ``node`` per distinct vector of a scope, with ``copies``, ``keys``, sketch and clique."""
-    centres = _centres(usable, hashing.width, min_cosine)
     half_angle_cosine = sqrt((1 + min_cosine) / 2) + 1e-9
     step = max(_COMPONENTS_AT_ONCE // hashing.width, 1)
 
     def place(vectors: pa.Array) -> pa.Array:
         directions = _directions(vectors, hashing.width)
-        keys = hashing.buckets(directions)
+        seen = directions - origin
+        keys = hashing.buckets(seen)
         lists = pa.FixedSizeListArray.from_arrays(keys.ravel(), keys[0].size)
         inside = directions @ centres.T >= half_angle_cosine
         cliques = np.where(inside, np.arange(len(centres)), _NO_CLIQUE)
         columns = {
             "keys": lists.cast(pa.list_(pa.int64())),
-            "sketch": sketches(directions, np.random.default_rng([hashing.seed, hashing.tables])),
+            "sketch": sketches(seen, np.random.default_rng([hashing.seed, hashing.tables])),
             "clique": cliques.max(axis=1, initial=_NO_CLIQUE),
         }
         return pa.record_batch(columns).to_struct_array()

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from shelfline.llm import embedding_dedup
 from shelfline.llm.cross_polytope import rotate, shared_buckets, tuned_hash, unit_rows
 from shelfline.llm.embedding_dedup import group_similar_vectors
 from shelfline.llm.queries import embedding_duplicates
@@ -84,6 +85,33 @@ def test_hot_groups_and_chains_are_counted_exactly(spark, as_if_large, settings,
     assert found == brute_force(vectors, labels)
 
 
+def test_a_shared_direction_crowds_no_bucket_and_costs_no_recall(spark, monkeypatch):
+    draw = np.random.default_rng(3)
+    bases = at_cosine(draw, np.ones((10_000, 64)), np.sqrt(0.7))
+    vectors = np.vstack([bases, at_cosine(draw, bases[:500], 0.93001)])
+    plan_tiles, visits = embedding_dedup._tiles, []
+
+    def plan_and_keep(*arguments):
+        visits.append(plan_tiles(*arguments))
+        return visits[-1]
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", plan_and_keep)
+    found = grouped(spark, vectors, np.zeros(len(vectors), int))
+    assert np.mean([row[2] == row[0] - 10_000 for row in found[10_000:]]) > 0.97
+    assert visits[0].count() < 24 * len(vectors)
+
+
+def test_the_query_finds_planted_links(spark, tmp_path):
+    draw = np.random.default_rng(4)
+    bases = draw.normal(size=(100, 64))
+    vectors = np.vstack([bases, at_cosine(draw, bases, 0.99), at_cosine(draw, bases, 0.8)])
+    labels = (np.arange(300) % 7 == 0).astype(int)
+    rows = table(spark, EMBEDDINGS, zip(range(300), vectors.tolist(), labels.tolist()))
+    rows.write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = values(embedding_duplicates(spark, str(tmp_path)), *RESULT)
+    assert found == brute_force(vectors, labels) and sum(row[1] for row in found) > 100
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(10 + n, vector, 1) for n, vector in enumerate(unusable * 2)]
