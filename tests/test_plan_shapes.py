@@ -77,7 +77,7 @@ def test_a_crawl_file_is_parsed_once(tables, plan_of):
 
 def test_filters_and_columns_reach_the_scans(query, plan_of):
     extract = plan_of(query("extract_changed_products"), "formatted")
-    assert "PushedFilters: [Or(GreaterThanOrEqual(crawled_at" in extract
+    assert re.search(r"PushedFilters: .*_changed_on.*Or\(GreaterThanOrEqual\(crawled_at", extract)
     one_day = plan_of(query("compare_staging_with_dimension", crawl_day="2025-12-01"), "formatted")
     assert "LessThan(crawled_at,2025-12-02T00:00)" in one_day
     assert "html" not in plan_of(query("attach_site_rules"), "formatted")
