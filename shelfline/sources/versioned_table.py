@@ -14,8 +14,10 @@ row groups. That day is stored as a date, since Spark skips nothing by a local t
 """
 
 import re
+from collections import Counter
 from collections.abc import Collection
 from math import ceil
+from pathlib import PurePosixPath
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,6 +48,9 @@ BUCKET_BYTES = 256 << 20
 # A table whose buckets have grown to this many times their size gets more at its next change.
 _OUTGROWN = 4
 
+# Spark's own limit.
+_MOST_BUCKETS = 100_000
+
 _OPEN_PARTITION = re.compile(r"open-\d+-of-(\d+)")
 
 
@@ -61,7 +66,7 @@ class Update(NamedTuple):
 def buckets_for(spark: SparkSession, size: int) -> int:
     """Enough buckets for so many bytes, and by default for every core to get one."""
     least = int(spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism)))
-    return max(least, ceil(size / BUCKET_BYTES))
+    return min(max(least, ceil(size / BUCKET_BYTES)), _MOST_BUCKETS)
 
 
 def recent_rows(warehouse: Warehouse, name: str, since: str | None) -> DataFrame:
@@ -92,7 +97,7 @@ class VersionedTable:
             size = count * sum(folder.size() for folder in self._folders_of([buckets[0][0]]))
         else:
             count, size = 0, sum(folder.size() for folder in self._folders)
-        self.is_bucketed = size < _OUTGROWN * BUCKET_BYTES * count
+        self.is_bucketed = size < _OUTGROWN * BUCKET_BYTES * count or count == _MOST_BUCKETS
         self.buckets = count if self.is_bucketed else buckets_for(self.spark, size)
         self._changes_in_place = self.is_bucketed and warehouse.owns(name)
 
@@ -101,12 +106,10 @@ class VersionedTable:
         keyed = self.rows.withColumn(BUCKET_KEY, self._key())
         if not self.is_bucketed:
             return keyed.where(f"NOT ({self.layout.closed})")
-        root = self.warehouse.home(self.name) / self.name
         chosen = self._folders_of(self._open_partitions() if partitions is None else partitions)
         if not chosen:
             return keyed.limit(0)
-        pattern = root.qualified().any_of(str(f).removeprefix(f"{root}/") for f in chosen)
-        return read_buckets(self.spark, keyed.schema, pattern, self._bucketing())
+        return read_buckets(self.spark, keyed.schema, self._pattern(chosen), self._bucketing())
 
     def aligned(self, rows: DataFrame) -> DataFrame:
         """Rows that hold the bare key, dealt out like the buckets, so that those need not move."""
@@ -221,6 +224,14 @@ class VersionedTable:
     def _folders_of(self, partitions: Collection[str]) -> list[Location]:
         return [f for f in self._folders if f.name.removeprefix(f"{PARTITION}=") in partitions]
 
+    def _pattern(self, buckets: list[Location]) -> str:
+        """Spark looks up each path on its own, so a load that gives all buckets gets a wildcard."""
+        root = self.warehouse.home(self.name) / self.name
+        paths = [PurePosixPath(str(folder).removeprefix(f"{root}/")) for folder in buckets]
+        whole = [load for load, n in Counter(p.parent for p in paths).items() if n == self.buckets]
+        single = (str(path) for path in paths if path.parent not in whole)
+        return root.qualified().any_of(single, (f"{load}/{PARTITION}=open-*" for load in whole))
+
     def _key(self) -> Column:
         key = self.layout.key
         return strip(key) if dict(self.rows.dtypes)[key] == "string" else F.col(key)
