@@ -29,7 +29,7 @@ def archive_staging_by_day(
 
     A day that is archived again is replaced, or with ``keep_archived`` only gains the rows that it
     lacks, which suits a staging table of late rows. Other days are not touched. Rows without a
-    crawl time are kept under no day. ``fetch_only`` archives nothing.
+    crawl time are kept under no day, and never replace each other. ``fetch_only`` archives nothing.
 
     Returns the rows that have a product name, from one ``day`` or else from the ``days`` that a SQL
     condition on the calendar's columns chooses, with the day's key and week.
@@ -37,8 +37,9 @@ def archive_staging_by_day(
     warehouse = Warehouse(spark, data_dir, out_dir)
     if not fetch_only:
         rows = warehouse.read(STAGING_TABLE).withColumn("crawl_day", day_of("crawled_at"))
-        if keep_archived:
-            rows = rows.union(_archived_beside(warehouse, rows))
+        if warehouse.exists(STAGING_ARCHIVE):
+            additions = rows if keep_archived else rows.where("crawled_at IS NULL")
+            rows = rows.union(_archived_beside(warehouse, additions))
         warehouse.replace_days(STAGING_ARCHIVE, rows.distinct())
     chosen = f"full_date = DATE '{date.fromisoformat(str(day))}'" if day else days
     fetched = archived_days(warehouse, chosen, ("date_sk", "year_week_monday"))
@@ -50,4 +51,4 @@ def _archived_beside(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     days = {day for (day,) in rows.select("crawl_day").distinct().collect()}
     is_chosen = F.coalesce(F.col("crawl_day").isin(days - {None}), F.lit(False))
     has_no_day = F.isnull("crawl_day") & F.lit(None in days)
-    return warehouse.read(STAGING_ARCHIVE, missing_ok=True).where(is_chosen | has_no_day)
+    return warehouse.read(STAGING_ARCHIVE).where(is_chosen | has_no_day)

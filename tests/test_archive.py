@@ -53,5 +53,5 @@ def test_a_day_is_replaced_or_added_to_and_the_others_stay(spark, tmp_path, out_
         return values(read_table(spark, out_dir, "stg_archive"), "row_id")
 
     assert archive({1: 1, 2: 2, 3: None}) == archive({1: 1, 2: 2, 3: None}) == [1, 2, 3]
-    assert archive({4: 2.5}) == [1, 3, 4]
+    assert archive({4: 2.5, 6: None}) == [1, 3, 4, 6]
     assert archive({4: 2.5, 5: 2, 6: None}, keep_archived=True) == [1, 3, 4, 5, 6]
