@@ -4,6 +4,7 @@ The jobs read the folder ``crawl_dir`` or, without one, the archive table ``craw
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,18 +54,21 @@ def import_crawl_files(
     crawl_dir: str | None = None,
     pattern: str = SITE_FILES,
     files: Sequence[str] | None = None,
+    first_day: date | str = date.min,
 ) -> DataFrame:
     """Append the records of crawl files to the landing table, passing over unusable files.
 
     Files are chosen by ``pattern`` or by the list ``files``. One that has landed is not opened
     again, and an unusable one only after it changes. ``landed_files`` gets each file's status and
-    number of records. Returns all rows landed from files so far.
+    number of records. A pattern does not look into the subfolders of days before ``first_day``.
+    Returns all rows landed from files so far.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     landing, source = LandingTable(warehouse), str(crawl_dir or "crawl_files")
     with RunLog(warehouse).run(Stage.LOAD_STAGING, source, LANDING_NAME_IN_LOG) as run:
         if files is None:
-            chosen = crawl_files(warehouse, crawl_dir, pattern, landing.unseen)
+            first_day = date.fromisoformat(str(first_day))
+            chosen = crawl_files(warehouse, crawl_dir, pattern, landing.unseen, first_day)
         else:
             names = spark.createDataFrame([(name,) for name in set(files)], "file_name string")
             found = named_files(warehouse, crawl_dir, names)

@@ -6,6 +6,7 @@ it by a join, and opens only what is left. All executors must reach the folder.
 
 import json
 from collections.abc import Sequence
+from datetime import date
 from math import ceil
 from weakref import WeakSet
 
@@ -42,9 +43,11 @@ def read_crawl_files(spark: SparkSession, folders: Sequence[str], pattern: str)
     return _load(spark, spark.read, folders, pattern, contents=True)
 
 
-def list_crawl_files(spark: SparkSession, folders: Sequence[str], pattern: str) -> DataFrame:
+def list_crawl_files(
+    spark: SparkSession, folders: Sequence[str], pattern: str, first_day: date = date.min
+) -> DataFrame:
     """The folder, name, time and size of the files that fit the pattern; none is opened."""
-    return _load(spark, spark.read, folders, pattern, contents=False)
+    return _load(spark, spark.read.option("firstDay", first_day), folders, pattern, contents=False)
 
 
 def stream_crawl_files(

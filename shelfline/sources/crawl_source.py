@@ -7,6 +7,7 @@ subfolder named for a day such as ``2025-11-21``; that day is then part of its `
 ====================  ==========================================================================
 ``path``              The folder; or ``folders``, a JSON list of several.
 ``pattern``           The names to take; ``*`` stands for any text.
+``firstDay``          Subfolders of earlier days are passed over without being listed.
 ``contents``          ``false`` gives only the listing, of which a batch task makes each day's.
 ``taskBytes``         How much a task reads, and ``minTasks`` how many share a smaller input.
 ``settleSeconds``     Streams: how long a file may take to become visible once it has arrived.
@@ -56,6 +57,7 @@ SETTLE_SECONDS = 3600
 # Where folders keep no times, as on object stores, a day's subfolder is watched for this long.
 LATE_DAYS = 21
 
+_DAY = re.compile(r"\d{4}-\d\d-\d\d")
 _SECOND = 1_000_000
 _NOTHING_YET = {"settled": -(1 << 62), "recent": []}
 _LISTING_ROWS = 10_000
@@ -107,6 +109,7 @@ class _Reader:
     def __init__(self, options: Mapping[str, str]):
         self.folders = [options["path"]] if "path" in options else json.loads(options["folders"])
         self.names = re.compile(name_regex(options.get("pattern", "*")))
+        self.first_day = options.get("firstDay", "")
         self.has_contents = options.get("contents", "true") == "true"
         self.task_bytes = int(options.get("taskBytes", TASK_BYTES))
         self.min_tasks = int(options.get("minTasks", 1))
@@ -124,7 +127,7 @@ class _Reader:
         files, days = [], {}
         for info in system.get_file_info(fs.FileSelector(f"{path}/{day}".rstrip("/"))):
             name = info.base_name
-            if not info.is_file and re.fullmatch(r"\d{4}-\d\d-\d\d", name):
+            if not info.is_file and _DAY.fullmatch(name) and name >= self.first_day:
                 days[name] = _arrival(system, info)
             elif info.is_file and self.names.fullmatch(name):
                 times = _arrival(system, info), info.mtime_ns // 1000

@@ -47,16 +47,19 @@ def crawl_files(
     crawl_dir: str | None,
     pattern: str,
     choose: Callable[[DataFrame], DataFrame] | None = None,
+    first_day: date = date.min,
 ) -> DataFrame:
     """The files that fit the pattern, from the folder or else from the table ``crawl_files``.
 
     That archive holds a folder as one row per file, and spares Spark from opening millions of them.
-    ``choose`` narrows the files by ``file_name`` and ``modified_at`` before any is opened.
+    ``choose`` narrows the files by ``file_name`` and ``modified_at`` before any is opened, and
+    is not shown those in the subfolders of days before ``first_day``.
     """
     if crawl_dir and not choose:
         return read_crawl_files(warehouse.spark, [crawl_dir], pattern)
     if crawl_dir:
-        return read_listed_files(choose(list_crawl_files(warehouse.spark, [crawl_dir], pattern)))
+        listing = list_crawl_files(warehouse.spark, [crawl_dir], pattern, first_day)
+        return read_listed_files(choose(listing))
     archived = warehouse.read("crawl_files").where(name_matches("file_name", pattern))
     archived = spread(archived, "file_name")
     return choose(archived) if choose else archived

@@ -71,7 +71,8 @@ def test_each_day_is_listed_by_a_task_of_its_own(spark, tmp_path):
     for on in range(1, 6):
         write_files(tmp_path / f"2025-11-0{on}", {"a_b_c.json": crawl_text(A=on)})
     assert list_crawl_files(spark, [str(tmp_path)], "*").rdd.getNumPartitions() == 6
-    assert import_crawl_files(spark, None, crawl_dir=str(tmp_path)).count() == 5
+    landed = import_crawl_files(spark, None, crawl_dir=str(tmp_path), first_day="2025-11-04")
+    assert values(landed, "file_name") == ["2025-11-04/a_b_c.json", "2025-11-05/a_b_c.json"]
 
 
 def test_partitions_are_even_in_bytes(tmp_path):
