@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.batches import map_texts, offsets_of, text_slices
-from shelfline.llm.terms import TermCounts, all_terms, count_terms, matches_any
+from shelfline.llm.terms import TermCounts, all_terms, count_terms
 from shelfline.llm.words import unicode_alphabet
 
 # In judging a term, a text's uses of it count up to this many.
