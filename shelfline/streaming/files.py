@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfline.operators.cleaning import clean_listings
 from shelfline.operators.picks import first_per_key
-from shelfline.operators.records import explode_records, file_outcomes, landing_rows, parse_files
+from shelfline.operators.records import explode_records, landing_rows, parse_files
 from shelfline.operators.sightings import named
 from shelfline.operators.skew import salted_join
 from shelfline.operators.versions import continue_history
