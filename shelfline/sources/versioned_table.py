@@ -177,9 +177,12 @@ class VersionedTable:
 
         if any(counts) and not self._changes_in_place:
             self.replace(applied(self.rows, changes))
-        elif any(counts) and (touched := self._partitions_changed_by(changes, rows.columns)):
-            in_reach = changes.where(F.isnull(PARTITION) | F.col(PARTITION).isin(touched))
-            self._write(applied(self._read(touched), in_reach), PARTIAL, touched)
+        elif any(counts):
+            touched = self._partitions_changed_by(changes, rows.columns)
+            # A row that arrives closed gets a new partition, and so touches none.
+            if touched or observed.get["inserted"]:
+                in_reach = changes.where(F.isnull(PARTITION) | F.col(PARTITION).isin(touched))
+                self._write(applied(self._read(touched), in_reach), PARTIAL, touched)
         return Update(outcomes, *counts)
 
     def _partitions_changed_by(self, changes: DataFrame, columns: list[str]) -> set[str]:
