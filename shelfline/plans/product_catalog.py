@@ -4,18 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators.counting import counted
-from shelfline.operators.mart import upsert
+from shelfline.operators.layout import broadcast_if_within
+from shelfline.operators.mart import last_per_key
 from shelfline.operators.sightings import named
 from shelfline.operators.versions import current_rows
-from shelfline.schema import ATTRIBUTES, DIMENSION_TABLE, STAGING_TABLE, Stage
+from shelfline.schema import (
+    ATTRIBUTES,
+    BUCKET_KEY,
+    CATALOG_TABLE,
+    DIMENSION_TABLE,
+    STAGING_TABLE,
+    Stage,
+)
 from shelfline.sources.run_log import RunLog
 from shelfline.sources.scratch import freeze
+from shelfline.sources.versioned_table import VersionedTable
 from shelfline.sources.warehouse import Warehouse
 
 __all__ = ["upsert_product_catalog"]
 
-CATALOG_TABLE = "product_catalog"
-
 _COLUMNS = (*ATTRIBUTES, "crawled_at")
 
 
@@ -24,31 +31,54 @@ def upsert_product_catalog(
 ) -> DataFrame:
     """Upsert the staged rows into ``product_catalog`` in load order, so that a name's last wins.
 
-    The first run starts from the dimension's current versions. Returns the catalogue with each
-    name's winning ``row_id`` and this run's inserts and updates of it, none of which are stored.
+    The first run starts from the dimension's current versions and buckets them by name. Later runs
+    never shuffle the catalogue, and write only the buckets of the staged names. Returns the
+    catalogue with each name's winning ``row_id`` and this run's inserts and updates of it, none of
+    which are stored.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     with RunLog(warehouse).run(Stage.LOAD_DWH, STAGING_TABLE, CATALOG_TABLE) as run:
-        if warehouse.exists(CATALOG_TABLE):
-            catalog = warehouse.read(CATALOG_TABLE)
-        else:
-            catalog = current_rows(warehouse.read(DIMENSION_TABLE, missing_ok=True))
-        target = catalog.selectExpr(*_COLUMNS, "bigint(NULL) AS row_id")
-        staged = named(warehouse.read(STAGING_TABLE)).select(*_COLUMNS, "row_id")
-        applied = staged.groupBy("product_name").agg(F.count_distinct("row_id").alias("applied"))
-        upserted = upsert(target, staged, ["product_name"], order=["row_id"])
-        rows, totals = counted(
-            upserted.join(applied, "product_name", "left"),
-            sum_of="applied",
-            inserted="action = 'inserted'",
+        table = _catalog(warehouse)
+        matched, observed = counted(
+            _matched(warehouse.read(STAGING_TABLE), table),
+            sum_of="records_updated",
+            inserted="records_inserted = 1",
         )
-        result = freeze(rows)
-        warehouse.replace(CATALOG_TABLE, result.select(*_COLUMNS))
-        run.inserted = totals.get["inserted"]
-        run.updated = totals.get["applied"] - run.inserted
-    return result.selectExpr(
-        *_COLUMNS,
-        "row_id",
-        "bigint(action = 'inserted') AS records_inserted",
-        "coalesce(applied, 0) - records_inserted AS records_updated",
+        changes = freeze(matched)
+        totals = observed.get
+        if totals["rows"] or not warehouse.owns(CATALOG_TABLE):
+            buckets = table.buckets_of(changes)
+            winners = table.aligned(changes.select(*_COLUMNS))
+            table.replace_open_rows(_untouched(table, buckets, changes).union(winners), buckets)
+        run.inserted, run.updated = totals["inserted"], totals["records_updated"]
+    counts = ["records_inserted", "records_updated"]
+    applied = broadcast_if_within(changes.select("product_name", "row_id", *counts), totals["rows"])
+    catalog = warehouse.read(CATALOG_TABLE).join(applied, "product_name", "left")
+    return catalog.fillna(0, counts).select(*_COLUMNS, "row_id", *counts)
+
+
+def _catalog(warehouse: Warehouse) -> VersionedTable:
+    if warehouse.exists(CATALOG_TABLE):
+        return VersionedTable(warehouse, CATALOG_TABLE)
+    current = current_rows(warehouse.read(DIMENSION_TABLE, missing_ok=True))
+    return VersionedTable(warehouse, CATALOG_TABLE, current.select(*_COLUMNS))
+
+
+def _matched(staged: DataFrame, table: VersionedTable) -> DataFrame:
+    """Each name's last staged row, with how many of its rows are inserts and updates."""
+    rows = named(staged).select(*_COLUMNS, "row_id")
+    applied = rows.groupBy("product_name").agg(F.count_distinct("row_id").alias("applied"))
+    last = last_per_key(rows, ["product_name"], ["row_id"]).join(applied, "product_name")
+    held = table.open_rows().select(BUCKET_KEY)
+    matched = table.aligned(last).join(held, F.col("product_name") == F.col(BUCKET_KEY), "left")
+    return matched.selectExpr(
+        *rows.columns,
+        f"bigint({BUCKET_KEY} IS NULL) AS records_inserted",
+        "applied - records_inserted AS records_updated",
     )
+
+
+def _untouched(table: VersionedTable, buckets: set[str] | None, changes: DataFrame) -> DataFrame:
+    """The rows of those buckets that no change replaces."""
+    names = table.aligned(changes.select("product_name")).toDF(BUCKET_KEY)
+    return table.open_rows(buckets).join(names, BUCKET_KEY, "left_anti").select(*_COLUMNS)

@@ -26,7 +26,7 @@ def repair_dimension_history(
 ) -> DataFrame:
     """Renumber, close and reopen versions so that every product's history passes the audit.
 
-    No row is added or dropped, and a sound dimension is not written at all. Returns the version
+    No row is added or dropped, and a sound dimension is not written again. Returns the version
     columns of the whole dimension afterwards, with ``is_repaired`` marking the changed rows.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
@@ -37,6 +37,7 @@ def repair_dimension_history(
         repaired = apply_corrections(dimension, broadcast_if_within(corrections, run.updated))
         if run.updated:
             table.update(repaired.where("is_repaired").drop("is_repaired"))
+        warehouse.take_over(DIMENSION_TABLE)
     chain = ("version_no", "effective_start", "effective_end", "is_current")
     return repaired.select("product_id", "product_name", *chain, "is_repaired")
 
@@ -46,8 +47,9 @@ def splice_late_versions(
 ) -> DataFrame:
     """Work the staged rows that are too late for a merge into the history, at their own time.
 
-    Only the products that gain a version are renumbered, and a second run adds nothing. Returns
-    the whole dimension afterwards; the added versions have the ``row_id`` of their staged row.
+    Only the products that gain a version are renumbered, only their partitions are written, and a
+    second run adds nothing. Returns the whole dimension afterwards; the added versions have the
+    ``row_id`` of their staged row.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     with RunLog(warehouse).run(Stage.LOAD_DWH, STAGING_TABLE, DIMENSION_TABLE) as run:
@@ -60,8 +62,9 @@ def splice_late_versions(
         if changed:
             grown = union_sources(dimension, added)
             spliced = apply_corrections(grown, broadcast_if_within(corrections, changed))
-            dimension = table.replace(spliced.drop("is_repaired"))
-            run.inserted = late.count()
-            run.updated = changed - run.inserted
+            update = table.update(spliced.where("is_repaired").drop("is_repaired"))
+            run.inserted, run.updated = update.inserted, update.updated
+            dimension = warehouse.read(DIMENSION_TABLE)
+        warehouse.take_over(DIMENSION_TABLE)
     origins = broadcast_if_within(late.select("product_id", "row_id"), changed)
     return dimension.drop("row_id").join(origins, "product_id", "left").select(*HISTORY_COLUMNS)

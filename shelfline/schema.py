@@ -44,6 +44,7 @@ STAGING_TABLE = "stg_products"
 STAGING_ARCHIVE = "stg_archive"
 DIMENSION_TABLE = "dim_product"
 OPEN_DIMENSION = "dim_open_product"
+CATALOG_TABLE = "product_catalog"
 MART_TABLE = "mart_product"
 CALENDAR_TABLE = "date_dims"
 
@@ -64,6 +65,7 @@ VERSIONED_TABLES = {
     DIMENSION_TABLE: Layout("product_name", _ENDED, ("crawled_at", "effective_end")),
     OPEN_DIMENSION: Layout("product_name", _ENDED, ("effective_start", "effective_end")),
     MART_TABLE: Layout("product_id", "expired_dt IS NOT NULL", ("date_collected", "expired_dt")),
+    CATALOG_TABLE: Layout("product_name", "false", ("crawled_at", "crawled_at")),
 }
 
 # The columns by which the files of those tables are partitioned, bucketed and sorted.
@@ -115,6 +117,7 @@ TABLES = {
         "effective_start timestamp_ntz, effective_end timestamp_ntz, is_current boolean, "
         "version_no int"
     ),
+    "product_catalog": f"{_ATTRIBUTES}, crawled_at timestamp_ntz",
     "dim_brand": "brand_key bigint, brand_name string",
     "dim_category": "category_key bigint, category_name string",
     "dim_source": "source_key bigint, source_name string",
