@@ -29,7 +29,9 @@ def dated(staged: DataFrame) -> DataFrame:
 
 
 def crawled_on(staged: DataFrame, days: Sequence[date], time: str = "crawled_at") -> DataFrame:
-    """The rows of the given days. Only a table that is stored by day spares reading the rest."""
+    """The rows of the given days. Only a ``crawl_day`` partition spares reading the rest."""
+    if "crawl_day" in staged.columns:
+        staged = staged.where(F.col("crawl_day").isin(*days)).drop("crawl_day")
     ranges = (
         f"{time} >= TIMESTAMP_NTZ '{day}' AND {time} < TIMESTAMP_NTZ '{day + timedelta(1)}'"
         for day in days

@@ -94,7 +94,7 @@ def daily_change_feed(
         return warehouse.read(DIMENSION_TABLE, missing_ok=True).limit(0)
     if first and first < day:
         merge(log, staged.where(F.col("crawled_at") < local_time(str(day))))
-    merge(log, crawled_on(staged, [day]))
+    merge(log, crawled_on(warehouse.read_by_day(STAGING_TABLE), [day]))
     return changed_since(recent_rows(warehouse, DIMENSION_TABLE, str(day)), str(day))
 
 
@@ -173,7 +173,8 @@ def sync_date_keys(
 
     as_stored = synced.withColumn("date_key", F.col("date_key").cast("string")).drop("old_date_key")
     rows, counts = counted(as_stored, unmatched_rows="date_key IS NULL")
-    rewritten = warehouse.replace(STAGING_TABLE, rows)
+    store = warehouse.replace_by_day if warehouse.is_by_day(STAGING_TABLE) else warehouse.replace
+    rewritten = store(STAGING_TABLE, rows)
     warehouse.report("sync_date_keys", **counts.get)
     _warn_of_unmatched_days(counts.get["unmatched_rows"])
     if then_merge:

@@ -16,27 +16,38 @@ __all__ = ["stage_listings"]
 
 
 def stage_listings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, price_locale: str = "auto"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    price_locale: str = "auto",
+    by_day: bool = False,
 ) -> DataFrame:
     """Clean the landing table into typed staging rows with brand, category, price and crawl time.
 
     Rows without a product name are dropped, and those with an unreadable crawl date are set aside
-    in ``unreadable_listings``.
+    in ``unreadable_listings``. ``by_day`` gives each crawl day a folder, at the cost of a shuffle.
+    That suits a backlog of many days: the jobs that take some days then open only those.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     log = RunLog.after(warehouse, Stage.LOAD_STAGING)
-    staged = stage(log, warehouse.read(LANDING_TABLE), price_locale)
+    staged = stage(log, warehouse.read(LANDING_TABLE), price_locale, by_day=by_day)
     return staged.withColumnRenamed("row_id", "listing_id")
 
 
 def stage(
-    log: RunLog, landed: DataFrame, price_locale: str = "auto", keep: Sequence[str] = ()
+    log: RunLog,
+    landed: DataFrame,
+    price_locale: str = "auto",
+    keep: Sequence[str] = (),
+    by_day: bool = False,
 ) -> DataFrame:
     """Replace the staging table as one logged run; ``keep`` names extra columns to carry along.
 
     The counts for the report are taken in the same pass that writes the table.
     """
     warehouse = log.warehouse
+    store = warehouse.replace_by_day if by_day else warehouse.replace
     with log.run(Stage.TRANSFORM, LANDING_NAME_IN_LOG, STAGING_TABLE) as run:
         cleaned, observed = counted(
             clean_listings(spread(landed, "listing_id"), price_locale),
@@ -49,7 +60,7 @@ def stage(
         )
         staged, _ = side_by_side(
             warehouse.spark,
-            lambda: warehouse.replace(STAGING_TABLE, accepted),
+            lambda: store(STAGING_TABLE, accepted),
             lambda: warehouse.replace("unreadable_listings", unreadable_listings(landed)),
         )
         counts = observed.get

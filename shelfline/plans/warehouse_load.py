@@ -122,7 +122,7 @@ def daily_price_history(
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     days = [date.fromisoformat(str(day)) for day in days]
-    staged = warehouse.read(STAGING_TABLE)
+    staged = warehouse.read_by_day(STAGING_TABLE)
     prices = daily_price_ranges(crawled_on(staged, days) if days else staged)
     warehouse.replace_days("price_history", prices, emptied=days)
     return warehouse.read("price_history")

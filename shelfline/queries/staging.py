@@ -21,7 +21,7 @@ from shelfline.operators.versions import (
     snapshot,
 )
 from shelfline.schema import DIMENSION_TABLE, SPECS, STAGING_TABLE
-from shelfline.sources.inputs import archived_days, stored_calendar
+from shelfline.sources.inputs import archived_days, staged_days, stored_calendar
 from shelfline.sources.versioned_table import VersionedTable
 from shelfline.sources.warehouse import Warehouse, read_table
 
@@ -117,15 +117,21 @@ def compare_staging_with_dimension(
     data_dir: str,
     *,
     crawl_day: date | str | None = None,
+    days: str | None = None,
     archived: str | None = None,
 ) -> DataFrame:
     """A dry run: for each crawl day, or just one, what loading it would do to the dimension.
 
-    ``archived`` takes the rows from the archive instead, and opens only the days that this SQL
-    condition on the calendar's columns chooses.
+    ``days`` chooses staged days by a SQL condition on the calendar's columns, and ``archived`` days
+    of the archive instead. Of a table that is stored by day, only the chosen days are opened.
     """
     tables = Warehouse.of(spark, data_dir)
-    staged = archived_days(tables, archived) if archived else tables.read(STAGING_TABLE)
+    if archived:
+        staged = archived_days(tables, archived)
+    elif days:
+        staged = staged_days(tables, days)
+    else:
+        staged = tables.read_by_day(STAGING_TABLE)
     if crawl_day is not None:
         staged = crawled_on(staged, [date.fromisoformat(str(crawl_day))])
     return daily_comparison(spread(staged, "row_id"), _dimension(spark, data_dir).open_rows())

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from shelfline.operators.calendar import LAST_DAY, build_calendar, on_chosen_days
 from shelfline.operators.layout import broadcast_if_few, spread
 from shelfline.operators.schemas import union_sources
+from shelfline.operators.sequences import highest
 from shelfline.operators.site_rules import site_rules
 from shelfline.operators.versions import with_version_columns
-from shelfline.schema import CALENDAR_TABLE, DIMENSION_TABLE, STAGING_ARCHIVE, TABLES
+from shelfline.schema import CALENDAR_TABLE, DIMENSION_TABLE, STAGING_ARCHIVE, STAGING_TABLE, TABLES
 from shelfline.sources.crawl_folder import (
     ALL_FILES,
     list_crawl_files,
@@ -21,7 +22,9 @@ from shelfline.sources.crawl_folder import (
     read_listed_files,
 )
 from shelfline.sources.versioned_table import VersionedTable
-from shelfline.sources.warehouse import Warehouse, empty_table
+from shelfline.sources.warehouse import Warehouse, empty_table, read_paths
+
+_DAY_FOLDER = re.compile(r"/crawl_day=(\d{4})-\d\d-\d\d$")
 
 
 def stored_rules(
@@ -108,6 +111,19 @@ def archived_days(warehouse: Warehouse, condition: str, columns: Sequence[str] =
 
     The calendar reaches to the end of the last archived year, and its ``columns`` are added.
     """
-    years = re.findall(r"/crawl_day=(\d{4})-", " ".join(warehouse.paths(STAGING_ARCHIVE)))
-    calendar = calendar_through(warehouse, int(max(years, default=0)))
+    calendar = calendar_through(warehouse, _last_year(warehouse.paths(STAGING_ARCHIVE)))
     return on_chosen_days(warehouse.read(STAGING_ARCHIVE), calendar, condition, columns)
+
+
+def staged_days(warehouse: Warehouse, condition: str) -> DataFrame:
+    """Like :func:`archived_days` for staging, whose loads may or may not be stored by day."""
+    paths = warehouse.paths(STAGING_TABLE)
+    undated = [path for path in paths if not _DAY_FOLDER.search(path)]
+    others = read_paths(warehouse.spark, TABLES[STAGING_TABLE], undated)
+    last_year = highest(others.selectExpr("year(date(crawled_at)) AS year"), "year")
+    calendar = calendar_through(warehouse, max(last_year, _last_year(paths)))
+    return on_chosen_days(warehouse.read_by_day(STAGING_TABLE), calendar, condition)
+
+
+def _last_year(paths: Sequence[str]) -> int:
+    return max((int(day[1]) for day in map(_DAY_FOLDER.search, paths) if day), default=0)

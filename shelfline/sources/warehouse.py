@@ -9,13 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfline.schema import DAILY_TABLES, LAYOUT_COLUMNS, TABLES, VERSIONED_TABLES
+from shelfline.functions.dates import day_of
+from shelfline.schema import DAILY_TABLES, LAYOUT_COLUMNS, STAGING_TABLE, TABLES, VERSIONED_TABLES
 from shelfline.sources.loads import APPEND, FULL, PARTIAL, Output
 from shelfline.sources.scratch import scratch_folder
 from shelfline.sources.storage import Location
 
 logger = logging.getLogger(__name__)
 
+_DAY_FOLDER = "crawl_day="
+_FOLDER_OF_NO_DAY = f"{_DAY_FOLDER}__HIVE_DEFAULT_PARTITION__"
+
 
 class Warehouse:
     """Tables that start as they are in ``data_dir`` and whose changes go to ``out_dir``.
@@ -56,7 +60,7 @@ class Warehouse:
         """The files and folders whose rows, all of them, make up a table now; oldest first."""
         home = self.home(name)
         output, plain = Output(home / name), home / f"{name}.parquet"
-        is_partitioned = name in VERSIONED_TABLES or name in DAILY_TABLES
+        is_partitioned = name in (*VERSIONED_TABLES, *DAILY_TABLES, STAGING_TABLE)
         written = output.current_partitions() if is_partitioned else output.current_paths()
         if plain.exists() and all(load.kind != FULL for load in output.current_loads()):
             return [str(plain), *written]
@@ -70,6 +74,33 @@ class Warehouse:
         """A table with every column that any of its loads has; the other loads give null."""
         return self._read(name, None, missing_ok)
 
+    def read_by_day(self, name: str) -> DataFrame:
+        """A table of sightings with each row's ``crawl_day``.
+
+        A filter on that column, or a join that chooses days, leaves the folders of all other days
+        shut. Loads that are not stored by day give the same rows, but are read whole.
+        """
+        if not (paths := self.paths(name)) and not self.exists(name):
+            raise FileNotFoundError(f"no table {name} in {self.data_dir}")
+        others = read_paths(self.spark, TABLES[name], [p for p in paths if not _is_day(p)])
+        rows = others.withColumn("crawl_day", day_of("crawled_at"))
+        if days := list(filter(_is_day, paths)):
+            return self._read_days(name, f"{TABLES[name]}, crawl_day date", days).union(rows)
+        return rows
+
+    def is_by_day(self, name: str) -> bool:
+        """Whether any of a table lies in folders by crawl day."""
+        return any(map(_is_day, self.paths(name)))
+
+    def replace_by_day(self, name: str, rows: DataFrame) -> DataFrame:
+        """Like :meth:`replace`, with a folder for each day of ``crawled_at``; costs one shuffle."""
+        with self.output(name).new_load(FULL) as folder:
+            _write_days(rows.withColumn("crawl_day", day_of("crawled_at")), folder)
+            if not folder.data_names():
+                # Readers learn the columns from a file, and streams that the table is now empty.
+                empty_table(self.spark, rows.schema).write.parquet(str(folder / _FOLDER_OF_NO_DAY))
+        return self.spark.read.schema(rows.schema).parquet(str(folder)).drop("crawl_day")
+
     def replace(self, name: str, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make the rows the whole table, and return them as read back."""
         return self._write(name, rows, FULL, tag)
@@ -83,9 +114,9 @@ class Warehouse:
         """In one of the ``DAILY_TABLES``, replace the rows' days and the ``emptied`` ones."""
         self.take_over(name)
         with self.output(name).new_load(PARTIAL) as folder:
-            _write_rows(name, rows, folder)
+            _write_days(rows, folder)
             for day in emptied:
-                (folder / f"crawl_day={day}").make_folder()
+                (folder / f"{_DAY_FOLDER}{day}").make_folder()
 
     def take_over(self, name: str) -> None:
         """Copy a table to ``out_dir`` if only ``data_dir`` holds it."""
@@ -108,7 +139,10 @@ class Warehouse:
 
     def _write(self, name: str, rows: DataFrame, kind: str, tag: str | None) -> DataFrame:
         with self.output(name).new_load(kind, tag) as folder:
-            _write_rows(name, rows, folder)
+            if name in DAILY_TABLES:
+                _write_days(rows, folder)
+            else:
+                rows.write.parquet(str(folder))
         return self.spark.read.schema(rows.schema).parquet(str(folder))
 
     def _read(self, name: str, schema: StructType | str | None, missing_ok: bool) -> DataFrame:
@@ -118,10 +152,13 @@ class Warehouse:
             return empty_table(self.spark, TABLES[name])
         if name not in DAILY_TABLES:
             return read_paths(self.spark, schema or self._merged_schema(name, paths), paths)
+        return self._read_days(name, TABLES[name], paths)
+
+    def _read_days(self, name: str, schema: str, paths: Sequence[str]) -> DataFrame:
         # Spark would otherwise object that the days lie below different folders.
         options = {"basePath": str(self.home(name) / name), "ignoreInvalidPartitionPaths": True}
-        days = self.spark.read.schema(TABLES[name]).options(**options).parquet(*paths)
-        return days.select(StructType.fromDDL(TABLES[name]).names)
+        days = self.spark.read.schema(schema).options(**options).parquet(*paths)
+        return days.select(StructType.fromDDL(schema).names)
 
     def _merged_schema(self, name: str, paths: Sequence[str]) -> StructType:
         """The files of a load agree, so Parquet's schema merging needs only one of each."""
@@ -159,9 +196,10 @@ def _holds(folder: Location, name: str) -> bool:
     return (folder / f"{name}.parquet").exists() or bool(Output(folder / name).complete_loads())
 
 
-def _write_rows(name: str, rows: DataFrame, folder: Location) -> None:
-    if name in DAILY_TABLES:
-        # Rebalancing gives each day few files, yet splits a very large day between tasks.
-        rows.hint("rebalance", "crawl_day").write.partitionBy("crawl_day").parquet(str(folder))
-    else:
-        rows.write.parquet(str(folder))
+def _is_day(path: str) -> bool:
+    return path.rpartition("/")[2].startswith(_DAY_FOLDER)
+
+
+def _write_days(rows: DataFrame, folder: Location) -> None:
+    # Rebalancing gives each day few files, yet splits a very large day between tasks.
+    rows.hint("rebalance", "crawl_day").write.partitionBy("crawl_day").parquet(str(folder))
