@@ -91,6 +91,7 @@ def stream_product_dimension(
         arrived = sightings.written_by(batch)
         earliest = arrived.agg(F.min("crawled_at").cast("string")).first()[0]
         if earliest is None or versions.has(batch):
+            versions.skip(batch)
             return
         since, names = f"TIMESTAMP_NTZ '{earliest}'", arrived.select("product_name").distinct()
         recent = sightings.read().where(f"crawl_day >= date({since}) AND crawled_at >= {since}")

@@ -79,6 +79,7 @@ def stream_price_drop_alerts(
         span = (F.min("crawl_day").alias("first"), F.max("crawl_day").alias("last"))
         first, last = changed.agg(*span).first()
         if first is None:
+            alerts.skip(batch)
             return
         in_reach = f"crawl_day BETWEEN DATE '{first}' - {days} AND DATE '{last}' + {days}"
         reach = changed.groupBy(*OFFER).agg(*span)

@@ -130,6 +130,11 @@ class KeyedTable:
             whole = changes.unionByName(self.changes.read()) if loads else changes
             self.changes.replace(self._sorted(self._live_rows(whole, loads + 1)), batch)
 
+    def skip(self, batch: Batch) -> None:
+        """Take a batch without changes. A first one still ends what an earlier generation left."""
+        if not batch.number and not self.has(batch):
+            self.upsert(self.read().limit(0), batch)
+
     def written_by(self, batch: Batch) -> DataFrame:
         """The rows that the batch, which must be the last one, has stored."""
         rows = self.changes.written_by(batch).where(f"_batch = {batch.number} AND NOT _gone")

@@ -189,3 +189,15 @@ def test_staging_by_job_and_by_stream_repeats_no_row(spark, out_dir, warehouse):
         load(warehouse.append, "raw_listings", [listing(number, "A")])
         job(spark, out_dir, out_dir)
         assert values(warehouse.read("stg_products"), "row_id") == list(range(number + 1))
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [("stream_price_drop_alerts", "stg_products"), ("stream_product_dimension", "crawl_files")],
+)
+def test_a_table_that_is_emptied_takes_its_results_along(spark, warehouse, out_dir, name, table):
+    file = {"file_name": "a_1_1.json", "modified_at": day(1), "content": crawl_text(A=5)}
+    rows = {"stg_products": [sighting(1, "A"), sighting(2, "A", 50, on=2)], "crawl_files": [file]}
+    for held, results in ((rows[table], 1), ([], 0)):
+        load(warehouse.replace, table, held)
+        assert entry_points()[name](spark, out_dir, out_dir).count() == results
