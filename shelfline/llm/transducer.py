@@ -5,6 +5,9 @@ passes over, so the outputs along a key's path add up to the number of smaller k
 """
 
 import io
+import struct
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterable
 from os.path import commonprefix
 from typing import NamedTuple
@@ -16,6 +19,12 @@ from shelfline.llm.byte_words import flat_bytes
 
 ABSENT = -1
 
+# A step for all keys together costs about as much as this many steps for a single one.
+_FEWEST_TOGETHER = 16
+
+# A state's signature is one of these marks, followed by the byte and target of each of its arcs.
+_NOT_FINAL, _FINAL, _ARC = b"\0", b"\1", "<Bi"
+
 
 class Transducer(NamedTuple):
     """``arcs`` holds ``state * 256 + byte`` in rising order. The last state is the start."""
@@ -26,22 +35,26 @@ class Transducer(NamedTuple):
     is_final: np.ndarray
 
     def ordinals(self, keys: pa.Array) -> np.ndarray:
-        """Each key's ordinal from 0, or ``ABSENT``. All keys advance together, a byte at a time."""
+        """Each key's ordinal from 0, or ``ABSENT``.
+
+        Keys advance together, a byte at a time, until so few are left that each is faster alone.
+        In a script without spaces, those may be whole paragraphs.
+        """
         data, borders = flat_bytes(keys)
         found = np.full(len(keys), ABSENT)
         row, place, end = np.arange(len(keys)), borders[:-1], borders[1:]
         state, total = np.full(len(keys), len(self.is_final) - 1), np.zeros(len(keys), np.int64)
-        while len(row):
+        while len(row) >= _FEWEST_TOGETHER and len(self.arcs) and len(data):
             is_over = place == end
             accepted = is_over & self.is_final[state]
             found[row[accepted]] = total[accepted]
-            if is_over.all() or not len(self.arcs):
-                break
             wanted = state << 8 | data.take(place, mode="clip")
             arc = np.searchsorted(self.arcs, wanted)
             goes_on = np.flatnonzero((self.arcs.take(arc, mode="clip") == wanted) & ~is_over)
             row, place, end, arc = row[goes_on], place[goes_on] + 1, end[goes_on], arc[goes_on]
             state, total = self.targets[arc].astype(np.int64), total[goes_on] + self.outputs[arc]
+        rests = (data[first:after].tobytes() for first, after in zip(place, end))
+        found[row] = list(map(self._walk, rests, state.tolist(), total.tolist()))
         return found
 
     def to_bytes(self) -> bytes:
@@ -55,6 +68,15 @@ class Transducer(NamedTuple):
         """The inverse of :meth:`to_bytes`."""
         return cls(**np.load(io.BytesIO(packed)))
 
+    def _walk(self, rest: bytes, state: int, total: int) -> int:
+        arcs, targets, outputs = map(memoryview, (self.arcs, self.targets, self.outputs))
+        for byte in rest:
+            arc = bisect_left(arcs, wanted := state << 8 | byte)
+            if arc == len(arcs) or arcs[arc] != wanted:
+                return ABSENT
+            state, total = targets[arc], total + outputs[arc]
+        return total if self.is_final[state] else ABSENT
+
 
 def build_transducer(sorted_keys: Iterable[bytes]) -> Transducer:
     """Build from strictly rising keys, minimising as they come; the full trie never exists.
@@ -62,35 +84,45 @@ def build_transducer(sorted_keys: Iterable[bytes]) -> Transducer:
     Only the states along the latest key are open. Once a key branches off, the states behind the
     branch are complete, and each is replaced by an equal one if that is already registered.
     """
-    register: dict[tuple, int] = {}
-    # An open state is a list of whether it is final, followed by its (byte, target) arcs.
-    path, latest = [[False]], None
+    register: dict[bytes, int] = {}
+    states, path, latest = _States(), [_NOT_FINAL], None
 
     def close_beyond(depth: int) -> None:
         while len(path) > depth + 1:
-            state = register.setdefault(tuple(path.pop()), len(register))
-            path[-1].append((latest[len(path) - 1], state))
+            if (signature := path.pop()) not in register:
+                register[signature] = states.add(signature)
+            path[-1] += struct.pack(_ARC, latest[len(path) - 1], register[signature])
 
     for key in sorted_keys:
         if latest is not None and key <= latest:
             raise ValueError(f"keys must rise strictly, but {key!r} follows {latest!r}")
         shared = len(commonprefix([latest or b"", key]))
         close_beyond(shared)
-        path.extend([False] for _ in key[shared:])
-        path[-1][0], latest = True, key
+        path += [_NOT_FINAL] * (len(key) - shared)
+        path[-1], latest = _FINAL, key
     close_beyond(0)
-    return _with_outputs([*register, tuple(path[0])])
-
-
-def _with_outputs(states: list[tuple]) -> Transducer:
-    """Every state comes after its targets, so one pass counts the keys below each."""
-    below, rows = [], []
-    for number, (is_final, *arcs) in enumerate(states):
-        passed = int(is_final)
-        for byte, target in arcs:
-            rows.append((number << 8 | byte, target, passed))
-            passed += below[target]
-        below.append(passed)
-    arcs, targets, outputs = np.array(rows, np.int64).reshape(-1, 3).T
-    finals = np.array([state[0] for state in states])
-    return Transducer(arcs.copy(), targets.astype(np.int32), outputs.astype(np.int32), finals)
+    states.add(path[0])
+    return states.transducer()
+
+
+class _States:
+    """Complete states in flat arrays. Each comes after its targets, so its outputs are known."""
+
+    def __init__(self):
+        self.arcs, self.targets, self.outputs = array("q"), array("i"), array("i")
+        self.is_final, self.keys_below = array("b"), array("i")
+
+    def add(self, signature: bytes) -> int:
+        number, passed = len(self.is_final), signature[0]
+        for byte, target in struct.iter_unpack(_ARC, signature[1:]):
+            self.arcs.append(number << 8 | byte)
+            self.targets.append(target)
+            self.outputs.append(passed)
+            passed += self.keys_below[target]
+        self.is_final.append(signature[0])
+        self.keys_below.append(passed)
+        return number
+
+    def transducer(self) -> Transducer:
+        arcs, targets, outputs = map(np.asarray, (self.arcs, self.targets, self.outputs))
+        return Transducer(arcs, targets, outputs, np.asarray(self.is_final, bool))

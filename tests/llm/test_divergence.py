@@ -67,7 +67,9 @@ def test_keys_get_their_ordinals_and_others_none(keys, others):
     ordered, asked = sorted(keys), [*others, *keys]
     transducer = Transducer.from_bytes(build_transducer(ordered).to_bytes())
     expected = [ordered.index(key) if key in keys else ABSENT for key in asked]
-    assert transducer.ordinals(pa.array(asked, pa.binary())).tolist() == expected
+    for times in (1, 20):
+        found = transducer.ordinals(pa.array(asked * times, pa.binary()))
+        assert found.tolist() == expected * times
 
 
 @settings(deadline=None)
@@ -101,6 +103,16 @@ def test_odd_rows_are_audited_as_by_brute_force(spark, rows, sizes):
     assert_same_rows(audit.collect(), plain_audit(rows, 3, top_terms=4))
 
 
+def test_a_much_copied_text_without_spaces_is_one_whole_term(spark):
+    """The text is made up of random ideographs; its near copy differs only in the last one."""
+    unspaced = "".join(map(chr, random.Random(3).choices(range(0x4E00, 0x9FFF), k=30_000)))
+    rows = [(n, f"{unspaced} a", "zh", "mirror") for n in range(3)]
+    rows += [(3, f"{unspaced[:-1]}é a a", "zh", "forum"), (4, unspaced[:-1], "zh", "forum")]
+    audit = audit_sources(documents(spark, rows), 3).collect()
+    assert_same_rows(audit, plain_audit(rows, 3, top_terms=50))
+    assert [row.source for row in audit if row.item == unspaced] == ["mirror"]
+
+
 def test_without_kept_terms_all_distances_are_zero(spark):
     docs = documents(spark, [(1, "a b", "en", "x"), (2, None, "en", None)])
     expected = [("en", "x", "pair", "", 0, 1), ("en", "", "pair", "x", 0, 1)]
