@@ -5,7 +5,8 @@ is half of "the square of the sum minus the sum of the squares", a row is scored
 its features. With rank 0 the machine is a logistic regression.
 
 Training runs on Spark by parameter mixing: in each round, tasks take mini-batch steps on their own
-shard of the examples, and their results are averaged. Only parameters reach the driver.
+shard of the examples, and their results are averaged. They are added up in a tree, so the driver
+gets a few sets of parameters however many shards there are.
 """
 
 from collections.abc import Sequence
@@ -24,10 +25,14 @@ from shelfline.operators.counting import counted
 from shelfline.sources.scratch import freeze
 
 FEATURES = "features array<int>, amounts array<float>"
+_SUMS = "shard long, parts long, state binary"
 
 # A shard of examples holds about this many feature values.
 SHARD_VALUES = 1 << 20
 
+# No task, nor the driver, adds up more sets of parameters than this.
+FAN_IN = 16
+
 _BATCH_ROWS = 64
 _FIRST_FACTOR_SIZE = 0.02
 
@@ -140,16 +145,30 @@ def fit_machine(
 
         def descend(shard: pa.Table) -> pa.Table:
             moved = _descend(shared.value, shard.sort_by("draw"), training, round_number)
-            return pa.table({"shard": shard["shard"][:1], "state": [moved.tobytes()]})
+            return pa.table({"shard": shard["shard"][:1], "parts": [1], "state": [moved.tobytes()]})
 
-        results = sharded.applyInArrow(descend, "shard long, state binary").toArrow()
-        packed = results.sort_by("shard")["state"]
-        parts = (np.frombuffer(part.as_buffer(), np.float32) for part in packed)
-        state = (sum(parts) / np.float32(len(results))).reshape(state.shape)
+        state = _mean_state(sharded.applyInArrow(descend, _SUMS), shards).reshape(state.shape)
         shared.destroy()
     return FactorizationMachine(float(state[0, 0, -1]), state[0, :, :-1].copy())
 
 
+def _mean_state(sums: DataFrame, shards: int) -> np.ndarray:
+    while shards > FAN_IN:
+        regrouped = sums.withColumn("shard", F.expr(f"shard div {FAN_IN}"))
+        sums = regrouped.groupBy("shard").applyInArrow(_added, _SUMS)
+        shards = ceil(shards / FAN_IN)
+    (total,) = _added(sums.toArrow()).to_pylist()
+    return np.frombuffer(total["state"], np.float32) / np.float32(total["parts"])
+
+
+def _added(sums: pa.Table) -> pa.Table:
+    """Rounding depends on the order of the terms, so that must not be their order of arrival."""
+    packed = sums.sort_by([("shard", "ascending"), ("state", "ascending")])["state"]
+    total = sum(np.frombuffer(part.as_buffer(), np.float32) for part in packed)
+    parts = pc.sum(sums["parts"]).as_py()
+    return pa.table({"shard": sums["shard"][:1], "parts": [parts], "state": [total.tobytes()]})
+
+
 def _descend(state: np.ndarray, shard: pa.Table, training: Training, seed: int) -> np.ndarray:
     state = state.copy()
     table, squared_slopes = state

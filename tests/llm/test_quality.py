@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from shelfline.llm import factorization
 from shelfline.llm.byte_words import LETTERS_AND_DIGITS, split_words
 from shelfline.llm.factorization import FactorizationMachine, SparseRows, Training
 from shelfline.llm.quality import WIDTH, keep_good, quality, quality_features, train_quality_model
@@ -110,6 +111,14 @@ def test_the_model_does_not_depend_on_partitions_or_repeated_rows(docs, labels,
     assert np.array_equal(again.machine.table, model.machine.table)
 
 
+def test_shards_that_are_added_in_a_tree_give_the_same_mean(docs, labels, monkeypatch):
+    training = Training(rounds=1, steps=5, shard_values=2000)
+    at_once = train_quality_model(docs, labels, {}, training=training).machine
+    monkeypatch.setattr(factorization, "FAN_IN", 3)
+    in_a_tree = train_quality_model(docs, labels, {}, training=training).machine
+    assert at_once.table[0].any() and np.allclose(in_a_tree.table, at_once.table, atol=1e-6)
+
+
 def test_an_interaction_is_learned_that_no_linear_model_can(spark):
     """Tables are good on one site and bad on the other, and prose the other way round."""
     texts = ["one | two | three", "Just a plain sentence."]
