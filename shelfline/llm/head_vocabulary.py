@@ -55,6 +55,13 @@ class HeadVocabulary(NamedTuple):
         spelled = pa.array(words, pa.large_binary())
         return cls(buckets, spelled, crc32(spelled), numbers, crc32(joined) % buckets)
 
+    def spelled(self) -> pa.Array:
+        """The words and space-joined pairs from which :meth:`of` makes this head again."""
+        words = self.words.cast(pa.binary())
+        halves = np.divmod(np.asarray(self.pairs), max(len(words), 1))
+        pairs = pc.binary_join_element_wise(*map(words.take, halves), b" ")
+        return pa.concat_arrays([words, pairs])
+
     def features(self, texts: pa.Array) -> Features:
         """Every word and every two neighbouring words of non-null texts, repeats included."""
         words = split_words(texts, LETTERS_AND_DIGITS)

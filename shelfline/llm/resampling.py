@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfline.llm.batches import map_texts, text_slices
 from shelfline.llm.head_vocabulary import Features, HeadVocabulary, learn_head
+from shelfline.llm.model_files import load_arrays, save_arrays
 from shelfline.llm.prefix_sums import with_prefix_sums
 from shelfline.operators.counting import freeze_and_count
 from shelfline.operators.skew import salted_join
@@ -37,6 +38,26 @@ class ImportanceModel(NamedTuple):
         ratios = in_target * in_corpus.sum() / (in_corpus * in_target.sum())
         return np.array([floor(_UNIT * log(ratio)) for ratio in ratios], np.int64)
 
+    def extended_by(self, docs: DataFrame) -> "ImportanceModel":
+        """The model of the corpus together with more documents, of which only those are read."""
+        return self._replace(corpus=self.corpus + bucket_totals(docs, self.head))
+
+    def aimed_at(self, target: DataFrame) -> "ImportanceModel":
+        """The model for another target; the corpus is not read."""
+        return self._replace(target=bucket_totals(target, self.head))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the totals and the head's features to a new folder."""
+        corpus, target = pa.array(self.corpus), pa.array(self.target)
+        save_arrays(spark, path, head=self.head.spelled(), corpus=corpus, target=target)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ImportanceModel":
+        """The inverse of :meth:`save`."""
+        features, corpus, target = load_arrays(spark, path, *cls._fields)
+        head = HeadVocabulary.of(features.to_pylist(), len(corpus))
+        return cls(head, np.asarray(corpus), np.asarray(target))
+
 
 def fit_importance_model(
     docs: DataFrame, target: DataFrame, buckets: int = 10_000, head: HeadVocabulary | None = None
@@ -48,6 +69,11 @@ def fit_importance_model(
     an earlier model spares one pass over the corpus, and then sets the number of buckets.
     """
     head = head or learn_head(docs, buckets)
+    return ImportanceModel(head, bucket_totals(docs, head), bucket_totals(target, head))
+
+
+def bucket_totals(docs: DataFrame, head: HeadVocabulary) -> np.ndarray:
+    """How many features of all ``text`` fall in each of the head's buckets."""
     features_of, buckets = _broadcast_head(docs.sparkSession, head), head.buckets
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,15 +83,12 @@ def fit_importance_model(
                 uses += np.bincount(features_of(texts).bucket, minlength=buckets)
         yield pa.record_batch([np.flatnonzero(uses), uses[uses > 0]], ["bucket", "uses"])
 
-    def totals(table: DataFrame) -> np.ndarray:
-        texts = table.select(F.make_valid_utf8("text").alias("text"))
-        summed = texts.mapInArrow(count, "bucket long, uses long").groupBy("bucket").sum("uses")
-        bucket, uses = map(np.asarray, summed.toArrow().columns)
-        histogram = np.zeros(buckets, np.int64)
-        histogram[bucket] = uses
-        return histogram
-
-    return ImportanceModel(head, totals(docs), totals(target))
+    texts = docs.select(F.make_valid_utf8("text").alias("text"))
+    summed = texts.mapInArrow(count, "bucket long, uses long").groupBy("bucket").sum("uses")
+    bucket, uses = map(np.asarray, summed.toArrow().columns)
+    histogram = np.zeros(buckets, np.int64)
+    histogram[bucket] = uses
+    return histogram
 
 
 def weigh_documents(docs: DataFrame, model: ImportanceModel) -> DataFrame:
@@ -109,12 +132,15 @@ def draw_documents(
     return placed.select("doc_id", "n_features", "weight", "score", rank.alias("rank"))
 
 
-def resample(docs: DataFrame, target: DataFrame, percent: int = 25, **options) -> DataFrame:
-    """The rows, unchanged, whose id :func:`draw_documents` draws towards the target's texts.
+def resample(
+    docs: DataFrame, target: DataFrame | ImportanceModel, percent: int = 25, **options
+) -> DataFrame:
+    """The rows, unchanged, whose id :func:`draw_documents` draws towards some texts or by a model.
 
     All rows of a drawn id stay, and rows with a null id go.
     """
-    draws = draw_documents(docs, fit_importance_model(docs, target), percent, **options)
+    model = target if isinstance(target, ImportanceModel) else fit_importance_model(docs, target)
+    draws = draw_documents(docs, model, percent, **options)
     drawn = draws.where("rank IS NOT NULL").select("doc_id").distinct()
     packed = docs.select("doc_id", F.struct("*").alias("row"))
     return salted_join(packed, drawn, ["doc_id"], "left_semi").select("row.*")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfline.llm.checksums import extend_crc32
 from shelfline.llm.head_vocabulary import HeadVocabulary, learn_head
 from shelfline.llm.queries import importance_draw
-from shelfline.llm.resampling import draw_documents, fit_importance_model, resample
+from shelfline.llm.resampling import ImportanceModel, draw_documents, fit_importance_model, resample
 from tests.expected import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.tables import read_rows
@@ -108,6 +108,21 @@ def test_resampling_keeps_whole_rows_that_are_like_the_target(spark, corpus):
     assert sum(doc_id >= 100 for doc_id in ids) > len(ids) / 2
 
 
+@pytest.mark.parametrize("known", [0, 40])
+def test_a_stored_model_takes_more_documents_and_another_target(spark, corpus, out_dir, known):
+    rows, targets = corpus[0][:75], corpus[1]
+    earlier = documents(spark, rows[:known])
+    saved = fit_importance_model(earlier, earlier)
+    saved.save(spark, out_dir)
+    loaded = ImportanceModel.load(spark, out_dir)
+    assert loaded.head.words == saved.head.words and loaded.head.pairs == saved.head.pairs
+
+    grown = loaded.extended_by(documents(spark, rows[known:]))
+    drawn = resample(documents(spark, rows), grown.aimed_at(documents(spark, enumerate(targets))))
+    expected = [row[0] for row in plain_draw(rows, targets) if row[4]]
+    assert sorted(row.doc_id for row in drawn.collect()) == expected
+
+
 def test_a_flood_of_one_row_is_ranked_by_several_tasks(spark, as_if_large):
     docs = spark.range(4000).selectExpr("5L AS doc_id", "repeat('a ', 20) AS text")
     drawn = draw_documents(docs, fit_importance_model(docs, docs))
