@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm.batches import text_slices
@@ -23,9 +23,11 @@ from shelfline.llm.factorization import (
     Training,
     fit_machine,
 )
+from shelfline.llm.model_files import load_arrays, save_arrays
 from shelfline.llm.text_shape import STATISTICS, shape_statistics
 from shelfline.operators.layout import broadcast_if_within
 from shelfline.operators.picks import first_per_key
+from shelfline.operators.skew import salted_join
 from shelfline.sources.scratch import freeze
 
 _WORD_BUCKETS = 1 << 15
@@ -52,6 +54,27 @@ class QualityModel(NamedTuple):
     machine: FactorizationMachine
     metadata: Mapping[str, str]
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the parameters and the expressions to a new folder."""
+        save_arrays(
+            spark,
+            path,
+            bias=pa.array([self.machine.bias], pa.float64()),
+            table=pa.array(list(self.machine.table)),
+            names=pa.array(self.metadata.keys(), pa.string()),
+            sql=pa.array(self.metadata.values(), pa.string()),
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """The inverse of :meth:`save`. Scoring runs the stored SQL, so trust the folder as code."""
+        bias, rows, names, sql = load_arrays(spark, path, "bias", "table", "names", "sql")
+        table = np.asarray(rows.flatten()).reshape(len(rows), -1)
+        if table.shape[1] != WIDTH:
+            raise ValueError(f"the model in {path} has {table.shape[1]} features, not {WIDTH}")
+        metadata = dict(zip(names.to_pylist(), sql.to_pylist()))
+        return cls(FactorizationMachine(bias[0].as_py(), table), metadata)
+
 
 def train_quality_model(
     docs: DataFrame,
@@ -67,9 +90,7 @@ def train_quality_model(
     several labels gets their mean, one with several rows gives one of them, and copies of a text
     count once. With nothing to learn from, every text scores 0.5.
     """
-    given = labels.where("doc_id IS NOT NULL AND int(quality) IN (0, 1)")
-    targets = given.groupBy("doc_id").agg(F.expr("avg(int(quality)) AS target"))
-    usable = targets.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    usable = _targets(labels).join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     drawn = freeze(usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows), as_table=True)
     described = docs.select("doc_id", "text", _categories(metadata).alias("categories"))
     sample = described.join(broadcast_if_within(drawn, sample_rows), "doc_id")
@@ -95,6 +116,30 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.7) -> D
     return docs.where(quality(model) >= threshold)
 
 
+def threshold_report(
+    docs: DataFrame, labels: DataFrame, model: QualityModel, steps: int = 20
+) -> DataFrame:
+    """What :func:`keep_good` would do at each ``threshold`` from 0 to 1, from one pass of scoring.
+
+    ``kept`` counts all rows that would stay, repeated and unlabelled ones too. ``precision`` and
+    ``recall`` are over the rows that have ``labels``, which should be held-out ones and are read as
+    in training; each is null where it would divide by 0. A threshold that keeps nothing has no row.
+    """
+    scored = freeze(docs.select("doc_id", quality(model).alias("score")), as_table=True)
+    thresholds = F.lit([step / steps for step in range(steps + 1)])
+    reached = F.size(F.filter(thresholds, lambda threshold: F.col("score") >= threshold))
+    counts = [F.count("*").alias("n"), F.count("target").alias("known"), F.expr("sum(target) good")]
+    labelled = salted_join(scored, _targets(labels), ["doc_id"], "left")
+    bands = freeze(labelled.groupBy(reached.alias("reached")).agg(*counts), as_table=True)
+    each = bands.withColumn("threshold", F.explode(F.slice(thresholds, 1, F.col("reached"))))
+    good = F.zeroifnull(F.sum("good"))
+    return each.groupBy("threshold").agg(
+        F.sum("n").alias("kept"),
+        F.try_divide(good, F.sum("known")).alias("precision"),
+        F.try_divide(good, F.lit(bands.agg(good).first()[0])).alias("recall"),
+    )
+
+
 def quality_features(texts: pa.Array, categories: pa.Array) -> SparseRows:
     """The features of non-null texts, each with its list of hashed metadata values.
 
@@ -119,6 +164,11 @@ def quality_features(texts: pa.Array, categories: pa.Array) -> SparseRows:
     return SparseRows.of(len(texts), [of_words, of_metadata, *of_shape])
 
 
+def _targets(labels: DataFrame) -> DataFrame:
+    given = labels.where("doc_id IS NOT NULL AND int(quality) IN (0, 1)")
+    return given.groupBy("doc_id").agg(F.expr("avg(int(quality)) AS target"))
+
+
 def _categories(metadata: Mapping[str, str]) -> Column:
     hashes = (F.xxhash64(F.lit(name), F.expr(sql).cast("string")) for name, sql in metadata.items())
     return F.array(*hashes).cast("array<long>")

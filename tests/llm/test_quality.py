@@ -10,9 +10,18 @@ import pytest
 from shelfline.llm import factorization
 from shelfline.llm.byte_words import LETTERS_AND_DIGITS, split_words
 from shelfline.llm.factorization import FactorizationMachine, SparseRows, Training
-from shelfline.llm.quality import WIDTH, keep_good, quality, quality_features, train_quality_model
+from shelfline.llm.quality import (
+    WIDTH,
+    QualityModel,
+    keep_good,
+    quality,
+    quality_features,
+    threshold_report,
+    train_quality_model,
+)
 from shelfline.llm.queries import quality_scores
 from shelfline.llm.text_shape import STATISTICS, shape_statistics
+from tests.expected import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashing_columns
 from tests.tables import read_rows
 
@@ -150,6 +159,33 @@ def test_nothing_to_learn_from_gives_even_odds(spark, docs, labels):
     assert keep_good(nothing, train_quality_model(nothing, labels)).isEmpty()
 
 
+@pytest.mark.parametrize("metadata", [{}, {"is long": "length(text) > 500"}])
+def test_a_stored_model_gives_the_same_scores(spark, docs, model, out_dir, metadata):
+    saved = model._replace(metadata=metadata)
+    saved.save(spark, out_dir)
+    assert scores(docs, QualityModel.load(spark, out_dir)) == scores(docs, saved)
+
+
+def test_a_model_of_other_features_is_refused(spark, out_dir):
+    QualityModel(FactorizationMachine(0, np.zeros((2, 5))), {}).save(spark, out_dir)
+    with pytest.raises(ValueError, match="5 features"):
+        QualityModel.load(spark, out_dir)
+
+
+def test_the_threshold_report_equals_counting_by_hand(spark, docs, labels, random_machine):
+    rows = with_clashing_columns(docs.union(documents(spark, [(None, "a"), (1, None), (1, None)])))
+    model, expected = QualityModel(random_machine, {}), []
+    scored = rows.select("doc_id", quality(model)).collect()
+    for threshold in (step / 10 for step in range(11)):
+        if kept := [n for n, score in scored if score >= threshold]:
+            known = [n % 4 > 0 for n in kept if n in range(200)]
+            precision = sum(known) / len(known) if known else None
+            expected.append((threshold, len(kept), precision, sum(known) / 152))
+    assert len(expected) > 3
+    assert_same_rows(threshold_report(rows, labels, model, steps=10).collect(), expected)
+    assert threshold_report(documents(spark, []), labels, model).isEmpty()
+
+
 def test_the_query_is_right_on_held_out_labels(spark, sample_dir):
     truth = {row["doc_id"]: row["quality"] for row in read_rows(sample_dir, "labels")}
     scored = quality_scores(spark, sample_dir).collect()
