@@ -1,11 +1,15 @@
 """Splitting many texts into words at given ASCII characters, without decoding their UTF-8."""
 
+import re
 import string
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+from shelfline.llm.batches import SLICE_BYTES
+
 
 class ByteWords(NamedTuple):
     """The words of some texts in order: each one's ``text`` and its ``entry`` in ``vocabulary``."""
@@ -20,23 +24,23 @@ class ByteWords(NamedTuple):
         return self.text[1:][together], self.entry[:-1][together], self.entry[1:][together]
 
 
-def word_spelling(ascii_characters: str) -> np.ndarray:
+def word_spelling(ascii_characters: str) -> bytes:
     """What each byte stands for in a word, or 0 if it parts words.
 
     Words consist of the given characters and of all beyond ASCII. Only A to Z are lower-cased.
     """
     lowered = bytes(range(256)).lower()
-    return np.array([b if b > 0x7F or chr(b) in ascii_characters else 0 for b in lowered], np.uint8)
+    return bytes(b if b > 0x7F or chr(b) in ascii_characters else 0 for b in lowered)
 
 
 LETTERS = word_spelling(string.ascii_lowercase)
 LETTERS_AND_DIGITS = word_spelling(string.ascii_lowercase + string.digits)
 
 
-def split_words(texts: pa.Array, spelling: np.ndarray) -> ByteWords:
+def split_words(texts: pa.Array, spelling: bytes) -> ByteWords:
     """The longest runs of word bytes in non-null texts."""
     data, borders = flat_bytes(texts)
-    spelled = spelling.take(data)
+    spelled = np.frombuffer(data.tobytes().translate(spelling), np.uint8)
     inside = spelled != 0
     after_gap = np.r_[True, ~inside]
     after_gap[borders] = True
@@ -51,6 +55,36 @@ def split_words(texts: pa.Array, spelling: np.ndarray) -> ByteWords:
     return ByteWords(text, words.indices.to_numpy().astype(np.int64), words.dictionary)
 
 
+def text_pieces(
+    texts: pa.Array, spelling: bytes, piece_bytes: int = SLICE_BYTES
+) -> Iterator[bytes]:
+    """A lone non-null text in pieces, each ending at the first gap after ``piece_bytes``.
+
+    No word is cut, and an empty text gives one empty piece. Splitting takes many times a text's
+    size in memory, which the pieces bound however long the text is.
+    """
+    data, _ = flat_bytes(texts)
+    gaps = bytes(byte for byte, letter in enumerate(spelling) if not letter)
+    next_gap, start = re.compile(b"[%s]" % re.escape(gaps)).search, 0
+    while gap := next_gap(data.data, start + piece_bytes):
+        yield data[start : gap.start()].tobytes()
+        start = gap.start()
+    yield data[start:].tobytes()
+
+
+def count_words(
+    texts: pa.Array, spelling: bytes, piece_bytes: int = SLICE_BYTES
+) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words of a lone non-null text and their uses, from :func:`text_pieces`."""
+    tallies = []
+    for piece in text_pieces(texts, spelling, piece_bytes):
+        _, entry, words = split_words(pa.array([piece]), spelling)
+        tallies.append(pa.table({"word": words, "uses": np.bincount(entry)}))
+    by_word = pa.concat_tables(tallies).group_by("word", use_threads=False)
+    totals = by_word.aggregate([("uses", "sum")])
+    return totals["word"].combine_chunks(), totals["uses_sum"].to_numpy()
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null strings end to end, and the borders between the strings."""
     if not len(values):

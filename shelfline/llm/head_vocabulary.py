@@ -6,6 +6,7 @@ checksummed directly, a pair by going on from its first word's state. What the h
 changes the work, and never a bucket.
 """
 
+import zlib
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -15,8 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.batches import text_slices
-from shelfline.llm.byte_words import LETTERS_AND_DIGITS, split_words
+from shelfline.llm.batches import SLICE_BYTES, text_slices
+from shelfline.llm.byte_words import LETTERS_AND_DIGITS, split_words, text_pieces
 from shelfline.llm.checksums import append_byte, crc32, extend_crc32
 
 # With the number of entries, this bounds the size of the head.
@@ -84,6 +85,23 @@ class HeadVocabulary(NamedTuple):
         sizes = np.bincount(words.text, minlength=len(texts))
         return Features(np.r_[words.text, pair_text], np.r_[of_words, of_pairs], sizes)
 
+    def feature_runs(self, texts: pa.Array, piece_bytes: int = SLICE_BYTES) -> Iterator[Features]:
+        """Runs that add up to the :meth:`features` of a slice, in memory that no text can outgrow.
+
+        A lone text is taken in pieces. The pair that spans a cut gets a run of its own.
+        """
+        if len(texts) != 1:
+            yield self.features(texts)
+            return
+        zero, opened = np.zeros(1, np.int64), None
+        for piece in text_pieces(texts, LETTERS_AND_DIGITS, piece_bytes):
+            yield self.features(pa.array([piece]))
+            if spelled := piece.translate(LETTERS_AND_DIGITS).strip(b"\0"):
+                if opened is not None:
+                    bucket = zlib.crc32(spelled.partition(b"\0")[0], opened) % self.buckets
+                    yield Features(zero, np.array([bucket], np.uint32), zero)
+                opened = zlib.crc32(spelled.rpartition(b"\0")[2] + b" ")
+
 
 def learn_head(docs: DataFrame, buckets: int, size: int = 20_000) -> HeadVocabulary:
     """The head of at most ``size`` features that are the most frequent in all ``text``.
@@ -93,7 +111,9 @@ def learn_head(docs: DataFrame, buckets: int, size: int = 20_000) -> HeadVocabul
 
     def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from map(_frequent_features, text_slices(batch["text"]))
+            for texts in text_slices(batch["text"]):
+                pieces = (pa.array([piece]) for piece in text_pieces(texts, LETTERS_AND_DIGITS))
+                yield from map(_frequent_features, pieces if len(texts) == 1 else [texts])
 
     texts = docs.select(F.make_valid_utf8("text").alias("text"))
     nominated = texts.mapInArrow(nominate, "feature binary, uses long")

@@ -74,13 +74,13 @@ def fit_importance_model(
 
 def bucket_totals(docs: DataFrame, head: HeadVocabulary) -> np.ndarray:
     """How many features of all ``text`` fall in each of the head's buckets."""
-    features_of, buckets = _broadcast_head(docs.sparkSession, head), head.buckets
+    runs_of, buckets = _broadcast_head(docs.sparkSession, head), head.buckets
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(buckets, np.int64)
         for batch in batches:
             for texts in text_slices(batch["text"]):
-                uses += np.bincount(features_of(texts).bucket, minlength=buckets)
+                uses += sum(np.bincount(run.bucket, minlength=buckets) for run in runs_of(texts))
         yield pa.record_batch([np.flatnonzero(uses), uses[uses > 0]], ["bucket", "uses"])
 
     texts = docs.select(F.make_valid_utf8("text").alias("text"))
@@ -93,12 +93,14 @@ def bucket_totals(docs: DataFrame, head: HeadVocabulary) -> np.ndarray:
 
 def weigh_documents(docs: DataFrame, model: ImportanceModel) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, ``n_features`` and ``weight``, which is 0 without words."""
-    features_of, gains = _broadcast_head(docs.sparkSession, model.head), model.gains()
+    runs_of, gains = _broadcast_head(docs.sparkSession, model.head), model.gains()
 
     def weigh(texts: pa.Array) -> pa.Array:
-        text, bucket, words = features_of(texts)
+        words, sums = np.zeros((2, len(texts)), np.int64)
+        for run in runs_of(texts):
+            words += run.words
+            sums += np.bincount(run.text, gains[run.bucket], len(texts)).astype(np.int64)
         features = np.maximum(2 * words - 1, 0)
-        sums = np.bincount(text, gains[bucket], len(texts)).astype(np.int64)
         columns = [words, features, sums // np.maximum(features, 1)]
         return pa.StructArray.from_arrays(columns, ["n_words", "n_features", "weight"])
 
@@ -153,7 +155,9 @@ def gumbel_noise(key: Column | str, seed: int) -> Column:
     return F.floor(-_UNIT * F.ln(-F.ln(uniform)))
 
 
-def _broadcast_head(spark: SparkSession, head: HeadVocabulary) -> Callable[[pa.Array], Features]:
+def _broadcast_head(
+    spark: SparkSession, head: HeadVocabulary
+) -> Callable[[pa.Array], Iterator[Features]]:
     """The head goes as a plain tuple, which an executor can read without this package."""
     shared = spark.sparkContext.broadcast(tuple(head))
-    return lambda texts: HeadVocabulary(*shared.value).features(texts)
+    return lambda texts: HeadVocabulary(*shared.value).feature_runs(texts)
