@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.batches import text_slices
-from shelfline.llm.byte_words import LETTERS, split_words
+from shelfline.llm.byte_words import LETTERS, count_words, split_words
 from shelfline.llm.prefix_sums import with_prefix_sums
 from shelfline.llm.transducer import ABSENT, Transducer, build_transducer
 from shelfline.operators.counting import counted
@@ -173,18 +173,33 @@ def _key_counts(
         rest = batch.sort_by([("lang", "ascending"), ("source", "ascending")])
         for texts in text_slices(rest["text"]):
             rows, rest = rest[: len(texts)], rest[len(texts) :]
-            text, entry, terms = split_words(texts, LETTERS)
+            row, terms, uses = _term_uses(rows, texts, once_per_text)
             if not len(terms):
                 continue
-            if once_per_text:
-                cells, _ = np.unique(text * len(terms) + entry, return_counts=True)
-                text, entry = np.divmod(cells, len(terms))
-            changes = [pc.not_equal(rows[name][1:], rows[name][:-1]) for name in ("lang", "source")]
-            opens_group = np.r_[True, np.any(changes, axis=0)]
-            opener = np.flatnonzero(opens_group)[np.cumsum(opens_group) - 1]
-            cells, uses = np.unique(opener[text] * len(terms) + entry, return_counts=True)
-            row, entry = np.divmod(cells, len(terms))
-            lang, term = rows["lang"].take(row), terms.cast(pa.binary()).take(entry)
+            lang, term = rows["lang"].take(row), terms.cast(pa.binary())
             key = pc.binary_join_element_wise(lang.cast(pa.binary()), term, _SEPARATOR)
             columns = [lang, rows["source"].take(row), key, uses]
             yield pa.record_batch(columns, ["lang", "source", "key", "uses"])
+
+
+def _term_uses(
+    rows: pa.RecordBatch, texts: pa.Array, once_per_text: bool
+) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """For each term of each group in a sorted slice: the group's first row, the term, its uses.
+
+    A lone text may be of any length, and is counted in pieces.
+    """
+    if len(texts) == 1:
+        terms, uses = count_words(texts, LETTERS)
+        return np.zeros_like(uses), terms, np.ones_like(uses) if once_per_text else uses
+    text, entry, terms = split_words(texts, LETTERS)
+    entries = max(len(terms), 1)
+    if once_per_text:
+        cells, _ = np.unique(text * entries + entry, return_counts=True)
+        text, entry = np.divmod(cells, entries)
+    changes = [pc.not_equal(rows[name][1:], rows[name][:-1]) for name in ("lang", "source")]
+    opens_group = np.r_[True, np.any(changes, axis=0)]
+    opener = np.flatnonzero(opens_group)[np.cumsum(opens_group) - 1]
+    cells, uses = np.unique(opener[text] * entries + entry, return_counts=True)
+    row, entry = np.divmod(cells, entries)
+    return row, terms.take(entry), uses
