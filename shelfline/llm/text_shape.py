@@ -1,6 +1,7 @@
 """Statistics of a text's structure that tell prose from junk in any language."""
 
 import string
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ _BYTE_KINDS = {
     "outcries": b"!?",
 }
 _KNOWN = {byte: kind for kind, members in enumerate(_BYTE_KINDS.values()) for byte in members}
-_KIND_OF_BYTE = np.array([_KNOWN.get(byte, len(_BYTE_KINDS)) for byte in range(256)], np.uint8)
+_KIND_OF_BYTE = bytes(_KNOWN.get(byte, len(_BYTE_KINDS)) for byte in range(256))
 
 STATISTICS = (
     *(*_BYTE_KINDS, "symbols", "size"),
@@ -39,9 +40,10 @@ def shape_statistics(texts: pa.Array, words: ByteWords) -> np.ndarray:
 
 def _of_bytes(texts: pa.Array) -> list[np.ndarray]:
     data, borders = flat_bytes(texts)
-    sizes, kinds = np.diff(borders), len(_BYTE_KINDS) + 1
-    cells = np.repeat(np.arange(len(texts)) * kinds, sizes) + _KIND_OF_BYTE.take(data)
-    counts = np.bincount(cells, minlength=len(texts) * kinds).reshape(-1, kinds).T
+    # Counting within the bytes spares the 64-bit index per byte that NumPy would need.
+    kinds, spans = data.tobytes().translate(_KIND_OF_BYTE), list(pairwise(borders.tolist()))
+    tallies = [[kinds.count(kind, *span) for span in spans] for kind in range(len(_BYTE_KINDS) + 1)]
+    counts, sizes = np.array(tallies), np.diff(borders)
     return [*counts / np.maximum(sizes, 1), np.log2(1 + sizes) / 20]
 
 
@@ -52,19 +54,22 @@ def _of_words(words: ByteWords, texts: int) -> list[np.ndarray]:
     def per_word(text: np.ndarray, amounts: np.ndarray) -> np.ndarray:
         return np.bincount(text, amounts, texts) / sizes
 
-    lengths = np.asarray(pc.binary_length(words.vocabulary))[words.entry]
-    cells, uses = np.unique(words.text * entries + words.entry, return_counts=True)
+    places = words.text * entries + words.entry
+    cells, uses = np.unique(places, return_counts=True)
+    user, entry = np.divmod(cells, entries)
+    lengths = np.asarray(pc.binary_length(words.vocabulary))[entry]
     top_repeats = np.zeros(texts, np.int64)
-    np.maximum.at(top_repeats, cells // entries, uses - 1)
-    text, first, second = words.neighbours()
-    pairs, pair_uses = np.unique((text * entries + first) * entries + second, return_counts=True)
+    np.maximum.at(top_repeats, user, uses - 1)
+    stutterer = words.text[1:][places[1:] == places[:-1]]
+    places = (places[:-1] * entries + words.entry[1:])[words.text[1:] == words.text[:-1]]
+    pairs, pair_uses = np.unique(places, return_counts=True)
     return [
-        per_word(words.text, lengths) / 16,
-        per_word(words.text, lengths <= _SHORT_WORD_BYTES),
-        per_word(cells // entries, uses - 1),
+        per_word(user, uses * lengths) / 16,
+        per_word(user, uses * (lengths <= _SHORT_WORD_BYTES)),
+        per_word(user, uses - 1),
         top_repeats / sizes,
         per_word(pairs // entries**2, pair_uses - 1),
-        per_word(text, first == second),
+        per_word(stutterer, np.ones(len(stutterer))),
     ]
 
 
