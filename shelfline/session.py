@@ -23,6 +23,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Writing many partitions costs by the file, so Spark must not give them all to one task for being
+# small. Large writes are not affected.
+MANY_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, that of ``spark-submit`` applies."""

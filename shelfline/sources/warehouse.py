@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from shelfline.functions.dates import day_of
 from shelfline.schema import DAILY_TABLES, LAYOUT_COLUMNS, STAGING_TABLE, TABLES, VERSIONED_TABLES
+from shelfline.session import MANY_FILES, default_settings
 from shelfline.sources.loads import APPEND, FULL, PARTIAL, Output
 from shelfline.sources.scratch import scratch_folder
 from shelfline.sources.storage import Location
@@ -202,4 +203,5 @@ def _is_day(path: str) -> bool:
 
 def _write_days(rows: DataFrame, folder: Location) -> None:
     # Rebalancing gives each day few files, yet splits a very large day between tasks.
-    rows.hint("rebalance", "crawl_day").write.partitionBy("crawl_day").parquet(str(folder))
+    with default_settings(rows.sparkSession, MANY_FILES):
+        rows.hint("rebalance", "crawl_day").write.partitionBy("crawl_day").parquet(str(folder))
