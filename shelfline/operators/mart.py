@@ -54,6 +54,12 @@ def changed_products(dimension: DataFrame, brands: DataFrame, cutoff: str | None
     return project_to_mart(changed_since(dimension, cutoff), brands)
 
 
+def with_actions(products: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add each product's ``action``, from the changed ids and whether each ``was_stored``."""
+    action = "decode(was_stored, true, 'updated', false, 'inserted', 'kept') AS action"
+    return products.join(changes, "product_id", "left").selectExpr(*products.columns, action)
+
+
 def upsert(
     target: DataFrame, source: DataFrame, key: Sequence[str], order: Sequence[str] = ()
 ) -> DataFrame:

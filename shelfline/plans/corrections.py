@@ -8,18 +8,22 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.dates import local_time
 from shelfline.functions.tags import BRANDS, CATEGORIES
+from shelfline.functions.text import quoted
 from shelfline.operators.cleaning import tag_listings
 from shelfline.operators.counting import freeze_and_count
+from shelfline.operators.differences import RANGE_KEYS, differing_rows
 from shelfline.operators.layout import broadcast_if_within
 from shelfline.operators.lookups import lookup_brand_key, new_members
+from shelfline.operators.mart import project_to_mart, with_actions
 from shelfline.operators.repairs import versions_to_reopen
 from shelfline.plans.steps import side_by_side
 from shelfline.schema import DIMENSION_TABLE, MART_TABLE
 from shelfline.sources.inputs import dimension_table
+from shelfline.sources.scratch import freeze
 from shelfline.sources.versioned_table import VersionedTable
 from shelfline.sources.warehouse import Warehouse
 
-__all__ = ["retag_stored_products", "roll_back_product_loads"]
+__all__ = ["resync_product_mart", "retag_stored_products", "roll_back_product_loads"]
 
 
 def retag_stored_products(
@@ -46,6 +50,7 @@ def retag_stored_products(
     unseen = new_members(warehouse.read("dim_brand", missing_ok=True), retagged, "brand")
     if added_brands := unseen.count():
         warehouse.append("dim_brand", unseen)
+    _complete_mart_brands(warehouse)
     tags = retagged.select("product_id", "brand", "category", is_retagged.alias("is_retagged"))
     tags = lookup_brand_key(tags, warehouse.read("dim_brand", missing_ok=True))
 
@@ -111,6 +116,40 @@ def roll_back_product_loads(
     )
 
 
+def resync_product_mart(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, range_keys: int = RANGE_KEYS
+) -> DataFrame:
+    """Make the mart's products equal the dimension again, however old their differences are.
+
+    A refresh takes only recent versions and removes nothing, so it misses what a repair or a splice
+    changes. This compares checksums over ranges of ``range_keys`` ids, and rows only where those
+    disagree. Missing, stale and left-over rows are mended in one write, and a mart that agrees is
+    not written. Columns that only the mart has keep their values. Returns the mart's products, each
+    with the ``action`` taken on it; the report also counts the removed ones.
+    """
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    wanted = project_to_mart(warehouse.read(DIMENSION_TABLE), warehouse.read("dim_brand"))
+    mart = _mart_table(warehouse)
+    differences = freeze(differing_rows(wanted, mart.rows, "product_id", range_keys))
+    own = [f"stored.{quoted(name)}" for name in mart.rows.columns if name not in wanted.columns]
+
+    _complete_mart_brands(warehouse)
+    mended = differences.where("wanted IS NOT NULL").select("wanted.*", *own)
+    changes, inserted, updated, removed = mart.update(mended, differences.where("wanted IS NULL"))
+    warehouse.take_over(MART_TABLE)
+    warehouse.report("resync_product_mart", inserted=inserted, updated=updated, removed=removed)
+    return with_actions(warehouse.read(MART_TABLE, missing_ok=True), changes)
+
+
+def _complete_mart_brands(warehouse: Warehouse) -> None:
+    """Add the keys that the mart's copy of the brands lacks; no batch will tell it of them."""
+    if warehouse.exists("mart_brand"):
+        brands = warehouse.read("dim_brand", missing_ok=True)
+        missing = brands.join(warehouse.read("mart_brand"), "brand_key", "left_anti")
+        if not missing.isEmpty():
+            warehouse.append("mart_brand", missing)
+
+
 def _mart_table(warehouse: Warehouse) -> VersionedTable:
     stored = warehouse.read_as_stored(MART_TABLE, missing_ok=True)
     return VersionedTable(warehouse, MART_TABLE, stored)

@@ -13,6 +13,7 @@ from shelfline.operators.mart import (
     last_per_key,
     project_to_mart,
     upsert,
+    with_actions,
     with_brand_name,
 )
 from shelfline.operators.runs import changed_tables, successful
@@ -148,9 +149,7 @@ def _upsert_products(warehouse: Warehouse, source: DataFrame, run: Run) -> DataF
     update = VersionedTable(warehouse, MART_TABLE).update(last_per_key(source, ["product_id"]))
     run.inserted, run.updated = update.inserted, update.updated
     warehouse.take_over(MART_TABLE)
-    products = warehouse.read(MART_TABLE, missing_ok=True)
-    action = "decode(was_stored, true, 'updated', false, 'inserted', 'kept') AS action"
-    return products.join(update.changes, "product_id", "left").selectExpr(*products.columns, action)
+    return with_actions(warehouse.read(MART_TABLE, missing_ok=True), update.changes)
 
 
 def _copy_table(log: RunLog, dimension: str, source: DataFrame) -> DataFrame:

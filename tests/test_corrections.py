@@ -87,3 +87,18 @@ def test_rolling_back_everything_leaves_an_empty_dimension(warehouse):
     assert in_place(roll_back_product_loads, warehouse, cutoff="2000-01-01").isEmpty()
     assert warehouse.read_as_stored("dim_product").columns == columns
     assert values(warehouse.read("mart_product"), "product_id") == [9]
+
+
+def test_the_marts_own_brands_gain_the_keys_that_retagging_gives_its_rows(warehouse):
+    warehouse.replace("mart_brand", warehouse.read("dim_brand"))
+    # As a run leaves it that stopped between the two brand tables.
+    warehouse.append("dim_brand", warehouse.spark.sql("SELECT 9L brand_key, 'Young' brand_name"))
+    rules = {"ZETA": "Zeta", "YOUNG": "Young"}
+    in_place(retag_stored_products, warehouse, brands=rules)
+    products, brands = warehouse.read("mart_product"), warehouse.read("mart_brand")
+    assert products.join(brands, "brand_key", "left_anti").isEmpty()
+    assert values(brands.where("brand_key > 8"), *brands.columns) == [(9, "Young"), (10, "Zeta")]
+
+    loads = files_of(warehouse)
+    in_place(retag_stored_products, warehouse, brands=rules)
+    assert files_of(warehouse) == loads
